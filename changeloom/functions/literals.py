@@ -1,0 +1,18 @@
+"""Python values as SQL literals."""
+
+from __future__ import annotations
+
+from collections.abc import Iterable
+
+
+def literal(value: str | int) -> str:
+    """Spell a number as it is, and text with its quotes and backslashes escaped."""
+    if isinstance(value, int):
+        return str(value)
+    escaped = value.replace("\\", "\\\\").replace("'", "\\'")
+    return f"'{escaped}'"
+
+
+def one_of(value: str, allowed: Iterable[str | int]) -> str:
+    """Whether `value` is among `allowed`; null for a null value."""
+    return f"({value} IN ({', '.join(map(literal, allowed))}))"

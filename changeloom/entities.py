@@ -5,15 +5,14 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-DATABASE = "shop"
-SCHEMA = "public"
-
 TEXT = "string"
 ID = "bigint"
 COUNT = "int"
 MONEY = "decimal(12,2)"
 TIME = "timestamp"
 
+TIMESTAMPS = {"created_at": TIME, "updated_at": TIME}
+
 # Operation codes of a change: snapshot read, create, update, delete.
 OPERATIONS = ("r", "c", "u", "d")
 
@@ -36,10 +35,6 @@ class Entity:
     columns: Mapping[str, str]
     tracked: tuple[str, ...] = ()
 
-    @property
-    def topic(self) -> str:
-        return f"{DATABASE}.{SCHEMA}.{self.table}"
-
     @property
     def key(self) -> str:
         """The name that the source's `id` has in the warehouse."""
@@ -83,8 +78,6 @@ class Entity:
         return f"fct_{self.table}"
 
 
-TIMESTAMPS = {"created_at": TIME, "updated_at": TIME}
-
 CUSTOMERS = Entity(
     "customers",
     "customer",
@@ -116,7 +109,7 @@ PAYMENTS = Entity(
 
 ENTITIES = (CUSTOMERS, PRODUCTS, ORDERS, ORDER_ITEMS, PAYMENTS)
 DIMENSION_ENTITIES = (CUSTOMERS, PRODUCTS)
-TOPICS = tuple(entity.topic for entity in ENTITIES)
+FACT_ENTITIES = (ORDERS, ORDER_ITEMS, PAYMENTS)
 
 # Foreign keys as (child, parent). The child's column is named like the parent's key.
 LINKS = ((ORDERS, CUSTOMERS), (ORDER_ITEMS, ORDERS), (ORDER_ITEMS, PRODUCTS), (PAYMENTS, ORDERS))

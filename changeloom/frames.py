@@ -6,13 +6,13 @@ import json
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from changeloom.functions.literals import literal
 from changeloom.schemas import ddl
+from changeloom.settings import SMALL_INPUT_BYTES
 
-_NO_FEWER_PARTITIONS = 1 << 20
+_MORE_THAN_ANY_SHUFFLE = 1 << 24
 
 
 def union_all(frames: Iterable[DataFrame], fill: bool = False) -> DataFrame:
@@ -20,29 +20,9 @@ def union_all(frames: Iterable[DataFrame], fill: bool = False) -> DataFrame:
     return reduce(lambda stacked, rows: stacked.unionByName(rows, fill), frames)
 
 
-def aggregate(rows: DataFrame, keys: Sequence[str], **measures: str) -> DataFrame:
-    """Group by the columns `keys` and compute each named aggregate expression."""
-    return rows.groupBy(*keys).agg(*(F.expr(f"{sql} AS {name}") for name, sql in measures.items()))
-
-
-def extend(rows: DataFrame, **columns: str) -> DataFrame:
-    """Add each named expression as a column."""
-    return rows.selectExpr("*", *(f"{sql} AS {name}" for name, sql in columns.items()))
-
-
-def extend_once(rows: DataFrame, **columns: str) -> DataFrame:
-    """Add costly columns that a filter will read.
-
-    Catalyst pushes a filter below a projection by copying the projected expression into it, once
-    per mention, which would parse each document many times. It cannot push below a generator.
-    """
-    fields = ", ".join(f"'{name}', {sql}" for name, sql in columns.items())
-    return rows.selectExpr("*", f"inline(array(named_struct({fields})))")
-
-
 def labelled(rows: DataFrame, **labels: str) -> DataFrame:
     """Put constant text columns in front, to tell the parts of a union apart."""
-    return rows.selectExpr(*(f"{literal(text)} AS {name}" for name, text in labels.items()), "*")
+    return rows.select(*(F.lit(text).alias(name) for name, text in labels.items()), "*")
 
 
 def small_table(
@@ -52,16 +32,26 @@ def small_table(
     records = [dict(zip(columns, row)) for row in rows]
     table = f"inline(from_json(:rows, 'array<struct<{ddl(columns)}>>'))"
     # The limit tells the planner the size, so an empty table drops out of the plan altogether.
-    return spark.sql(f"SELECT {table} LIMIT {len(records)}", {"rows": json.dumps(records)})
+    query = f"SELECT {table} LIMIT {len(records)}"
+    return spark.sql(query, {"rows": json.dumps(records, default=str)})
+
+
+def computed_once(value: Column) -> Column:
+    """Wrap a costly column that later filters or joins may read.
+
+    Catalyst pushes a filter below a projection by copying the projected expression into it, once
+    per mention, which would parse each document many times. It cannot push below a generator.
+    """
+    return F.explode_outer(F.array(value))
 
 
 def as_lookup(grouped: DataFrame) -> DataFrame:
-    """Prepare an aggregate for a join with rows that may have a hot key.
+    """Prepare rows that are grouped by a key for a join with rows where that key may be hot.
 
     Adaptive execution splits a skewed join partition only if the join shuffles both sides itself,
-    and an aggregate arrives partitioned already. This hides that partitioning and moves no row.
+    and grouped rows arrive partitioned already. This hides that partitioning and merges nothing.
     """
-    return grouped.coalesce(_NO_FEWER_PARTITIONS)
+    return grouped.coalesce(_MORE_THAN_ANY_SHUFFLE)
 
 
 def join_nulls_equal(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
@@ -75,3 +65,12 @@ def join_nulls_equal(left: DataFrame, right: DataFrame, keys: Sequence[str], how
 def with_keys_of(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The `rows` whose `keys`, null included, occur in `others`."""
     return join_nulls_equal(rows, as_lookup(others.select(*keys).distinct()), keys, "left_semi")
+
+
+def has_small_input(*frames: DataFrame) -> bool:
+    """Whether all that the frames read is too small for a hot key to matter. No job is run."""
+    total = 0
+    for rows in frames:
+        scans = rows._jdf.queryExecution().analyzed().collectLeaves()
+        total += sum(scans.apply(index).stats().sizeInBytes() for index in range(scans.size()))
+    return total < SMALL_INPUT_BYTES.get(frames[0].sparkSession)

@@ -1 +1 @@
-"""Builders of SQL expressions. Each takes and returns expression text for `selectExpr`."""
+"""Column functions made of Spark's built-ins. Each takes column names and returns a `Column`."""

@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
-def money_total(amount: str) -> str:
-    """`amount` in the type that totals are reported in."""
-    return f"CAST({amount} AS decimal(38,2))"
+TOTAL = "decimal(38,2)"
 
 
-def exact_sum(amount: str) -> str:
+def exact_sum(amount: str | Column) -> Column:
     """An aggregate: the total of `amount`, and 0 if there is nothing to add."""
-    return money_total(f"coalesce(sum({amount}), 0)")
+    return F.coalesce(F.sum(amount), F.lit(0)).cast(TOTAL)
+
+
+def exact_difference(amount: str, less: str) -> Column:
+    return (F.col(amount) - F.col(less)).cast(TOTAL)

@@ -4,43 +4,46 @@ from __future__ import annotations
 
 from datetime import datetime, timezone
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
 # Epoch microseconds of the first instant of year 1 and the last of year 9999.
 _EARLIEST_MICROS = -62_135_596_800_000_000
 _LATEST_MICROS = 253_402_300_799_999_999
 
 
-def instant_literal(instant: datetime) -> str:
-    """A Python time as a SQL timestamp. One without a zone is taken as UTC."""
+def instant_literal(instant: datetime) -> Column:
+    """A Python time as a timestamp. One without a zone is taken as UTC."""
     zoned = instant if instant.tzinfo else instant.replace(tzinfo=timezone.utc)
-    return f"TIMESTAMP_LTZ '{zoned.isoformat()}'"
+    return F.lit(zoned.isoformat()).cast("timestamp")
 
 
-def from_micros(micros: str) -> str:
+def from_micros(micros: str) -> Column:
     """The instant at these epoch microseconds; null outside the years that a timestamp holds."""
-    in_range = f"{micros} >= {_EARLIEST_MICROS} AND {micros} <= {_LATEST_MICROS}"
-    return f"CASE WHEN {in_range} THEN timestamp_micros({micros}) END"
+    in_range = F.col(micros).between(_EARLIEST_MICROS, _LATEST_MICROS)
+    return F.when(in_range, F.timestamp_micros(micros))
 
 
-def utc_date(instant: str) -> str:
-    return f"date_from_unix_date(int(floor(unix_seconds({instant}) / 86400)))"
+def utc_date(instant: str) -> Column:
+    return F.expr(f"date_from_unix_date(int(floor(unix_seconds({instant}) / 86400)))")
 
 
-def utc_month(instant: str) -> str:
+def utc_month(instant: str) -> Column:
     """The first day of the instant's UTC month."""
-    return f"trunc({utc_date(instant)}, 'month')"
+    return F.trunc(utc_date(instant), "month")
 
 
-def utc_hour(instant: str) -> str:
+def utc_hour(instant: str) -> Column:
     """The start of the instant's UTC hour."""
-    return f"timestamp_seconds(floor(unix_seconds({instant}) / 3600) * 3600)"
+    return F.expr(f"timestamp_seconds(floor(unix_seconds({instant}) / 3600) * 3600)")
 
 
-def utc_text(instant: str) -> str:
+def utc_text(instant: str) -> Column:
     """The instant spelled like `2026-01-02T03:04:05.000000Z`."""
     second = f"timestampadd(SECOND, unix_seconds({instant}), TIMESTAMP_NTZ '1970-01-01')"
     micros = f"lpad(string(pmod(unix_micros({instant}), 1000000)), 6, '0')"
-    return f"concat(replace(string({second}), ' ', 'T'), '.', {micros}, 'Z')"
+    return F.expr(f"concat(replace(string({second}), ' ', 'T'), '.', {micros}, 'Z')")
 
 
-def micros_between(start: str, end: str) -> str:
-    return f"(unix_micros({end}) - unix_micros({start}))"
+def micros_between(start: str, end: str) -> Column:
+    return F.unix_micros(end) - F.unix_micros(start)

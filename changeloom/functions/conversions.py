@@ -6,35 +6,41 @@ zone the session's. So the text must first have the shape that its type is publi
 
 from __future__ import annotations
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
 from changeloom.entities import COUNT, ID, MONEY, TEXT, TIME
 from changeloom.functions.documents import member_text
-from changeloom.functions.literals import literal
 
 _SHAPES = {
-    ID: r"-?\d+",
-    COUNT: r"-?\d+",
-    MONEY: r"-?\d+(?:\.\d+)?(?:[eE][-+]?\d{1,3})?",
-    TIME: r"\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d+)?(?:Z|[-+]\d\d(?::?\d\d)?)",
+    ID: r"^-?\d+\z",
+    COUNT: r"^-?\d+\z",
+    MONEY: r"^-?\d+(?:\.\d+)?(?:[eE][-+]?\d{1,3})?\z",
+    TIME: r"^\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d+)?(?:Z|[-+]\d\d(?::?\d\d)?)\z",
 }
 
-# Nearly every key is spelled like this, which spares it a JSON parser.
-_PLAIN_KEY = r'^\{"id": ?(0|-?[1-9]\d*)\}\z'
+# Nearly every key is spelled like this, and cutting out its digits is far cheaper than parsing it.
+_IS_PLAIN_KEY = r"""event_key RLIKE r'^\{"id": ?(?:0|-?[1-9]\d*)\}\z'"""
+_PLAIN_KEY_DIGITS = "ltrim(substring(event_key, 7, octet_length(event_key) - 7))"
 
 
-def convert(text: str, kind: str) -> str:
-    """`text` as a value of the Spark type `kind`; null if it does not fit."""
+def convert(text: str, kind: str) -> Column:
+    """The column `text` as a value of the Spark type `kind`; null if it does not fit."""
     if kind == TEXT:
-        return text
-    whole = literal(rf"^{_SHAPES[kind]}\z")
-    return f"try_cast(regexp_extract({text}, {whole}, 0) AS {kind})"
+        return F.col(text)
+    return F.expr(f"IF({text} RLIKE r'{_SHAPES[kind]}', try_cast({text} AS {kind}), NULL)")
+
+
+def key_text() -> Column:
+    """The `id` member of a log row's `event_key`, as text."""
+    return _plain_key_or(member_text("event_key", "id"))
 
 
-def key_text(key: str = "event_key") -> str:
-    """The `id` member of a stored event key, as text."""
-    plain = f"nullif(regexp_extract({key}, {literal(_PLAIN_KEY)}, 1), '')"
-    return f"coalesce({plain}, {member_text(key, 'id')})"
+def key_id() -> Column:
+    """The `id` member of a log row's `event_key`, as a number."""
+    digits = F.regexp_extract(member_text("event_key", "id"), _SHAPES[ID], 0)
+    return _plain_key_or(digits).try_cast(ID)
 
 
-def key_id(key: str = "event_key") -> str:
-    """The `id` member of a stored event key, as a number."""
-    return convert(key_text(key), ID)
+def _plain_key_or(parsed: Column) -> Column:
+    return F.when(F.expr(_IS_PLAIN_KEY), F.expr(_PLAIN_KEY_DIGITS)).otherwise(parsed)

@@ -1,75 +1,93 @@
 """Reading JSON text by the rules of the standard.
 
 Spark's readers are lenient in ways that would let a damaged record through: they ignore text after
-the first value and return what they had read of a document that breaks off. So each text is parsed
-as the first element of an array whose second element, the seal, is the text's own hash. The parser
-finds the seal in second place only if the text was exactly one complete value.
+the first value and return what they had read of a broken document. So each text is parsed as the
+first element of an array whose second element is a marker. The parser finds the marker in second
+place only if the text was exactly one complete value.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from changeloom.functions.literals import literal
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
+_MARKER = "end_of_enclosed_text"
 _STRICT_OPTIONS = (
     "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',"
     " 'columnNameOfCorruptRecord', 'fault')"
 )
 
-_STRING = r'"(?:[^"\\]++|\\.)*+"'
-_FRACTION = r"-?(?:0|[1-9]\d*+)(?:\.\d++(?:[eE][-+]?\d++)?|[eE][-+]?\d++)"
-# Skips whole strings up to the next member whose value is a number with a fraction or an exponent.
-_NEXT_FRACTION = rf'\G((?:{_STRING}|[^":]++|:(?!\s*+{_FRACTION}))*+:\s*+)({_FRACTION})'
-# How Spark spells such a number when it is read as text.
-_RESPELLED = r'^"?-?(\d+\.\d|Infinity)'
+# Group 1 is the inside of a string; group 2 is a number with a fraction or an exponent.
+_STRING_OR_FRACTION = r'"((?:[^"\\]++|\\.)*+)"|(-?\d++[.eE][-+\deE]++)'
+# Spark reads such a number through a double, so as text `5.00` comes out like this: `5.0`.
+_RESPELLED = r'^"?-?(?:\d+\.\d|Infinity)'
 
 
-def is_json(text: str) -> str:
-    """Whether `text` is exactly one JSON value; false for null."""
-    sealed = f"try_parse_json(concat('[', {text}, ',', string(xxhash64({text})), ']'))"
-    return f"(try_variant_get({sealed}, '$[1]', 'bigint') <=> xxhash64({text}))"
-
-
-def quote_fractions(text: str) -> str:
-    """Put fractional members in quotes, so that `5.00` reads as it is written and not as `5.0`."""
-    return f"""regexp_replace({text}, {literal(_NEXT_FRACTION)}, '$1"$2"')"""
+def envelope(text: str, payload: str, verbatim: Sequence[str] = ()) -> Column:
+    """Parse the column `text`, a record's key or value, whose `payload` has the given Spark type.
 
+    The result is null unless the text is exactly one JSON object, and otherwise a struct of
+    `payload` and `has_misfit`. A misfit is a member of another shape than declared; it is null and
+    leaves its neighbours intact.
 
-def json_object(text: str, members: str, verbatim: Sequence[str] = ()) -> str:
-    """Parse `text` into a struct of `members`, given as DDL; null unless it is one JSON object.
-
-    A member of another shape than declared is null and leaves its neighbours intact. Members at
-    the `verbatim` paths keep their spelling even if they are numbers. An ordinary document is
-    parsed once; only one with a misfit or such a number is looked at again.
+    Members at the dotted `verbatim` paths within the payload keep their spelling even if they are
+    numbers. An ordinary document is parsed once; only one with a misfit or such a number is looked
+    at again.
     """
-    element = f"struct<{members}, seal bigint>"
-    sealed = (
-        f"""concat('{{"_sealed":[', {text}, ',{{"seal":', string(xxhash64({text})), '}}]}}')"""
-    )
-    parsed = f"from_json({sealed}, '_sealed array<{element}>, fault string', {_STRICT_OPTIONS})"
-    is_intact = f"parsed.fault IS NULL AND get(parsed._sealed, 1).seal = xxhash64({text})"
-    document = "get(parsed._sealed, 0)"
+    element = f"struct<payload {payload}, {_MARKER} boolean>"
+    content = "get(parsed.enclosed, 0).payload"
     if verbatim:
-        respelled = " OR ".join(f"{document}.{path} RLIKE {literal(_RESPELLED)}" for path in verbatim)
-        document = f"IF({respelled}, from_json({quote_fractions(text)}, '{element}'), {document})"
+        respelled = " OR ".join(f"{content}.{path} RLIKE r'{_RESPELLED}'" for path in verbatim)
+        content = f"IF({respelled}, from_json({_quoted(text)}, '{element}').payload, {content})"
     # The one-element array gives the parse a name, so that it runs once however often it is used.
-    checked = f"CASE WHEN {is_intact} OR {is_json(text)} THEN {document} END"
-    return f"transform(array({parsed}), parsed -> {checked})[0]"
+    return F.expr(f"""
+        transform(
+            array(from_json(
+                {_enclosed(text)}, 'enclosed array<{element}>, fault string', {_STRICT_OPTIONS}
+            )),
+            parsed -> CASE
+                WHEN get(parsed.enclosed, 0) IS NULL THEN NULL
+                WHEN parsed.fault IS NULL AND get(parsed.enclosed, 1).{_MARKER} OR {_is_json(text)}
+                THEN struct({content} AS payload, parsed.fault IS NOT NULL AS has_misfit)
+            END
+        )[0]""")
+
+
+def is_json(text: str) -> Column:
+    """Whether `text` is exactly one JSON value; false for null."""
+    return F.expr(_is_json(text))
 
 
-def member_text(text: str, path: str) -> str:
-    """The member at the dotted `path` as text; null if it is absent or `text` is not JSON."""
-    return f"CASE WHEN {is_json(text)} THEN get_json_object({quote_fractions(text)}, '$.{path}') END"
+def member_text(text: str, path: str | Column) -> Column:
+    """The member at the dotted `path` as it is spelled; null if absent or `text` is not JSON."""
+    json_path = F.concat(F.lit("$."), F.lit(path))
+    found = F.call_function("get_json_object", F.expr(_quoted(text)), json_path)
+    return F.when(is_json(text), found)
 
 
-def has_member(text: str, name: str) -> str:
+def has_member(text: str, name: str) -> Column:
     """Whether the JSON object `text` has a top-level member `name`, even a null one."""
-    return f"array_contains(json_object_keys({text}), {literal(name)})"
+    return F.array_contains(F.json_object_keys(text), name)
 
 
-def is_integer_or_null(text: str, path: str) -> str:
+def is_integer_or_null(text: str, path: str) -> Column:
     """Whether the member at `path` is absent, null or an unquoted integer of any size."""
     value = f"get_json_object({text}, '$.{path}')"
     kind = f"schema_of_variant(try_variant_get(try_parse_json({text}), '$.{path}'))"
-    return rf"({value} IS NULL OR {value} RLIKE r'^-?\d+\z' AND {kind} != 'STRING')"
+    return F.expr(rf"{value} IS NULL OR {value} RLIKE r'^-?\d+\z' AND {kind} != 'STRING'")
+
+
+def _enclosed(text: str) -> str:
+    return f"""concat('{{"enclosed":[', {text}, ',{{"{_MARKER}":true}}]}}')"""
+
+
+def _is_json(text: str) -> str:
+    parsed = f"try_parse_json({_enclosed(text)})"
+    return f"(try_variant_get({parsed}, '$.enclosed[1].{_MARKER}', 'boolean') IS TRUE)"
+
+
+def _quoted(text: str) -> str:
+    """Valid JSON with its fractional numbers turned into strings, and its strings as they were."""
+    return f"""regexp_replace({text}, r'{_STRING_OR_FRACTION}', '"$1$2"')"""

@@ -9,59 +9,64 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from changeloom.frames import aggregate, extend, labelled, union_all
-from changeloom.functions.amounts import exact_sum, money_total
+from changeloom.frames import labelled, union_all
+from changeloom.functions.amounts import exact_difference, exact_sum
 from changeloom.operators.sequences import last_per_key
 
 
 def audit_row_counts(tables: Mapping[str, DataFrame], expected: Mapping[str, int]) -> DataFrame:
     """One row per table in `expected`, with its actual and expected size and whether they agree."""
-    sizes = (
-        labelled(
-            tables[name].selectExpr("count(*) AS actual_rows", f"bigint({rows}) AS expected_rows"),
-            relation=name,
+    sizes = union_all(
+        tables[name].select(
+            F.lit(name).alias("relation"),
+            F.count("*").alias("actual_rows"),
+            F.lit(rows).cast("bigint").alias("expected_rows"),
         )
         for name, rows in expected.items()
     )
-    return extend(union_all(sizes), passed="actual_rows = expected_rows")
+    return sizes.withColumn("passed", F.expr("actual_rows = expected_rows"))
 
 
 def audit_items_per_order(items: DataFrame, fewest: int = 1, most: int = 10) -> DataFrame:
     """Orders with too few or too many items. Only items are read, so an empty order is not seen."""
-    counted = aggregate(items, ["order_id"], item_count="count(*)")
-    return counted.where(f"item_count NOT BETWEEN {fewest} AND {most}")
+    counted = items.groupBy("order_id").agg(F.count("*").alias("item_count"))
+    return counted.where(~F.col("item_count").between(fewest, most))
 
 
 def audit_order_totals(orders: DataFrame, items: DataFrame) -> DataFrame:
     """Orders whose total is not the sum of their items. Orders without items are skipped."""
-    sums = aggregate(items, ["order_id"], calculated_total=exact_sum("quantity * unit_price"))
-    totals = orders.selectExpr("id AS order_id", "total_amount").join(sums, "order_id")
-    stale = totals.where("total_amount != calculated_total")
-    return extend(stale, difference=money_total("total_amount - calculated_total"))
+    calculated = exact_sum(F.expr("quantity * unit_price")).alias("calculated_total")
+    return (
+        orders.selectExpr("id AS order_id", "total_amount")
+        .join(items.groupBy("order_id").agg(calculated), "order_id")
+        .where("total_amount != calculated_total")
+        .withColumn("difference", exact_difference("total_amount", "calculated_total"))
+    )
 
 
 def audit_payment_attempts(
     orders: DataFrame, payments: DataFrame, fewest: int = 1, most: int = 3
 ) -> DataFrame:
     """Orders with too few or too many payment attempts, none included."""
-    return _child_count_outside(orders, payments, "order_id", "attempts", fewest, most)
+    counted = _child_counts(orders, payments, "order_id", "attempts")
+    return counted.where(~F.col("attempts").between(fewest, most))
 
 
 def audit_orders_per_customer(
     customers: DataFrame, orders: DataFrame, fewest: int = 1, most: int = 10
 ) -> DataFrame:
     """Customers with too few or too many orders, none included."""
-    return _child_count_outside(customers, orders, "customer_id", "order_count", fewest, most)
+    counted = _child_counts(customers, orders, "customer_id", "order_count")
+    return counted.where(~F.col("order_count").between(fewest, most))
 
 
 def audit_repeated_methods(payments: DataFrame) -> DataFrame:
     """Orders that tried the same payment method more than once."""
-    counted = aggregate(
-        payments,
-        ["order_id"],
-        attempts="count(*)",
-        distinct_methods="count(DISTINCT payment_method)",
+    counted = payments.groupBy("order_id").agg(
+        F.count("*").alias("attempts"),
+        F.count_distinct("payment_method").alias("distinct_methods"),
     )
     return counted.where("attempts != distinct_methods")
 
@@ -75,24 +80,25 @@ def audit_last_payment(payments: DataFrame) -> DataFrame:
 
 def audit_paid_amounts(orders: DataFrame, payments: DataFrame) -> DataFrame:
     """Orders whose successful payments do not add up to their total. Overpayment is positive."""
-    paid = orders.selectExpr("id AS order_id", "total_amount").join(
-        paid_per_order(payments), "order_id", "left"
+    return (
+        orders.selectExpr("id AS order_id", "total_amount")
+        .join(paid_per_order(payments), "order_id", "left")
+        .withColumn("paid_amount", F.expr("coalesce(paid_amount, 0)"))
+        .where("total_amount != paid_amount")
+        .withColumn("difference", exact_difference("paid_amount", "total_amount"))
     )
-    settled = paid.selectExpr("order_id", "total_amount", "coalesce(paid_amount, 0) AS paid_amount")
-    unsettled = settled.where("total_amount != paid_amount")
-    return extend(unsettled, difference=money_total("paid_amount - total_amount"))
 
 
 def paid_per_order(payments: DataFrame) -> DataFrame:
     """`paid_amount` for each order that has a successful payment."""
     successful = payments.where("status = 'successful'")
-    return aggregate(successful, ["order_id"], paid_amount=exact_sum("amount"))
+    return successful.groupBy("order_id").agg(exact_sum("amount").alias("paid_amount"))
 
 
 def audit_timestamps(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Rows of any of the `tables` that were last updated before they were created."""
     stamped = union_all(
-        labelled(rows.selectExpr("id", "created_at", "updated_at"), relation=name)
+        labelled(rows.select("id", "created_at", "updated_at"), relation=name)
         for name, rows in tables.items()
     )
     return stamped.where("updated_at < created_at")
@@ -113,22 +119,18 @@ def audit_order_before_product(
 ) -> DataFrame:
     """Items whose order was created before their product."""
     links = items.selectExpr("id AS order_item_id", "order_id", "product_id")
-    dated = links.join(_creation(orders, "order"), "order_id").join(
-        _creation(products, "product"), "product_id"
-    )
-    return dated.where("order_created_at < product_created_at").selectExpr(
-        *links.columns, "order_created_at", "product_created_at"
+    return (
+        links.join(_creation(orders, "order"), "order_id")
+        .join(_creation(products, "product"), "product_id")
+        .where("order_created_at < product_created_at")
+        .select(*links.columns, "order_created_at", "product_created_at")
     )
 
 
-def _child_count_outside(
-    parents: DataFrame, children: DataFrame, key: str, name: str, fewest: int, most: int
-) -> DataFrame:
-    counts = aggregate(children, [key], children="count(*)")
-    counted = parents.selectExpr(f"id AS {key}").join(counts, key, "left")
-    return counted.selectExpr(key, f"coalesce(children, 0) AS {name}").where(
-        f"{name} NOT BETWEEN {fewest} AND {most}"
-    )
+def _child_counts(parents: DataFrame, children: DataFrame, key: str, name: str) -> DataFrame:
+    counts = children.groupBy(key).agg(F.count("*").alias(name))
+    counted = parents.select(F.col("id").alias(key)).join(counts, key, "left")
+    return counted.withColumn(name, F.coalesce(name, F.lit(0)))
 
 
 def _creation(rows: DataFrame, singular: str, *others: str) -> DataFrame:
@@ -139,6 +141,8 @@ def _created_before_parent(
     children: DataFrame, child: str, parents: DataFrame, parent: str
 ) -> DataFrame:
     own = _creation(children, child, f"{parent}_id")
-    dated = own.join(_creation(parents, parent), f"{parent}_id")
-    early = dated.where(f"{child}_created_at < {parent}_created_at")
-    return early.selectExpr(*own.columns, f"{parent}_created_at")
+    return (
+        own.join(_creation(parents, parent), f"{parent}_id")
+        .where(f"{child}_created_at < {parent}_created_at")
+        .select(*own.columns, f"{parent}_created_at")
+    )

@@ -22,7 +22,8 @@ class DateRange:
 def dim_date(spark: SparkSession, days: DateRange = DateRange()) -> DataFrame:
     """One row per day, with ISO weeks and weekdays (Monday is 1). A backward range has none."""
     count = max((days.last - days.first).days + 1, 0)
-    dates = spark.range(count, numPartitions=1).selectExpr(f"DATE '{days.first}' + int(id) AS date")
+    day = F.date_add(F.lit(days.first.isoformat()).cast("date"), F.col("id").cast("int"))
+    dates = spark.range(count, numPartitions=1).select(day.alias("date"))
     return dates.selectExpr(
         "year(date) * 10000 + month(date) * 100 + day(date) AS date_sk",
         "date",
@@ -41,4 +42,4 @@ def with_date_key(facts: DataFrame, calendar: DataFrame, at: str, name: str) ->
     """Add as `name` the key of the UTC date of `at`; null for a date outside the calendar."""
     # A calendar has one row per day, so even years 1 to 9999 are under four million pairs of ints.
     keys = F.broadcast(calendar.selectExpr("date AS _date", f"date_sk AS {name}"))
-    return facts.join(keys, F.expr(f"{utc_date(at)} = _date"), "left").drop("_date")
+    return facts.join(keys, utc_date(at) == F.col("_date"), "left").drop("_date")

@@ -4,23 +4,29 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-from changeloom.frames import aggregate, extend
-from changeloom.functions.literals import literal, one_of
+from changeloom.frames import as_lookup
 from changeloom.operators.sequences import Sequences
 
-_TIME_ORDER = ("valid_from IS NULL", "valid_from", "valid_to IS NULL", "valid_to")
+_TIME_ORDER = (
+    "valid_from IS NULL",
+    "unix_micros(valid_from)",
+    "valid_to IS NULL",
+    "unix_micros(valid_to)",
+)
 
 
 def check_predicates(rows: DataFrame, rules: Mapping[str, str]) -> DataFrame:
     """Each row once per rule that it breaks, in one pass. A rule that is null on a row passes.
 
-    `rules` maps a column to the condition that it must meet, and `column_name` tells which failed.
+    `rules` maps a column to the SQL condition that it must meet; `column_name` tells which failed.
     """
-    failures = ", ".join(f"IF(NOT ({rule}), {literal(name)}, NULL)" for name, rule in rules.items())
     offenders = rows.where(" OR ".join(f"NOT ({rule})" for rule in rules.values()))
-    return extend(offenders, column_name=f"explode(array_compact(array({failures})))")
+    failures = ", ".join(f"IF(NOT ({rule}), '{name}', NULL)" for name, rule in rules.items())
+    listed = offenders.selectExpr("*", f"explode(array({failures})) AS column_name")
+    return listed.where("column_name IS NOT NULL")
 
 
 def check_not_null(rows: DataFrame, columns: Iterable[str]) -> DataFrame:
@@ -30,37 +36,45 @@ def check_not_null(rows: DataFrame, columns: Iterable[str]) -> DataFrame:
 
 def check_unique(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Values of `columns` that occur more than once, with `occurrences`. Nulls never collide."""
-    complete = rows.dropna(subset=list(columns))
-    return aggregate(complete, columns, occurrences="count(*)").where("occurrences > 1")
+    groups = rows.dropna(subset=list(columns)).groupBy(*columns)
+    return groups.agg(F.count("*").alias("occurrences")).where("occurrences > 1")
 
 
 def check_accepted_values(rows: DataFrame, column: str, accepted: Iterable[str | int]) -> DataFrame:
     """Rows whose `column` is not among the `accepted` values. Null passes."""
-    return rows.where(f"NOT {one_of(column, accepted)}")
+    return rows.where(~F.col(column).isin(*accepted))
 
 
 def check_relationship(child: DataFrame, column: str, parent: DataFrame, field: str) -> DataFrame:
     """Rows of `child` whose `column` is neither null nor a value of the parent's `field`."""
-    parents = parent.selectExpr(f"{field} AS {column}")
-    return child.where(f"{column} IS NOT NULL").join(parents, column, "left_anti")
+    parents = parent.select(F.col(field).alias(column))
+    return child.where(F.isnotnull(column)).join(parents, column, "left_anti")
 
 
 def check_live_parent(child: DataFrame, child_id: str, parent: DataFrame, key: str) -> DataFrame:
     """Live rows of a current-state table whose parent under `key` is `missing` or `deleted`."""
-    live = child.where("NOT is_deleted").dropna(subset=[child_id, key])
-    parents = parent.selectExpr(key, "is_deleted IS TRUE AS _is_gone")
-    orphans = live.join(parents, key, "left").where("_is_gone IS NOT FALSE")
-    return extend(orphans, problem="IF(_is_gone, 'deleted', 'missing')").drop("_is_gone")
+    parents = as_lookup(parent.selectExpr(key, "is_deleted IS TRUE AS _is_gone"))
+    return (
+        child.where("NOT is_deleted")
+        .dropna(subset=[child_id, key])
+        .join(parents, key, "left")
+        .where("_is_gone IS NOT FALSE")
+        .withColumn("problem", F.expr("IF(_is_gone, 'deleted', 'missing')"))
+        .drop("_is_gone")
+    )
 
 
 def check_unique_start(history: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Instants at which several versions of one key start, with the number of `versions`."""
-    return aggregate(history, [*keys, "valid_from"], versions="count(*)").where("versions > 1")
+    counted = history.groupBy(*keys, "valid_from").agg(F.count("*").alias("versions"))
+    return counted.where("versions > 1")
 
 
 def check_one_current(history: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Keys that do not have exactly one current version."""
-    counted = aggregate(history, keys, current_versions="count_if(is_current)", versions="count(*)")
+    counted = history.groupBy(*keys).agg(
+        F.count_if("is_current").alias("current_versions"), F.count("*").alias("versions")
+    )
     return counted.where("current_versions != 1")
 
 
@@ -72,7 +86,7 @@ def check_current_flag(history: DataFrame) -> DataFrame:
 def check_interval_order(history: DataFrame) -> DataFrame:
     """Closed versions that cover no time. `problem` is `empty` or `inverted`."""
     backward = history.where("valid_to <= valid_from")
-    return extend(backward, problem="IF(valid_to = valid_from, 'empty', 'inverted')")
+    return backward.withColumn("problem", F.expr("IF(valid_to = valid_from, 'empty', 'inverted')"))
 
 
 def check_contiguous(history: DataFrame, keys: Sequence[str], tiebreak: str) -> DataFrame:
@@ -81,15 +95,19 @@ def check_contiguous(history: DataFrame, keys: Sequence[str], tiebreak: str) ->
     `tiebreak` is a column that tells versions with equal intervals apart, so that a great many of
     them can still be spread over tasks.
     """
-    ordered = Sequences.of(history, keys, [*_TIME_ORDER, tiebreak])
-    paired = ordered.with_next("_next", ["valid_from"]).rows
-    broken = paired.where("NOT (valid_to <=> _next.valid_from)")
-    return extend(broken, next_valid_from="_next.valid_from").drop("_next")
+    timelines = Sequences.fitted(history, keys, [*_TIME_ORDER, tiebreak])
+    broken = timelines.with_next(
+        history, "following", ["valid_from"], keep="NOT (valid_to <=> following.valid_from)"
+    )
+    return broken.withColumn("next_valid_from", F.col("following.valid_from")).drop("following")
 
 
 def check_date_gaps(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Each key's values of `date` that are followed by `missing_days` before its `next_date`."""
-    days = rows.selectExpr(*keys, "date").where("date IS NOT NULL").distinct()
+    days = rows.select(*keys, "date").where("date IS NOT NULL").distinct()
     # A key's window holds distinct days only, so it does not grow with the number of rows.
-    paired = extend(days, next_date=f"lead(date) OVER (PARTITION BY {', '.join(keys)} ORDER BY date)")
-    return extend(paired, missing_days="datediff(next_date, date) - 1").where("missing_days > 0")
+    return (
+        days.withColumn("next_date", F.lead("date").over(Window.partitionBy(*keys).orderBy("date")))
+        .withColumn("missing_days", F.datediff("next_date", "date") - 1)
+        .where("missing_days > 0")
+    )

@@ -2,81 +2,77 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from changeloom.entities import ID, OPERATIONS
-from changeloom.frames import extend, extend_once
+from changeloom.frames import computed_once
 from changeloom.functions.clock import from_micros
-from changeloom.functions.conversions import convert
-from changeloom.functions.documents import has_member, is_integer_or_null, is_json, json_object
-from changeloom.functions.literals import one_of
-from changeloom.schemas import IDENTITY
-
-_KEY_MEMBERS = "payload struct<id string>"
-_VALUE_MEMBERS = (
-    "payload struct<op string, ts_us bigint, source struct<"
-    "db string, schema string, table string, lsn string, txId string, ts_us bigint>>"
+from changeloom.functions.conversions import convert, key_id
+from changeloom.functions.documents import envelope, has_member, is_integer_or_null, is_json
+from changeloom.schemas import IDENTITY, POSITION_COLUMNS
+
+# Why a record cannot be stored. The first that applies is reported.
+REJECTION_REASONS = (
+    "no_topic",
+    "no_partition",
+    "no_offset",
+    "key_not_json",
+    "key_not_object",
+    "key_no_payload",
+    "key_payload_not_object",
+    "value_not_json",
+    "value_not_object",
+    "value_no_payload",
+    "value_payload_not_object",
+    "unsupported_op",
+    "bad_source",
+    "bad_source_ts",
+    "bad_processed_ts",
 )
-_ORIGIN = ("db", "schema", "table")
-
-
-def _wrapper_rules(part: str) -> dict[str, str]:
-    """Rules for the `key` or the `value`: if present, a JSON object with a `payload` object."""
-    text, document = f"{part}_text", f"{part}_document"
-    is_unwrapped = f"record_{part} IS NOT NULL AND {document}.payload IS NULL"
-    return {
-        f"{part}_not_json": f"{is_unwrapped} AND NOT {is_json(text)}",
-        f"{part}_not_object": f"{is_unwrapped} AND {document} IS NULL",
-        f"{part}_no_payload": f"{is_unwrapped} AND NOT {has_member(text, 'payload')}",
-        f"{part}_payload_not_object": is_unwrapped,
-    }
 
+_KEY_PAYLOAD = "struct<id string>"
+_VALUE_PAYLOAD = (
+    "struct<op string, ts_us bigint,"
+    " source struct<db string, schema string, table string, lsn string, txId string, ts_us bigint>>"
+)
+_ORIGIN = ("db", "schema", "table")
 
-def _payload_rules() -> dict[str, str]:
-    """Rules for the content of a value. A tombstone has none and passes."""
-
-    def is_mistyped(path: str) -> str:
-        return f"value_document.{path} IS NULL AND NOT {is_integer_or_null('value_text', path)}"
 
-    rules = {
-        "unsupported_op": f"{one_of('value_document.payload.op', OPERATIONS)} IS NOT TRUE",
-        "bad_source": "value_document.payload.source IS NULL",
-        "bad_source_ts": is_mistyped("payload.source.ts_us"),
-        "bad_processed_ts": is_mistyped("payload.ts_us"),
-    }
-    return {reason: f"record_value IS NOT NULL AND {rule}" for reason, rule in rules.items()}
+def decode_events(records: DataFrame) -> DataFrame:
+    """One log event per valid wire record. Works on streams too."""
+    return accepted_events(inspect_records(records))
 
 
-# Each reason for rejection with its condition. The first that applies is reported.
-REJECTION_RULES = {
-    "no_topic": "kafka_topic IS NULL",
-    "no_partition": "kafka_partition IS NULL",
-    "no_offset": "kafka_offset IS NULL",
-    **_wrapper_rules("key"),
-    **_wrapper_rules("value"),
-    **_payload_rules(),
-}
+def invalid_records(records: DataFrame) -> DataFrame:
+    """The identity and first reason of each wire record that cannot be stored."""
+    return inspect_records(records).where("reason IS NOT NULL").select(*IDENTITY, "reason")
 
 
 def inspect_records(records: DataFrame) -> DataFrame:
-    """Parse wire records and add `reason`, which is null for a record that may be stored.
+    """Wire records with their metadata and a `reason`, which is null if they may be stored.
 
     The result feeds `accepted_events`, so a job that needs both the good and the bad records can
     cache it and parse each record once.
     """
-    texts = extend(
-        records,
-        key_text="try_validate_utf8(string(record_key))",
-        value_text="try_validate_utf8(string(record_value))",
+    origin = [f"source.{name}" for name in _ORIGIN]
+    judged = (
+        records.withColumn("key_text", F.expr("try_validate_utf8(string(record_key))"))
+        .withColumn("value_text", F.expr("try_validate_utf8(string(record_value))"))
+        .withColumn("key", envelope("key_text", _KEY_PAYLOAD))
+        .withColumn("value", envelope("value_text", _VALUE_PAYLOAD, verbatim=origin))
+        .withColumn("reason", computed_once(_first_reason()))
     )
-    origin = [f"payload.source.{name}" for name in _ORIGIN]
-    parsed = extend_once(
-        texts,
-        key_document=json_object("key_text", _KEY_MEMBERS),
-        value_document=json_object("value_text", _VALUE_MEMBERS, verbatim=origin),
+    return judged.select(
+        *records.columns,
+        "reason",
+        "value.payload.op",
+        *(F.col(f"value.payload.source.{name}").alias(f"source_{name}") for name in _ORIGIN),
+        convert("value.payload.source.lsn", ID).alias("source_lsn"),
+        convert("value.payload.source.txId", ID).alias("source_tx_id"),
+        from_micros("value.payload.source.ts_us").alias("source_ts"),
+        from_micros("value.payload.ts_us").alias("processed_ts"),
     )
-    cases = " ".join(f"WHEN {rule} THEN '{reason}'" for reason, rule in REJECTION_RULES.items())
-    return extend(parsed, reason=f"CASE {cases} END").drop("key_text", "value_text")
 
 
 def accepted_events(inspected: DataFrame) -> DataFrame:
@@ -84,27 +80,55 @@ def accepted_events(inspected: DataFrame) -> DataFrame:
 
     A record without a value is a tombstone: it keeps its identity and key, and nothing else.
     """
-    payload = "value_document.payload"
-    return inspected.where("reason IS NULL").selectExpr(
+    key = F.expr("get_json_object(string(record_key), '$.payload')")
+    keyed = inspected.where("reason IS NULL").withColumn("event_key", key)
+    return keyed.select(
         *IDENTITY,
-        "get_json_object(string(record_key), '$.payload') AS event_key",
-        f"{convert('key_document.payload.id', ID)} AS key_id",
-        "string(record_value) AS event_payload",
-        f"{payload}.op AS op",
-        "record_value IS NULL AS is_tombstone",
-        *(f"{payload}.source.{name} AS source_{name}" for name in _ORIGIN),
-        f"{convert(f'{payload}.source.lsn', ID)} AS source_lsn",
-        f"{convert(f'{payload}.source.txId', ID)} AS source_tx_id",
-        f"{from_micros(f'{payload}.source.ts_us')} AS source_ts",
-        f"{from_micros(f'{payload}.ts_us')} AS processed_ts",
+        "event_key",
+        key_id().alias("key_id"),
+        F.expr("string(record_value) AS event_payload"),
+        "op",
+        F.expr("record_value IS NULL AS is_tombstone"),
+        *(f"source_{name}" for name in _ORIGIN),
+        *POSITION_COLUMNS,
+        "processed_ts",
     )
 
 
-def decode_events(records: DataFrame) -> DataFrame:
-    """One log event per valid wire record. Works on streams too."""
-    return accepted_events(inspect_records(records))
+def _first_reason() -> Column:
+    rules = {
+        "no_topic": F.isnull("kafka_topic"),
+        "no_partition": F.isnull("kafka_partition"),
+        "no_offset": F.isnull("kafka_offset"),
+        **_wrapper_rules("key"),
+        **_wrapper_rules("value"),
+        **_content_rules(),
+    }
+    return F.coalesce(*(F.when(rules[reason], reason) for reason in REJECTION_REASONS))
 
 
-def invalid_records(records: DataFrame) -> DataFrame:
-    """The identity and first reason of each wire record that cannot be stored."""
-    return inspect_records(records).where("reason IS NOT NULL").selectExpr(*IDENTITY, "reason")
+def _wrapper_rules(part: str) -> dict[str, Column]:
+    """Rules for the `key` or the `value`: if present, a JSON object with a `payload` object.
+
+    Each asks first whether the parse found a payload, so a sound record is never read again.
+    """
+    text = f"{part}_text"
+    is_unwrapped = F.expr(f"record_{part} IS NOT NULL AND {part}.payload IS NULL")
+    return {
+        f"{part}_not_json": is_unwrapped & ~is_json(text),
+        f"{part}_not_object": is_unwrapped & F.isnull(part),
+        f"{part}_no_payload": is_unwrapped & ~has_member(text, "payload"),
+        f"{part}_payload_not_object": is_unwrapped,
+    }
+
+
+def _content_rules() -> dict[str, Column]:
+    """Rules for the payload of a value. A tombstone has none and passes."""
+    has_value, has_misfit = F.isnotnull("value"), F.col("value.has_misfit")
+    is_supported = F.col("value.payload.op").isin(*OPERATIONS).eqNullSafe(True)
+    return {
+        "unsupported_op": has_value & ~is_supported,
+        "bad_source": has_value & F.isnull("value.payload.source"),
+        "bad_source_ts": has_misfit & ~is_integer_or_null("value_text", "payload.source.ts_us"),
+        "bad_processed_ts": has_misfit & ~is_integer_or_null("value_text", "payload.ts_us"),
+    }

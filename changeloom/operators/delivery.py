@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-from changeloom.frames import aggregate, extend, extend_once
+from changeloom.frames import computed_once
 from changeloom.functions.clock import micros_between, utc_month
 from changeloom.functions.conversions import key_id
-from changeloom.functions.documents import json_object
-from changeloom.functions.literals import literal, one_of
+from changeloom.functions.documents import envelope
 from changeloom.operators.sequences import SLICE, Sequences
 from changeloom.schemas import IDENTITY, PARTITION
 
@@ -26,68 +26,67 @@ def key_lifecycles(log: DataFrame, expected: Sequence[str] = FULL_LIFE) -> DataF
     """Each key's operations in arrival order, with neighbouring updates counted as one.
 
     `verdict` is `complete` if they are the `expected` life, `open` if they are its beginning, and
-    otherwise `other`. `all_streamed` is whether no record came from a snapshot.
+    otherwise `other`. `all_streamed` is whether no record came from a snapshot. Repeated updates
+    are dropped slice by slice, so no more labels are gathered for a key than its result shows.
     """
-    source = json_object("event_payload", "payload struct<source struct<snapshot string>>")
-    steps = _keyed(log).selectExpr(
+    source = envelope("event_payload", "struct<source struct<snapshot string>>").payload.source
+    steps = _keyed(log).select(
         *IDENTITY,
         "key_id",
-        "IF(is_tombstone, 'tombstone', coalesce(op, '?')) AS label",
-        f"is_tombstone OR {source}.payload.source.snapshot <=> 'false' AS is_streamed",
+        F.expr("IF(is_tombstone, 'tombstone', coalesce(op, '?')) AS label"),
+        (F.col("is_tombstone") | source.snapshot.eqNullSafe("false")).alias("is_streamed"),
     )
-    keys = ["key_id", "kafka_topic"]
-    ordered = Sequences.of(steps, keys, ["kafka_offset", "kafka_partition"])
-    step = f"struct({ordered.position} AS position, label)"
-    stretches = aggregate(
-        ordered.with_previous("previous", ["label"]).sliced,
-        [*keys, SLICE],
-        records="count(*)",
-        labels=f"sort_array(collect_list(IF(label = 'u' AND previous.label = 'u', NULL, {step}))).label",
-        all_streamed="bool_and(is_streamed)",
+    keys, arrival = ["key_id", "kafka_topic"], ["kafka_offset", "kafka_partition"]
+    lives = Sequences.fitted(steps, keys, arrival)
+    shown = F.expr("IF(label = 'u' AND previous = 'u', NULL, struct(place, label))")
+    stretches = (
+        lives.sliced(steps)
+        .withColumn("previous", F.lag("label").over(lives.window(SLICE)))
+        .withColumn("place", F.row_number().over(lives.window(SLICE)))
+        .groupBy(*keys, SLICE)
+        .agg(
+            F.count("*").alias("records"),
+            F.sort_array(F.collect_list(shown))["label"].alias("labels"),
+            F.bool_and("is_streamed").alias("all_streamed"),
+        )
     )
-    lives = aggregate(
-        stretches,
-        keys,
-        records="sum(records)",
-        labels=f"flatten(sort_array(collect_list(struct({SLICE}, labels))).labels)",
-        all_streamed="bool_and(all_streamed)",
-    )
-    life = f"array({', '.join(map(literal, expected))})"
-    return lives.selectExpr(
+    whole = _join_stretches(stretches, keys) if lives.has_cuts else stretches
+    labels, life = F.col("labels"), F.lit(list(expected))
+    return whole.select(
         "kafka_topic",
         "key_id",
         "records",
-        "array_join(labels, ',') AS operations",
-        f"CASE labels WHEN {life} THEN 'complete' WHEN slice({life}, 1, size(labels)) THEN 'open'"
-        " ELSE 'other' END AS verdict",
+        F.array_join(labels, ",").alias("operations"),
+        F.when(labels == life, "complete")
+        .when(labels == F.slice(life, 1, F.size(labels)), "open")
+        .otherwise("other")
+        .alias("verdict"),
         "all_streamed",
     )
 
 
 def out_of_order_events(log: DataFrame) -> DataFrame:
     """Changes that a partition delivered after a newer change of the same key."""
-    changes = _keyed(log.where("NOT is_tombstone AND source_lsn IS NOT NULL"))
-    arrivals = Sequences.of(
-        changes.selectExpr(*IDENTITY, "key_id", "op", "source_lsn"),
-        ["key_id", *PARTITION],
-        ["kafka_offset"],
-    )
-    compared = arrivals.with_earlier_max("newest_earlier_lsn", "source_lsn")
-    return compared.rows.where("source_lsn < newest_earlier_lsn")
+    placed = _keyed(log.where("NOT is_tombstone AND source_lsn IS NOT NULL"))
+    changes = placed.select(*IDENTITY, "key_id", "op", "source_lsn")
+    arrivals = Sequences.fitted(changes, ["key_id", *PARTITION], ["kafka_offset"])
+    compared = arrivals.with_earlier_max(changes, "newest_earlier_lsn", "source_lsn")
+    return compared.where("source_lsn < newest_earlier_lsn")
 
 
 def resent_changes(log: DataFrame) -> DataFrame:
     """Source changes that the log holds under more than one identity."""
-    changes = _keyed(log.where("NOT is_tombstone AND source_lsn IS NOT NULL AND op IS NOT NULL"))
-    counted = aggregate(
-        changes,
-        ["kafka_topic", "key_id", "source_lsn", "op"],
-        copies="count(*)",
-        partition_count="count(DISTINCT kafka_partition)",
-        first_ingested_at="min(ingested_at)",
-        last_ingested_at="max(ingested_at)",
+    return (
+        _keyed(log.where("NOT is_tombstone AND source_lsn IS NOT NULL AND op IS NOT NULL"))
+        .groupBy("kafka_topic", "key_id", "source_lsn", "op")
+        .agg(
+            F.count("*").alias("copies"),
+            F.count_distinct("kafka_partition").alias("partition_count"),
+            F.min("ingested_at").alias("first_ingested_at"),
+            F.max("ingested_at").alias("last_ingested_at"),
+        )
+        .where("copies > 1")
     )
-    return counted.where("copies > 1")
 
 
 def capture_lag_percentiles(log: DataFrame) -> DataFrame:
@@ -95,27 +94,24 @@ def capture_lag_percentiles(log: DataFrame) -> DataFrame:
 
     Snapshots are left out, since their commit time is not that of a change.
     """
-    capture = micros_between("source_ts", "processed_ts")
-    store = micros_between("processed_ts", "ingested_at")
-    lags = log.where(one_of("op", ["c", "u", "d"])).selectExpr(
+    lags = log.where("op IN ('c', 'u', 'd')").select(
         "kafka_topic",
-        f"{utc_month('ingested_at')} AS month_start",
-        f"stack(2, 'capture', {capture}, 'store', {store}) AS (stage, lag_us)",
+        utc_month("ingested_at").alias("month_start"),
+        micros_between("source_ts", "processed_ts").alias("capture"),
+        micros_between("processed_ts", "ingested_at").alias("store"),
     )
-    keys = ["kafka_topic", "month_start", "stage"]
-    return aggregate(
-        lags.where("lag_us IS NOT NULL"),
-        keys,
-        event_count="count(*)",
-        percentiles=f"percentile_approx(lag_us, array(0.5, 0.95, 0.99), {_PERCENTILE_ACCURACY})",
-        max_us="max(lag_us)",
-    ).selectExpr(
-        *keys,
-        "event_count",
-        "percentiles[0] AS p50_us",
-        "percentiles[1] AS p95_us",
-        "percentiles[2] AS p99_us",
-        "max_us",
+    percentiles = F.percentile_approx("lag_us", [0.5, 0.95, 0.99], _PERCENTILE_ACCURACY)
+    return (
+        lags.unpivot(["kafka_topic", "month_start"], ["capture", "store"], "stage", "lag_us")
+        .where("lag_us IS NOT NULL")
+        .groupBy("kafka_topic", "month_start", "stage")
+        .agg(
+            F.count("*").alias("event_count"),
+            percentiles[0].alias("p50_us"),
+            percentiles[1].alias("p95_us"),
+            percentiles[2].alias("p99_us"),
+            F.max("lag_us").alias("max_us"),
+        )
     )
 
 
@@ -124,20 +120,35 @@ def approx_changed_keys(log: DataFrame) -> DataFrame:
 
     Each month is reduced to one fixed-size sketch, and the running figure merges those sketches.
     """
-    changes = extend(_keyed(log.where("NOT is_tombstone")), month_start=utc_month("ingested_at"))
-    months = aggregate(
-        changes,
-        ["kafka_topic", "month_start"],
-        event_count="count(*)",
-        sketch=f"hll_sketch_agg(key_id, {_SKETCH_BITS})",
+    months = (
+        _keyed(log.where("NOT is_tombstone"))
+        .groupBy("kafka_topic", utc_month("ingested_at").alias("month_start"))
+        .agg(
+            F.count("*").alias("event_count"),
+            F.hll_sketch_agg("key_id", _SKETCH_BITS).alias("sketch"),
+        )
     )
-    so_far = "hll_union_agg(sketch) OVER (PARTITION BY kafka_topic ORDER BY month_start)"
-    return months.selectExpr(
-        "* EXCEPT (sketch)",
-        "hll_sketch_estimate(sketch) AS month_keys",
-        f"hll_sketch_estimate({so_far}) AS keys_to_date",
+    so_far = Window.partitionBy("kafka_topic").orderBy("month_start")
+    return months.select(
+        "kafka_topic",
+        "month_start",
+        "event_count",
+        F.hll_sketch_estimate("sketch").alias("month_keys"),
+        F.hll_sketch_estimate(F.hll_union_agg("sketch").over(so_far)).alias("keys_to_date"),
     )
 
 
 def _keyed(log: DataFrame) -> DataFrame:
-    return extend_once(log, key_id=key_id()).where("key_id IS NOT NULL")
+    return log.withColumn("key_id", computed_once(key_id())).where("key_id IS NOT NULL")
+
+
+def _join_stretches(stretches: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Put each key's slices together. A run of updates that spans a cut becomes one again."""
+    in_order = F.sort_array(F.collect_list(F.struct(SLICE, "labels")))
+    joined = stretches.groupBy(*keys).agg(
+        F.sum("records").alias("records"),
+        F.flatten(in_order["labels"]).alias("labels"),
+        F.bool_and("all_streamed").alias("all_streamed"),
+    )
+    merged = "filter(labels, (label, index) -> NOT (label = 'u' AND get(labels, index - 1) <=> 'u'))"
+    return joined.withColumn("labels", F.expr(merged))

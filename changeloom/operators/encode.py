@@ -5,14 +5,17 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from changeloom.entities import DATABASE, MONEY, SCHEMA, TIME, Entity
-from changeloom.frames import extend
+from changeloom.entities import MONEY, TIME, Entity
 from changeloom.functions.clock import instant_literal, utc_text
-from changeloom.functions.literals import literal
-from changeloom.operators.sequences import Sequences
 from changeloom.schemas import ddl
+from changeloom.settings import DATABASE, SCHEMA
+from changeloom.topics import topic_of
+
+# A snapshot is numbered in this many interleaved lanes, so that no task has to number it all.
+_SNAPSHOT_LANES = 8192
 
 
 @dataclass(frozen=True)
@@ -23,22 +26,29 @@ class SnapshotPoint:
     tx_id: int
     taken_at: datetime
 
+    @property
+    def partition(self) -> int:
+        """A partition number of this snapshot's own. It is negative, unlike any of a broker."""
+        return -1 - self.lsn % (2**31 - 1)
+
 
-def wire_value(value: str, kind: str) -> str:
+def wire_value(column: str, kind: str) -> Column:
     """A column as it is published: money and times become text, so that no digit is lost."""
-    return {MONEY: f"string({value})", TIME: utc_text(value)}.get(kind, value)
+    if kind == TIME:
+        return utc_text(column)
+    return F.col(column).cast("string") if kind == MONEY else F.col(column)
 
 
 def snapshot_changes(table: DataFrame, entity: Entity, point: SnapshotPoint) -> DataFrame:
     """Each row of a source table as a change with operation `r` and only an after image."""
-    return table.selectExpr(
-        f"id AS {entity.key}",
-        "'r' AS op",
-        f"CAST(NULL AS struct<{ddl(entity.columns)}>) AS before_row",
-        f"struct({', '.join(entity.columns)}) AS after_row",
-        f"bigint({point.lsn}) AS source_lsn",
-        f"bigint({point.tx_id}) AS source_tx_id",
-        f"{instant_literal(point.taken_at)} AS source_ts",
+    return table.select(
+        F.col("id").alias(entity.key),
+        F.lit("r").alias("op"),
+        F.lit(None).cast(f"struct<{ddl(entity.columns)}>").alias("before_row"),
+        F.struct(*entity.columns).alias("after_row"),
+        F.lit(point.lsn).cast("bigint").alias("source_lsn"),
+        F.lit(point.tx_id).cast("bigint").alias("source_tx_id"),
+        instant_literal(point.taken_at).alias("source_ts"),
     )
 
 
@@ -48,43 +58,44 @@ def encode_changes(changes: DataFrame, entity: Entity, is_snapshot: bool = False
     Each delete gives a second row with `is_tombstone` true and no value, which lets a compacting
     broker forget the key.
     """
+    spark = changes.sparkSession
+    topic = topic_of(spark, entity)
     source = _object(
-        db=literal(DATABASE),
-        schema=literal(SCHEMA),
-        table=literal(entity.table),
-        snapshot="'true'" if is_snapshot else "'false'",
-        lsn="source_lsn",
-        txId="source_tx_id",
-        ts_us="unix_micros(source_ts)",
+        db=F.lit(DATABASE.get(spark)),
+        schema=F.lit(SCHEMA.get(spark)),
+        table=F.lit(entity.table),
+        snapshot=F.lit("true" if is_snapshot else "false"),
+        lsn=F.col("source_lsn"),
+        txId=F.col("source_tx_id"),
+        ts_us=F.unix_micros("source_ts"),
     )
     change = _object(
         before=_image("before_row", entity),
         after=_image("after_row", entity),
         source=source,
-        op="op",
+        op=F.col("op"),
     )
-    return extend(
-        extend(changes, is_tombstone="explode(IF(op = 'd', array(false, true), array(false)))"),
-        kafka_topic=literal(entity.topic),
-        record_key=_wrapped(f"{entity.topic}.Key", _object(id=entity.key)),
-        record_value=f"IF(is_tombstone, NULL, {_wrapped(f'{entity.topic}.Envelope', change)})",
+    is_tombstone = F.expr("explode(IF(op = 'd', array(false, true), array(false)))")
+    return changes.withColumn("is_tombstone", is_tombstone).withColumns(
+        {
+            "kafka_topic": F.lit(topic),
+            "record_key": _wrapped(f"{topic}.Key", _object(id=F.col(entity.key))),
+            "record_value": F.when(~F.col("is_tombstone"), _wrapped(f"{topic}.Envelope", change)),
+        }
     )
 
 
-def snapshot_records(
-    table: DataFrame, entity: Entity, point: SnapshotPoint, partitions: int = 4
-) -> DataFrame:
+def snapshot_records(table: DataFrame, entity: Entity, point: SnapshotPoint) -> DataFrame:
     """A source table as wire records, ready to be stored.
 
-    Offsets count the rows in id order, so loading the same table again gives the same identities.
-    Partition numbers are negative, so no record from a broker can be mistaken for one of these.
+    Offsets depend on the table's ids alone, so loading a snapshot again gives the same identities.
     """
-    changes = extend(
-        snapshot_changes(table, entity, point),
-        kafka_partition=f"-1 - pmod(hash({entity.key}), {partitions})",
+    lane = F.pmod(F.xxhash64(entity.key), F.lit(_SNAPSHOT_LANES))
+    place = F.row_number().over(Window.partitionBy(lane).orderBy(entity.key)).cast("bigint") - 1
+    placed = snapshot_changes(table, entity, point).withColumns(
+        {"kafka_partition": F.lit(point.partition), "kafka_offset": place * _SNAPSHOT_LANES + lane}
     )
-    placed = Sequences.of(changes, ["kafka_partition"], [entity.key]).with_index("kafka_offset")
-    return _as_bytes(encode_changes(placed.rows, entity, is_snapshot=True))
+    return _as_wire_records(encode_changes(placed, entity, is_snapshot=True))
 
 
 def edit_records(edits: DataFrame, entity: Entity, partitions: int = 4) -> DataFrame:
@@ -93,33 +104,29 @@ def edit_records(edits: DataFrame, entity: Entity, partitions: int = 4) -> DataF
     A row's edits share a partition and follow `edit_id`. Each edit owns two offsets, and the
     second is for its tombstone, so edits published in separate runs never collide.
     """
-    placed = extend(
-        encode_changes(edits, entity),
-        kafka_partition=f"pmod(hash({entity.key}), {partitions})",
-        kafka_offset="2 * edit_id + int(is_tombstone)",
+    placed = encode_changes(edits, entity).withColumns(
+        {
+            "kafka_partition": F.pmod(F.hash(entity.key), F.lit(partitions)),
+            "kafka_offset": F.expr("2 * edit_id + int(is_tombstone)"),
+        }
     )
-    return _as_bytes(placed)
+    return _as_wire_records(placed)
 
 
-def _object(**members: str) -> str:
-    fields = ", ".join(f"'{name}', {value}" for name, value in members.items())
-    return f"named_struct({fields})"
+def _object(**members: Column) -> Column:
+    return F.struct(*(value.alias(name) for name, value in members.items()))
 
 
-def _image(row: str, entity: Entity) -> str:
+def _image(row: str, entity: Entity) -> Column:
     members = {name: wire_value(f"{row}.{name}", kind) for name, kind in entity.columns.items()}
-    return f"IF({row} IS NULL, NULL, {_object(id=entity.key, **members)})"
+    return F.when(F.isnotnull(row), _object(id=F.col(entity.key), **members))
 
 
-def _wrapped(schema_name: str, payload: str) -> str:
-    document = _object(schema=_object(type="'struct'", name=literal(schema_name)), payload=payload)
-    return f"to_json({document}, map('ignoreNullFields', 'false'))"
+def _wrapped(schema_name: str, payload: Column) -> Column:
+    schema = _object(type=F.lit("struct"), name=F.lit(schema_name))
+    return F.to_json(_object(schema=schema, payload=payload), {"ignoreNullFields": "false"})
 
 
-def _as_bytes(encoded: DataFrame) -> DataFrame:
-    return encoded.selectExpr(
-        "* EXCEPT (record_key, record_value)",
-        "binary(record_key) AS record_key",
-        "binary(record_value) AS record_value",
-        "source_ts AS kafka_ts",
-    )
+def _as_wire_records(encoded: DataFrame) -> DataFrame:
+    as_bytes = {name: F.col(name).cast("binary") for name in ("record_key", "record_value")}
+    return encoded.withColumns({**as_bytes, "kafka_ts": F.col("source_ts")})

@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from changeloom.entities import CUSTOMERS, MONEY, PRODUCTS, Entity
+from changeloom.frames import as_lookup
 from changeloom.operators.calendar import with_date_key
 from changeloom.operators.temporal import point_in_time_join
 
@@ -36,10 +37,10 @@ def fct_order_items(items: DataFrame, order_facts: DataFrame, dim_products: Data
 
     Items have no times of their own. `line_amount` uses the price charged, not the catalogue's.
     """
-    orders = order_facts.selectExpr(
+    orders = order_facts.select(
         "order_id", "customer_sk", "customer_id", "order_date_sk", "order_created_at"
     )
-    ordered = items.join(orders, "order_id", "left")
+    ordered = items.join(as_lookup(orders), "order_id", "left")
     return _with_version(ordered, dim_products, PRODUCTS, "order_created_at").selectExpr(
         "order_item_id",
         "order_id",
@@ -60,7 +61,8 @@ def fct_payments(
     payments: DataFrame, order_facts: DataFrame, dim_customers: DataFrame, calendar: DataFrame
 ) -> DataFrame:
     """Each payment with its order's customer, in the version of the payment's own time."""
-    owned = payments.join(order_facts.selectExpr("order_id", "customer_id"), "order_id", "left")
+    orders = order_facts.select("order_id", "customer_id")
+    owned = payments.join(as_lookup(orders), "order_id", "left")
     versioned = _with_version(owned, dim_customers, CUSTOMERS, "created_at")
     return with_date_key(versioned, calendar, "created_at", "payment_date_sk").selectExpr(
         "payment_id",
@@ -85,7 +87,7 @@ def with_attributes(
     how: str = "inner",
 ) -> DataFrame:
     """Add `attributes` of the dimension version that each fact row points at."""
-    versions = history.selectExpr(entity.surrogate_key, *attributes)
+    versions = history.select(entity.surrogate_key, *attributes)
     return fact.join(versions, entity.surrogate_key, how)
 
 

@@ -7,22 +7,25 @@ trace; then changes that alter nothing tracked are dropped; only then are interv
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from changeloom.entities import Entity
-from changeloom.frames import extend
 from changeloom.operators.sequences import Sequences, last_per_key
 from changeloom.schemas import IDENTITY, LOG_ORDER
 
 VALIDITY = ("valid_from", "valid_to", "is_current")
 
-# A snapshot shows a row that existed before capture began, so its version is dated back to the
-# row's creation and older facts can find it.
-_VALID_FROM = "IF(op = 'r', created_at, source_ts)"
 
-
-def collapse_transactions(events: DataFrame, entity: Entity) -> DataFrame:
-    """Each id's last event per transaction: the only state that other sessions ever saw."""
-    return last_per_key(events, [entity.key, "source_tx_id"], LOG_ORDER)
+def dimension(events: DataFrame, entity: Entity) -> DataFrame:
+    """The entity's versions with their tracked columns, under a surrogate key."""
+    return add_surrogate_key(versions(events, entity), entity).select(
+        entity.surrogate_key,
+        entity.key,
+        *entity.tracked,
+        F.col("created_at").alias(f"{entity.singular}_created_at"),
+        "is_deleted",
+        *VALIDITY,
+    )
 
 
 def versions(events: DataFrame, entity: Entity) -> DataFrame:
@@ -31,63 +34,77 @@ def versions(events: DataFrame, entity: Entity) -> DataFrame:
     A delete is a version too. Intervals follow log order and are not repaired, so equal commit
     times or a second snapshot leave empty, inverted or overlapping ones for the checks to report.
     """
-    opened = _with_predecessor(events, entity).where(_opens_version(entity))
-    closed = opened.with_next("successor", [f"{_VALID_FROM} AS valid_from"])
-    return extend(
-        closed.rows,
-        valid_from=_VALID_FROM,
-        valid_to="successor.valid_from",
-        is_current="successor.valid_from IS NULL",
-    ).drop("predecessor", "successor")
+    committed, lives = _committed_lives(events, entity)
+    return add_validity(drop_unchanged(committed, entity, lives), lives)
 
 
-def dimension(events: DataFrame, entity: Entity) -> DataFrame:
-    """The entity's versions under a surrogate key.
+def collapse_transactions(events: DataFrame, entity: Entity) -> DataFrame:
+    """Each id's last event per transaction: the only state that other sessions ever saw."""
+    return last_per_key(events, [entity.key, "source_tx_id"], LOG_ORDER)
 
-    The key hashes the id and the log position that opened the version, so a rebuild reproduces it.
+
+def drop_unchanged(events: DataFrame, entity: Entity, lives: Sequences) -> DataFrame:
+    """Each id's first event, and those that differ from the one before in something tracked."""
+    changed = lives.with_previous(events, "previous", _compared(entity), keep=_differs(entity))
+    return changed.drop("previous")
+
+
+def add_validity(events: DataFrame, lives: Sequences) -> DataFrame:
+    """Make each event valid from its own time until that of its id's next event.
+
+    A snapshot shows a row that existed before capture began, so it is dated back to the row's
+    creation and older facts can find it.
     """
-    surrogate_key = f"md5(concat_ws('|', string({entity.key}), string(source_lsn)))"
-    return versions(events, entity).selectExpr(
-        f"{surrogate_key} AS {entity.surrogate_key}",
-        entity.key,
-        *entity.tracked,
-        f"created_at AS {entity.singular}_created_at",
-        "is_deleted",
-        *VALIDITY,
+    dated = events.withColumn("valid_from", F.expr("IF(op = 'r', created_at, source_ts)"))
+    return lives.with_next(dated, "following", ["valid_from"]).selectExpr(
+        "* EXCEPT (following)",
+        "following.valid_from AS valid_to",
+        "following.valid_from IS NULL AS is_current",
+    )
+
+
+def add_surrogate_key(events: DataFrame, entity: Entity) -> DataFrame:
+    """Key each event by a hash of its id and log position, which every rebuild reproduces."""
+    return events.withColumn(
+        entity.surrogate_key, F.md5(F.concat_ws("|", entity.key, "source_lsn"))
     )
 
 
 def version_decisions(events: DataFrame, entity: Entity) -> DataFrame:
     """What the history made of each event: `version`, `unchanged` or `superseded`."""
-    committed = _with_predecessor(events, entity).rows.selectExpr(
-        *IDENTITY, f"IF({_opens_version(entity)}, 'version', 'unchanged') AS decision"
-    )
-    return events.join(committed, list(IDENTITY), "left").selectExpr(
+    committed, lives = _committed_lives(events, entity)
+    compared = lives.with_previous(committed, "previous", _compared(entity))
+    judged = compared.select(*IDENTITY, F.expr(_differs(entity)).alias("differs"))
+    return events.join(judged, list(reversed(IDENTITY)), "left").selectExpr(
         *IDENTITY,
         f"{entity.key} AS entity_id",
         "source_lsn",
         "source_tx_id",
-        "coalesce(decision, 'superseded') AS decision",
+        "CASE differs WHEN true THEN 'version' WHEN false THEN 'unchanged' ELSE 'superseded' END"
+        " AS decision",
     )
 
 
 def versions_against_live(history: DataFrame, entity: Entity) -> DataFrame:
-    """Each past version of a dimension beside its id's live version. Deleted versions are neither."""
+    """Each past version of a dimension beside its id's live one. Deleted versions are neither."""
     shown = [entity.surrogate_key, *entity.tracked]
-    past = history.where("NOT is_current AND NOT is_deleted").selectExpr(
-        entity.key, *(f"{name} AS old_{name}" for name in [*shown, "valid_to"])
+    past = history.where("NOT is_current AND NOT is_deleted").select(
+        entity.key, *(F.col(name).alias(f"old_{name}") for name in [*shown, "valid_to"])
     )
-    live = history.where("is_current AND NOT is_deleted").selectExpr(
-        entity.key, *(f"{name} AS new_{name}" for name in [*shown, "valid_from"])
+    live = history.where("is_current AND NOT is_deleted").select(
+        entity.key, *(F.col(name).alias(f"new_{name}") for name in [*shown, "valid_from"])
     )
     return past.join(live, entity.key)
 
 
-def _with_predecessor(events: DataFrame, entity: Entity) -> Sequences:
-    committed = collapse_transactions(events, entity)
-    ordered = Sequences.of(committed, [entity.key], LOG_ORDER, sample_from=events)
-    return ordered.with_previous("predecessor", [*entity.tracked, "is_deleted"])
+def _committed_lives(events: DataFrame, entity: Entity) -> tuple[DataFrame, Sequences]:
+    lives = Sequences.fitted(events, [entity.key], LOG_ORDER)
+    return collapse_transactions(lives.gathered(events), entity), lives
+
+
+def _compared(entity: Entity) -> list[str]:
+    return [*entity.tracked, "is_deleted"]
 
 
-def _opens_version(entity: Entity) -> str:
-    return f"NOT (predecessor <=> struct({', '.join([*entity.tracked, 'is_deleted'])}))"
+def _differs(entity: Entity) -> str:
+    return f"NOT (previous <=> struct({', '.join(_compared(entity))}))"

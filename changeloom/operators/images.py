@@ -1,84 +1,74 @@
-"""What the row images hold: values that staging cannot use, drifting columns and lost changes.
-
-Each operator covers all five topics in one pass over the log. A column has the same type in every
-entity that has it, so one parse serves them all.
-"""
+"""What the row images hold: values that staging cannot use, drifting columns and lost changes."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from changeloom.entities import ENTITIES, TEXT, TIME, TIMESTAMPS, Entity
-from changeloom.frames import aggregate, extend, extend_once
+from changeloom.entities import ENTITIES, TIME, TIMESTAMPS, Entity
+from changeloom.frames import computed_once, union_all
 from changeloom.functions.conversions import convert, key_id
-from changeloom.functions.documents import json_object, quote_fractions
-from changeloom.functions.literals import literal, one_of
+from changeloom.functions.documents import envelope
 from changeloom.operators.sequences import Sequences, last_per_key
-from changeloom.operators.staging import SIDES, images, in_topics
+from changeloom.operators.staging import SIDES, images, misfits, stage_noting_misfits
 from changeloom.schemas import IDENTITY
+from changeloom.topics import by_topic, in_topics
 
-_ALL_COLUMNS = {name: kind for entity in ENTITIES for name, kind in entity.columns.items()}
+# A column has the same type in every entity that has it, so one parse serves all five topics.
+_BUSINESS_COLUMNS = {
+    name: kind
+    for entity in ENTITIES
+    for name, kind in entity.columns.items()
+    if name not in TIMESTAMPS
+}
+
+_BREAK = """
+    CASE WHEN op IN ('u', 'd') THEN
+        CASE WHEN previous IS NULL THEN 'no_predecessor'
+             WHEN array_max(before_values) IS NULL THEN 'no_before_image'
+             WHEN before_values != previous.after_values THEN 'image_differs'
+        END
+    END"""
 
 
 def unconvertible_values(log: DataFrame) -> DataFrame:
     """Members of either image that are present but do not fit their type, so staging nulls them."""
-
-    def misfits(entity: Entity) -> str:
-        found = (
-            f"IF(images.{side}.{name} IS NOT NULL AND {convert(f'images.{side}.{name}', kind)} IS NULL,"
-            f" named_struct('image', '{side}', 'field_name', '{name}'), NULL)"
-            for side in SIDES
-            for name, kind in entity.columns.items()
-            if kind != TEXT
-        )
-        return f"array({', '.join(found)})"
-
-    typed = {name: kind for name, kind in _ALL_COLUMNS.items() if kind != TEXT}
-    parsed = extend(in_topics(log), images=images(typed))
-    listed = parsed.selectExpr("*", f"inline(array_compact({_by_topic(misfits)}))")
-    path = "concat_ws('.', '$.payload', image, field_name)"
-    return listed.selectExpr(
-        "id",
-        "image",
-        "field_name",
-        "kafka_topic",
-        f"get_json_object({quote_fractions('event_payload')}, {path}) AS raw_value",
-    )
+    return union_all(misfits(stage_noting_misfits(log, entity)) for entity in ENTITIES)
 
 
 def image_field_drift(log: DataFrame) -> DataFrame:
     """Per topic, each member that its images carry: whether it is declared, how often and when."""
-
-    def members(side: str) -> str:
-        document = json_object("event_payload", f"payload struct<{side} map<string,string>>")
-        return f"{document}.payload.{side}"
-
-    changes = in_topics(log).where("NOT is_tombstone")
-    imaged = extend_once(changes, image=f"IF(op = 'd', {members('before')}, {members('after')})")
-    fields = imaged.where("image IS NOT NULL").selectExpr(
-        "kafka_topic", "ingested_at", "posexplode_outer(image) AS (place, field_name, value)"
+    before, after = (
+        envelope("event_payload", f"struct<{side} map<string,string>>").payload[side]
+        for side in SIDES
     )
-    counted = aggregate(
-        fields,
-        ["kafka_topic", "field_name"],
-        # Counting each image at its first member, or at its lack of one, gives the topic's total.
-        images_begun="count_if(coalesce(place, 0) = 0)",
-        present_rows="count(*)",
-        null_rows="count_if(value IS NULL)",
-        first_seen="min(ingested_at)",
-        last_seen="max(ingested_at)",
+    image = F.when(F.col("op") == "d", before).otherwise(after)
+    counted = (
+        in_topics(log)
+        .where("NOT is_tombstone")
+        .withColumn("image", computed_once(image))
+        .where("image IS NOT NULL")
+        .select("*", F.posexplode_outer("image").alias("place", "field_name", "value"))
+        .groupBy("kafka_topic", "field_name")
+        .agg(
+            # Counting each image at its first member, or at its lack of one, gives their total.
+            F.expr("count_if(coalesce(place, 0) = 0) AS images_begun"),
+            F.count("*").alias("present_rows"),
+            F.count_if(F.isnull("value")).alias("null_rows"),
+            F.min("ingested_at").alias("first_seen"),
+            F.max("ingested_at").alias("last_seen"),
+        )
+        .withColumn("images", F.sum("images_begun").over(Window.partitionBy("kafka_topic")))
     )
-    totalled = extend(counted, images="sum(images_begun) OVER (PARTITION BY kafka_topic)")
-    is_known = _by_topic(lambda entity: one_of("field_name", ["id", *entity.columns]))
-    return totalled.where("field_name IS NOT NULL").selectExpr(
+    field = F.col("field_name")
+    is_known = by_topic(log.sparkSession, lambda entity: field.isin("id", *entity.columns))
+    return counted.where(field.isNotNull()).select(
         "kafka_topic",
         "field_name",
-        f"{is_known} AS is_known",
+        is_known.alias("is_known"),
         "present_rows",
         "null_rows",
-        "images - present_rows AS absent_rows",
+        F.expr("images - present_rows AS absent_rows"),
         "first_seen",
         "last_seen",
     )
@@ -89,59 +79,53 @@ def audit_updated_at(log: DataFrame) -> DataFrame:
 
     A second change within one transaction shares the first one's time and is reported too.
     """
-    topics = [entity.topic for entity in ENTITIES if entity.is_timestamped]
-    updates = in_topics(log, topics).where("op = 'u'")
-    stamped = extend_once(updates, images=images({"updated_at": TIME})).selectExpr(
-        *IDENTITY,
-        f"{key_id()} AS entity_id",
-        *(f"{convert(f'images.{side}.updated_at', TIME)} AS {side}_updated_at" for side in SIDES),
+    times = (
+        convert(f"images.{side}.updated_at", TIME).alias(f"{side}_updated_at") for side in SIDES
+    )
+    return (
+        in_topics(log, [entity for entity in ENTITIES if entity.is_timestamped])
+        .where("op = 'u'")
+        .withColumn("images", computed_once(images({"updated_at": TIME})))
+        .select(*IDENTITY, key_id().alias("entity_id"), *times)
+        .where("after_updated_at <= before_updated_at")
     )
-    return stamped.where("after_updated_at <= before_updated_at")
 
 
 def before_image_breaks(log: DataFrame) -> DataFrame:
     """Updates and deletes whose before image does not continue the row's previous change.
 
-    Images are whole rows, so a break means that a change in between never reached the log.
+    Images are whole rows, so a break means that a change in between never reached the log. Copies
+    of a resent change count once.
     """
 
-    def values(side: str) -> str:
-        def typed_as_text(entity: Entity) -> str:
-            texts = (
-                f"string({convert(f'images.{side}.{name}', kind)})"
-                for name, kind in entity.columns.items()
-                if name in compared
-            )
-            return f"array({', '.join(texts)})"
-
-        return f"{_by_topic(typed_as_text)} AS {side}_values"
-
-    compared = {name: kind for name, kind in _ALL_COLUMNS.items() if name not in TIMESTAMPS}
-    placed = in_topics(log).where("NOT is_tombstone AND source_lsn IS NOT NULL")
-    keyed = extend_once(placed, entity_id=key_id()).where("entity_id IS NOT NULL")
-    changes = extend(keyed, images=images(compared)).selectExpr(
-        *IDENTITY, "entity_id", "op", "source_lsn", *map(values, SIDES)
+    def values(side: str) -> Column:
+        def of(entity: Entity) -> Column:
+            own = [name for name in entity.columns if name in _BUSINESS_COLUMNS]
+            typed = (convert(f"images.{side}.{name}", entity.columns[name]) for name in own)
+            return F.array(*(value.cast("string") for value in typed))
+
+        return by_topic(log.sparkSession, of).alias(f"{side}_values")
+
+    changes = (
+        in_topics(log)
+        .where("NOT is_tombstone AND source_lsn IS NOT NULL")
+        .withColumn("entity_id", computed_once(key_id()))
+        .where("entity_id IS NOT NULL")
+        .withColumn("images", images(_BUSINESS_COLUMNS))
+        .select(*IDENTITY, "entity_id", "op", "source_lsn", *map(values, SIDES))
+    )
+    lives = Sequences.fitted(changes, ["entity_id", "kafka_topic"], ["source_lsn"])
+    distinct = last_per_key(
+        lives.gathered(changes), [*lives.keys, "source_lsn"], ["kafka_offset", "kafka_partition"]
     )
-    keys = ["entity_id", "kafka_topic"]
-    once = last_per_key(changes, [*keys, "source_lsn"], ["kafka_offset", "kafka_partition"])
-    chained = Sequences.of(once, keys, ["source_lsn"], sample_from=keyed).with_previous(
-        "previous", ["source_lsn", "after_values"]
+    broken = lives.with_previous(
+        distinct, "previous", ["source_lsn", "after_values"], keep=f"{_BREAK} IS NOT NULL"
     )
-    judged = chained.rows.where("op IN ('u', 'd')").selectExpr(
+    return broken.select(
         *IDENTITY,
         "entity_id",
         "op",
         "source_lsn",
-        "previous.source_lsn AS previous_lsn",
-        """CASE WHEN previous IS NULL THEN 'no_predecessor'
-                WHEN array_max(before_values) IS NULL THEN 'no_before_image'
-                WHEN before_values != previous.after_values THEN 'image_differs'
-           END AS problem""",
+        F.col("previous.source_lsn").alias("previous_lsn"),
+        F.expr(_BREAK).alias("problem"),
     )
-    return judged.where("problem IS NOT NULL")
-
-
-def _by_topic(expression: Callable[[Entity], str]) -> str:
-    """The expression of the entity that a row's topic belongs to."""
-    cases = (f"WHEN {literal(entity.topic)} THEN {expression(entity)}" for entity in ENTITIES)
-    return f"CASE kafka_topic {' '.join(cases)} END"

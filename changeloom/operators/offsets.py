@@ -4,53 +4,58 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from changeloom.frames import aggregate, extend
 from changeloom.operators.sequences import Sequences
 from changeloom.schemas import PARTITION
 
+# Offsets do not repeat, so a stretch of 2**22 of them bounds a window without any sampling.
+_STRETCH_BITS = 22
+
 
 def offset_progress(log: DataFrame, waiting: DataFrame) -> DataFrame:
     """Each partition's next offset in the log, against the offsets of the `waiting` records."""
-    stored = aggregate(log, PARTITION, next_offset="max(kafka_offset) + 1")
-    targets = aggregate(
-        waiting.dropna(subset=["kafka_partition", "kafka_offset"]),
-        PARTITION,
-        first_waiting="min(kafka_offset)",
-        last_waiting="max(kafka_offset)",
+    stored = log.groupBy(*PARTITION).agg((F.max("kafka_offset") + 1).alias("next_offset"))
+    targets = (
+        waiting.dropna(subset=["kafka_partition", "kafka_offset"])
+        .groupBy(*PARTITION)
+        .agg(
+            F.min("kafka_offset").alias("first_waiting"),
+            F.max("kafka_offset").alias("last_waiting"),
+        )
     )
-    return extend(
-        stored.join(targets, list(PARTITION), "full"),
-        passed_first="first_waiting IS NULL OR (next_offset > first_waiting) IS TRUE",
-        passed_last="last_waiting IS NULL OR (next_offset > last_waiting) IS TRUE",
-        offset_lag="greatest(last_waiting + 1 - coalesce(next_offset, 0), 0L)",
+    return stored.join(targets, list(PARTITION), "full").selectExpr(
+        "*",
+        "first_waiting IS NULL OR (next_offset > first_waiting) IS TRUE AS passed_first",
+        "last_waiting IS NULL OR (next_offset > last_waiting) IS TRUE AS passed_last",
+        "greatest(last_waiting + 1 - coalesce(next_offset, 0), 0L) AS offset_lag",
     )
 
 
 def pack_offsets(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The set of offsets under each key, as the `bits` of each 64-offset `word`."""
-    placed = extend(rows, word="shiftright(kafka_offset, 6)", bit="int(kafka_offset & 63)")
-    return aggregate(placed, [*keys, "word"], bits="bit_or(shiftleft(1L, bit))")
+    return rows.groupBy(*keys, F.shiftright("kafka_offset", 6).alias("word")).agg(
+        F.expr("bit_or(shiftleft(1L, int(kafka_offset & 63))) AS bits")
+    )
 
 
 def offset_gaps(log: DataFrame) -> DataFrame:
     """The ranges of offsets that are missing between a partition's lowest and highest one.
 
-    Offsets are packed into 64-bit words before the shuffle. Only the two ends of each unbroken run
-    within a word are unpacked again, and neighbouring ends enclose either a run or a gap.
+    Offsets are packed into words before the shuffle. Only the two ends of each unbroken run within
+    a word are unpacked again, and a gap is whatever lies between one run and the next.
     """
-    marked = extend(
-        pack_offsets(log, PARTITION),
-        starts="bits & ~shiftleft(bits, 1)",
-        ends="bits & ~shiftrightunsigned(bits, 1)",
+    starts = _offsets_in(F.expr("bits & ~shiftleft(bits, 1)"))
+    ends = _offsets_in(F.expr("bits & ~shiftrightunsigned(bits, 1)"))
+    runs = pack_offsets(log, PARTITION).select(
+        *PARTITION, F.inline(F.arrays_zip(starts, ends)).alias("run_start", "run_end")
     )
-    runs = marked.selectExpr(
-        *PARTITION,
-        f"inline(arrays_zip({_offsets_of('starts')}, {_offsets_of('ends')})) AS (run_start, run_end)",
+    partitions = Sequences(PARTITION, ["run_start"], F.shiftright("run_start", _STRETCH_BITS))
+    before_gaps = partitions.with_next(
+        runs, "following", ["run_start"], keep="following.run_start - 1 > run_end"
     )
-    paired = Sequences.of(runs, PARTITION, ["run_start"]).with_next("following", ["run_start"])
-    return paired.rows.where("following.run_start - 1 > run_end").selectExpr(
+    return before_gaps.selectExpr(
         *PARTITION,
         "run_end + 1 AS first_missing",
         "following.run_start - 1 AS last_missing",
@@ -58,6 +63,7 @@ def offset_gaps(log: DataFrame) -> DataFrame:
     )
 
 
-def _offsets_of(bits: str) -> str:
-    """The ascending offsets that the set `bits` of a word stand for."""
-    return f"transform(filter(sequence(0, 63), bit -> bit_get({bits}, bit) = 1), bit -> word * 64 + bit)"
+def _offsets_in(bits: Column) -> Column:
+    """The ascending offsets that the set `bits` of a row's word stand for."""
+    set_bits = F.filter(F.expr("sequence(0, 63)"), lambda bit: F.bit_get(bits, bit) == 1)
+    return F.transform(set_bits, lambda bit: F.col("word") * 64 + bit)

@@ -3,10 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from changeloom.entities import PRODUCTS
-from changeloom.frames import aggregate
-from changeloom.functions.amounts import exact_sum, money_total
+from changeloom.functions.amounts import exact_difference, exact_sum
 from changeloom.operators.audits import paid_per_order
 from changeloom.operators.facts import with_attributes
 
@@ -14,13 +14,15 @@ from changeloom.operators.facts import with_attributes
 def daily_revenue_by_category(item_facts: DataFrame, dim_products: DataFrame) -> DataFrame:
     """Units and revenue of live items per day, by the category their product had when ordered."""
     live = item_facts.where("NOT is_deleted")
-    return aggregate(
-        with_attributes(live, dim_products, PRODUCTS, ["category"], how="left"),
-        ["order_date_sk", "category"],
-        item_rows="count(*)",
-        order_count="count(DISTINCT order_id)",
-        units="coalesce(sum(quantity), 0)",
-        revenue=exact_sum("line_amount"),
+    return (
+        with_attributes(live, dim_products, PRODUCTS, ["category"], how="left")
+        .groupBy("order_date_sk", "category")
+        .agg(
+            F.count("*").alias("item_rows"),
+            F.count_distinct("order_id").alias("order_count"),
+            F.coalesce(F.sum("quantity"), F.lit(0)).alias("units"),
+            exact_sum("line_amount").alias("revenue"),
+        )
     )
 
 
@@ -32,35 +34,40 @@ def monthly_payment_success(payment_facts: DataFrame, calendar: DataFrame) -> Da
     payments = payment_facts.where("NOT is_deleted").selectExpr(
         "payment_id", "payment_date_sk AS date_sk", "payment_method", "status", "successful_amount"
     )
-    months = calendar.selectExpr("date_sk", "year", "month")
-    return aggregate(
-        payments.distinct().join(months, "date_sk", "left"),
-        ["year", "month", "payment_method"],
-        attempts="count(*)",
-        successes="count_if(status = 'successful')",
-        failures="count_if(status = 'failed')",
-        success_rate="count_if(status = 'successful') / count(*)",
-        successful_amount=exact_sum("successful_amount"),
+    successes = F.count_if(F.col("status") == "successful")
+    return (
+        payments.distinct()
+        .join(calendar.select("date_sk", "year", "month"), "date_sk", "left")
+        .groupBy("year", "month", "payment_method")
+        .agg(
+            F.count("*").alias("attempts"),
+            successes.alias("successes"),
+            F.count_if(F.col("status") == "failed").alias("failures"),
+            (successes / F.count("*")).alias("success_rate"),
+            exact_sum("successful_amount").alias("successful_amount"),
+        )
     )
 
 
 def customer_balances(customers: DataFrame, orders: DataFrame, payments: DataFrame) -> DataFrame:
     """What each customer has ordered and paid, from the current state of the three entities."""
-    live_orders = orders.where("NOT is_deleted").dropna(subset=["order_id", "customer_id"])
-    paid = paid_per_order(payments.where("NOT is_deleted"))
-    totals = aggregate(
-        live_orders.join(paid, "order_id", "left"),
-        ["customer_id"],
-        order_count="count(*)",
-        ordered_amount=exact_sum("total_amount"),
-        paid_amount=exact_sum("paid_amount"),
+    totals = (
+        orders.where("NOT is_deleted")
+        .dropna(subset=["order_id", "customer_id"])
+        .join(paid_per_order(payments.where("NOT is_deleted")), "order_id", "left")
+        .groupBy("customer_id")
+        .agg(
+            F.count("*").alias("order_count"),
+            exact_sum("total_amount").alias("ordered_amount"),
+            exact_sum("paid_amount").alias("paid_amount"),
+        )
     )
-    return totals.join(customers, "customer_id", "left").selectExpr(
+    return totals.join(customers, "customer_id", "left").select(
         "customer_id",
         "email",
-        "is_deleted AS customer_deleted",
+        F.col("is_deleted").alias("customer_deleted"),
         "order_count",
         "ordered_amount",
         "paid_amount",
-        f"{money_total('ordered_amount - paid_amount')} AS balance",
+        exact_difference("ordered_amount", "paid_amount").alias("balance"),
     )

@@ -2,19 +2,21 @@
 
 An expectation names a topic, an operation and a key, and optionally a member of the after image
 with its value. All comparisons are on exact text. A busy key can have very many events and very
-many expectations, so one side is always reduced to distinct values before the two are joined.
+many expectations, so one side is always reduced to distinct values before the two are joined. Only
+the payloads of keys with an expected value are parsed.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from changeloom.frames import aggregate, as_lookup, extend, extend_once
+from changeloom.frames import as_lookup, computed_once
 from changeloom.functions.conversions import key_text
-from changeloom.functions.documents import json_object, quote_fractions
+from changeloom.functions.documents import envelope, member_text
 from changeloom.schemas import IDENTITY
 
-_CHANGE = ["kafka_topic", "op", "key_text"]
+_CHANGE = ["key_text", "kafka_topic", "op"]
 _CONTENT = [*_CHANGE, "after_field", "after_value"]
 
 
@@ -22,24 +24,26 @@ def find_events(log: DataFrame, searches: DataFrame) -> DataFrame:
     """The id and identity of each log row that matches at least one search."""
     columns = ["id", *IDENTITY, "op", "key_text"]
     keyed = _keyed(log)
-    wanted = aggregate(searches, _CHANGE, any_content="bool_or(after_field IS NULL)")
+    wanted = searches.groupBy(*_CHANGE).agg(F.bool_or(F.isnull("after_field")).alias("any_content"))
     by_key = keyed.join(as_lookup(wanted.where("any_content")), _CHANGE, "left_semi")
     candidates = keyed.join(as_lookup(wanted.where("NOT any_content")), _CHANGE, "left_semi")
-    by_content = _after_members(candidates).join(_distinct(searches, _CONTENT), _CONTENT, "left_semi")
-    return by_key.selectExpr(*columns).unionByName(by_content.selectExpr(*columns).distinct())
+    by_content = _matching_members(candidates, searches)
+    return by_key.select(*columns).unionByName(by_content.select(*columns).distinct())
 
 
 def event_arrivals(expected: DataFrame, log: DataFrame) -> DataFrame:
     """For each expectation: whether and when it arrived, and whether with the expected content."""
     with_content = _distinct(expected.where("after_field IS NOT NULL"), _CHANGE)
-    members = _after_members(_keyed(log).join(with_content, _CHANGE, "left_semi"))
-    confirmed = members.join(_distinct(expected, _CONTENT), _CONTENT, "left_semi")
+    candidates = _keyed(log).join(with_content, _CHANGE, "left_semi")
+    confirmed = _distinct(_matching_members(candidates, expected), _CONTENT)
     return (
         expected.join(_first_arrivals(log), _CHANGE, "left")
-        .join(extend(_distinct(confirmed, _CONTENT), is_confirmed="true"), _CONTENT, "left")
+        .join(confirmed.withColumn("is_confirmed", F.lit(True)), _CONTENT, "left")
         .selectExpr(
             "check_id",
-            *_CHANGE,
+            "kafka_topic",
+            "op",
+            "key_text",
             "first_ingested_at IS NOT NULL AS arrived",
             "first_ingested_at",
             "IF(after_field IS NULL, NULL, is_confirmed IS TRUE) AS content_matches",
@@ -49,23 +53,31 @@ def event_arrivals(expected: DataFrame, log: DataFrame) -> DataFrame:
 
 def missing_events(expected: DataFrame, log: DataFrame) -> DataFrame:
     """The expectations whose topic, operation and key the log lacks. No payload is read."""
-    return expected.join(_first_arrivals(log), _CHANGE, "left_anti")
+    return expected.join(_distinct(_keyed(log), _CHANGE), _CHANGE, "left_anti")
 
 
 def _keyed(log: DataFrame) -> DataFrame:
-    return extend_once(log, key_text=key_text())
+    return log.withColumn("key_text", computed_once(key_text()))
 
 
 def _distinct(rows: DataFrame, columns: list[str]) -> DataFrame:
-    return as_lookup(rows.selectExpr(*columns).distinct())
+    return as_lookup(rows.select(*columns).distinct())
 
 
 def _first_arrivals(log: DataFrame) -> DataFrame:
-    return as_lookup(aggregate(_keyed(log), _CHANGE, first_ingested_at="min(ingested_at)"))
-
-
-def _after_members(events: DataFrame) -> DataFrame:
-    """One row per top-level member of each event's after image."""
-    verbatim = extend(events, document=quote_fractions("event_payload"))
-    after = f"{json_object('document', 'payload struct<after map<string,string>>')}.payload.after"
-    return verbatim.selectExpr("*", f"explode({after}) AS (after_field, after_value)")
+    first = F.min("ingested_at").alias("first_ingested_at")
+    return as_lookup(_keyed(log).groupBy(*_CHANGE).agg(first))
+
+
+def _matching_members(events: DataFrame, expected: DataFrame) -> DataFrame:
+    """One row per top-level member of an event's after image that has an expected value."""
+    after = envelope("event_payload", "struct<after map<string,variant>>").payload.after
+    members = events.select("*", F.explode(after).alias("after_field", "member"))
+    # A parsed number has lost its spelling, and `5.0` is not `5.00` here.
+    kind = F.schema_of_variant("member")
+    spelled = member_text("event_payload", F.concat(F.lit("payload.after."), "after_field"))
+    value = F.when(kind.startswith("DECIMAL") | (kind == "DOUBLE"), spelled).otherwise(
+        F.col("member").cast("string")
+    )
+    valued = members.withColumn("after_value", computed_once(value))
+    return valued.join(_distinct(expected, _CONTENT), _CONTENT, "left_semi")

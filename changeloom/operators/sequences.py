@@ -1,35 +1,30 @@
 """Windows over each key's ordered rows that hold up when one key has a large share of them.
 
 A plain window sorts all rows of a key in one task. Here a sample first finds the keys that are too
-large for that. Their rows are range-partitioned into slices, the window runs within each slice,
-and one summary row per slice carries the result across the cuts. Other keys stay whole, and without
-a hot key the plan is the plain window. The sample only decides how work is spread, never a result.
+large for that, and the sampled rows serve as cuts that divide those keys into slices. A window then
+runs within each slice, and only the slices' edges meet again. Without a hot key the plan is the
+plain window. The sample decides how work is spread, never a result.
 """
 
 from __future__ import annotations
 
-import math
+import json
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
-from changeloom.frames import aggregate, extend, join_nulls_equal
-from changeloom.functions.literals import one_of
-from changeloom.session import SLICE_ROWS
-from changeloom.sources.folders import materialize
+from changeloom.frames import has_small_input, join_nulls_equal
+from changeloom.settings import SLICE_ROWS
 
 SLICE = "_slice"
 
-_WHOLE = -1
-_SAMPLES_PER_SLICE = 100
-# These two bound the broadcast summaries: there is one per slice, plus one per change of key.
-# A key that misses the list has under a thousandth of the rows and goes through one window whole.
-_MAX_HOT_KEYS = 1_000
-_MAX_SLICES = 20_000
-
-_EARLIER_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+# A key counts as hot if the sample holds this many of its rows.
+_HOT_SAMPLES = 5
+# Bounds the sample, and with it the edges that meet. Larger inputs get larger slices.
+_MAX_CUTS = 20_000
 
 
 def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -38,103 +33,125 @@ def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     Spark plans this as a group limit on both sides of the shuffle, so each input partition sends
     one row per key and a hot key never gathers in one task.
     """
-    newest_first = ", ".join(f"{term} DESC" for term in order)
-    rank = f"row_number() OVER (PARTITION BY {', '.join(keys)} ORDER BY {newest_first})"
-    return extend(rows, _rank=rank).where("_rank = 1").drop("_rank")
+    last_first = Window.partitionBy(*keys).orderBy(*(F.expr(term).desc() for term in order))
+    ranked = rows.withColumn("_rank", F.row_number().over(last_first))
+    return ranked.where("_rank = 1").drop("_rank")
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class Sequences:
-    """Rows in order within each key. `sliced` has their columns and the slice number, `SLICE`."""
+    """A way to walk rows in the ascending expressions `order` within the columns `keys`.
+
+    `slice_number` never decreases along a key's rows, and is null for a key that stays whole. It
+    depends on nothing but the row, so a task that is run again puts each row where it was.
+    """
 
-    sliced: DataFrame
     keys: Sequence[str]
     order: Sequence[str]
-    has_cuts: bool
+    slice_number: Column | None = None
 
     @classmethod
-    def of(
-        cls,
-        rows: DataFrame,
-        keys: Sequence[str],
-        order: Sequence[str],
-        sample_from: DataFrame | None = None,
-    ) -> Sequences:
-        """Order `rows` within the columns `keys` by the ascending expressions `order`.
-
-        `sample_from` is a superset of the rows whose keys are cheaper to read, if there is one.
-        """
-        hot_hashes, slices = _hot_keys(rows if sample_from is None else sample_from, keys)
-        whole = extend(rows, **{SLICE: str(_WHOLE)})
-        if not hot_hashes:
-            return cls(whole, keys, order, has_cuts=False)
-        is_hot = one_of(_key_hash(keys), hot_hashes)
-        ranges = rows.where(is_hot).repartitionByRange(slices, *map(F.expr, [*keys, *order]))
-        # Range bounds come from a sample, so the slice numbers are stored before anything reads them.
-        cut = materialize(extend(ranges, **{SLICE: "spark_partition_id()"}))
-        return cls(whole.where(f"NOT {is_hot}").unionByName(cut), keys, order, has_cuts=True)
+    def fitted(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Sequences:
+        """Sequences that cut the hot keys of `rows`. `order` yields integers, booleans or text."""
+        if has_small_input(rows):
+            return cls(keys, order)
+        key_hash = F.xxhash64(*keys)
+        terms = (F.expr(term).alias(f"term{index}") for index, term in enumerate(order))
+        point = F.struct(key_hash.alias("key_hash"), *terms)
+        points = rows.select(point.alias("point")).select("point.*")
+        cuts = _sample_of_hot_keys(points)
+        if not cuts:
+            return cls(keys, order)
+        listed = json.dumps([cut.asDict() for cut in cuts])
+        position = _rank_in(F.from_json(F.lit(listed), ArrayType(points.schema)), len(cuts), point)
+        is_hot = key_hash.isin(sorted({cut.key_hash for cut in cuts}))
+        return cls(keys, order, F.when(is_hot, position))
 
     @property
-    def rows(self) -> DataFrame:
-        return self.sliced.drop(SLICE)
+    def has_cuts(self) -> bool:
+        return self.slice_number is not None
+
+    def gathered(self, rows: DataFrame) -> DataFrame:
+        """`rows` partitioned by key if no key is hot, so that one shuffle serves several steps."""
+        return rows if self.has_cuts else rows.repartition(*self.keys)
 
-    def where(self, condition: str) -> Sequences:
-        """Keep the rows that meet `condition`; later steps see only those as neighbours."""
-        return replace(self, sliced=self.sliced.where(condition))
+    def sliced(self, rows: DataFrame) -> DataFrame:
+        """`rows` with their slice number as the column `SLICE`."""
+        return rows.withColumn(SLICE, self.slice_number if self.has_cuts else F.lit(0))
 
-    def with_previous(self, name: str, columns: Sequence[str]) -> Sequences:
-        """Add the preceding row's `columns` as a struct, which is null for a key's first row."""
-        value = f"struct({', '.join(columns)})"
-        return self._scan(name, value, "lag", f"max_by({value}, {self.position})", "coalesce")
+    def window(self, *within: str) -> WindowSpec:
+        return Window.partitionBy(*self.keys, *within).orderBy(*map(F.expr, self.order))
 
-    def with_next(self, name: str, columns: Sequence[str]) -> Sequences:
-        """Add the following row's `columns` as a struct, which is null for a key's last row."""
-        value = f"struct({', '.join(columns)})"
-        return self._scan(name, value, "lead", f"min_by({value}, {self.position})", "coalesce")
+    def with_previous(
+        self, rows: DataFrame, name: str, columns: Sequence[str], keep: str = "true"
+    ) -> DataFrame:
+        """Add the preceding row's `columns` as a struct, which is null for a key's first row.
 
-    def with_earlier_max(self, name: str, value: str) -> Sequences:
-        """Add the highest `value` among the key's earlier rows."""
-        return self._scan(name, value, "max", f"max({value})", "greatest", _EARLIER_ROWS)
+        Only rows that then meet the condition `keep` are returned.
+        """
+        return self._with_neighbour(rows, name, F.lag(F.struct(*columns)), keep)
 
-    def with_index(self, name: str) -> Sequences:
-        """Number each key's rows from 0."""
-        counted = self._scan("_earlier", "1L", "sum", "count(*)", "array", _EARLIER_ROWS)
-        index = "coalesce(_earlier[0], 0) + coalesce(_earlier[1], 0)"
-        return replace(self, sliced=extend(counted.sliced, **{name: index}).drop("_earlier"))
+    def with_next(
+        self, rows: DataFrame, name: str, columns: Sequence[str], keep: str = "true"
+    ) -> DataFrame:
+        """Like `with_previous`, for the following row."""
+        return self._with_neighbour(rows, name, F.lead(F.struct(*columns)), keep)
 
-    @property
-    def position(self) -> str:
-        """A struct that compares as the rows are ordered."""
-        return f"struct({', '.join(self.order)})"
-
-    def _scan(
-        self, name: str, value: str, function: str, summary: str, combine: str, frame: str = ""
-    ) -> Sequences:
-        """Apply a window `function` within slices and across their summaries, and `combine` both."""
-        keys, order = ", ".join(self.keys), ", ".join(self.order)
-        within = f"{function}({value}) OVER (PARTITION BY {keys}, {SLICE} ORDER BY {order} {frame})"
+    def with_earlier_max(self, rows: DataFrame, name: str, column: str) -> DataFrame:
+        """Add the highest value of `column` among the key's earlier rows."""
+
+        def max_before(value: str, window: WindowSpec) -> Column:
+            return F.max(value).over(window.rowsBetween(Window.unboundedPreceding, -1))
+
+        if not self.has_cuts:
+            return rows.withColumn(name, max_before(column, self.window()))
+
+        sliced, group = self.sliced(rows), [*self.keys, SLICE]
+        peaks = sliced.dropna(subset=SLICE).groupBy(*group).agg(F.max(column).alias("_peak"))
+        slices = Window.partitionBy(*self.keys).orderBy(SLICE)
+        carried = peaks.withColumn("_peak", max_before("_peak", slices))
+        inside = sliced.withColumn(name, max_before(column, self.window(SLICE)))
+        # There is one peak per slice, and the cuts are bounded.
+        both = join_nulls_equal(inside, F.broadcast(carried), group, "left")
+        return both.withColumn(name, F.greatest(name, "_peak")).drop(SLICE, "_peak")
+
+    def _with_neighbour(
+        self, rows: DataFrame, name: str, neighbour: Column, keep: str
+    ) -> DataFrame:
         if not self.has_cuts:
-            return replace(self, sliced=extend(self.sliced, **{name: f"{combine}({within}, NULL)"}))
-
-        group = [*self.keys, SLICE]
-        summaries = aggregate(self.sliced.where(f"{SLICE} != {_WHOLE}"), group, _summary=summary)
-        across = f"{function}(_summary) OVER (PARTITION BY {keys} ORDER BY {SLICE} {frame})"
-        carried = F.broadcast(summaries.selectExpr(*group, f"{across} AS _across"))
-        both = join_nulls_equal(extend(self.sliced, _within=within), carried, group, "left")
-        combined = extend(both, **{name: f"{combine}(_within, _across)"})
-        return replace(self, sliced=combined.drop("_within", "_across"))
-
-
-def _key_hash(keys: Sequence[str]) -> str:
-    return f"xxhash64({', '.join(keys)})"
-
-
-def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> tuple[list[int], int]:
-    """Hashes of the keys that seem to outgrow one slice, and how many slices they need together."""
-    slice_rows = SLICE_ROWS.get(rows.sparkSession)
-    samples_per_slice = min(_SAMPLES_PER_SLICE, slice_rows)
-    sample = rows.selectExpr(f"{_key_hash(keys)} AS key").sample(samples_per_slice / slice_rows, 0)
-    sizes = aggregate(sample, ["key"], samples="count(*)").where(f"samples > {samples_per_slice}")
-    hot = sizes.orderBy(F.desc("samples")).limit(_MAX_HOT_KEYS).collect()
-    slices = math.ceil(sum(row.samples for row in hot) / samples_per_slice)
-    return [row.key for row in hot], min(slices, _MAX_SLICES)
+            return rows.withColumn(name, neighbour.over(self.window())).where(keep)
+
+        inside = self.window(SLICE)
+        edge = (
+            F.when(F.col(SLICE).isNull(), None)
+            .when(F.lag(SLICE).over(inside).isNull(), "first")
+            .when(F.lead(SLICE).over(inside).isNull(), "last")
+        )
+        is_edge = F.col("_edge").isNotNull()
+        marked = self.sliced(rows).withColumns({name: neighbour.over(inside), "_edge": edge})
+
+        # A key's edges share one window partition. Its other rows are done and stay spread out.
+        meeting = Window.partitionBy(*self.keys, F.when(~is_edge, F.col(SLICE)))
+        across = F.when(is_edge, neighbour.over(meeting.orderBy(SLICE, "_edge")))
+        settled = marked.where(is_edge | F.expr(keep)).withColumn(name, F.coalesce(name, across))
+        return settled.where(keep).drop(SLICE, "_edge")
+
+
+def _sample_of_hot_keys(points: DataFrame) -> list[Row]:
+    """About one of the `points` per slice of each hot key, in ascending order."""
+    sample = points.sample(1 / SLICE_ROWS.get(points.sparkSession), seed=0)
+    bounded = sample.orderBy(F.rand(1)).limit(_MAX_CUTS)
+    counted = bounded.withColumn("samples", F.count("*").over(Window.partitionBy("key_hash")))
+    hot = counted.where(F.col("samples") >= _HOT_SAMPLES).drop("samples")
+    return hot.distinct().orderBy(*points.columns).collect()
+
+
+def _rank_in(ascending: Column, length: int, value: Column) -> Column:
+    """How many elements of a sorted array are at or below `value`, by binary search."""
+    strides = F.lit([1 << bit for bit in reversed(range(length.bit_length()))])
+
+    def advance(passed: Column, stride: Column) -> Column:
+        further = passed + stride
+        return F.when(F.get(ascending, further - 1) <= value, further).otherwise(passed)
+
+    return F.aggregate(strides, F.lit(0), advance)

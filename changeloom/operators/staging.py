@@ -2,65 +2,110 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from changeloom.entities import TEXT, TOPICS, Entity
-from changeloom.frames import extend
+from changeloom.entities import TEXT, Entity
 from changeloom.functions.conversions import convert, key_id
-from changeloom.functions.documents import json_object
-from changeloom.functions.literals import one_of
+from changeloom.functions.documents import envelope, member_text
 from changeloom.schemas import LINEAGE, ddl
+from changeloom.topics import in_topics
 
 SIDES = ("before", "after")
 
 
-def in_topics(rows: DataFrame, topics: Iterable[str] = TOPICS) -> DataFrame:
-    """Rows of exactly these topics. Routing never goes by the table named inside a record."""
-    return rows.where(one_of("kafka_topic", topics))
+def images(columns: Mapping[str, str], sides: Sequence[str] = SIDES) -> Column:
+    """A log row's images: one struct per side, with `columns` as unconverted text."""
+    image = f"struct<{ddl(dict.fromkeys(columns, TEXT))}>"
+    texts = [f"{side}.{name}" for side in sides for name, kind in columns.items() if kind == TEXT]
+    payload = f"struct<{ddl(dict.fromkeys(sides, image))}>"
+    return envelope("event_payload", payload, verbatim=texts)["payload"]
 
 
-def images(columns: Mapping[str, str], sides: Sequence[str] = SIDES) -> str:
-    """An expression for a log row's images: a struct per side, with `columns` as unconverted text."""
-    image = f"struct<{ddl(dict.fromkeys(columns, TEXT))}>"
-    texts = [f"payload.{side}.{name}" for side in sides for name in columns if columns[name] == TEXT]
-    members = f"payload struct<{ddl(dict.fromkeys(sides, image))}>"
-    return f"{json_object('event_payload', members, verbatim=texts)}.payload"
+def remaining_image(entity: Entity) -> Column:
+    """The image that a change leaves: the before image of a delete, else the after image.
 
+    It is chosen by the operation and never filled from the other one, which would bring back a
+    value that an update set to null. The other image is skipped rather than parsed.
+    """
+    before, after = (images(entity.columns, [side])[side] for side in SIDES)
+    return F.when(F.expr("op = 'd'"), before).otherwise(after)
 
-def stage(log: DataFrame, entity: Entity) -> DataFrame:
+
+def stage(log: DataFrame, entity: Entity, keep: Sequence[str] = ()) -> DataFrame:
     """Every record of the entity, tombstones included, with typed `before_` and `after_` columns.
 
     The id comes from the record's key rather than from an image, so tombstones keep it. A value
-    that is absent or does not fit its type is null.
+    that is absent or does not fit its type is null. `keep` names further columns to carry along.
     """
-    return extend(in_topics(log, [entity.topic]), images=images(entity.columns)).selectExpr(
-        f"{key_id()} AS {entity.key}",
-        *(
-            f"{convert(f'images.{side}.{name}', kind)} AS {side}_{name}"
-            for side in SIDES
-            for name, kind in entity.columns.items()
-        ),
-        "op",
-        "is_tombstone",
-        *LINEAGE,
+    parsed = in_topics(log, [entity]).withColumn("images", images(entity.columns))
+    typed = (
+        convert(f"images.{side}.{name}", kind).alias(f"{side}_{name}")
+        for side in SIDES
+        for name, kind in entity.columns.items()
     )
+    return parsed.select(key_id().alias(entity.key), *typed, "op", "is_tombstone", *LINEAGE, *keep)
 
 
-def entity_events(log: DataFrame, entity: Entity, keep: Sequence[str] = ()) -> DataFrame:
-    """One typed row per change: the before image of a delete, the after image of anything else.
+def keyed_changes(log: DataFrame, entity: Entity) -> DataFrame:
+    """The entity's log rows other than tombstones, with their id and the payload still unparsed."""
+    return in_topics(log, [entity]).where("NOT is_tombstone").withColumn(entity.key, key_id())
 
-    The image is chosen by the operation and never filled from the other one, which would bring
-    back a value that an update set to null. `keep` names further log columns to carry along.
-    """
-    before, after = (f"{images(entity.columns, [side])}.{side}" for side in SIDES)
-    changes = in_topics(log, [entity.topic]).where("NOT is_tombstone")
-    return extend(changes, image=f"IF(op = 'd', {before}, {after})").selectExpr(
-        f"{key_id()} AS {entity.key}",
-        *(f"{convert(f'image.{name}', kind)} AS {name}" for name, kind in entity.columns.items()),
-        "op",
-        "op = 'd' AS is_deleted",
-        *LINEAGE,
-        *keep,
+
+def entity_events(log: DataFrame, entity: Entity) -> DataFrame:
+    """One typed row per change of the entity. A delete keeps the row's last values."""
+    changes = keyed_changes(log, entity).withColumn("image", remaining_image(entity))
+    return typed_events(changes, entity)
+
+
+def typed_events(changes: DataFrame, entity: Entity, keep: Sequence[str] = ()) -> DataFrame:
+    """Events from `keyed_changes` that have been given their `remaining_image` as `image`."""
+    values = {name: convert(f"image.{name}", kind) for name, kind in entity.columns.items()}
+    return _as_events(changes, entity, values, keep)
+
+
+def staged_events(staged: DataFrame, entity: Entity) -> DataFrame:
+    """The same rows as `entity_events`, from records that are staged already."""
+    values = {name: F.expr(f"IF(op = 'd', before_{name}, after_{name})") for name in entity.columns}
+    return _as_events(staged.where("NOT is_tombstone"), entity, values)
+
+
+MISFIT_NOTES = ("id", "misfit_paths", "misfit_payload")
+
+
+def stage_noting_misfits(log: DataFrame, entity: Entity) -> DataFrame:
+    """`stage`, plus the columns `MISFIT_NOTES`, from which `misfits` lists what did not convert."""
+    failures = ", ".join(
+        f"IF({side}_{name} IS NULL AND images.{side}.{name} IS NOT NULL, '{side}.{name}', NULL)"
+        for side in SIDES
+        for name, kind in entity.columns.items()
+        if kind != TEXT
+    )
+    return (
+        stage(log, entity, keep=["id", "images", "event_payload"])
+        .withColumn("misfit_paths", F.expr(f"nullif(concat_ws(',', {failures}), '')"))
+        .withColumn("misfit_payload", F.expr("IF(misfit_paths IS NULL, NULL, event_payload)"))
+        .drop("images", "event_payload")
     )
+
+
+def misfits(noted: DataFrame) -> DataFrame:
+    """One row per member of an image that is present but does not fit its column's type."""
+    paths = noted.withColumn("path", F.explode(F.split("misfit_paths", ",")))
+    return paths.select(
+        "id",
+        F.substring_index("path", ".", 1).alias("image"),
+        F.substring_index("path", ".", -1).alias("field_name"),
+        "kafka_topic",
+        member_text("misfit_payload", F.concat(F.lit("payload."), "path")).alias("raw_value"),
+    )
+
+
+def _as_events(
+    changes: DataFrame, entity: Entity, values: Mapping[str, Column], keep: Sequence[str] = ()
+) -> DataFrame:
+    typed = (value.alias(name) for name, value in values.items())
+    is_deleted = F.expr("op = 'd' AS is_deleted")
+    return changes.select(entity.key, *typed, "op", is_deleted, *LINEAGE, *keep)

@@ -1,23 +1,39 @@
-"""The state of each row, now or at a past instant, rebuilt from its changes."""
+"""The state of each row, now or at a past instant, rebuilt from its changes.
+
+Images are whole rows, so a row's state is simply its last change in log order. A deleted id stays,
+flagged and with its last values.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 from changeloom.entities import Entity
-from changeloom.frames import aggregate
+from changeloom.frames import computed_once
 from changeloom.functions.clock import instant_literal
 from changeloom.operators.sequences import last_per_key
-from changeloom.operators.staging import entity_events
+from changeloom.operators.staging import keyed_changes, remaining_image, typed_events
 from changeloom.schemas import LOG_ORDER
 
 
-def latest_state(events: DataFrame, entity: Entity) -> DataFrame:
-    """Each id's last event in log order. A deleted id stays, flagged and with its last values."""
-    return last_per_key(events.drop("op"), [entity.key], LOG_ORDER)
+def current_state(log: DataFrame, entity: Entity, per: Sequence[str] = ()) -> DataFrame:
+    """Each id's latest state, or its latest for each value of the log's columns `per`.
+
+    Parsing a payload costs several times as much as shuffling it, so the last change is chosen
+    first and only that one is parsed.
+    """
+    last = last_per_key(keyed_changes(log, entity), [entity.key, *per], LOG_ORDER)
+    imaged = last.withColumn("image", computed_once(remaining_image(entity)))
+    return typed_events(imaged, entity, keep=per).drop("op")
+
+
+def latest_state(rows: DataFrame, entity: Entity) -> DataFrame:
+    """Each id's latest state among typed events, or among several states of it."""
+    return last_per_key(rows.drop("op"), [entity.key], LOG_ORDER)
 
 
 def advance_state(state: DataFrame, events: DataFrame, entity: Entity) -> DataFrame:
@@ -28,32 +44,21 @@ def advance_state(state: DataFrame, events: DataFrame, entity: Entity) -> DataFr
 def live_rows(state: DataFrame, entity: Entity) -> DataFrame:
     """The rows that are neither deleted nor incomplete, in the shape of the source table."""
     live = state.where("NOT is_deleted")
-    return live.selectExpr(f"{entity.key} AS id", *entity.columns).dropna()
+    return live.select(F.col(entity.key).alias("id"), *entity.columns).dropna()
 
 
-def state_as_of(
-    log: DataFrame, entity: Entity, instant: datetime, columns: Sequence[str]
-) -> DataFrame:
-    """Each id's state just before `instant`, on two clocks.
+def state_as_of(log: DataFrame, entity: Entity, instant: datetime) -> DataFrame:
+    """Each id's state from the changes committed before `instant`, and what was known of it then.
 
-    The struct `actual` has the `columns` of the last change committed by then. The struct `known`
-    has those of the last such change that had also been stored by then, and is null if none had.
-    `was_up_to_date` tells whether both are the same record.
+    The struct `known` is the state from those of the changes that had also been stored by then,
+    and is null if none had. `was_up_to_date` tells whether both come from the same record.
     """
     cutoff = instant_literal(instant)
-    events = entity_events(log.where(f"source_ts < {cutoff}"), entity, keep=["ingested_at"])
-    placed = events.where(f"{entity.key} IS NOT NULL").selectExpr(
-        entity.key,
-        f"ingested_at < {cutoff} AS was_stored",
-        f"struct(struct({', '.join(LOG_ORDER)}) AS position, struct({', '.join(columns)}) AS state)"
-        " AS change",
-    )
-    last = aggregate(
-        placed, [entity.key], committed="max(change)", stored="max(IF(was_stored, change, NULL))"
-    )
-    return last.selectExpr(
-        entity.key,
-        "committed.state AS actual",
-        "stored.state AS known",
-        "committed.position <=> stored.position AS was_up_to_date",
-    )
+    committed = log.where(F.col("source_ts") < cutoff)
+    marked = committed.withColumn("was_stored", F.col("ingested_at") < cutoff)
+    # At most two rows per id remain: its last stored change and its last one still under way.
+    candidates = current_state(marked, entity, per=["was_stored"]).dropna(subset=entity.key)
+    stored = F.when(F.col("was_stored"), F.struct(*entity.columns, "is_deleted", "source_lsn"))
+    known = F.first(stored, ignorenulls=True).over(Window.partitionBy(entity.key))
+    actual = latest_state(candidates.withColumn("known", known), entity)
+    return actual.withColumnRenamed("was_stored", "was_up_to_date")

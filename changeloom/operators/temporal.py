@@ -1,30 +1,27 @@
 """The point-in-time join: each fact with the versions of its key that were valid at its time.
 
 Joining on the key alone compares every fact with every version of that key, which is quadratic for
-a key that is both popular and often changed. Such keys are joined through time cells instead. A
-version is filed on the grid whose cells are about as long as it is, in the few cells it touches,
-and a fact looks up its own cell on each grid that its key uses. A cell holds few versions however
-the changes bunch up in time, and the cells spread the key's facts over many tasks.
+a key that is both popular and often changed. So each key with a long history gets a ruler that
+divides time into cells of a few versions each. A version is filed under every cell that it touches,
+a fact looks into its own cell only, and the cells spread the key's facts over many tasks.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from changeloom.frames import aggregate, extend
-from changeloom.operators.sequences import Sequences
-from changeloom.session import LONG_HISTORY
+from changeloom.frames import as_lookup, has_small_input
+from changeloom.settings import LONG_HISTORY
 from changeloom.sources.folders import materialize
 
 _OPEN_END = 1 << 62
-# Cells are 2**grid microseconds long, and grids are this many bits apart. A version then touches at
-# most 17 cells, and a cell holds at most 17 versions that do not overlap each other.
-_GRID_STEP = 8
-_COARSEST_GRID = 60
-_NO_GRID = -1
+# A ruler's marks are quantiles of its key's version starts, so they follow bursts of changes. The
+# stretch between two marks is divided evenly, into as many cells as its versions need.
+_STRETCHES = 128
+_VERSIONS_PER_CELL = 16
 
 
 def point_in_time_join(
@@ -33,56 +30,65 @@ def point_in_time_join(
     """Add the `columns` of each version of `key` with `valid_from <= at < valid_to`.
 
     A null `valid_to` is open-ended. A fact without a match stays, with nulls, and one that falls in
-    overlapping versions is repeated. A null key, time or `valid_from` matches nothing.
+    overlapping versions is repeated. A null key, time or `valid_from` matches nothing. `history` is
+    read several times and should be a stored table; `facts` is read once.
     """
     spans = history.selectExpr(
         f"{key} AS _key",
         "unix_micros(valid_from) AS _start",
-        f"coalesce(unix_micros(valid_to), {_OPEN_END}) AS _end",
+        f"coalesce(unix_micros(valid_to), {_OPEN_END}) - 1 AS _last",
         *columns,
-    ).where("_key IS NOT NULL AND _start < _end")
-    probes = extend(facts, _time=f"unix_micros({at})")
-    matches = f"{key} = _key AND _start <= _time AND _time < _end"
+    ).where("_key IS NOT NULL AND _start <= _last")
+    probes = facts.withColumn("_time", F.unix_micros(at))
+    matches = F.expr(f"{key} = _key AND _time BETWEEN _start AND _last")
 
-    lengths = aggregate(spans, ["_key"], length="count(*)")
-    long_keys = lengths.where(f"length > {LONG_HISTORY.get(facts.sparkSession)}").drop("length")
-    if long_keys.isEmpty():
-        joined = probes.join(spans, F.expr(matches), "left")
-    else:
-        joined = _join_through_cells(probes, spans, materialize(long_keys), key, matches)
-    return joined.selectExpr(*facts.columns, *columns)
+    rulers = None if has_small_input(facts, history) else _rulers(spans)
+    if rulers is not None:
+        cells = F.explode(F.sequence(_cell_at("_start"), _cell_at("_last")))
+        spans = spans.join(rulers, "_key", "left").select(*spans.columns, cells.alias("_cell"))
+        ruled = probes.join(rulers.withColumnRenamed("_key", key), key, "left")
+        probes = ruled.select(*probes.columns, _cell_at("_time").alias("_own_cell"))
+        matches &= F.col("_cell") == F.col("_own_cell")
+    return probes.join(spans, matches, "left").select(*facts.columns, *columns)
 
 
-def _join_through_cells(
-    probes: DataFrame, spans: DataFrame, long_keys: DataFrame, key: str, matches: str
-) -> DataFrame:
-    grid = f"least(int(round(log2(_end - _start) / {_GRID_STEP})) * {_GRID_STEP}, {_COARSEST_GRID})"
-    long_spans = _fill_gaps(spans.join(long_keys, "_key", "left_semi"))
-    gridded = materialize(extend(long_spans, _grid=grid))
-    cells = "explode(sequence(shiftright(_start, _grid), shiftright(_end - 1, _grid)))"
-    filed = extend(gridded, _cell=cells).unionByName(
-        extend(spans.join(long_keys, "_key", "left_anti"), _grid=str(_NO_GRID), _cell="0L")
+def _rulers(spans: DataFrame) -> DataFrame | None:
+    """`_marks` and `_cells_per_stretch` for each key with a long history; `None` if none has."""
+    long_keys = (
+        spans.groupBy("_key")
+        .agg(F.count("*").alias("_versions"), F.max("_start").alias("_newest"))
+        .where(F.col("_versions") > LONG_HISTORY.get(spans.sparkSession))
     )
+    if long_keys.isEmpty():
+        return None
 
-    extents = aggregate(gridded, ["_key", "_grid"], since="min(_start)", until="max(_end)")
-    grids = aggregate(extents, ["_key"], _grids="collect_list(struct(_grid, since, until))")
-    visited = "filter(_grids, used -> used.since <= _time AND _time < used.until)._grid"
-    visits = extend(
-        probes.join(materialize(grids.withColumnRenamed("_key", key)), key, "left"),
-        _visit=f"explode_outer({visited})",
+    quantiles = [mark / _STRETCHES for mark in range(_STRETCHES + 1)]
+    # Where many versions overlap, finer cells would only file each of them more often.
+    overlap = F.expr("sum(double(least(_last, _newest) - _start)) / max(_newest - _start + 1)")
+    cells = F.count("*") / (overlap + _VERSIONS_PER_CELL)
+    rulers = (
+        spans.join(as_lookup(long_keys), "_key")
+        .groupBy("_key")
+        .agg(
+            F.percentile_approx("_start", quantiles).alias("_marks"),
+            F.ceil(cells / _STRETCHES).alias("_cells_per_stretch"),
+        )
     )
-    in_cell = (
-        f"_grid = coalesce(_visit, {_NO_GRID}) AND _cell = coalesce(shiftright(_time, _visit), 0)"
-    )
-    joined = visits.join(filed, F.expr(f"{matches} AND {in_cell}"), "left")
-    # With the gaps filled, a fact that visits any grid is matched on at least one of them.
-    return joined.where("_visit IS NULL OR _key IS NOT NULL")
+    # The quantiles are approximate, so they are stored: both sides must see the very same marks.
+    # Spark then also knows their size, and broadcasts them only if they are few.
+    return materialize(rulers)
 
 
-def _fill_gaps(spans: DataFrame) -> DataFrame:
-    """Add a span without attributes wherever a key's spans leave time uncovered between them."""
-    reached = Sequences.of(spans, ["_key"], ["_start", "_end"]).with_earlier_max("_reach", "_end")
-    gaps = reached.rows.where("_reach < _start").selectExpr(
-        "_key", "_reach AS _start", "_start AS _end"
-    )
-    return spans.unionByName(gaps, allowMissingColumns=True)
+def _cell_at(time: str) -> Column:
+    """The number of the cell that holds `time`, which never falls as time goes on.
+
+    It is 0 for every time of a key without a ruler.
+    """
+    stretch = F.size(F.filter("_marks", lambda mark: mark <= F.col(time)))
+    cells = F.col("_cells_per_stretch")
+
+    def cell_in(passed: Column) -> Column:
+        step = F.width_bucket(time, F.get("_marks", passed - 1), F.get("_marks", passed), cells)
+        return passed * cells + F.least(F.coalesce(step, F.lit(1)), cells)
+
+    return F.when(F.col("_marks").isNull(), 0).otherwise(F.transform(F.array(stretch), cell_in)[0])

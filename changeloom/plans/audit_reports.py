@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from changeloom.entities import (
     CUSTOMERS,
@@ -21,7 +22,8 @@ from changeloom.frames import union_all
 from changeloom.operators import audits
 from changeloom.operators.checks import check_accepted_values
 from changeloom.operators.state import live_rows
-from changeloom.plans.quality import SOURCE_RANGES, Relations, tally_violations
+from changeloom.plans.quality import Relations, tally_violations
+from changeloom.plans.rules import SOURCE_RANGES
 
 Tables = Mapping[Entity, DataFrame]
 
@@ -58,7 +60,9 @@ def business_audits(tables: Tables) -> dict[str, DataFrame]:
     }
 
 
-def source_audit_report(tables: Tables, expected_rows: Mapping[str, int] = SEEDED_ROWS) -> DataFrame:
+def source_audit_report(
+    tables: Tables, expected_rows: Mapping[str, int] = SEEDED_ROWS
+) -> DataFrame:
     """The business audits, plus table sizes, item values and statuses, each with its violations."""
     sizes = audits.audit_row_counts(by_source_name(tables), expected_rows)
     item_rules = " AND ".join(SOURCE_RANGES[ORDER_ITEMS.source].values())
@@ -80,5 +84,5 @@ def warehouse_audit_report(relations: Relations) -> DataFrame:
 
 
 def _report(offenders: Mapping[str, DataFrame]) -> DataFrame:
-    violations = union_all(rows.selectExpr(f"'{name}' AS audit") for name, rows in offenders.items())
-    return tally_violations(violations, [[name] for name in offenders])
+    violations = (rows.select(F.lit(name).alias("audit")) for name, rows in offenders.items())
+    return tally_violations(union_all(violations), [[name] for name in offenders])

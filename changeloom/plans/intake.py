@@ -2,126 +2,50 @@
 
 from __future__ import annotations
 
-import json
-import logging
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from changeloom.frames import aggregate, extend, join_nulls_equal, small_table
+from changeloom.frames import small_table, union_all
 from changeloom.functions.conversions import key_id
-from changeloom.operators.decode import accepted_events, inspect_records
-from changeloom.schemas import IDENTITY, PARTITION, WIRE_COLUMNS
+from changeloom.operators.decode import REJECTION_REASONS, accepted_events, inspect_records
+from changeloom.plans.rejects import Reject, RejectPolicy
+from changeloom.schemas import IDENTITY, PARTITION
 from changeloom.session import run_together
 from changeloom.sources.change_log import ChangeLog, Span, within
-from changeloom.sources.folders import Folder
-from changeloom.sources.tables import Table
-
-logger = logging.getLogger(__name__)
 
 # One tally per broker partition is collected, as many as Spark's own record of progress holds.
 MAX_PARTITIONS = 200_000
 
-
-class Stop(NamedTuple):
-    """A rejected record that its partition may not pass."""
-
-    topic: str
-    partition: int
-    offset: int
-    reason: str
+_COUNT_COLUMNS = {
+    "kafka_topic": "string",
+    "kafka_partition": "int",
+    "delivered": "bigint",
+    "rejected": "bigint",
+}
 
 
 class Tally(NamedTuple):
-    """What one partition delivered in a batch. `first` and `last` are offsets of valid records."""
+    """What one partition delivered in a batch."""
 
     topic: str | None
     partition: int | None
     delivered: int
     rejected: int
-    first: int | None
-    last: int | None
-    first_rejected: int | None
-    first_reason: str | None
-
-
-class SkipRejects:
-    """Policy: count rejected records and pass over them."""
-
-    @property
-    def stops(self) -> list[Stop]:
-        return []
-
-    def handle(self, rejects: DataFrame, tallies: Sequence[Tally]) -> None:
-        """Deal with a batch's rejected records, before any of its valid ones is stored."""
-
-
-class StopAtReject(SkipRejects):
-    """Policy: a partition stops before its first rejected record, and the others go on.
-
-    Stops are kept at `path` and outlast a restart. They belong to one record of progress: once the
-    cause is fixed, ingest again with new folders for both, and the held-back records are stored.
-    """
-
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        self._folder = Folder(spark, path)
-        self._stops: dict[tuple[str, int], Stop] = {}
-        for entry in self._folder.numbered():
-            self._remember(Stop(*stop) for stop in json.loads(self._folder.read_text(entry.name)))
-
-    @property
-    def stops(self) -> list[Stop]:
-        return sorted(self._stops.values())
-
-    def handle(self, rejects: DataFrame, tallies: Sequence[Tally]) -> None:
-        met = [Stop(t.topic, t.partition, t.first_rejected, t.first_reason) for t in tallies]
-        new = [stop for stop in met if None not in stop and self._is_earliest(stop)]
-        if new:
-            self._folder.write_text(self._folder.next_numbered("stops.json").name, json.dumps(new))
-            self._remember(new)
-        for stop in new:
-            logger.warning("%s partition %d stopped at offset %d: %s", *stop)
-
-    def _is_earliest(self, stop: Stop) -> bool:
-        known = self._stops.get((stop.topic, stop.partition))
-        return known is None or stop.offset < known.offset
-
-    def _remember(self, stops: Iterable[Stop]) -> None:
-        self._stops.update({(stop.topic, stop.partition): stop for stop in stops})
-
-
-class Quarantine(SkipRejects):
-    """Policy: keep each rejected record once at `path`, with its bytes and reason, and go on."""
-
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        self._table = Table(spark, path, max_patches=256)
-
-    def read(self) -> DataFrame:
-        columns = {**WIRE_COLUMNS, "reason": "string"}
-        if not self._table.exists():
-            return small_table(self._table.spark, [], columns)
-        return self._table.read().selectExpr(*columns)
-
-    def handle(self, rejects: DataFrame, tallies: Sequence[Tally]) -> None:
-        if not any(tally.rejected for tally in tallies):
-            return
-        # A rejected record may lack its identity, so it is recognised by its whole content.
-        fingerprint = f"sha2(to_json(struct({', '.join(_content_columns())})), 256)"
-        new = extend(rejects.selectExpr(*WIRE_COLUMNS, "reason").distinct(), fingerprint=fingerprint)
-        if self._table.exists():
-            new = new.join(self._table.read(), "fingerprint", "left_anti")
-        self._table.patch(new)
-
-
-def _content_columns() -> list[str]:
-    return [f"unix_micros({name})" if name == "kafka_ts" else name for name in WIRE_COLUMNS]
+    valid: Span | None
+    first_reject: Reject | None
 
 
 @dataclass(frozen=True)
 class Receipt:
-    """What became of a batch. Its valid records within `spans` are now in the log."""
+    """What became of a batch.
+
+    Its `accepted` events within `spans` are now in the log. Those within `held_spans` lie behind
+    their partition's stop.
+    """
 
     log: ChangeLog
     accepted: DataFrame
@@ -139,23 +63,21 @@ class Receipt:
 
     def inserted(self) -> DataFrame:
         """The rows that this very attempt added to the log."""
-        return self.events().where(f"id >= {self.first_new_id}")
+        return self.events().where(F.col("id") >= self.first_new_id)
 
     def outcomes(self) -> DataFrame:
-        """Per partition: records `delivered`, `rejected`, `held_back`, `inserted` and `duplicates`."""
-        counts = small_table(
-            self.log.spark,
-            [tally[:4] for tally in self.tallies],
-            dict(kafka_topic="string", kafka_partition="int", delivered="bigint", rejected="bigint"),
+        """Per partition: records `delivered`, `rejected`, `held_back`, `inserted`, `duplicates`."""
+        parts = [
+            small_table(self.log.spark, [tally[:4] for tally in self.tallies], _COUNT_COLUMNS),
+            within(self.accepted, self.held_spans).selectExpr(*PARTITION, "1 AS held_back"),
+            self.inserted().selectExpr(*PARTITION, "1 AS inserted"),
+        ]
+        totals = (
+            F.coalesce(F.sum(name), F.lit(0)).alias(name)
+            for name in ("delivered", "rejected", "held_back", "inserted")
         )
-        parts = {
-            "held_back": within(self.accepted, self.held_spans),
-            "inserted": self.inserted(),
-        }
-        for name, rows in parts.items():
-            sizes = aggregate(rows, PARTITION, **{name: "count(*)"})
-            counts = join_nulls_equal(counts, sizes, PARTITION, "left").fillna(0, name)
-        return extend(counts, duplicates="delivered - rejected - held_back - inserted")
+        counted = union_all(parts, fill=True).groupBy(*PARTITION).agg(*totals)
+        return counted.withColumn("duplicates", F.expr("delivered - rejected - held_back - inserted"))
 
 
 Follower = Callable[[Receipt], None]
@@ -164,18 +86,21 @@ Follower = Callable[[Receipt], None]
 def store_batch(
     records: DataFrame,
     log: ChangeLog,
-    policy: SkipRejects = SkipRejects(),
+    policy: RejectPolicy | None = None,
     followers: Sequence[Follower] = (),
 ) -> Receipt:
     """Validate `records`, append the valid ones that the log lacks, then call the `followers`.
 
     Every step can be repeated, so a batch that fails anywhere is completed by running it again.
     """
+    policy = policy or RejectPolicy()
     inspected = inspect_records(records).persist()
     try:
         tallies, first_new_id = run_together(log.spark, lambda: _tally(inspected), log.next_id)
-        policy.handle(inspected.where("reason IS NOT NULL"), tallies)
-        spans, held_spans = _split_at_stops(tallies, policy.stops)
+        earliest = [tally.first_reject for tally in tallies if tally.first_reject]
+        policy.handle(inspected.where("reason IS NOT NULL"), earliest)
+        valid = [tally.valid for tally in tallies if tally.valid]
+        spans, held_spans = _split_at_stops(valid, policy.stops)
         accepted = accepted_events(inspected)
         log.append(accepted, spans)
         receipt = Receipt(log, accepted, tallies, spans, held_spans, first_new_id)
@@ -191,47 +116,61 @@ def record_outcomes(records: DataFrame, gained: DataFrame, quarantined: DataFram
 
     `gained` holds the rows that the ingestion added to the log.
     """
-    stored = gained.selectExpr(
-        *IDENTITY, "'stored' AS outcome", f"{key_id()} AS key_id", "op", "is_tombstone"
+    stored = gained.select(
+        *IDENTITY, F.lit("stored").alias("outcome"), key_id().alias("key_id"), "op", "is_tombstone"
     )
-    identified = records.selectExpr(*IDENTITY).dropna().distinct()
-    valid = identified.join(quarantined, list(IDENTITY), "left_anti")
-    in_log = valid.join(stored, list(IDENTITY), "left").fillna("already_stored", "outcome")
-    set_aside = quarantined.selectExpr(*IDENTITY, "'quarantined' AS outcome", "reason")
-    return set_aside.unionByName(in_log, allowMissingColumns=True)
+    in_log = (
+        records.select(*IDENTITY)
+        .dropna()
+        .distinct()
+        .join(quarantined, list(IDENTITY), "left_anti")
+        .join(stored, list(IDENTITY), "left")
+        .fillna("already_stored", "outcome")
+    )
+    set_aside = quarantined.select(*IDENTITY, F.lit("quarantined").alias("outcome"), "reason")
+    return union_all([set_aside, in_log], fill=True)
 
 
 def _tally(inspected: DataFrame) -> list[Tally]:
-    valid_offset = "IF(reason IS NULL, kafka_offset, NULL)"
-    rejected_offset = "IF(reason IS NULL, NULL, kafka_offset)"
-    tallies = aggregate(
-        inspected,
-        PARTITION,
-        delivered="count(*)",
-        rejected="count(reason)",
-        first=f"min({valid_offset})",
-        last=f"max({valid_offset})",
-        first_rejected=f"min({rejected_offset})",
-        first_reason=f"min_by(reason, {rejected_offset})",
+    # Reasons are numbered because an aggregate over text would make Spark sort the whole batch.
+    marked = inspected.select(
+        *PARTITION,
+        F.expr("IF(reason IS NULL, kafka_offset, NULL) AS valid_offset"),
+        F.expr("IF(reason IS NULL, NULL, kafka_offset) AS rejected_offset"),
+        F.array_position(F.lit(list(REJECTION_REASONS)), F.col("reason")).alias("number"),
+    )
+    counted = marked.groupBy(*PARTITION).agg(
+        F.count("*"),
+        F.count("number"),
+        F.min("valid_offset"),
+        F.max("valid_offset"),
+        F.min("rejected_offset"),
+        F.coalesce(F.min_by("number", "rejected_offset"), F.min("number")),
     )
-    rows = tallies.limit(MAX_PARTITIONS + 1).collect()
+    rows = counted.orderBy(*PARTITION).limit(MAX_PARTITIONS + 1).collect()
     if len(rows) > MAX_PARTITIONS:
         raise ValueError(f"a batch may not span more than {MAX_PARTITIONS} broker partitions")
-    return [Tally(*row) for row in rows]
+    return [
+        Tally(
+            topic,
+            partition,
+            delivered,
+            rejected,
+            None if first is None else Span(topic, partition, first, last),
+            Reject(topic, partition, offset, REJECTION_REASONS[number - 1]) if rejected else None,
+        )
+        for topic, partition, delivered, rejected, first, last, offset, number in rows
+    ]
 
 
-def _split_at_stops(
-    tallies: Sequence[Tally], stops: Sequence[Stop]
-) -> tuple[list[Span], list[Span]]:
-    """The offsets of a batch's valid records: those before their partition's stop, and the rest."""
+def _split_at_stops(valid: Sequence[Span], stops: Sequence[Reject]) -> tuple[list[Span], list[Span]]:
+    """The parts of the `valid` spans before their partition's stop, and the parts behind it."""
     limits = {(stop.topic, stop.partition): stop.offset for stop in stops}
     free, held = [], []
-    for tally in tallies:
-        if tally.first is None:
-            continue
-        limit = limits.get((tally.topic, tally.partition), tally.last + 1)
-        if tally.first < limit:
-            free.append(Span(tally.topic, tally.partition, tally.first, min(tally.last, limit - 1)))
-        if limit <= tally.last:
-            held.append(Span(tally.topic, tally.partition, limit, tally.last))
+    for span in valid:
+        limit = limits.get((span.topic, span.partition), span.last + 1)
+        if span.first < limit:
+            free.append(span._replace(last=min(span.last, limit - 1)))
+        if limit <= span.last:
+            held.append(span._replace(first=limit))
     return free, held

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -11,21 +10,21 @@ from changeloom.entities import Entity
 from changeloom.frames import union_all
 from changeloom.operators.calendar import DateRange
 from changeloom.operators.encode import SnapshotPoint, snapshot_records
-from changeloom.plans.intake import Stop, store_batch
+from changeloom.plans.intake import store_batch
+from changeloom.plans.rejects import Reject
 from changeloom.plans.warehouse import Verdict, Warehouse
 from changeloom.schemas import WIRE_COLUMNS
-from changeloom.session import run_together
 from changeloom.sources.change_log import ChangeLog
 from changeloom.streaming.ingest import Ingestion
 
 
 def load_snapshot(tables: Mapping[Entity, DataFrame], point: SnapshotPoint, log: ChangeLog) -> None:
-    """Store one snapshot record per source row. Loading the same tables again adds nothing."""
-    snapshots = run_together(
-        log.spark, *(partial(snapshot_records, rows, entity, point) for entity, rows in tables.items())
+    """Store one snapshot record per source row. Loading the same snapshot again adds nothing."""
+    records = union_all(
+        snapshot_records(rows, entity, point).select(*WIRE_COLUMNS)
+        for entity, rows in tables.items()
     )
-    receipt = store_batch(union_all(part.selectExpr(*WIRE_COLUMNS) for part in snapshots), log)
-    rejected = sum(tally.rejected for tally in receipt.tallies)
+    rejected = sum(tally.rejected for tally in store_batch(records, log).tallies)
     if rejected:
         raise ValueError(f"{rejected} snapshot records failed validation")
 
@@ -44,7 +43,7 @@ def bootstrap(
 
 def refresh(
     ingestion: Ingestion, warehouse: Warehouse, days: DateRange = DateRange()
-) -> tuple[list[Stop], Verdict]:
+) -> tuple[list[Reject], Verdict]:
     """Drain the waiting records, then rebuild from the whole log.
 
     A late change thereby takes its place in source order, however late it is. Stopped partitions

@@ -7,37 +7,46 @@ are split into batches, ordered or repeated. A merge that breaks off is complete
 from __future__ import annotations
 
 from functools import partial
+from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 
 from changeloom.entities import CUSTOMERS, ENTITIES, ORDERS, PAYMENTS, Entity
-from changeloom.frames import as_lookup, extend, join_nulls_equal, union_all, with_keys_of
+from changeloom.frames import union_all, with_keys_of
 from changeloom.operators.calendar import DateRange, dim_date
 from changeloom.operators.facts import fct_orders, fct_payments
 from changeloom.operators.history import dimension
-from changeloom.operators.staging import entity_events
-from changeloom.operators.state import advance_state, latest_state
+from changeloom.operators.staging import entity_events, keyed_changes
+from changeloom.operators.state import advance_state, current_state
 from changeloom.session import run_together
 from changeloom.sources.folders import materialize
 from changeloom.sources.tables import Table
 
 
+class Mergeable(Protocol):
+    """A stored table that can follow the log."""
+
+    def start(self, log: DataFrame) -> None:
+        """Write the table from `log`, unless it exists."""
+
+    def merge(self, new_rows: DataFrame) -> None:
+        """Bring the table up to date with further log rows, of any topic."""
+
+
 class StateTable:
-    """An entity's current state. A change replaces the stored row only if it is later in the log."""
+    """An entity's current state. A change replaces a stored row only if it is later in the log."""
 
     def __init__(self, spark: SparkSession, path: str, entity: Entity) -> None:
         self.entity = entity
         self.table = Table(spark, f"{path}/{entity.current}", [entity.key])
 
     def start(self, log: DataFrame) -> None:
-        """Write the table from `log`, unless it exists."""
         if not self.table.exists():
-            self.table.replace(latest_state(entity_events(log, self.entity), self.entity))
+            self.table.replace(current_state(log, self.entity))
 
     def merge(self, new_rows: DataFrame) -> None:
-        events = entity_events(new_rows, self.entity)
-        touched = with_keys_of(self.read(), events, [self.entity.key])
-        self.table.patch(advance_state(touched, events, self.entity))
+        touched = with_keys_of(self.read(), _changed_ids(new_rows, self.entity), [self.entity.key])
+        self.table.patch(advance_state(touched, entity_events(new_rows, self.entity), self.entity))
 
     def read(self) -> DataFrame:
         return self.table.read()
@@ -48,28 +57,29 @@ class StateTables:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
-        self.tables = [StateTable(spark, path, entity) for entity in ENTITIES]
+        self.tables = {entity: StateTable(spark, path, entity) for entity in ENTITIES}
 
     def start(self, log: DataFrame) -> None:
-        run_together(self.spark, *(partial(table.start, log) for table in self.tables))
+        run_together(self.spark, *(partial(table.start, log) for table in self.tables.values()))
 
     def merge(self, new_rows: DataFrame) -> None:
-        run_together(self.spark, *(partial(table.merge, new_rows) for table in self.tables))
+        merges = (partial(table.merge, new_rows) for table in self.tables.values())
+        run_together(self.spark, *merges)
 
-    def read(self) -> DataFrame:
+    def overview(self) -> DataFrame:
         """Every id of every entity, with its status and amount where the entity has them."""
         return union_all(
             table.read().selectExpr(
-                f"'{table.entity.table}' AS entity",
-                f"{table.entity.key} AS entity_id",
-                "status" if "status" in table.entity.columns else "NULL AS status",
-                f"{table.entity.money_column or 'NULL'} AS amount",
+                f"'{entity.table}' AS entity",
+                f"{entity.key} AS entity_id",
+                "status" if "status" in entity.columns else "NULL AS status",
+                f"{entity.money_column or 'NULL'} AS amount",
                 "is_deleted",
                 "source_lsn",
                 "kafka_partition",
                 "kafka_offset",
             )
-            for table in self.tables
+            for entity, table in self.tables.items()
         )
 
 
@@ -87,16 +97,14 @@ class HistoryTable:
         self.table = Table(spark, f"{path}/{entity.dimension}", [entity.key])
 
     def start(self, log: DataFrame) -> None:
-        """Write the dimension from `log`, unless it exists."""
         if not self.table.exists():
-            self.events.replace(entity_events(log, self.entity))
-            self.table.replace(dimension(self.events.read(), self.entity))
+            events = self.events.replace(entity_events(log, self.entity))
+            self.table.replace(dimension(events, self.entity))
 
     def merge(self, new_rows: DataFrame) -> None:
-        events = entity_events(new_rows, self.entity)
         # An event that is added twice does no harm: its copies share a transaction and collapse.
-        self.events.patch(events)
-        touched = with_keys_of(self.events.read(), events, [self.entity.key])
+        added = self.events.patch(entity_events(new_rows, self.entity))
+        touched = with_keys_of(self.events.read(), added, [self.entity.key])
         self.table.patch(dimension(touched, self.entity))
 
     def read(self) -> DataFrame:
@@ -113,10 +121,9 @@ class PaymentFactTable:
         self.orders = StateTable(spark, path, ORDERS)
         self.customers = HistoryTable(spark, path, CUSTOMERS)
         self.table = Table(spark, f"{path}/{PAYMENTS.fact}", [PAYMENTS.key])
-        self._inputs = (self.payments, self.orders, self.customers)
+        self._inputs: tuple[Mergeable, ...] = (self.payments, self.orders, self.customers)
 
     def start(self, log: DataFrame) -> None:
-        """Write the fact from `log`, unless it exists."""
         if not self.table.exists():
             run_together(self.spark, *(partial(table.start, log) for table in self._inputs))
             self.table.replace(self._facts(self.payments.read(), self.orders.read()))
@@ -125,15 +132,13 @@ class PaymentFactTable:
         """Restate the payments that changed, or whose order or whose order's customer did."""
         run_together(self.spark, *(partial(table.merge, new_rows) for table in self._inputs))
 
-        def changed(entity: Entity) -> DataFrame:
-            return entity_events(new_rows, entity).selectExpr(entity.key)
-
-        def affected(entity: Entity, state: DataFrame, parents: DataFrame) -> DataFrame:
-            children = with_keys_of(state, parents.dropna(), parents.columns)
-            return changed(entity).unionByName(children.selectExpr(entity.key))
+        def affected(entity: Entity, state: DataFrame, parent_ids: DataFrame) -> DataFrame:
+            children = with_keys_of(state, parent_ids.dropna(), parent_ids.columns)
+            return _changed_ids(new_rows, entity).unionByName(children.select(entity.key))
 
         orders, payments = self.orders.read(), self.payments.read()
-        payment_ids = affected(PAYMENTS, payments, affected(ORDERS, orders, changed(CUSTOMERS)))
+        order_ids = affected(ORDERS, orders, _changed_ids(new_rows, CUSTOMERS))
+        payment_ids = affected(PAYMENTS, payments, order_ids)
         restated = materialize(with_keys_of(payments, payment_ids, [PAYMENTS.key]))
         self.table.patch(self._facts(restated, with_keys_of(orders, restated, [ORDERS.key])))
 
@@ -145,17 +150,5 @@ class PaymentFactTable:
         return fct_payments(payments, fct_orders(orders, customers, calendar), customers, calendar)
 
 
-def merge_actions(before: DataFrame, after: DataFrame, key: str) -> DataFrame:
-    """The rows of `after`, each with its `merge_action`.
-
-    That is `unchanged` if `before` has an equal row, `updated` if it has another one under the same
-    `key`, and otherwise `inserted`.
-    """
-    equal_rows = as_lookup(extend(before.distinct(), _is_equal="true"))
-    known_keys = as_lookup(extend(before.selectExpr(key).distinct(), _is_known="true"))
-    compared = join_nulls_equal(after, equal_rows, after.columns, "left")
-    return join_nulls_equal(compared, known_keys, [key], "left").selectExpr(
-        *after.columns,
-        "CASE WHEN _is_equal THEN 'unchanged' WHEN _is_known THEN 'updated' ELSE 'inserted' END"
-        " AS merge_action",
-    )
+def _changed_ids(new_rows: DataFrame, entity: Entity) -> DataFrame:
+    return keyed_changes(new_rows, entity).select(entity.key)

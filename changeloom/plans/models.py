@@ -19,13 +19,13 @@ from changeloom.entities import (
     PRODUCTS,
     Entity,
 )
-from changeloom.operators import facts
+from changeloom.frames import union_all
+from changeloom.operators import facts, staging
 from changeloom.operators.calendar import DateRange, dim_date
 from changeloom.operators.history import dimension
-from changeloom.operators.staging import entity_events, stage
-from changeloom.operators.state import advance_state, latest_state
+from changeloom.operators.state import advance_state, current_state, latest_state
 from changeloom.session import run_together
-from changeloom.sources.tables import Table
+from changeloom.sources.folders import Folder, materialize
 
 VIEW = "view"
 TABLE = "table"
@@ -43,31 +43,74 @@ class Model:
     define: Callable[[Build], DataFrame]
 
 
+def _entity_models(entity: Entity) -> list[Model]:
+    return [
+        Model(entity.staged, "stg", VIEW, entity.key, lambda build: build.staged(entity)),
+        Model(entity.events, "int", VIEW, entity.key, lambda build: build.events(entity)),
+        Model(entity.current, "int", TABLE, entity.key, lambda build: build.state(entity)),
+    ]
+
+
+def _mart(name: str, id_column: str, define: Callable[..., DataFrame], *inputs: str) -> Model:
+    return Model(name, "marts", TABLE, id_column, lambda build: define(*build.get(*inputs)))
+
+
+def _dimension(entity: Entity) -> Model:
+    return _mart(entity.dimension, entity.key, partial(dimension, entity=entity), entity.events)
+
+
+def _fact(entity: Entity, define: Callable[..., DataFrame], *inputs: str) -> Model:
+    return _mart(entity.fact, entity.key, define, entity.current, *inputs)
+
+
+MODELS = {
+    model.name: model
+    for model in (
+        *(model for entity in ENTITIES for model in _entity_models(entity)),
+        *map(_dimension, DIMENSION_ENTITIES),
+        Model(CALENDAR, "marts", TABLE, "date_sk", lambda build: dim_date(build.spark, build.days)),
+        _fact(ORDERS, facts.fct_orders, CUSTOMERS.dimension, CALENDAR),
+        _fact(ORDER_ITEMS, facts.fct_order_items, ORDERS.fact, PRODUCTS.dimension),
+        _fact(PAYMENTS, facts.fct_payments, ORDERS.fact, CUSTOMERS.dimension, CALENDAR),
+    )
+}
+TABLES = tuple(name for name, model in MODELS.items() if model.kind == TABLE)
+DIMENSIONS = tuple(entity.dimension for entity in DIMENSION_ENTITIES)
+CURRENT_STATES = tuple(entity.current for entity in ENTITIES)
+# What a `LaterBuild` takes over from the build before it.
+HEAD_START = (*CURRENT_STATES, *(entity.events for entity in DIMENSION_ENTITIES))
+
+
 class Build:
     """The relations over one log, each made on first use.
 
-    A table is written under `path`, replacing its earlier version, and later steps read it from
-    there. So nothing is parsed twice for its sake, and a lost executor costs only the step in hand.
+    Those named in `to_store` are written to `<path>/<layer>/<name>`, and later steps read them from
+    there, so they are computed once and a lost executor costs only the step in hand. The others
+    stay lazy and become part of whatever reads them. `path` must not hold an earlier build.
     """
 
-    def __init__(self, log: DataFrame, path: str, days: DateRange = DateRange()) -> None:
+    def __init__(
+        self,
+        log: DataFrame,
+        path: str,
+        days: DateRange = DateRange(),
+        to_store: Iterable[str] = TABLES,
+    ) -> None:
         self.spark = log.sparkSession
         self.log = log
-        self.path = path
+        self.folder = Folder(self.spark, path)
         self.days = days
-        self.stored: dict[str, dict] = {}
-        self._head_start: tuple[Build, DataFrame] | None = None
-        self._relations: dict[str, DataFrame] = {}
-        self._locks = {name: Lock() for name in MODELS}
+        self.to_store = frozenset(to_store)
+        self.stored: dict[str, DataFrame] = {}
+        self._made: dict[str, DataFrame] = {}
+        self._locks: dict[str, Lock] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
-        model = MODELS[name]
-        with self._locks[name]:
-            if name not in self._relations:
-                rows = model.define(self)
-                is_table = model.kind == TABLE
-                self._relations[name] = self.store(model.layer, name, rows) if is_table else rows
-        return self._relations[name]
+        def make() -> DataFrame:
+            rows = MODELS[name].define(self)
+            return self.store(MODELS[name].layer, name, rows) if name in self.to_store else rows
+
+        return self._once(name, make)
 
     def relations(self, names: Iterable[str]) -> dict[str, DataFrame]:
         """Make the named relations side by side."""
@@ -79,63 +122,73 @@ class Build:
         return list(self.relations(names).values())
 
     def store(self, layer: str, name: str, rows: DataFrame) -> DataFrame:
-        """Replace a table with `rows`, and note its schema and its folder in `stored`."""
-        table = Table(self.spark, f"{self.path}/{layer}/{name}")
-        location = f"{layer}/{name}/{table.replace(rows).name}"
-        self.stored[name] = {"location": location, "schema": rows.schema.jsonValue()}
-        return table.read()
+        """Write a table of this build, and note it in `stored` under `<layer>/<name>`."""
+        location = f"{layer}/{name}"
+        self.stored[location] = (self.folder / location).store(rows)
+        return self.stored[location]
 
-    def advanced_by(self, new_rows: DataFrame) -> Build:
-        """A build over this log plus `new_rows`, which takes its current state from this one."""
-        later = Build(self.log.unionByName(new_rows), self.path, self.days)
-        later._head_start = (self, new_rows)
-        return later
+    def staged(self, entity: Entity) -> DataFrame:
+        return staging.stage(self.log, entity)
 
-    def state_of(self, entity: Entity) -> DataFrame:
-        if self._head_start is None:
-            return latest_state(self[entity.events], entity)
-        earlier, new_rows = self._head_start
-        return advance_state(earlier[entity.current], entity_events(new_rows, entity), entity)
+    def events(self, entity: Entity) -> DataFrame:
+        return staging.entity_events(self.log, entity)
 
+    def state(self, entity: Entity) -> DataFrame:
+        return current_state(self.log, entity)
 
-def _staged(entity: Entity) -> Model:
-    return Model(entity.staged, "stg", VIEW, entity.key, lambda build: stage(build.log, entity))
+    def _once(self, name: str, make: Callable[[], DataFrame]) -> DataFrame:
+        with self._locks.setdefault(name, Lock()):
+            if name not in self._made:
+                self._made[name] = make()
+            return self._made[name]
 
 
-def _events(entity: Entity) -> Model:
-    return Model(
-        entity.events, "int", VIEW, entity.key, lambda build: entity_events(build.log, entity)
-    )
+class CheckedBuild(Build):
+    """A build that also finds the values that do not fit their type.
 
+    That takes both images of every record, so each record is parsed once into scratch space and
+    all relations are derived from there.
+    """
 
-def _current(entity: Entity) -> Model:
-    return Model(entity.current, "int", TABLE, entity.key, lambda build: build.state_of(entity))
+    def staged(self, entity: Entity) -> DataFrame:
+        return self._parsed(entity).drop(*staging.MISFIT_NOTES)
 
+    def events(self, entity: Entity) -> DataFrame:
+        return staging.staged_events(self._parsed(entity), entity)
 
-def _mart(name: str, id_column: str, define: Callable[..., DataFrame], *inputs: str) -> Model:
-    return Model(name, "marts", TABLE, id_column, lambda build: define(*build.get(*inputs)))
+    def state(self, entity: Entity) -> DataFrame:
+        return latest_state(self[entity.events], entity)
 
+    def unconvertible_values(self) -> DataFrame:
+        return union_all(staging.misfits(self._parsed(entity)) for entity in ENTITIES)
 
-def _dimension(entity: Entity) -> Model:
-    return _mart(entity.dimension, entity.key, partial(dimension, entity=entity), entity.events)
+    def _parsed(self, entity: Entity) -> DataFrame:
+        return self._once(
+            f"parsed_{entity.table}",
+            lambda: materialize(staging.stage_noting_misfits(self.log, entity)),
+        )
 
 
-def _fact(entity: Entity, define: Callable[..., DataFrame], *inputs: str) -> Model:
-    return _mart(entity.fact, entity.key, define, entity.current, *inputs)
+class LaterBuild(Build):
+    """A build over an `earlier` one's log plus `new_rows`, which starts from its events and state.
 
+    Only the new rows are parsed if the earlier build stores `HEAD_START`.
+    """
 
-MODELS = {
-    model.name: model
-    for model in (
-        *map(_staged, ENTITIES),
-        *map(_events, ENTITIES),
-        *map(_current, ENTITIES),
-        *map(_dimension, DIMENSION_ENTITIES),
-        Model(CALENDAR, "marts", TABLE, "date_sk", lambda build: dim_date(build.spark, build.days)),
-        _fact(ORDERS, facts.fct_orders, CUSTOMERS.dimension, CALENDAR),
-        _fact(ORDER_ITEMS, facts.fct_order_items, ORDERS.fact, PRODUCTS.dimension),
-        _fact(PAYMENTS, facts.fct_payments, ORDERS.fact, CUSTOMERS.dimension, CALENDAR),
-    )
-}
-TABLES = tuple(name for name, model in MODELS.items() if model.kind == TABLE)
-MARTS = tuple(name for name, model in MODELS.items() if model.layer == "marts")
+    def __init__(
+        self, earlier: Build, new_rows: DataFrame, path: str, to_store: Iterable[str] = TABLES
+    ) -> None:
+        super().__init__(earlier.log.unionByName(new_rows), path, earlier.days, to_store)
+        self._earlier = earlier
+        self._new_rows = new_rows
+
+    def events(self, entity: Entity) -> DataFrame:
+        return self._earlier[entity.events].unionByName(self._new_events(entity))
+
+    def state(self, entity: Entity) -> DataFrame:
+        return advance_state(self._earlier[entity.current], self._new_events(entity), entity)
+
+    def _new_events(self, entity: Entity) -> DataFrame:
+        return self._once(
+            f"new_{entity.events}", lambda: staging.entity_events(self._new_rows, entity)
+        )

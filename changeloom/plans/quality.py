@@ -1,4 +1,4 @@
-"""The warehouse's 118 declared data tests, and the same kinds of test for the source tables.
+"""Running the tests that `changeloom.plans.rules` declares, over relations given by name.
 
 Tests of one kind are stacked into one DataFrame before they are grouped, so the number of shuffles
 goes with the kinds of test and not with their count.
@@ -7,92 +7,22 @@ goes with the kinds of test and not with their count.
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from changeloom.entities import (
-    CUSTOMERS,
-    DIMENSION_ENTITIES,
-    ENTITIES,
-    LINKS,
-    MONEY,
-    OPERATIONS,
-    ORDER_ITEMS,
-    ORDER_STATUSES,
-    ORDERS,
-    PAYMENT_METHODS,
-    PAYMENT_STATUSES,
-    PAYMENTS,
-    PRODUCTS,
-)
-from changeloom.frames import aggregate, extend, small_table, union_all
+from changeloom.entities import DIMENSION_ENTITIES, LINKS, MONEY
+from changeloom.frames import labelled, small_table, union_all
 from changeloom.operators import checks
 from changeloom.operators.history import VALIDITY
+from changeloom.plans import rules
 from changeloom.plans.models import CALENDAR, MODELS
-from changeloom.schemas import IDENTITY, POSITION_COLUMNS
+from changeloom.plans.rules import Accepted, Link, Unique
 
 Relations = Mapping[str, DataFrame]
 
-
-class Unique(NamedTuple):
-    relation: str
-    columns: Sequence[str]
-    among: str = "true"
-
-    @property
-    def column(self) -> str:
-        return ",".join(self.columns)
-
-
-class Accepted(NamedTuple):
-    relation: str
-    column: str
-    values: Sequence[str | int]
-
-
-class Link(NamedTuple):
-    relation: str
-    column: str
-    parent: str
-    field: str
-    child_id: str
-
-
-NOT_NULL = {
-    **{entity.staged: (entity.key, "is_tombstone", *IDENTITY) for entity in ENTITIES},
-    **{entity.events: (entity.key, "op", *POSITION_COLUMNS) for entity in ENTITIES},
-    **{entity.current: (entity.key,) for entity in ENTITIES},
-    **{
-        entity.dimension: (entity.surrogate_key, entity.key, "valid_from", "is_current")
-        for entity in DIMENSION_ENTITIES
-    },
-    CALENDAR: ("date_sk", "date", "year", "month", "day_of_week", "is_weekend"),
-    ORDERS.fact: ("order_id", "customer_id", "customer_sk", "order_date_sk"),
-    ORDER_ITEMS.fact: ("order_item_id", "customer_sk", "product_sk", "order_date_sk"),
-    PAYMENTS.fact: ("payment_id", "customer_id", "customer_sk", "payment_date_sk"),
-}
-UNIQUE = (
-    *(Unique(entity.current, [entity.key]) for entity in ENTITIES),
-    *(Unique(entity.dimension, [entity.surrogate_key]) for entity in DIMENSION_ENTITIES),
-    Unique(CALENDAR, ["date_sk"]),
-    Unique(CALENDAR, ["date"]),
-    *(Unique(entity.fact, [entity.key]) for entity in (ORDERS, ORDER_ITEMS, PAYMENTS)),
-)
-ACCEPTED = (
-    *(Accepted(entity.staged, "op", OPERATIONS) for entity in ENTITIES),
-    *(Accepted(entity.events, "op", OPERATIONS) for entity in ENTITIES),
-    Accepted(CALENDAR, "month", range(1, 13)),
-    Accepted(CALENDAR, "day_of_week", range(1, 8)),
-)
-RELATIONSHIPS = (
-    Link(ORDERS.fact, "customer_sk", CUSTOMERS.dimension, "customer_sk", ORDERS.key),
-    Link(ORDERS.fact, "order_date_sk", CALENDAR, "date_sk", ORDERS.key),
-)
-
-_VERSION_KEYS = ("relation", "entity_id")
-# Each of these is declared for both type 2 dimensions, and takes the result of `all_versions`.
-VERSION_RULES = {
+_VERSION_KEYS = ("entity_id", "relation")
+_VERSION_CHECKS = {
     "unique_start": lambda versions: checks.check_unique_start(versions, _VERSION_KEYS),
     "one_current": lambda versions: checks.check_one_current(versions, _VERSION_KEYS),
     "current_flag": checks.check_current_flag,
@@ -100,44 +30,50 @@ VERSION_RULES = {
     "contiguous": lambda versions: checks.check_contiguous(versions, _VERSION_KEYS, "version_sk"),
 }
 
-# Every declared test as (relation, rule, column).
-DECLARED_TESTS = (
-    *((name, "not_null", column) for name, columns in NOT_NULL.items() for column in columns),
-    *((test.relation, "unique", test.column) for test in UNIQUE),
-    *((test.relation, "accepted_values", test.column) for test in ACCEPTED),
-    *((test.relation, "relationship", test.column) for test in RELATIONSHIPS),
-    *((entity.dimension, rule, entity.key) for entity in DIMENSION_ENTITIES for rule in VERSION_RULES),
-    (CALENDAR, "no_gaps", "date"),
-)
-
-# Constraints of the shop database, which an export or the live state should still meet.
-BUSINESS_KEYS = (
-    Unique(CUSTOMERS.current, ["email"], among="NOT is_deleted"),
-    Unique(ORDER_ITEMS.current, ["order_id", "product_id"], among="NOT is_deleted"),
-)
-SOURCE_VALUES = (
-    Accepted(ORDERS.source, "status", ORDER_STATUSES),
-    Accepted(PAYMENTS.source, "status", PAYMENT_STATUSES),
-    Accepted(PAYMENTS.source, "payment_method", PAYMENT_METHODS),
-)
-SOURCE_LINKS = tuple(
-    Link(child.source, parent.key, parent.source, "id", "id") for child, parent in LINKS
-)
-SOURCE_RANGES = {
-    PRODUCTS.source: {"price": "price >= 0"},
-    ORDERS.source: {"total_amount": "total_amount >= 0"},
-    ORDER_ITEMS.source: {"quantity": "quantity > 0", "unit_price": "unit_price >= 0"},
-    PAYMENTS.source: {"amount": "amount >= 0"},
-}
+
+def quality_report(relations: Relations) -> DataFrame:
+    """One row per test of the warehouse, with its `violations` and whether it `passed`."""
+    id_column = F.create_map(
+        *(F.lit(name) for entity in DIMENSION_ENTITIES for name in (entity.dimension, entity.key))
+    )[F.col("relation")]
+    days = labelled(relations[CALENDAR], relation=CALENDAR, column_name="date")
+    findings = {
+        "not_null": _null_cells(relations),
+        "unique": repeated_values(relations),
+        "accepted_values": unlisted_values(relations),
+        "relationship": missing_parents(relations),
+        "no_gaps": checks.check_date_gaps(days, ["relation", "column_name"]),
+        **{
+            rule: faulty_versions(relations, rule).withColumn("column_name", id_column)
+            for rule in rules.VERSION_RULES
+        },
+    }
+    violations = union_all(
+        rows.selectExpr("relation", f"'{rule}' AS rule", "column_name")
+        for rule, rows in findings.items()
+    )
+    return tally_violations(violations, rules.WAREHOUSE_TESTS)
+
+
+def tally_violations(violations: DataFrame, tests: Iterable[Sequence[str]]) -> DataFrame:
+    """Count `violations`, whose columns name a test, for each of `tests`, passing ones included."""
+    keys = violations.columns
+    declared = small_table(violations.sparkSession, tests, dict.fromkeys(keys, "string"))
+    return (
+        union_all([violations.withColumn("is_violation", F.lit(True)), declared], fill=True)
+        .groupBy(*keys)
+        .agg(F.count("is_violation").alias("violations"))
+        .withColumn("passed", F.col("violations") == 0)
+    )
 
 
 def null_values(relations: Relations) -> DataFrame:
     """For each failing not-null test, the entities behind it and their number of `null_rows`."""
-    keys = ["relation", "column_name", "entity_id"]
-    return aggregate(_null_cells(relations), keys, null_rows="count(*)")
+    by_entity = _null_cells(relations).groupBy("relation", "column_name", "entity_id")
+    return by_entity.agg(F.count("*").alias("null_rows"))
 
 
-def repeated_values(relations: Relations, tests: Iterable[Unique] = UNIQUE) -> DataFrame:
+def repeated_values(relations: Relations, tests: Iterable[Unique] = rules.UNIQUE) -> DataFrame:
     """Each value, as text, that a uniqueness test finds more than once."""
 
     def values(test: Unique) -> DataFrame:
@@ -149,39 +85,55 @@ def repeated_values(relations: Relations, tests: Iterable[Unique] = UNIQUE) -> D
     return checks.check_unique(stacked, ["relation", "column_name", "repeated_value"])
 
 
-def unlisted_values(relations: Relations, tests: Iterable[Accepted] = ACCEPTED) -> DataFrame:
+def unlisted_values(relations: Relations, tests: Iterable[Accepted] = rules.ACCEPTED) -> DataFrame:
     """Each value, as text, that is outside its column's list, with its `occurrences`."""
 
     def offenders(test: Accepted) -> DataFrame:
         rows = checks.check_accepted_values(relations[test.relation], test.column, test.values)
         return rows.selectExpr(*_labels(test), f"string({test.column}) AS bad_value")
 
-    stacked = union_all(map(offenders, tests))
-    return aggregate(stacked, ["relation", "column_name", "bad_value"], occurrences="count(*)")
+    by_value = union_all(map(offenders, tests)).groupBy("relation", "column_name", "bad_value")
+    return by_value.agg(F.count("*").alias("occurrences"))
 
 
-def missing_parents(relations: Relations, tests: Iterable[Link] = RELATIONSHIPS) -> DataFrame:
+def missing_parents(relations: Relations, tests: Iterable[Link] = rules.RELATIONSHIPS) -> DataFrame:
     """Each child row once per foreign key that has no parent."""
 
     def orphans(test: Link) -> DataFrame:
         child, parent = relations[test.relation], relations[test.parent]
         return checks.check_relationship(child, test.column, parent, test.field).selectExpr(
-            *_labels(test), f"{test.child_id} AS child_id", f"string({test.column}) AS missing_value"
+            *_labels(test),
+            f"{test.child_id} AS child_id",
+            f"string({test.column}) AS missing_value",
         )
 
     return union_all(map(orphans, tests))
 
 
+def faulty_versions(relations: Relations, rule: str) -> DataFrame:
+    """What one of `rules.VERSION_RULES` finds in the two type 2 dimensions."""
+    versions = union_all(
+        relations[entity.dimension].selectExpr(
+            f"'{entity.dimension}' AS relation",
+            f"{entity.key} AS entity_id",
+            f"{entity.surrogate_key} AS version_sk",
+            *VALIDITY,
+        )
+        for entity in DIMENSION_ENTITIES
+    )
+    return _VERSION_CHECKS[rule](versions).selectExpr("relation", "* EXCEPT (relation)")
+
+
 def values_out_of_range(sources: Relations) -> DataFrame:
     """Each source row once per quantity that is not positive or amount that is negative."""
 
-    def offenders(name: str, rules: Mapping[str, str]) -> DataFrame:
-        cases = " ".join(f"WHEN '{column}' THEN CAST({column} AS {MONEY})" for column in rules)
-        return checks.check_predicates(sources[name], rules).selectExpr(
-            f"'{name}' AS relation", "column_name", "id", f"CASE column_name {cases} END AS bad_value"
-        )
+    def offenders(name: str, ranges: Mapping[str, str]) -> DataFrame:
+        values = (F.when(F.col("column_name") == column, F.col(column)) for column in ranges)
+        bad_value = F.coalesce(*values).cast(MONEY).alias("bad_value")
+        rows = checks.check_predicates(sources[name], ranges)
+        return rows.select(F.lit(name).alias("relation"), "column_name", "id", bad_value)
 
-    return union_all(offenders(name, rules) for name, rules in SOURCE_RANGES.items())
+    return union_all(offenders(name, ranges) for name, ranges in rules.SOURCE_RANGES.items())
 
 
 def orphaned_live_rows(relations: Relations) -> DataFrame:
@@ -200,52 +152,6 @@ def orphaned_live_rows(relations: Relations) -> DataFrame:
     )
 
 
-def all_versions(relations: Relations) -> DataFrame:
-    """The versions of both type 2 dimensions under common column names."""
-    return union_all(
-        relations[entity.dimension].selectExpr(
-            f"'{entity.dimension}' AS relation",
-            f"{entity.key} AS entity_id",
-            f"{entity.surrogate_key} AS version_sk",
-            *VALIDITY,
-        )
-        for entity in DIMENSION_ENTITIES
-    )
-
-
-def quality_report(relations: Relations) -> DataFrame:
-    """One row per declared test, with its `violations` and whether it `passed`."""
-
-    def findings(rows: DataFrame, rule: str, column: str = "column_name") -> DataFrame:
-        return rows.selectExpr("relation", f"'{rule}' AS rule", f"{column} AS column_name")
-
-    versions = all_versions(relations)
-    id_columns = ", ".join(f"'{entity.dimension}', '{entity.key}'" for entity in DIMENSION_ENTITIES)
-    days = extend(relations[CALENDAR], relation=f"'{CALENDAR}'")
-    violations = union_all(
-        [
-            findings(_null_cells(relations), "not_null"),
-            findings(repeated_values(relations), "unique"),
-            findings(unlisted_values(relations), "accepted_values"),
-            findings(missing_parents(relations), "relationship"),
-            *(
-                findings(check(versions), rule, f"map({id_columns})[relation]")
-                for rule, check in VERSION_RULES.items()
-            ),
-            findings(checks.check_date_gaps(days, ["relation"]), "no_gaps", "'date'"),
-        ]
-    )
-    return tally_violations(violations, DECLARED_TESTS)
-
-
-def tally_violations(violations: DataFrame, tests: Iterable[Sequence[str]]) -> DataFrame:
-    """Count `violations`, whose columns name a test, for each of `tests`, passing ones included."""
-    keys = violations.columns
-    declared = small_table(violations.sparkSession, tests, dict.fromkeys(keys, "string"))
-    both = extend(violations, weight="1").unionByName(extend(declared, weight="0"))
-    return aggregate(both, keys, violations="sum(weight)", passed="sum(weight) = 0")
-
-
 def _labels(test: Unique | Accepted | Link) -> list[str]:
     return [f"'{test.relation}' AS relation", f"'{test.column}' AS column_name"]
 
@@ -255,5 +161,5 @@ def _null_cells(relations: Relations) -> DataFrame:
         checks.check_not_null(relations[name], columns).selectExpr(
             f"'{name}' AS relation", "column_name", f"bigint({MODELS[name].id_column}) AS entity_id"
         )
-        for name, columns in NOT_NULL.items()
+        for name, columns in rules.NOT_NULL.items()
     )

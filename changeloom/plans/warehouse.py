@@ -1,30 +1,32 @@
 """Building, testing and publishing the warehouse.
 
-A build is published by one small manifest, written last, that names the folder of each table.
+Each build has a numbered folder of its own and is published by a small manifest, written last.
 Readers follow the newest manifest, so they see a whole build or the one before it, never a mix.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Iterable
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from changeloom.frames import aggregate, small_table, union_all
+from changeloom.frames import small_table, union_all
 from changeloom.operators.calendar import DateRange
-from changeloom.operators.images import unconvertible_values
-from changeloom.plans.models import MODELS, TABLES, VIEW, Build
+from changeloom.plans.models import MODELS, TABLES, VIEW, Build, CheckedBuild
 from changeloom.plans.quality import quality_report
 from changeloom.session import run_together
 from changeloom.sources.change_log import ChangeLog
 from changeloom.sources.folders import Folder
 
+REPORTS = "reports"
 TEST_RESULTS = "test_results"
 UNCONVERTIBLE_VALUES = "unconvertible_values"
 
+_MANIFEST = "manifest.json"
+
 
 @dataclass(frozen=True)
 class Verdict:
@@ -39,95 +41,111 @@ class Verdict:
 
 
 class Warehouse:
-    """The warehouse published at `path`."""
+    """The builds under `path`. There must be one builder at a time."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
-        self.path = path
-        self._manifests = Folder(spark, path) / "builds"
+        self.folder = Folder(spark, path)
 
     def rebuild(self, log: ChangeLog, days: DateRange = DateRange()) -> Verdict:
         """Build every relation from the whole log, run the declared tests, and publish it all."""
-        build = Build(log.read(), self.path, days)
+        build = CheckedBuild(log.read(), self.new_build_path(), days)
 
         def failed_tests() -> int:
             results = quality_report(build.relations(MODELS))
-            return build.store("reports", TEST_RESULTS, results).where("NOT passed").count()
+            return build.store(REPORTS, TEST_RESULTS, results).where("NOT passed").count()
 
         def misfits() -> int:
-            return build.store("reports", UNCONVERTIBLE_VALUES, unconvertible_values(build.log)).count()
+            return build.store(REPORTS, UNCONVERTIBLE_VALUES, build.unconvertible_values()).count()
 
         verdict = Verdict(*run_together(self.spark, failed_tests, misfits))
-        self.publish(build, log, verdict=verdict)
+        self.publish(build, log, verdict)
         return verdict
 
-    def publish(
-        self,
-        build: Build,
-        log: ChangeLog,
-        tables: Iterable[str] = TABLES,
-        verdict: Verdict | None = None,
-    ) -> None:
-        """Make `tables` of a build under this path, and publish them with those they are made from.
+    def new_build_path(self) -> str:
+        """Make the folder for a build that is to replace all earlier ones."""
+        return self.folder.next_numbered("build").create().path
 
-        Tables that the build did not write stay as they were published before.
-        """
-        build.relations(tables)
-        earlier = self._manifest()["tables"] if self.exists() else {}
+    def publish(self, build: Build, log: ChangeLog, verdict: Verdict | None = None) -> None:
+        """Finish the tables of a build at a `new_build_path`, and switch readers over to it."""
+        build.relations(TABLES)
         manifest = {
             "log": {"path": log.path, "archive": log.archive},
-            "tables": earlier | build.stored,
+            "schemas": {place: rows.schema.jsonValue() for place, rows in build.stored.items()},
             "verdict": verdict and asdict(verdict),
         }
-        name = self._manifests.next_numbered("manifest.json").name
-        self._manifests.write_text(name, json.dumps(manifest))
+        build.folder.write_text(_MANIFEST, json.dumps(manifest))
+
+    def published(self) -> Release:
+        """The newest published build. It stays readable when another one replaces it."""
+        for folder in reversed(self.folder.numbered()):
+            if folder.holds(_MANIFEST):
+                return Release(folder)
+        raise FileNotFoundError(f"no build has been published at {self.folder.path}")
+
+    def superseded(self) -> list[str]:
+        """Folders of earlier builds. Nothing is deleted here; expire them as readers finish."""
+        newest = self.published().folder.name
+        return [folder.path for folder in self.folder.numbered() if folder.name < newest]
+
+
+class Release:
+    """One published build."""
 
-    def exists(self) -> bool:
-        return bool(self._manifests.numbered())
+    def __init__(self, folder: Folder) -> None:
+        self.spark = folder.spark
+        self.folder = folder
+        self._manifest = json.loads(folder.read_text(_MANIFEST))
 
+    @property
     def verdict(self) -> Verdict | None:
-        """How the published build fared; `None` if it was not tested."""
-        verdict = self._manifest()["verdict"]
+        """How the build fared; `None` if it was not tested."""
+        verdict = self._manifest["verdict"]
         return verdict and Verdict(**verdict)
 
     def table(self, name: str) -> DataFrame:
-        """A published table, or one of the reports `TEST_RESULTS` and `UNCONVERTIBLE_VALUES`."""
-        return self._read(self._manifest()["tables"][name])
+        """One of the 11 tables, or the report `TEST_RESULTS` or `UNCONVERTIBLE_VALUES`."""
+        place = f"{MODELS[name].layer if name in MODELS else REPORTS}/{name}"
+        schema = StructType.fromJson(self._manifest["schemas"][place])
+        return self.spark.read.schema(schema).parquet((self.folder / place).path)
 
     def open(self) -> dict[str, DataFrame]:
-        """All published relations, also registered for SQL as views named `<layer>_<relation>`.
+        """All 21 relations, which are also registered for SQL as `<layer>_<relation>`.
 
         The staging and event views read the log as it is at this moment.
         """
-        manifest = self._manifest()
-        views = Build(ChangeLog(self.spark, **manifest["log"]).read(), self.path)
+        log = ChangeLog(self.spark, **self._manifest["log"]).read()
+        views = Build(log, self.folder.path, to_store=())
         relations = {
-            name: views[name] if model.kind == VIEW else self._read(manifest["tables"][name])
+            name: views[name] if model.kind == VIEW else self.table(name)
             for name, model in MODELS.items()
-            if model.kind == VIEW or name in manifest["tables"]
         }
         for name, rows in relations.items():
             rows.createOrReplaceTempView(f"{MODELS[name].layer}_{name}")
         return relations
 
     def summary(self) -> DataFrame:
-        """Each published relation with its rows, deleted rows, tests and failed tests."""
+        """Each relation of a tested build with its rows, deleted rows, tests and failed tests."""
         relations = self.open()
-        flagged = {name: "is_deleted" in rows.columns for name, rows in relations.items()}
+        has_flag = {name: "is_deleted" in rows.columns for name, rows in relations.items()}
         catalogue = small_table(
             self.spark,
-            [(name, MODELS[name].layer, MODELS[name].kind, flagged[name]) for name in relations],
+            [(name, model.layer, model.kind, has_flag[name]) for name, model in MODELS.items()],
             {"relation": "string", "layer": "string", "kind": "string", "has_flag": "boolean"},
         )
-        flags = union_all(
-            rows.selectExpr(
-                f"'{name}' AS relation", "is_deleted" if flagged[name] else "false AS is_deleted"
-            )
+        flags = (
+            rows.selectExpr(f"'{name}' AS relation", *(["is_deleted"] if has_flag[name] else []))
             for name, rows in relations.items()
         )
-        sizes = aggregate(flags, ["relation"], rows="count(*)", deleted="count_if(is_deleted)")
-        tests = aggregate(
-            self.table(TEST_RESULTS), ["relation"], tests="count(*)", failed="count_if(NOT passed)"
+        sizes = (
+            union_all(flags, fill=True)
+            .groupBy("relation")
+            .agg(F.count("*").alias("size"), F.count_if("is_deleted").alias("deleted"))
+        )
+        tests = (
+            self.table(TEST_RESULTS)
+            .groupBy("relation")
+            .agg(F.count("*").alias("tests"), F.count_if(~F.col("passed")).alias("failed_tests"))
         )
         return (
             catalogue.join(sizes, "relation", "left")
@@ -136,19 +154,9 @@ class Warehouse:
                 "relation",
                 "layer",
                 "kind",
-                "coalesce(rows, 0) AS row_count",
+                "coalesce(size, 0) AS row_count",
                 "IF(has_flag, coalesce(deleted, 0), NULL) AS deleted_rows",
                 "tests",
-                "failed AS failed_tests",
+                "failed_tests",
             )
         )
-
-    def _manifest(self) -> dict:
-        published = self._manifests.numbered()
-        if not published:
-            raise FileNotFoundError(f"no build has been published at {self.path}")
-        return json.loads(self._manifests.read_text(published[-1].name))
-
-    def _read(self, entry: dict) -> DataFrame:
-        reader = self.spark.read.schema(StructType.fromJson(entry["schema"]))
-        return reader.parquet(f"{self.path}/{entry['location']}")

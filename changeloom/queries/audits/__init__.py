@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from changeloom.entities import CUSTOMERS, ENTITIES, ORDER_ITEMS, ORDERS, PAYMENTS, PRODUCTS, Entity
+from changeloom.entities import CUSTOMERS, ORDER_ITEMS, ORDERS, PAYMENTS, PRODUCTS, Entity
 from changeloom.frames import labelled, union_all
 from changeloom.operators import audits
 from changeloom.operators.compare import reconcile
-from changeloom.operators.staging import entity_events
-from changeloom.operators.state import latest_state
+from changeloom.operators.state import current_state
 from changeloom.plans import audit_reports
+from changeloom.plans.models import CURRENT_STATES
 from changeloom.queries.workspace import scratch_build, store_waiting
 from changeloom.sources.dataset import Dataset
 
@@ -22,19 +22,17 @@ def source_audit_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def warehouse_business_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The business audits, run on the warehouse's live state instead of the source tables."""
-    states = scratch_build(spark, data_dir).relations(entity.current for entity in ENTITIES)
+    states = scratch_build(spark, data_dir, *CURRENT_STATES).relations(CURRENT_STATES)
     return audit_reports.warehouse_audit_report(states)
 
 
 def reconcile_source_with_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows on which the source tables and the state rebuilt from all captured changes disagree."""
     log = store_waiting(spark, data_dir).log.read()
-
-    def disagreements(entity: Entity, source: DataFrame) -> DataFrame:
-        state = latest_state(entity_events(log, entity), entity)
-        return labelled(reconcile(source, state, entity), entity=entity.table)
-
-    return union_all(disagreements(*source) for source in Dataset(spark, data_dir).sources().items())
+    return union_all(
+        labelled(reconcile(source, current_state(log, entity), entity), entity=entity.table)
+        for entity, source in Dataset(spark, data_dir).sources().items()
+    )
 
 
 def audit_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:

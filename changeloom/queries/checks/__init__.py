@@ -4,41 +4,45 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from changeloom.entities import DIMENSION_ENTITIES, ENTITIES, ORDERS
+from changeloom.entities import CUSTOMERS, ORDER_ITEMS, ORDERS, PAYMENTS
 from changeloom.frames import labelled
 from changeloom.functions.clock import utc_date
 from changeloom.operators import checks
-from changeloom.plans import quality
+from changeloom.plans import quality, rules
 from changeloom.plans.audit_reports import by_source_name
-from changeloom.plans.models import CALENDAR
+from changeloom.plans.models import CALENDAR, CURRENT_STATES, DIMENSIONS
 from changeloom.queries.workspace import scratch_build
 from changeloom.sources.dataset import Dataset
 
+# Relations that are tested themselves and are also read to make others.
+_FACT_INPUTS = (ORDERS.current, ORDER_ITEMS.current, PAYMENTS.current, ORDERS.fact)
+
 
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
     """The entities behind every failure of the declared not-null tests."""
-    return quality.null_values(scratch_build(spark, data_dir).relations(quality.NOT_NULL))
+    build = scratch_build(spark, data_dir, *_FACT_INPUTS)
+    return quality.null_values(build.relations(rules.NOT_NULL))
 
 
 def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repeated values in the warehouse's keys, and in business keys among its live rows."""
-    tests = [*quality.UNIQUE, *quality.BUSINESS_KEYS]
-    relations = scratch_build(spark, data_dir).relations(test.relation for test in tests)
-    return quality.repeated_values(relations, tests)
+    tests = [*rules.UNIQUE, *rules.BUSINESS_KEYS]
+    build = scratch_build(spark, data_dir, *_FACT_INPUTS, CUSTOMERS.current)
+    return quality.repeated_values(build.relations(test.relation for test in tests), tests)
 
 
 def check_accepted_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Operations, calendar numbers, statuses and payment methods outside their allowed lists."""
-    relations = scratch_build(spark, data_dir).relations(test.relation for test in quality.ACCEPTED)
-    tests = [*quality.ACCEPTED, *quality.SOURCE_VALUES]
+    relations = scratch_build(spark, data_dir).relations(test.relation for test in rules.ACCEPTED)
+    tests = [*rules.ACCEPTED, *rules.SOURCE_VALUES]
     return quality.unlisted_values(relations | _sources(spark, data_dir), tests)
 
 
 def check_relationships(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows of the order fact and of the source tables whose foreign key has no parent."""
-    names = [name for test in quality.RELATIONSHIPS for name in (test.relation, test.parent)]
+    names = [name for test in rules.RELATIONSHIPS for name in (test.relation, test.parent)]
     relations = scratch_build(spark, data_dir).relations(names)
-    tests = [*quality.RELATIONSHIPS, *quality.SOURCE_LINKS]
+    tests = [*rules.RELATIONSHIPS, *rules.SOURCE_LINKS]
     return quality.missing_parents(relations | _sources(spark, data_dir), tests)
 
 
@@ -75,8 +79,8 @@ def check_contiguous_versions(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_date_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing days in the calendar and in the dates on which there are orders."""
     calendar, orders = scratch_build(spark, data_dir).get(CALENDAR, ORDERS.current)
-    order_dates = orders.selectExpr(f"{utc_date('created_at')} AS date")
-    both = labelled(calendar.selectExpr("date"), series=CALENDAR).unionByName(
+    order_dates = orders.select(utc_date("created_at").alias("date"))
+    both = labelled(calendar.select("date"), series=CALENDAR).unionByName(
         labelled(order_dates, series="order_dates")
     )
     return checks.check_date_gaps(both, ["series"])
@@ -84,8 +88,8 @@ def check_date_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def orphaned_live_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live orders, items and payments whose parent was deleted or has not arrived."""
-    states = scratch_build(spark, data_dir).relations(entity.current for entity in ENTITIES)
-    return quality.orphaned_live_rows(states)
+    build = scratch_build(spark, data_dir, ORDERS.current, ORDER_ITEMS.current)
+    return quality.orphaned_live_rows(build.relations(CURRENT_STATES))
 
 
 def _sources(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
@@ -93,6 +97,4 @@ def _sources(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
 
 
 def _check_versions(spark: SparkSession, data_dir: str, rule: str) -> DataFrame:
-    names = [entity.dimension for entity in DIMENSION_ENTITIES]
-    versions = quality.all_versions(scratch_build(spark, data_dir).relations(names))
-    return quality.VERSION_RULES[rule](versions)
+    return quality.faulty_versions(scratch_build(spark, data_dir).relations(DIMENSIONS), rule)

@@ -4,13 +4,15 @@ from __future__ import annotations
 
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from changeloom.entities import MONEY, PRODUCTS, TIME, Entity
 from changeloom.frames import union_all
 from changeloom.functions.conversions import key_id
 from changeloom.operators import decode, encode
-from changeloom.plans.intake import Quarantine, record_outcomes
+from changeloom.plans.intake import record_outcomes
+from changeloom.plans.rejects import Quarantine
 from changeloom.queries.workspace import scratch_log, scratch_path, store_waiting
 from changeloom.schemas import IDENTITY, POSITION_COLUMNS
 from changeloom.sources.dataset import Dataset
@@ -39,11 +41,11 @@ def append_batch_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_change_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream records into the log, each partition up to its first bad one; return the new rows."""
-    log = scratch_log(spark, data_dir)
-    Ingestion(Dataset(spark, data_dir).record_stream(), log, scratch_path(spark, "progress")).drain()
-    return log.appended().selectExpr(
+    records, log = Dataset(spark, data_dir).record_stream(), scratch_log(spark, data_dir)
+    Ingestion(records, log, scratch_path(spark, "progress")).drain()
+    return log.appended().select(
         *IDENTITY,
-        f"{key_id()} AS key_id",
+        key_id().alias("key_id"),
         "op",
         "is_tombstone",
         "source_table",
@@ -69,46 +71,48 @@ def resume_ingest_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def replay_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest, rewind and ingest again; show that neither the log nor the dimensions change."""
-    return drills.replay_drill(Dataset(spark, data_dir).record_stream(), scratch_log(spark, data_dir))
+    records = Dataset(spark, data_dir).record_stream()
+    return drills.replay_drill(records, scratch_log(spark, data_dir))
 
 
 def snapshot_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every row of the five source tables as a snapshot record for a first load."""
 
     def described(entity: Entity, table: DataFrame) -> DataFrame:
-        def text_of(column: str | None) -> str:
+        def text_of(column: str | None) -> Column:
             if column not in entity.columns:
-                return "NULL"
+                return F.lit(None)
             return encode.wire_value(f"after_row.{column}", entity.columns[column])
 
         changes = encode.snapshot_changes(table, entity, FIRST_SNAPSHOT)
-        return encode.encode_changes(changes, entity, is_snapshot=True).selectExpr(
+        return encode.encode_changes(changes, entity, is_snapshot=True).select(
             "kafka_topic",
-            f"{entity.key} AS key_id",
-            f"'{entity.table}' AS source_table",
+            F.col(entity.key).alias("key_id"),
+            F.lit(entity.table).alias("source_table"),
             "op",
             *POSITION_COLUMNS,
-            f"{text_of(entity.money_column)} AS money_text",
-            f"{text_of('created_at')} AS created_at_text",
+            text_of(entity.money_column).alias("money_text"),
+            text_of("created_at").alias("created_at_text"),
             "record_key",
             "record_value",
         )
 
-    return union_all(described(*source) for source in Dataset(spark, data_dir).sources().items())
+    sources = Dataset(spark, data_dir).sources()
+    return union_all(described(entity, table) for entity, table in sources.items())
 
 
 def encode_change_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the typed product edits as wire records, with a tombstone after each delete."""
     records = encode.edit_records(Dataset(spark, data_dir).edits(PRODUCTS), PRODUCTS)
     written = (Folder.scratch(spark, "outbox") / "wire_records").store(records)
-    return written.selectExpr(
+    return written.select(
         "edit_id",
         "is_tombstone",
         "kafka_topic",
         "product_id",
-        f"{encode.wire_value('before_row.price', MONEY)} AS before_price",
-        f"{encode.wire_value('after_row.price', MONEY)} AS after_price",
-        f"{encode.wire_value('after_row.updated_at', TIME)} AS after_updated_at",
-        "string(record_key) AS record_key",
-        "string(record_value) AS record_value",
+        encode.wire_value("before_row.price", MONEY).alias("before_price"),
+        encode.wire_value("after_row.price", MONEY).alias("after_price"),
+        encode.wire_value("after_row.updated_at", TIME).alias("after_updated_at"),
+        F.col("record_key").cast("string"),
+        F.col("record_value").cast("string"),
     )

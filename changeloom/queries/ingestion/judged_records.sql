@@ -14,8 +14,10 @@ SELECT *,
             WHEN json_type(v, '$.payload') != 'OBJECT' THEN 'value_payload_not_object'
             WHEN coalesce(v ->> '$.payload.op', '') NOT IN ('r', 'c', 'u', 'd') THEN 'unsupported_op'
             WHEN json_type(v, '$.payload.source') IS DISTINCT FROM 'OBJECT' THEN 'bad_source'
-            WHEN (v -> '$.payload.source.ts_us')::TEXT !~ 'null|-?\d+' THEN 'bad_source_ts'
-            WHEN (v -> '$.payload.ts_us')::TEXT !~ 'null|-?\d+' THEN 'bad_processed_ts'
+            WHEN NOT regexp_full_match((v -> '$.payload.source.ts_us')::TEXT, 'null|-?\d+')
+                THEN 'bad_source_ts'
+            WHEN NOT regexp_full_match((v -> '$.payload.ts_us')::TEXT, 'null|-?\d+')
+                THEN 'bad_processed_ts'
        END AS reason
 FROM (
     SELECT *,

@@ -4,104 +4,110 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from changeloom.queries.workspace import scratch_build
+from changeloom.entities import CUSTOMERS, ORDER_ITEMS, ORDERS, PAYMENTS, PRODUCTS
+from changeloom.operators.staging import entity_events, stage
+from changeloom.queries.workspace import scratch_build, stored_log
 
 
 def staged_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stored customer record with typed before and after columns and its lineage."""
-    return scratch_build(spark, data_dir)["staged_customers"]
+    return stage(stored_log(spark, data_dir), CUSTOMERS)
 
 
 def staged_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stored product record with typed before and after columns and its lineage."""
-    return scratch_build(spark, data_dir)["staged_products"]
+    return stage(stored_log(spark, data_dir), PRODUCTS)
 
 
 def staged_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stored order record with typed before and after columns and its lineage."""
-    return scratch_build(spark, data_dir)["staged_orders"]
+    return stage(stored_log(spark, data_dir), ORDERS)
 
 
 def staged_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stored order item record with typed before and after columns and its lineage."""
-    return scratch_build(spark, data_dir)["staged_order_items"]
+    return stage(stored_log(spark, data_dir), ORDER_ITEMS)
 
 
 def staged_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stored payment record with typed before and after columns and its lineage."""
-    return scratch_build(spark, data_dir)["staged_payments"]
+    return stage(stored_log(spark, data_dir), PAYMENTS)
 
 
 def customer_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer change as one row image; a delete keeps the row's last values."""
-    return scratch_build(spark, data_dir)["customer_events"]
+    return entity_events(stored_log(spark, data_dir), CUSTOMERS)
 
 
 def product_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product change as one row image; a delete keeps the row's last values."""
-    return scratch_build(spark, data_dir)["product_events"]
+    return entity_events(stored_log(spark, data_dir), PRODUCTS)
 
 
 def order_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each order change as one row image; a delete keeps the row's last values."""
-    return scratch_build(spark, data_dir)["order_events"]
+    return entity_events(stored_log(spark, data_dir), ORDERS)
 
 
 def order_item_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each order item change as one row image; a delete keeps the row's last values."""
-    return scratch_build(spark, data_dir)["order_item_events"]
+    return entity_events(stored_log(spark, data_dir), ORDER_ITEMS)
 
 
 def payment_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each payment change as one row image; a delete keeps the row's last values."""
-    return scratch_build(spark, data_dir)["payment_events"]
+    return entity_events(stored_log(spark, data_dir), PAYMENTS)
 
 
 def current_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest state of every customer in source order, deleted ones included."""
-    return scratch_build(spark, data_dir)["current_customers"]
+    return _table(spark, data_dir, CUSTOMERS.current)
 
 
 def current_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest state of every product in source order, deleted ones included."""
-    return scratch_build(spark, data_dir)["current_products"]
+    return _table(spark, data_dir, PRODUCTS.current)
 
 
 def current_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest state of every order in source order, deleted ones included."""
-    return scratch_build(spark, data_dir)["current_orders"]
+    return _table(spark, data_dir, ORDERS.current)
 
 
 def current_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest state of every order item in source order, deleted ones included."""
-    return scratch_build(spark, data_dir)["current_order_items"]
+    return _table(spark, data_dir, ORDER_ITEMS.current)
 
 
 def current_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest state of every payment in source order, deleted ones included."""
-    return scratch_build(spark, data_dir)["current_payments"]
+    return _table(spark, data_dir, PAYMENTS.current)
 
 
 def dim_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history of customers: one row per change of email or name, or deletion."""
-    return scratch_build(spark, data_dir)["dim_customers"]
+    return _table(spark, data_dir, CUSTOMERS.dimension)
 
 
 def dim_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history of products: one row per change of name, category or price, or deletion."""
-    return scratch_build(spark, data_dir)["dim_products"]
+    return _table(spark, data_dir, PRODUCTS.dimension)
 
 
 def fct_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each order's latest state, with the customer version and date key of its creation."""
-    return scratch_build(spark, data_dir)["fct_orders"]
+    return _table(spark, data_dir, ORDERS.fact)
 
 
 def fct_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each item's latest state, with its order's keys and the product version at order time."""
-    return scratch_build(spark, data_dir)["fct_order_items"]
+    return _table(spark, data_dir, ORDER_ITEMS.fact)
 
 
 def fct_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each payment's latest state, with the customer version and date key at payment time."""
-    return scratch_build(spark, data_dir)["fct_payments"]
+    return _table(spark, data_dir, PAYMENTS.fact)
+
+
+def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    return scratch_build(spark, data_dir, name)[name]

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from changeloom.operators import delivery, images, offsets, search
-from changeloom.operators.staging import in_topics
 from changeloom.queries.workspace import stored_log
 from changeloom.sources.dataset import Dataset
+from changeloom.topics import in_topics
 
 
 def find_events(spark: SparkSession, data_dir: str) -> DataFrame:

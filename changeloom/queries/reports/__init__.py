@@ -29,7 +29,7 @@ YEAR_END = datetime(2026, 1, 1, tzinfo=timezone.utc)
 def orders_with_customer_then(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each order with the name and email that its customer had when it was placed."""
     orders, customers = scratch_build(spark, data_dir).get(ORDERS.fact, CUSTOMERS.dimension)
-    return with_attributes(orders, customers, CUSTOMERS, CUSTOMERS.tracked).selectExpr(
+    return with_attributes(orders, customers, CUSTOMERS, CUSTOMERS.tracked).select(
         "order_id",
         "customer_id",
         "customer_sk",
@@ -44,8 +44,7 @@ def orders_with_customer_then(spark: SparkSession, data_dir: str) -> DataFrame:
 def payments_with_customer_then(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each payment with the name and email that the customer had when paying."""
     payments, customers = scratch_build(spark, data_dir).get(PAYMENTS.fact, CUSTOMERS.dimension)
-    paid = with_attributes(payments, customers, CUSTOMERS, CUSTOMERS.tracked)
-    return paid.selectExpr(
+    return with_attributes(payments, customers, CUSTOMERS, CUSTOMERS.tracked).select(
         "payment_id",
         "order_id",
         "customer_id",
@@ -102,22 +101,25 @@ def version_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
 def order_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """When each order entered and left each status."""
     events = entity_events(stored_log(spark, data_dir), ORDERS)
-    return history.versions(events, ORDERS).selectExpr(
+    return history.versions(events, ORDERS).select(
         "order_id",
         "status",
         "is_deleted",
         "source_lsn",
         *history.VALIDITY,
-        f"{micros_between('valid_from', 'valid_to')} AS duration_us",
+        micros_between("valid_from", "valid_to").alias("duration_us"),
     )
 
 
 def orders_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each order's state at the end of 2025, beside what the warehouse knew of it at that time."""
-    columns = ["customer_id", "status", "total_amount", "is_deleted", "source_lsn"]
-    return state_as_of(stored_log(spark, data_dir), ORDERS, YEAR_END, columns).selectExpr(
+    return state_as_of(stored_log(spark, data_dir), ORDERS, YEAR_END).selectExpr(
         "order_id",
-        "actual.*",
+        "customer_id",
+        "status",
+        "total_amount",
+        "is_deleted",
+        "source_lsn",
         "known.status AS known_status",
         "known.source_lsn AS known_lsn",
         "was_up_to_date",
@@ -138,5 +140,5 @@ def monthly_payment_success(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_balances(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each customer has ordered and successfully paid, with their latest email."""
-    build = scratch_build(spark, data_dir)
-    return reports.customer_balances(*build.get(CUSTOMERS.current, ORDERS.current, PAYMENTS.current))
+    states = scratch_build(spark, data_dir).get(CUSTOMERS.current, ORDERS.current, PAYMENTS.current)
+    return reports.customer_balances(*states)

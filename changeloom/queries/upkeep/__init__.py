@@ -6,12 +6,12 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from changeloom.entities import CUSTOMERS, ORDER_ITEMS, ORDERS, PAYMENTS, PRODUCTS, TOPICS
+from changeloom.entities import CUSTOMERS, ENTITIES, ORDER_ITEMS, ORDERS, PAYMENTS, PRODUCTS, Entity
 from changeloom.frames import labelled, union_all
-from changeloom.operators.compare import restated_keys
-from changeloom.operators.staging import in_topics
-from changeloom.plans.intake import SkipRejects
-from changeloom.plans.merges import HistoryTable, PaymentFactTable, StateTables, merge_actions
+from changeloom.operators.compare import merge_actions, restated_keys
+from changeloom.plans.merges import HistoryTable, Mergeable, PaymentFactTable, StateTables
+from changeloom.plans.models import DIMENSIONS, HEAD_START, LaterBuild
+from changeloom.plans.rejects import RejectPolicy
 from changeloom.queries.workspace import (
     scratch_build,
     scratch_log,
@@ -22,7 +22,8 @@ from changeloom.queries.workspace import (
 from changeloom.session import run_together
 from changeloom.sources.dataset import Dataset
 from changeloom.streaming.hourly import HourlyChangeCounts
-from changeloom.streaming.ingest import Ingestion, Mergeable
+from changeloom.streaming.ingest import Ingestion
+from changeloom.topics import in_topics
 
 # Each fact, with the dimension whose version it looks up for itself.
 _VERSIONED_LINKS = {ORDERS: CUSTOMERS, ORDER_ITEMS: PRODUCTS, PAYMENTS: CUSTOMERS}
@@ -31,14 +32,14 @@ _VERSIONED_LINKS = {ORDERS: CUSTOMERS, ORDER_ITEMS: PRODUCTS, PAYMENTS: CUSTOMER
 def stream_current_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the streamed changes into the five current-state tables; return every row of them."""
     states = StateTables(spark, scratch_path(spark, "tables"))
-    _follow_stream(spark, data_dir, states, *TOPICS)
-    return states.read()
+    _follow_stream(spark, data_dir, states, *ENTITIES)
+    return states.overview()
 
 
 def stream_dim_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the customer history up to date from the stream, correcting it for late changes."""
     customers = HistoryTable(spark, scratch_path(spark, "tables"), CUSTOMERS)
-    _follow_stream(spark, data_dir, customers, CUSTOMERS.topic)
+    _follow_stream(spark, data_dir, customers, CUSTOMERS)
     return customers.read()
 
 
@@ -52,7 +53,7 @@ def stream_hourly_change_counts(spark: SparkSession, data_dir: str) -> DataFrame
 def merge_dim_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the waiting changes into the product history; tell what happened to each version."""
     products = HistoryTable(spark, scratch_path(spark, "tables"), PRODUCTS)
-    new_rows = _start_beside_intake(spark, data_dir, products, PRODUCTS.topic)
+    new_rows = _start_beside_intake(spark, data_dir, products, PRODUCTS)
     before = products.read()
     products.merge(new_rows)
     return merge_actions(before, products.read(), PRODUCTS.surrogate_key)
@@ -61,20 +62,20 @@ def merge_dim_products(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_fct_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Update the payment fact for waiting changes to payments, their orders or their customers."""
     payments = PaymentFactTable(spark, scratch_path(spark, "tables"))
-    topics = [entity.topic for entity in (CUSTOMERS, ORDERS, PAYMENTS)]
-    payments.merge(_start_beside_intake(spark, data_dir, payments, *topics))
+    payments.merge(_start_beside_intake(spark, data_dir, payments, CUSTOMERS, ORDERS, PAYMENTS))
     return payments.read()
 
 
 def restated_fact_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Existing facts that will point at other versions once the waiting changes are loaded."""
     names = [entity.fact for entity in _VERSIONED_LINKS]
-    build = scratch_build(spark, data_dir)
-    old, new = run_together(
-        spark,
-        lambda: build.relations(names),
-        lambda: build.advanced_by(store_waiting(spark, data_dir).events()).relations(names),
-    )
+    build = scratch_build(spark, data_dir, *HEAD_START, ORDERS.fact)
+
+    def later_facts() -> dict[str, DataFrame]:
+        new_rows, path = store_waiting(spark, data_dir).events(), scratch_path(spark, "warehouse")
+        return LaterBuild(build, new_rows, path, [*DIMENSIONS, ORDERS.fact]).relations(names)
+
+    old, new = run_together(spark, partial(build.relations, names), later_facts)
     return union_all(
         labelled(
             restated_keys(old[entity.fact], new[entity.fact], entity.key, parent.surrogate_key),
@@ -84,19 +85,19 @@ def restated_fact_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _follow_stream(spark: SparkSession, data_dir: str, table: Mergeable, *topics: str) -> None:
-    records = in_topics(Dataset(spark, data_dir).record_stream(), topics)
+def _follow_stream(spark: SparkSession, data_dir: str, table: Mergeable, *entities: Entity) -> None:
+    records = in_topics(Dataset(spark, data_dir).record_stream(), entities)
     log, progress = scratch_log(spark, data_dir), scratch_path(spark, "progress")
-    Ingestion(records, log, progress, SkipRejects()).maintain(table).drain()
+    Ingestion(records, log, progress, RejectPolicy()).maintain(table).drain()
 
 
 def _start_beside_intake(
-    spark: SparkSession, data_dir: str, table: Mergeable, *topics: str
+    spark: SparkSession, data_dir: str, table: Mergeable, *entities: Entity
 ) -> DataFrame:
     """Write `table` from the stored log, and return the log rows that the waiting records add."""
     _, receipt = run_together(
         spark,
         partial(table.start, stored_log(spark, data_dir)),
-        partial(store_waiting, spark, data_dir, topics),
+        partial(store_waiting, spark, data_dir, entities),
     )
     return receipt.events()

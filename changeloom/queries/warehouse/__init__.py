@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from changeloom.entities import ORDER_ITEMS
 from changeloom.plans import loads
-from changeloom.plans.models import MODELS
+from changeloom.plans.models import MODELS, TABLES
 from changeloom.plans.quality import quality_report
-from changeloom.plans.warehouse import TEST_RESULTS, Warehouse
+from changeloom.plans.warehouse import REPORTS, TEST_RESULTS, Warehouse
 from changeloom.queries.ingestion import FIRST_SNAPSHOT
 from changeloom.queries.workspace import scratch_build, scratch_log, scratch_path
 from changeloom.sources.change_log import ChangeLog
@@ -29,7 +29,7 @@ def build_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild, test and publish all 21 relations; give the size and test results of each."""
     warehouse = _scratch_warehouse(spark)
     warehouse.rebuild(scratch_log(spark, data_dir))
-    return warehouse.summary()
+    return warehouse.published().summary()
 
 
 def refresh_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,14 +37,14 @@ def refresh_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     records, log = Dataset(spark, data_dir).record_stream(), scratch_log(spark, data_dir)
     warehouse = _scratch_warehouse(spark)
     loads.refresh(Ingestion(records, log, scratch_path(spark, "progress")), warehouse)
-    return warehouse.open()[ORDER_ITEMS.fact]
+    return warehouse.published().open()[ORDER_ITEMS.fact]
 
 
 def bootstrap_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Snapshot the source tables into an empty log and build from it; return the item fact."""
     log, warehouse = ChangeLog(spark, scratch_path(spark, "log")), _scratch_warehouse(spark)
     loads.bootstrap(Dataset(spark, data_dir).sources(), FIRST_SNAPSHOT, log, warehouse)
-    return warehouse.open()[ORDER_ITEMS.fact]
+    return warehouse.published().open()[ORDER_ITEMS.fact]
 
 
 def end_to_end_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,8 +61,8 @@ def end_to_end_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def warehouse_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run all 118 declared data tests and store one row for each, passing or not."""
-    build = scratch_build(spark, data_dir)
-    return build.store("reports", TEST_RESULTS, quality_report(build.relations(MODELS)))
+    build = scratch_build(spark, data_dir, *TABLES)
+    return build.store(REPORTS, TEST_RESULTS, quality_report(build.relations(MODELS)))
 
 
 def _scratch_warehouse(spark: SparkSession) -> Warehouse:

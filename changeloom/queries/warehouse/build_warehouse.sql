@@ -1,7 +1,8 @@
 SELECT relation,
-       CASE WHEN relation ~ 'staged_.*' THEN 'stg' WHEN relation ~ '(dim|fct)_.*' THEN 'marts' ELSE 'int' END
-           AS layer,
-       if(relation ~ 'staged_.*|.*_events', 'view', 'table') AS kind,
+       CASE split_part(relation, '_', 1)
+           WHEN 'staged' THEN 'stg' WHEN 'dim' THEN 'marts' WHEN 'fct' THEN 'marts' ELSE 'int'
+       END AS layer,
+       if(regexp_full_match(relation, 'staged_.*|.*_events'), 'view', 'table') AS kind,
        row_count, deleted_rows, tests, failed_tests
 FROM (
     SELECT relation, count(*) AS tests, count(*) FILTER (NOT passed) AS failed_tests

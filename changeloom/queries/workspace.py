@@ -6,13 +6,13 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from changeloom.entities import TOPICS
-from changeloom.operators.staging import in_topics
+from changeloom.entities import ENTITIES, Entity
 from changeloom.plans.intake import Receipt, store_batch
-from changeloom.plans.models import Build
+from changeloom.plans.models import DIMENSIONS, Build
 from changeloom.sources.change_log import ChangeLog
 from changeloom.sources.dataset import Dataset
 from changeloom.sources.folders import Folder
+from changeloom.topics import in_topics
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
@@ -23,9 +23,14 @@ def stored_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return Dataset(spark, data_dir).log()
 
 
-def scratch_build(spark: SparkSession, data_dir: str) -> Build:
-    """The warehouse's relations over the stored log."""
-    return Build(stored_log(spark, data_dir), scratch_path(spark, "warehouse"))
+def scratch_build(spark: SparkSession, data_dir: str, *to_store: str) -> Build:
+    """The warehouse's relations over the stored log.
+
+    Only the dimensions and the relations named in `to_store` are written when they are used. A
+    query names there what it reads more than once.
+    """
+    path = scratch_path(spark, "warehouse")
+    return Build(stored_log(spark, data_dir), path, to_store=[*DIMENSIONS, *to_store])
 
 
 def scratch_log(spark: SparkSession, data_dir: str) -> ChangeLog:
@@ -33,7 +38,9 @@ def scratch_log(spark: SparkSession, data_dir: str) -> ChangeLog:
     return Dataset(spark, data_dir).continued_log(scratch_path(spark, "log"))
 
 
-def store_waiting(spark: SparkSession, data_dir: str, topics: Iterable[str] = TOPICS) -> Receipt:
-    """Append the valid waiting records of `topics`, as one batch, to a scratch log."""
-    records = in_topics(Dataset(spark, data_dir).records(), topics)
+def store_waiting(
+    spark: SparkSession, data_dir: str, entities: Iterable[Entity] = ENTITIES
+) -> Receipt:
+    """Append the entities' valid waiting records, as one batch, to a scratch log."""
+    records = in_topics(Dataset(spark, data_dir).records(), entities)
     return store_batch(records, scratch_log(spark, data_dir))

@@ -21,7 +21,7 @@ PARTITION = ("kafka_topic", "kafka_partition")
 POSITION_COLUMNS = {"source_lsn": "bigint", "source_tx_id": "bigint", "source_ts": "timestamp"}
 LINEAGE = (*POSITION_COLUMNS, *IDENTITY)
 
-# Ascending order of one key's changes. No clock takes part, and a missing position counts as newest.
+# Ascending order of one key's changes. No clock takes part, and a missing position is the newest.
 LOG_ORDER = ("source_lsn IS NULL", "source_lsn", "kafka_offset", "kafka_partition")
 
 WIRE_COLUMNS = {

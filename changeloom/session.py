@@ -1,43 +1,30 @@
-"""Session set-up, the library's own settings, and running independent Spark jobs side by side."""
+"""Session set-up, and running independent Spark jobs side by side."""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
 from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-# Results do not depend on these. They make skewed joins split and plans quicker to build.
+# Results do not depend on these.
 RECOMMENDED_CONFIG = {
     "spark.sql.session.timeZone": "UTC",
+    # Joins on a hot key are split over several tasks.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Unlike the default type, this one has statistics, so filters on times skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # A build has several hundred generated classes, and a stream uses the same ones in each batch.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.ui.enabled": "false",
 }
 
 
-@dataclass(frozen=True)
-class Setting:
-    """A tuning number read from the session's configuration."""
-
-    name: str
-    default: int
-
-    def get(self, spark: SparkSession) -> int:
-        return int(spark.conf.get(self.name, str(self.default)))
-
-
-# A key with more rows than this is cut into slices before a window runs over it.
-SLICE_ROWS = Setting("spark.changeloom.sliceRows", 200_000)
-# A key with more versions than this is joined through time cells instead of version by version.
-LONG_HISTORY = Setting("spark.changeloom.longHistory", 512)
-
-
 def build_session(config: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session with the recommended configuration and `config` on top of it."""
     settings = {**RECOMMENDED_CONFIG, **(config or {})}

@@ -14,21 +14,26 @@ from itertools import accumulate
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from changeloom.frames import extend, small_table
-from changeloom.functions.literals import one_of
-from changeloom.schemas import IDENTITY, LOG_COLUMNS, PARTITION, ddl
+from changeloom.frames import small_table
+from changeloom.operators.sequences import last_per_key
+from changeloom.schemas import LOG_COLUMNS, ddl
 from changeloom.sources.folders import Folder
 
 _BLOCK_BITS = 20
 _LAYOUT = ("offset_block", "kafka_topic")
+# Each task writes a file into every block of its batch. A batch with more blocks than this is
+# shuffled by block first, so that the files stay few and large.
+_BLOCKS_PER_TASK = 4
+# The identity with its most selective column first, which makes sorting by it much faster.
+_BY_OFFSET = ["kafka_offset", "kafka_partition", "kafka_topic"]
 
-_SPAN_COLUMNS = {
-    "kafka_topic": "string",
-    "kafka_partition": "int",
-    "first_offset": "bigint",
-    "last_offset": "bigint",
-}
+_SPAN_COLUMNS = {"_topic": "string", "_partition": "int", "_first": "bigint", "_last": "bigint"}
+_IN_SPAN = (
+    "kafka_topic = _topic AND kafka_partition = _partition"
+    " AND kafka_offset >= _first AND kafka_offset <= _last"
+)
 
 
 class Span(NamedTuple):
@@ -39,18 +44,23 @@ class Span(NamedTuple):
     first: int
     last: int
 
+    @property
+    def blocks(self) -> range:
+        return range(self.first >> _BLOCK_BITS, (self.last >> _BLOCK_BITS) + 1)
+
 
 def within(rows: DataFrame, spans: Sequence[Span]) -> DataFrame:
-    """The rows whose identity lies in one of the `spans`, of which each partition has at most one."""
+    """The rows whose identity lies in one of the `spans`."""
     if not spans:
         return rows.limit(0)
     # These coarse bounds reach the scan; the join then applies each partition's own.
+    topics, _, firsts, lasts = zip(*spans)
     nearby = rows.where(
-        f"{one_of('kafka_topic', sorted({span.topic for span in spans}))} AND kafka_offset"
-        f" BETWEEN {min(span.first for span in spans)} AND {max(span.last for span in spans)}"
+        F.col("kafka_topic").isin(sorted(set(topics)))
+        & F.col("kafka_offset").between(min(firsts), max(lasts))
     )
-    bounded = nearby.join(small_table(rows.sparkSession, spans, _SPAN_COLUMNS), list(PARTITION))
-    return bounded.where("kafka_offset BETWEEN first_offset AND last_offset").selectExpr(*rows.columns)
+    bounds = small_table(rows.sparkSession, spans, _SPAN_COLUMNS)
+    return nearby.join(bounds, F.expr(_IN_SPAN), "left_semi")
 
 
 class ChangeLog:
@@ -68,29 +78,20 @@ class ChangeLog:
 
     def read(self) -> DataFrame:
         """Every row stored so far. Later appends do not show in the result."""
-        return self._with_archive(self.appended())
+        return self._with_archive(self._scan())
 
     def appended(self, spans: Sequence[Span] | None = None) -> DataFrame:
         """The rows that are not in the archive: all of them, or those within `spans`."""
-        blocks = [
-            f"{self.path}/{name}"
-            for name in Folder(self.spark, self.path).names()
-            if name.startswith("offset_block=") and (spans is None or _touches(name, spans))
-        ]
-        if not blocks:
-            return small_table(self.spark, [], LOG_COLUMNS)
-        reader = self.spark.read.schema(ddl(LOG_COLUMNS)).option("basePath", self.path)
-        rows = reader.parquet(*blocks).selectExpr(*LOG_COLUMNS)
-        return rows if spans is None else within(rows, spans)
+        return self._scan() if spans is None else within(self._scan(spans), spans)
 
     def next_id(self) -> int:
-        """An id above all that are stored. The log is scanned for it once per writer."""
+        """An id above all that are stored. The log's ids are scanned for it once per writer."""
         if self._next_id is None:
             self._next_id = self.read().selectExpr("coalesce(max(id), 0) + 1").first()[0]
         return self._next_id
 
     def append(self, events: DataFrame, spans: Sequence[Span]) -> None:
-        """Store the decoded `events` that lie within `spans`, unless their identity is stored.
+        """Store the decoded `events` within `spans`, one per partition, unless they are stored.
 
         The stored row wins even if the payloads differ. Each span is given a range of new ids and
         a row's offset picks its id, so a retried task writes the same ids again.
@@ -103,21 +104,33 @@ class ChangeLog:
         id_ranges = small_table(
             self.spark,
             [(*span, first_id) for span, first_id in zip(spans, first_ids)],
-            {**_SPAN_COLUMNS, "first_id": "bigint"},
+            {**_SPAN_COLUMNS, "_first_id": "bigint"},
+        )
+        numbered = events.join(id_ranges, F.expr(_IN_SPAN)).withColumn(
+            "id", F.expr("_first_id + (kafka_offset - _first)")
         )
-        placed = events.join(id_ranges, list(PARTITION))
-        candidates = placed.where("kafka_offset BETWEEN first_offset AND last_offset")
-        stored = within(self._with_archive(self.appended(spans)), spans)
-        new = candidates.dropDuplicates(list(IDENTITY)).join(stored, list(IDENTITY), "left_anti")
-        rows = extend(
-            new,
-            id="first_id + (kafka_offset - first_offset)",
-            ingested_at="current_timestamp()",
-            offset_block=f"shiftright(kafka_offset, {_BLOCK_BITS})",
-        ).selectExpr(*LOG_COLUMNS, "offset_block")
+        stored = within(self._with_archive(self._scan(spans)), spans)
+        new = last_per_key(numbered, _BY_OFFSET, ["id"]).join(stored, _BY_OFFSET, "left_anti")
+        is_wide = max(len(span.blocks) for span in spans) > _BLOCKS_PER_TASK or (
+            len({block for span in spans for block in span.blocks}) > _BLOCKS_PER_TASK
+        )
+        self._write(new.withColumn("ingested_at", F.current_timestamp()), by_block=is_wide)
+
+    def copy_to(self, path: str) -> ChangeLog:
+        """Write the whole log, archive included, as a new log in few large files."""
+        if Folder(self.spark, path).names():
+            raise FileExistsError(f"{path} is not empty")
+        copy = ChangeLog(self.spark, path)
+        copy._write(self.read(), by_block=True)
+        return copy
+
+    def _write(self, rows: DataFrame, by_block: bool) -> None:
+        block = F.shiftright("kafka_offset", _BLOCK_BITS).alias("offset_block")
+        placed = rows.select(*LOG_COLUMNS, block)
+        if by_block:
+            placed = placed.hint("rebalance", *_LAYOUT, "kafka_partition")
         (
-            rows.hint("rebalance", *_LAYOUT)
-            .sortWithinPartitions(*_LAYOUT, "kafka_offset")
+            placed.sortWithinPartitions(*_LAYOUT, "kafka_offset")
             .write.partitionBy(*_LAYOUT)
             # Under the default attempt number, a commit would also publish the files that a crashed
             # append left pending, and so store its rows twice.
@@ -125,13 +138,25 @@ class ChangeLog:
             .parquet(self.path, mode="append")
         )
 
+    def _scan(self, spans: Sequence[Span] | None = None) -> DataFrame:
+        blocks = [
+            f"{self.path}/{name}"
+            for name in Folder(self.spark, self.path).names()
+            if name.startswith("offset_block=") and (spans is None or _touches(name, spans))
+        ]
+        if not blocks:
+            return small_table(self.spark, [], LOG_COLUMNS)
+        # Within one query Spark takes two reads of the same folders for the same rows, even if an
+        # append lies between them. An option that differs keeps them apart.
+        reader = self.spark.read.options(basePath=self.path, snapshot=secrets.token_hex(8))
+        return reader.schema(ddl(LOG_COLUMNS)).parquet(*blocks).selectExpr(*LOG_COLUMNS)
+
     def _with_archive(self, rows: DataFrame) -> DataFrame:
         if self.archive is None:
             return rows
-        archived = self.spark.read.schema(ddl(LOG_COLUMNS)).parquet(self.archive)
-        return rows.unionByName(archived.selectExpr(*LOG_COLUMNS))
+        return rows.unionByName(self.spark.read.schema(ddl(LOG_COLUMNS)).parquet(self.archive))
 
 
 def _touches(block_folder: str, spans: Sequence[Span]) -> bool:
     block = int(block_folder.partition("=")[2])
-    return any(span.first >> _BLOCK_BITS <= block <= span.last >> _BLOCK_BITS for span in spans)
+    return any(block in span.blocks for span in spans)

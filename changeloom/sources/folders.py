@@ -9,6 +9,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+_MARK_COMPLETE = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+
 
 @dataclass(frozen=True)
 class Folder:
@@ -77,9 +79,18 @@ class Folder:
 
     def store(self, rows: DataFrame) -> DataFrame:
         """Write `rows` into this folder, which must be new, and read them back."""
-        rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(self.path)
+        rows.write.option(_MARK_COMPLETE, True).parquet(self.path)
         return self.spark.read.schema(rows.schema).parquet(self.path)
 
+    def is_complete(self) -> bool:
+        """Whether `store` has finished here."""
+        return self.holds("_SUCCESS")
+
+    def size(self) -> int:
+        """The bytes in all files below the folder."""
+        files, path = self._locate()
+        return files.getContentSummary(path).getLength()
+
     def _locate(self):
         path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
@@ -103,7 +114,7 @@ def _shared_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if root:
         return root
-    if not re.fullmatch(r"local(\[.*\])?", context.master):
+    if not re.fullmatch(r"local(-cluster)?(\[.*\])?", context.master):
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="changeloom-"))
     return context.getCheckpointDir()

@@ -5,15 +5,16 @@ from __future__ import annotations
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from changeloom.entities import TOPICS
-from changeloom.functions.literals import one_of
 from changeloom.schemas import WIRE_COLUMNS, ddl
+from changeloom.topics import topics_of
 
 
-def subscribed(records: DataFrame, topics: Iterable[str] = TOPICS) -> DataFrame:
-    """Records of `topics`, and those that lack a topic, which validation then rejects."""
-    return records.where(f"kafka_topic IS NULL OR {one_of('kafka_topic', topics)}")
+def subscribed(records: DataFrame) -> DataFrame:
+    """Records of the five topics, and those that lack a topic, which validation then rejects."""
+    topic = F.col("kafka_topic")
+    return records.where(topic.isNull() | topic.isin(topics_of(records.sparkSession)))
 
 
 def read_records(spark: SparkSession, path: str) -> DataFrame:
@@ -36,19 +37,14 @@ def stream_files(spark: SparkSession, path: str, files_per_batch: int | None = N
 
 
 def stream_broker(
-    spark: SparkSession,
-    servers: str,
-    topics: Iterable[str] = TOPICS,
-    records_per_batch: int | None = None,
+    spark: SparkSession, servers: str, records_per_batch: int | None = None
 ) -> DataFrame:
-    """Records of Kafka `topics`, from the earliest offset unless progress was saved before.
+    """Records of the five Kafka topics, from the earliest offset unless progress was saved before.
 
     Spark's Kafka connector must be on the class path.
     """
-    reader = spark.readStream.format("kafka").options(
-        **broker_options(servers, topics, records_per_batch)
-    )
-    return from_broker_columns(reader.load())
+    options = broker_options(servers, topics_of(spark), records_per_batch)
+    return from_broker_columns(spark.readStream.format("kafka").options(**options).load())
 
 
 def broker_options(

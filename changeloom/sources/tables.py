@@ -2,7 +2,7 @@
 
 Every write goes to a new numbered folder and counts only once Spark has marked it complete, so a
 write that breaks off leaves the table as it was. A patch holds just the changed keys, which keeps
-the cost of a merge with the size of the batch. A table must have one writer at a time.
+what a merge writes in proportion to its batch. A table must have one writer at a time.
 """
 
 from __future__ import annotations
@@ -10,19 +10,25 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from changeloom.frames import aggregate, as_lookup, extend, join_nulls_equal, union_all
+from changeloom.frames import as_lookup, join_nulls_equal, union_all
 from changeloom.sources.folders import Folder
 
+# Kinds of folder: the whole table, all changes since then in one, and the changes of one write.
 _FULL = "full"
+_ROLLUP = "rollup"
 _PATCH = "patch"
 
+# The whole table is rewritten only once its changes amount to this share of it.
+_REWRITE_SHARE = 0.25
+
 
 class Table:
     """The table at `path`. With `keys`, a patch replaces rows; without, it only adds them.
 
-    After `max_patches` patches the next one is folded into a full copy, which bounds a read's work.
+    More than `max_patches` patches are folded into one, which bounds a read's work.
     """
 
     def __init__(
@@ -42,50 +48,63 @@ class Table:
         folders = self._live_folders()
         if not folders:
             raise FileNotFoundError(f"no complete table at {self.folder.path}")
-        if len(folders) == 1 or not self.keys:
-            return self._read(*folders)
-        return self._overlay(*map(self._read, folders))
+        return self._combine(*folders)
 
-    def replace(self, rows: DataFrame) -> Folder:
-        """Make `rows` the whole table, and return the folder that holds them."""
-        folder = self.folder.next_numbered(_FULL)
-        self._schema = folder.store(rows).schema
-        return folder
+    def replace(self, rows: DataFrame) -> DataFrame:
+        """Make `rows` the whole table, and return them as stored."""
+        return self._write(_FULL, rows)
 
     def patch(self, rows: DataFrame) -> DataFrame:
-        """Add `rows` in place of all rows that share their keys, null included; return them as stored."""
+        """Put `rows` in place of all rows with their keys, null included; return them as stored."""
         folders = self._live_folders()
-        if not folders:
-            return self._read(self.replace(rows))
-        stored = self.folder.next_numbered(_PATCH).store(rows)
+        stored = self._write(_PATCH if folders else _FULL, rows)
         if len(folders) > self.max_patches:
-            self.replace(self.read())
+            self._fold(*self._live_folders())
         return stored
 
     def superseded(self) -> list[str]:
         """Folders that no new read uses. Nothing is deleted here; expire them as readers finish."""
         live = self._live_folders()
-        return [folder.path for folder in self.folder.numbered() if live and folder.name < live[0].name]
+        older = (folder for folder in self.folder.numbered() if live and folder.name < live[-1].name)
+        return [folder.path for folder in older if folder not in live]
+
+    def _write(self, kind: str, rows: DataFrame) -> DataFrame:
+        stored = self.folder.next_numbered(kind).store(rows)
+        self._schema = stored.schema
+        return stored
+
+    def _fold(self, full: Folder, *patches: Folder) -> None:
+        if sum(patch.size() for patch in patches) < _REWRITE_SHARE * full.size():
+            self._write(_ROLLUP, self._combine(*patches))
+        else:
+            self._write(_FULL, self._combine(full, *patches))
 
     def _live_folders(self) -> list[Folder]:
-        """The newest complete full copy, and the complete patches after it."""
-        live = []
+        """The newest complete full copy and what has been laid over it, oldest first."""
+        live, wanted = [], (_FULL, _ROLLUP, _PATCH)
         for folder in reversed(self.folder.numbered()):
-            if folder.holds("_SUCCESS"):
+            if folder.name.endswith(wanted) and folder.is_complete():
                 live.append(folder)
                 if folder.name.endswith(_FULL):
                     break
+                if folder.name.endswith(_ROLLUP):
+                    wanted = (_FULL,)
         return live[::-1]
 
-    def _read(self, *folders: Folder) -> DataFrame:
+    def _combine(self, base: Folder, *patches: Folder) -> DataFrame:
+        if not patches or not self.keys:
+            return self._scan(base, *patches)
+        changes = union_all(
+            self._scan(patch).withColumn("_patch", F.lit(place))
+            for place, patch in enumerate(patches)
+        )
+        newest = as_lookup(changes.groupBy(*self.keys).agg(F.max("_patch").alias("_patch")))
+        if len(patches) > 1:
+            changes = join_nulls_equal(changes, newest, [*self.keys, "_patch"], "left_semi")
+        untouched = join_nulls_equal(self._scan(base), newest, self.keys, "left_anti")
+        return untouched.unionByName(changes.drop("_patch"))
+
+    def _scan(self, *folders: Folder) -> DataFrame:
         if self._schema is None:
             self._schema = self.spark.read.parquet(folders[0].path).schema
         return self.spark.read.schema(self._schema).parquet(*(folder.path for folder in folders))
-
-    def _overlay(self, full: DataFrame, *patches: DataFrame) -> DataFrame:
-        numbered = union_all(extend(rows, _patch=str(place)) for place, rows in enumerate(patches))
-        newest = as_lookup(aggregate(numbered, self.keys, _patch="max(_patch)"))
-        if len(patches) > 1:
-            numbered = join_nulls_equal(numbered, newest, [*self.keys, "_patch"], "left_semi")
-        untouched = join_nulls_equal(full, newest, self.keys, "left_anti")
-        return untouched.unionByName(numbered.drop("_patch"))

@@ -3,29 +3,24 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from contextlib import suppress
 from datetime import datetime
+from functools import partial
 from threading import Event
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from changeloom.entities import (
-    CUSTOMERS,
-    DIMENSION_ENTITIES,
-    ORDER_ITEMS,
-    ORDERS,
-    PAYMENTS,
-    PRODUCTS,
-)
-from changeloom.frames import aggregate, as_lookup, extend, labelled, small_table, union_all
+from changeloom.entities import CUSTOMERS, ORDER_ITEMS, ORDERS, PAYMENTS, PRODUCTS
+from changeloom.frames import labelled, small_table, union_all
 from changeloom.functions.amounts import exact_sum
 from changeloom.functions.clock import instant_literal
 from changeloom.operators.compare import difference_summary
 from changeloom.operators.search import missing_events
-from changeloom.plans.intake import Quarantine, Receipt, Stop, store_batch
-from changeloom.plans.models import Build
-from changeloom.plans.warehouse import Warehouse
+from changeloom.plans.intake import Receipt, store_batch
+from changeloom.plans.models import DIMENSIONS, HEAD_START, TABLES, Build, LaterBuild
+from changeloom.plans.rejects import Quarantine, Reject
+from changeloom.plans.warehouse import Release, Warehouse
 from changeloom.schemas import IDENTITY, PARTITION, WIRE_COLUMNS
 from changeloom.session import run_together
 from changeloom.sources.change_log import ChangeLog, within
@@ -46,10 +41,10 @@ def restart_drill(records: DataFrame, log: ChangeLog) -> DataFrame:
     progress, and the third drains the rest. The result describes each partition of the log, and
     equals that of an undisturbed run.
     """
-    spark, first_new_id = log.spark, log.next_id()
+    spark = log.spark
     work = Folder.scratch(spark, "restart-drill")
     spool, inbox = work / "spool", (work / "inbox").create()
-    _split_by_offset(records, 3).write.partitionBy("part").parquet(spool.path)
+    first_new_id, _ = run_together(spark, log.next_id, partial(_spool, records, 3, spool.path))
     has_stored = Event()
 
     def restart(part: int, crash: bool = False) -> Ingestion:
@@ -66,13 +61,16 @@ def restart_drill(records: DataFrame, log: ChangeLog) -> DataFrame:
         return Ingestion(stream, reopened, (work / "progress").path, followers=[follow])
 
     running = restart(0).start("0 seconds")
-    while inbox.names() and running.query.isActive and not has_stored.wait(1):
-        pass
+    while inbox.names() and running.query.isActive and not has_stored.is_set():
+        has_stored.wait(1)
     running.request_stop()
     running.wait()
 
-    with suppress(StreamingQueryException):
+    try:
         restart(1, crash=True).drain()
+    except StreamingQueryException:
+        if not has_stored.is_set():
+            raise
 
     last = restart(2)
     last.drain()
@@ -90,29 +88,28 @@ def replay_drill(records: DataFrame, log: ChangeLog) -> DataFrame:
     reread = Table(spark, (work / "reread").path)
 
     def note_identities(receipt: Receipt) -> None:
-        reread.patch(within(receipt.accepted, receipt.spans).selectExpr(*IDENTITY))
-
-    def digested() -> DataFrame:
-        return log.read().selectExpr("* EXCEPT (event_payload)", "md5(event_payload) AS digest")
+        reread.patch(within(receipt.accepted, receipt.spans).select(*IDENTITY))
 
-    def dimensions() -> dict[str, DataFrame]:
-        build = Build(log.read(), (work / "warehouse").path)
-        return build.relations(entity.dimension for entity in DIMENSION_ENTITIES)
+    def keep_state(label: str) -> dict[str, DataFrame]:
+        build = Build(log.read(), (work / label).path)
+        keep_log = partial(build.store, "raw", "log_digests", _digests(build.log))
+        digests, dimensions = run_together(spark, keep_log, partial(build.relations, DIMENSIONS))
+        return {"raw_log": digests, **dimensions}
 
     first = Ingestion(records, log, (work / "progress").path).drain()
-    log_before, before = run_together(spark, lambda: materialize(digested()), dimensions)
-
-    reread.replace(log_before.selectExpr(*IDENTITY).limit(0))
+    before = keep_state("before")
     second = Ingestion(records, log, (work / "rewound").path, followers=[note_identities]).drain()
     if first.saved_batches and not second.saved_batches:
         raise RuntimeError("the replay saved no progress")
+    after = keep_state("after")
 
-    before, after = {"raw_log": log_before, **before}, {"raw_log": digested(), **dimensions()}
-    replayed = reread.read().distinct().join(log_before, list(IDENTITY), "left_semi").count()
+    replayed = 0
+    if reread.exists():
+        replayed = before["raw_log"].join(reread.read(), list(IDENTITY), "left_semi").count()
     summaries = (
         labelled(difference_summary(before[name], after[name]), relation=name) for name in before
     )
-    return extend(union_all(summaries), records_replayed=f"bigint({replayed})")
+    return union_all(summaries).withColumn("records_replayed", F.lit(replayed).cast("bigint"))
 
 
 def delivery_drill(
@@ -125,59 +122,73 @@ def delivery_drill(
     """Follow changes from the wire to the marts, in deliveries cut at these broker times.
 
     The warehouse is published before the first delivery and after each. Every state gives one row:
-    the size of the log, the `expected` changes that it still lacks, and totals of the marts.
+    the size of the log, the `expected` changes that it still lacks, and totals of the marts. As in
+    production, the next delivery is being stored while a build runs on the log as it was.
     """
     quarantine = Quarantine(log.spark, Folder.scratch(log.spark, "quarantine").path)
-    passed = (f"int((kafka_ts < {instant_literal(cutoff)}) IS NOT TRUE)" for cutoff in cutoffs)
-    delivery = " + ".join(["1", *passed])
-
-    build = Build(log.read(), warehouse.path)
+    is_early = (F.col("kafka_ts") < instant_literal(cutoff) for cutoff in cutoffs)
+    delivery = sum((F.when(early, 0).otherwise(1) for early in is_early), start=F.lit(0))
     figures = []
-    for number in range(len(cutoffs) + 2):
-        if number:
-            receipt = store_batch(records.where(f"{delivery} = {number}"), log, quarantine)
-            build = build.advanced_by(receipt.inserted())
+
+    def publish(build: Build) -> None:
         warehouse.publish(build, log)
-        figures.append(extend(_figures(warehouse, log.read(), expected), round_no=str(number)))
-
-    names = [name for name in figures[0].columns if name != "round_no"]
-    return aggregate(union_all(figures), ["round_no"], **{name: f"max({name})" for name in names})
-
-
-def _figures(warehouse: Warehouse, log: DataFrame, expected: DataFrame) -> DataFrame:
-    """Totals of the log and the published marts. Each row has those of one relation."""
-    totals = [
-        log.selectExpr("count(*) AS log_rows"),
-        missing_events(expected, log).selectExpr("count(*) AS missing_events"),
-        warehouse.table(CUSTOMERS.dimension).selectExpr("count(*) AS customer_versions"),
-        warehouse.table(PRODUCTS.dimension).selectExpr("count(*) AS product_versions"),
-        warehouse.table(ORDERS.fact).selectExpr("count(*) AS order_rows"),
-        warehouse.table(ORDER_ITEMS.fact).selectExpr(f"{exact_sum('line_amount')} AS line_amount"),
-        warehouse.table(PAYMENTS.fact).selectExpr(
-            f"{exact_sum('successful_amount')} AS successful_amount",
-            "count_if(is_deleted) AS deleted_payments",
-        ),
+        found = materialize(_figures(warehouse.published(), build.log, expected))
+        figures.append(found.select(F.lit(len(figures)).alias("round_no"), "*"))
+
+    build = Build(log.read(), warehouse.new_build_path(), to_store=[*TABLES, *HEAD_START])
+    for number in range(len(cutoffs) + 1):
+        store = partial(store_batch, records.where(delivery == number), log, quarantine)
+        receipt, _ = run_together(log.spark, store, partial(publish, build))
+        build = LaterBuild(build, receipt.inserted(), warehouse.new_build_path())
+    publish(build)
+    return union_all(figures)
+
+
+def _figures(release: Release, log: DataFrame, expected: DataFrame) -> DataFrame:
+    """One row of totals over the log and the published marts."""
+    counted = {
+        "log_rows": log,
+        "missing_events": missing_events(expected, log),
+        "customer_versions": release.table(CUSTOMERS.dimension),
+        "product_versions": release.table(PRODUCTS.dimension),
+        "order_rows": release.table(ORDERS.fact),
+    }
+    parts = [
+        *(rows.select(F.lit(True).alias(name)) for name, rows in counted.items()),
+        release.table(ORDER_ITEMS.fact).select("line_amount"),
+        release.table(PAYMENTS.fact).select("successful_amount", "is_deleted"),
     ]
-    return union_all(totals, fill=True)
+    return union_all(parts, fill=True).agg(
+        *(F.count(name).alias(name) for name in counted),
+        exact_sum("line_amount").alias("line_amount"),
+        exact_sum("successful_amount").alias("successful_amount"),
+        F.count_if("is_deleted").alias("deleted_payments"),
+    )
 
 
-def _split_by_offset(records: DataFrame, parts: int) -> DataFrame:
-    """Add a `part` number that cuts each partition's offsets into equal, successive ranges."""
-    bounds = aggregate(records, PARTITION, lowest="min(kafka_offset)", highest="max(kafka_offset)")
-    share = "(double(kafka_offset) - lowest) / (double(highest) - lowest + 1)"
-    return records.join(as_lookup(bounds), list(PARTITION), "left").selectExpr(
-        *WIRE_COLUMNS, f"least(int({parts} * {share}), {parts - 1}) AS part"
-    )
+def _digests(log: DataFrame) -> DataFrame:
+    """Each log row's identity with a hash of all its columns, and of which of them are null."""
+    digest = F.xxhash64(*log.columns, *map(F.isnull, log.columns))
+    return log.select(*IDENTITY, digest.alias("digest"))
 
 
-def _partition_states(log: DataFrame, first_new_id: int, stops: Sequence[Stop]) -> DataFrame:
-    sizes = aggregate(
-        log,
-        PARTITION,
-        stored_rows="count(*)",
-        new_rows=f"count_if(id >= {first_new_id})",
-        tombstones="count_if(is_tombstone)",
-        next_offset="max(kafka_offset) + 1",
+def _spool(records: DataFrame, parts: int, path: str) -> None:
+    """Write `records` into folders `part=N` that cut each partition's offsets into equal ranges."""
+    bounds = records.groupBy(*PARTITION).agg(
+        F.min("kafka_offset").alias("lowest"), F.max("kafka_offset").alias("highest")
+    )
+    bucket = F.width_bucket("kafka_offset", "lowest", "highest", parts)
+    placed = records.join(materialize(bounds), list(PARTITION), "left")
+    numbered = placed.select(*WIRE_COLUMNS, (F.least(bucket, F.lit(parts)) - 1).alias("part"))
+    numbered.write.partitionBy("part").parquet(path)
+
+
+def _partition_states(log: DataFrame, first_new_id: int, stops: Sequence[Reject]) -> DataFrame:
+    sizes = log.groupBy(*PARTITION).agg(
+        F.count("*").alias("stored_rows"),
+        F.count_if(F.col("id") >= first_new_id).alias("new_rows"),
+        F.count_if("is_tombstone").alias("tombstones"),
+        (F.max("kafka_offset") + 1).alias("next_offset"),
     )
     columns = {"kafka_topic": "string", "kafka_partition": "int", "blocked_offset": "bigint"}
     blocked = small_table(log.sparkSession, [stop[:3] for stop in stops], columns)

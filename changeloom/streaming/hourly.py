@@ -9,8 +9,9 @@ a word stands for up to 64 records.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from changeloom.frames import aggregate, extend, with_keys_of
+from changeloom.frames import small_table, with_keys_of
 from changeloom.functions.clock import utc_hour
 from changeloom.operators.decode import decode_events
 from changeloom.operators.offsets import pack_offsets
@@ -18,6 +19,7 @@ from changeloom.sources.tables import Table
 from changeloom.streaming.runner import StreamJob
 
 _HOUR = ["kafka_topic", "hour_start"]
+_BIT_SET = [*_HOUR, "kafka_partition", "op"]
 _COUNTS = {"snapshots": "r", "creates": "c", "updates": "u", "deletes": "d"}
 
 
@@ -35,12 +37,22 @@ class HourlyChangeCounts:
     def add(self, records: DataFrame) -> None:
         """Note a batch of wire records, and count the hours that it touches again."""
         changes = decode_events(records).where("NOT is_tombstone")
-        group = [*_HOUR, "kafka_partition", "op"]
-        words = self._seen.patch(pack_offsets(extend(changes, hour_start=utc_hour("source_ts")), group))
-        touched = with_keys_of(self._seen.read(), words, _HOUR)
-        merged = aggregate(touched, [*group, "word"], records="bit_count(bit_or(bits))")
-        counts = {name: f"sum(IF(op = '{op}', records, 0))" for name, op in _COUNTS.items()}
-        self._counts.patch(aggregate(merged, _HOUR, **counts))
+        timed = changes.withColumn("hour_start", utc_hour("source_ts"))
+        words = self._seen.patch(pack_offsets(timed, _BIT_SET))
+        counts = (
+            F.sum(F.when(F.col("op") == op, F.col("records")).otherwise(0)).alias(name)
+            for name, op in _COUNTS.items()
+        )
+        self._counts.patch(
+            with_keys_of(self._seen.read(), words, _HOUR)
+            .groupBy(*_BIT_SET, "word")
+            .agg(F.bit_count(F.bit_or("bits")).alias("records"))
+            .groupBy(*_HOUR)
+            .agg(*counts)
+        )
 
     def read(self) -> DataFrame:
-        return self._counts.read()
+        if self._counts.exists():
+            return self._counts.read()
+        hour = {"kafka_topic": "string", "hour_start": "timestamp"}
+        return small_table(self._counts.spark, [], hour | dict.fromkeys(_COUNTS, "bigint"))

@@ -8,25 +8,18 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
-from typing import Protocol
 
 from pyspark.sql import DataFrame
 
-from changeloom.plans.intake import Follower, Receipt, SkipRejects, Stop, StopAtReject, store_batch
+from changeloom.plans.intake import Follower, Receipt, store_batch
+from changeloom.plans.merges import Mergeable
+from changeloom.plans.rejects import Reject, RejectPolicy, StopAtReject
 from changeloom.sources.change_log import ChangeLog
 from changeloom.streaming.runner import StreamJob
 
 logger = logging.getLogger(__name__)
 
 
-class Mergeable(Protocol):
-    """A stored table that can follow the log; see `changeloom.plans.merges`."""
-
-    def start(self, log: DataFrame) -> None: ...
-
-    def merge(self, new_rows: DataFrame) -> None: ...
-
-
 class Ingestion:
     """The stream `records` flowing into `log`, with its progress kept in the folder `progress`.
 
@@ -39,7 +32,7 @@ class Ingestion:
         records: DataFrame,
         log: ChangeLog,
         progress: str,
-        policy: SkipRejects | None = None,
+        policy: RejectPolicy | None = None,
         followers: Sequence[Follower] = (),
     ) -> None:
         self.records = records
@@ -49,7 +42,7 @@ class Ingestion:
         self.followers = list(followers)
 
     @property
-    def stops(self) -> list[Stop]:
+    def stops(self) -> list[Reject]:
         """The partitions that are stopped, each with the offset and reason of its bad record."""
         return self.policy.stops
 

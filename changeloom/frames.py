@@ -36,13 +36,13 @@ def small_table(
     return spark.sql(query, {"rows": json.dumps(records, default=str)})
 
 
-def computed_once(value: Column) -> Column:
-    """Wrap a costly column that later filters or joins may read.
+def computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add a costly column that later filters or joins may read.
 
     Catalyst pushes a filter below a projection by copying the projected expression into it, once
     per mention, which would parse each document many times. It cannot push below a generator.
     """
-    return F.explode_outer(F.array(value))
+    return rows.withColumn(name, value).withColumn(name, F.explode_outer(F.array(name)))
 
 
 def as_lookup(grouped: DataFrame) -> DataFrame:

@@ -1,0 +1,18 @@
+"""Lookups in arrays."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def rank_in(ascending: Column, length: int, value: str) -> Column:
+    """How many of a sorted array's `length` elements are at or below `value`, by binary search."""
+    strides = F.lit([1 << bit for bit in reversed(range(length.bit_length()))])
+
+    def advance(passed: Column, stride: Column) -> Column:
+        further = passed + stride
+        is_passed = F.try_element_at(ascending, further) <= F.col(value)
+        return F.when(is_passed, further).otherwise(passed)
+
+    return F.aggregate(strides, F.lit(0), advance)

@@ -1,9 +1,8 @@
 """Reading JSON text by the rules of the standard.
 
-Spark's readers are lenient in ways that would let a damaged record through: they ignore text after
-the first value and return what they had read of a broken document. So each text is parsed as the
-first element of an array whose second element is a marker. The parser finds the marker in second
-place only if the text was exactly one complete value.
+Spark's readers are lenient in ways that would let a damaged record through: they ignore whatever
+follows the first value, and return what they had read of a broken document. So a marker is put at
+the very end of each text, where the parser finds it only if the text was one complete value.
 """
 
 from __future__ import annotations
@@ -13,22 +12,22 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_MARKER = "end_of_enclosed_text"
+_MARKER = "_end_of_text"
 _STRICT_OPTIONS = (
     "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',"
-    " 'columnNameOfCorruptRecord', 'fault')"
+    " 'columnNameOfCorruptRecord', '_fault')"
 )
 
 # Group 1 is the inside of a string; group 2 is a number with a fraction or an exponent.
 _STRING_OR_FRACTION = r'"((?:[^"\\]++|\\.)*+)"|(-?\d++[.eE][-+\deE]++)'
 # Spark reads such a number through a double, so as text `5.00` comes out like this: `5.0`.
-_RESPELLED = r'^"?-?(?:\d+\.\d|Infinity)'
+_RESPELLED = r'^"?-?(?:\d++\.\d|Infinity)'
 
 
 def envelope(text: str, payload: str, verbatim: Sequence[str] = ()) -> Column:
     """Parse the column `text`, a record's key or value, whose `payload` has the given Spark type.
 
-    The result is null unless the text is exactly one JSON object, and otherwise a struct of
+    The result is null unless the text is exactly one JSON value, and otherwise a struct of
     `payload` and `has_misfit`. A misfit is a member of another shape than declared; it is null and
     leaves its neighbours intact.
 
@@ -36,21 +35,22 @@ def envelope(text: str, payload: str, verbatim: Sequence[str] = ()) -> Column:
     numbers. An ordinary document is parsed once; only one with a misfit or such a number is looked
     at again.
     """
-    element = f"struct<payload {payload}, {_MARKER} boolean>"
-    content = "get(parsed.enclosed, 0).payload"
+    schema = f"payload {payload}, {_MARKER} boolean, _fault string"
+    # The marker becomes the last member. Working on bytes spares counting the text's characters.
+    last_member = f"""binary(',"{_MARKER}":true}}')"""
+    marked = f"string(overlay(binary({text}) PLACING {last_member} FROM octet_length({text})))"
+    content = "parsed.payload"
     if verbatim:
         respelled = " OR ".join(f"{content}.{path} RLIKE r'{_RESPELLED}'" for path in verbatim)
-        content = f"IF({respelled}, from_json({_quoted(text)}, '{element}').payload, {content})"
+        content = f"IF({respelled}, from_json({_quoted(text)}, '{schema}').payload, {content})"
     # The one-element array gives the parse a name, so that it runs once however often it is used.
     return F.expr(f"""
         transform(
             array(from_json(
-                {_enclosed(text)}, 'enclosed array<{element}>, fault string', {_STRICT_OPTIONS}
+                IF(endswith({text}, '}}'), {marked}, {text}), '{schema}', {_STRICT_OPTIONS}
             )),
-            parsed -> CASE
-                WHEN get(parsed.enclosed, 0) IS NULL THEN NULL
-                WHEN parsed.fault IS NULL AND get(parsed.enclosed, 1).{_MARKER} OR {_is_json(text)}
-                THEN struct({content} AS payload, parsed.fault IS NOT NULL AS has_misfit)
+            parsed -> CASE WHEN parsed._fault IS NULL AND parsed.{_MARKER} OR {_is_json(text)}
+                THEN struct({content} AS payload, parsed._fault IS NOT NULL AS has_misfit)
             END
         )[0]""")
 
@@ -67,9 +67,17 @@ def member_text(text: str, path: str | Column) -> Column:
     return F.when(is_json(text), found)
 
 
-def has_member(text: str, name: str) -> Column:
-    """Whether the JSON object `text` has a top-level member `name`, even a null one."""
-    return F.array_contains(F.json_object_keys(text), name)
+def as_spelled(value: str, text: str, parent: str, name: str) -> Column:
+    """Give a number its spelling back. `value` was read as member `name` at `parent` in `text`.
+
+    Money is published as a string that looks like such a number. It is not read again, because its
+    name occurs in the text only in front of a quote.
+    """
+    label = f"""concat('"', {name}, '"')"""
+    rest = f"""replace(replace({text}, {label} || ':"'), {label} || ': "')"""
+    may_be_number = F.expr(f"{value} RLIKE r'{_RESPELLED}' AND contains({rest}, {label})")
+    path = F.concat_ws(".", F.lit(parent), name)
+    return F.coalesce(F.when(may_be_number, member_text(text, path)), value)
 
 
 def is_integer_or_null(text: str, path: str) -> Column:
@@ -79,13 +87,9 @@ def is_integer_or_null(text: str, path: str) -> Column:
     return F.expr(rf"{value} IS NULL OR {value} RLIKE r'^-?\d+\z' AND {kind} != 'STRING'")
 
 
-def _enclosed(text: str) -> str:
-    return f"""concat('{{"enclosed":[', {text}, ',{{"{_MARKER}":true}}]}}')"""
-
-
 def _is_json(text: str) -> str:
-    parsed = f"try_parse_json({_enclosed(text)})"
-    return f"(try_variant_get({parsed}, '$.enclosed[1].{_MARKER}', 'boolean') IS TRUE)"
+    pair = f"""try_parse_json(concat('[', {text}, ',"{_MARKER}"]'))"""
+    return f"(try_variant_get({pair}, '$[1]', 'string') <=> '{_MARKER}')"
 
 
 def _quoted(text: str) -> str:

@@ -9,7 +9,7 @@ from changeloom.entities import ID, OPERATIONS
 from changeloom.frames import computed_once
 from changeloom.functions.clock import from_micros
 from changeloom.functions.conversions import convert, key_id
-from changeloom.functions.documents import envelope, has_member, is_integer_or_null, is_json
+from changeloom.functions.documents import envelope, is_integer_or_null, is_json
 from changeloom.schemas import IDENTITY, POSITION_COLUMNS
 
 # Why a record cannot be stored. The first that applies is reported.
@@ -50,7 +50,7 @@ def invalid_records(records: DataFrame) -> DataFrame:
 
 
 def inspect_records(records: DataFrame) -> DataFrame:
-    """Wire records with their metadata and a `reason`, which is null if they may be stored.
+    """Wire records with a decoded `header` and a `reason`, which is null if they may be stored.
 
     The result feeds `accepted_events`, so a job that needs both the good and the bad records can
     cache it and parse each record once.
@@ -61,11 +61,9 @@ def inspect_records(records: DataFrame) -> DataFrame:
         .withColumn("value_text", F.expr("try_validate_utf8(string(record_value))"))
         .withColumn("key", envelope("key_text", _KEY_PAYLOAD))
         .withColumn("value", envelope("value_text", _VALUE_PAYLOAD, verbatim=origin))
-        .withColumn("reason", computed_once(_first_reason()))
+        .transform(computed_once, "reason", _first_reason())
     )
-    return judged.select(
-        *records.columns,
-        "reason",
+    header = F.struct(
         "value.payload.op",
         *(F.col(f"value.payload.source.{name}").alias(f"source_{name}") for name in _ORIGIN),
         convert("value.payload.source.lsn", ID).alias("source_lsn"),
@@ -73,6 +71,7 @@ def inspect_records(records: DataFrame) -> DataFrame:
         from_micros("value.payload.source.ts_us").alias("source_ts"),
         from_micros("value.payload.ts_us").alias("processed_ts"),
     )
+    return judged.select(*records.columns, "reason", header.alias("header"))
 
 
 def accepted_events(inspected: DataFrame) -> DataFrame:
@@ -87,11 +86,11 @@ def accepted_events(inspected: DataFrame) -> DataFrame:
         "event_key",
         key_id().alias("key_id"),
         F.expr("string(record_value) AS event_payload"),
-        "op",
+        "header.op",
         F.expr("record_value IS NULL AS is_tombstone"),
-        *(f"source_{name}" for name in _ORIGIN),
-        *POSITION_COLUMNS,
-        "processed_ts",
+        *(f"header.source_{name}" for name in _ORIGIN),
+        *(f"header.{name}" for name in POSITION_COLUMNS),
+        "header.processed_ts",
     )
 
 
@@ -113,11 +112,12 @@ def _wrapper_rules(part: str) -> dict[str, Column]:
     Each asks first whether the parse found a payload, so a sound record is never read again.
     """
     text = f"{part}_text"
+    members = F.json_object_keys(text)
     is_unwrapped = F.expr(f"record_{part} IS NOT NULL AND {part}.payload IS NULL")
     return {
         f"{part}_not_json": is_unwrapped & ~is_json(text),
-        f"{part}_not_object": is_unwrapped & F.isnull(part),
-        f"{part}_no_payload": is_unwrapped & ~has_member(text, "payload"),
+        f"{part}_not_object": is_unwrapped & members.isNull(),
+        f"{part}_no_payload": is_unwrapped & ~F.array_contains(members, "payload"),
         f"{part}_payload_not_object": is_unwrapped,
     }
 

@@ -139,7 +139,7 @@ def approx_changed_keys(log: DataFrame) -> DataFrame:
 
 
 def _keyed(log: DataFrame) -> DataFrame:
-    return log.withColumn("key_id", computed_once(key_id())).where("key_id IS NOT NULL")
+    return computed_once(log, "key_id", key_id()).where("key_id IS NOT NULL")
 
 
 def _join_stretches(stretches: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -40,7 +40,7 @@ def versions(events: DataFrame, entity: Entity) -> DataFrame:
 
 def collapse_transactions(events: DataFrame, entity: Entity) -> DataFrame:
     """Each id's last event per transaction: the only state that other sessions ever saw."""
-    return last_per_key(events, [entity.key, "source_tx_id"], LOG_ORDER)
+    return last_per_key(events, ["source_tx_id", entity.key], LOG_ORDER)
 
 
 def drop_unchanged(events: DataFrame, entity: Entity, lives: Sequences) -> DataFrame:

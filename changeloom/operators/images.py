@@ -2,26 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from dataclasses import replace
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from changeloom.entities import ENTITIES, TIME, TIMESTAMPS, Entity
+from changeloom.entities import ENTITIES, TEXT, TIME, TIMESTAMPS, Entity
 from changeloom.frames import computed_once, union_all
 from changeloom.functions.conversions import convert, key_id
 from changeloom.functions.documents import envelope
 from changeloom.operators.sequences import Sequences, last_per_key
-from changeloom.operators.staging import SIDES, images, misfits, stage_noting_misfits
+from changeloom.operators.staging import SIDES, images, misfits, stage, stage_noting_misfits
 from changeloom.schemas import IDENTITY
 from changeloom.topics import by_topic, in_topics
 
-# A column has the same type in every entity that has it, so one parse serves all five topics.
-_BUSINESS_COLUMNS = {
-    name: kind
-    for entity in ENTITIES
-    for name, kind in entity.columns.items()
-    if name not in TIMESTAMPS
-}
-
 _BREAK = """
     CASE WHEN op IN ('u', 'd') THEN
         CASE WHEN previous IS NULL THEN 'no_predecessor'
@@ -46,7 +40,7 @@ def image_field_drift(log: DataFrame) -> DataFrame:
     counted = (
         in_topics(log)
         .where("NOT is_tombstone")
-        .withColumn("image", computed_once(image))
+        .transform(computed_once, "image", image)
         .where("image IS NOT NULL")
         .select("*", F.posexplode_outer("image").alias("place", "field_name", "value"))
         .groupBy("kafka_topic", "field_name")
@@ -85,7 +79,7 @@ def audit_updated_at(log: DataFrame) -> DataFrame:
     return (
         in_topics(log, [entity for entity in ENTITIES if entity.is_timestamped])
         .where("op = 'u'")
-        .withColumn("images", computed_once(images({"updated_at": TIME})))
+        .transform(computed_once, "images", images({"updated_at": TIME}))
         .select(*IDENTITY, key_id().alias("entity_id"), *times)
         .where("after_updated_at <= before_updated_at")
     )
@@ -97,27 +91,11 @@ def before_image_breaks(log: DataFrame) -> DataFrame:
     Images are whole rows, so a break means that a change in between never reached the log. Copies
     of a resent change count once.
     """
-
-    def values(side: str) -> Column:
-        def of(entity: Entity) -> Column:
-            own = [name for name in entity.columns if name in _BUSINESS_COLUMNS]
-            typed = (convert(f"images.{side}.{name}", entity.columns[name]) for name in own)
-            return F.array(*(value.cast("string") for value in typed))
-
-        return by_topic(log.sparkSession, of).alias(f"{side}_values")
-
-    changes = (
-        in_topics(log)
-        .where("NOT is_tombstone AND source_lsn IS NOT NULL")
-        .withColumn("entity_id", computed_once(key_id()))
-        .where("entity_id IS NOT NULL")
-        .withColumn("images", images(_BUSINESS_COLUMNS))
-        .select(*IDENTITY, "entity_id", "op", "source_lsn", *map(values, SIDES))
-    )
-    lives = Sequences.fitted(changes, ["entity_id", "kafka_topic"], ["source_lsn"])
-    distinct = last_per_key(
-        lives.gathered(changes), [*lives.keys, "source_lsn"], ["kafka_offset", "kafka_partition"]
-    )
+    changes = union_all(_business_values(log, entity) for entity in ENTITIES)
+    arrival = ["kafka_offset", "kafka_partition"]
+    lives = Sequences.fitted(changes, ["entity_id", "kafka_topic"], ["source_lsn", *arrival])
+    keyed = lives.gathered(changes.where("entity_id IS NOT NULL"))
+    distinct = last_per_key(keyed, ["source_lsn", *lives.keys], arrival)
     broken = lives.with_previous(
         distinct, "previous", ["source_lsn", "after_values"], keep=f"{_BREAK} IS NOT NULL"
     )
@@ -129,3 +107,16 @@ def before_image_breaks(log: DataFrame) -> DataFrame:
         F.col("previous.source_lsn").alias("previous_lsn"),
         F.expr(_BREAK).alias("problem"),
     )
+
+
+def _business_values(log: DataFrame, entity: Entity) -> DataFrame:
+    """The entity's placed changes, with each image's typed columns but the times as one array."""
+    compared = {name: kind for name, kind in entity.columns.items() if name not in TIMESTAMPS}
+    placed = log.where("NOT is_tombstone AND source_lsn IS NOT NULL")
+    staged = stage(placed, replace(entity, columns=compared))
+    values = (
+        F.array(*(F.col(f"{side}_{name}").cast(TEXT) for name in compared)).alias(f"{side}_values")
+        for side in SIDES
+    )
+    entity_id = F.col(entity.key).alias("entity_id")
+    return staged.select(*IDENTITY, entity_id, "op", "source_lsn", *values)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from changeloom.frames import as_lookup, computed_once
 from changeloom.functions.conversions import key_text
-from changeloom.functions.documents import envelope, member_text
+from changeloom.functions.documents import as_spelled, envelope
 from changeloom.schemas import IDENTITY
 
 _CHANGE = ["key_text", "kafka_topic", "op"]
@@ -57,7 +57,7 @@ def missing_events(expected: DataFrame, log: DataFrame) -> DataFrame:
 
 
 def _keyed(log: DataFrame) -> DataFrame:
-    return log.withColumn("key_text", computed_once(key_text()))
+    return computed_once(log, "key_text", key_text())
 
 
 def _distinct(rows: DataFrame, columns: list[str]) -> DataFrame:
@@ -71,13 +71,9 @@ def _first_arrivals(log: DataFrame) -> DataFrame:
 
 def _matching_members(events: DataFrame, expected: DataFrame) -> DataFrame:
     """One row per top-level member of an event's after image that has an expected value."""
-    after = envelope("event_payload", "struct<after map<string,variant>>").payload.after
-    members = events.select("*", F.explode(after).alias("after_field", "member"))
-    # A parsed number has lost its spelling, and `5.0` is not `5.00` here.
-    kind = F.schema_of_variant("member")
-    spelled = member_text("event_payload", F.concat(F.lit("payload.after."), "after_field"))
-    value = F.when(kind.startswith("DECIMAL") | (kind == "DOUBLE"), spelled).otherwise(
-        F.col("member").cast("string")
-    )
-    valued = members.withColumn("after_value", computed_once(value))
+    after = envelope("event_payload", "struct<after map<string,string>>").payload.after
+    imaged = computed_once(events, "image", after)
+    members = imaged.select("*", F.explode("image").alias("after_field", "as_read"))
+    spelled = as_spelled("as_read", "event_payload", "payload.after", "after_field")
+    valued = computed_once(members, "after_value", spelled)
     return valued.join(_distinct(expected, _CONTENT), _CONTENT, "left_semi")

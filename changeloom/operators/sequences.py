@@ -16,7 +16,8 @@ from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from changeloom.frames import has_small_input, join_nulls_equal
+from changeloom.frames import computed_once, has_small_input, join_nulls_equal
+from changeloom.functions.arrays import rank_in
 from changeloom.settings import SLICE_ROWS
 
 SLICE = "_slice"
@@ -52,19 +53,19 @@ class Sequences:
 
     @classmethod
     def fitted(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Sequences:
-        """Sequences that cut the hot keys of `rows`. `order` yields integers, booleans or text."""
+        """Sequences that cut the hot keys of `rows`.
+
+        `order` must yield integers, booleans or text, and should tell a key's rows apart.
+        """
         if has_small_input(rows):
             return cls(keys, order)
-        key_hash = F.xxhash64(*keys)
-        terms = (F.expr(term).alias(f"term{index}") for index, term in enumerate(order))
-        point = F.struct(key_hash.alias("key_hash"), *terms)
-        points = rows.select(point.alias("point")).select("point.*")
+        points = rows.select(_point(keys, order)).select("_point.*")
         cuts = _sample_of_hot_keys(points)
         if not cuts:
             return cls(keys, order)
-        listed = json.dumps([cut.asDict() for cut in cuts])
-        position = _rank_in(F.from_json(F.lit(listed), ArrayType(points.schema)), len(cuts), point)
-        is_hot = key_hash.isin(sorted({cut.key_hash for cut in cuts}))
+        listed = F.lit(json.dumps([cut.asDict() for cut in cuts]))
+        position = rank_in(F.from_json(listed, ArrayType(points.schema)), len(cuts), "_point")
+        is_hot = F.col("_point.key_hash").isin(sorted({cut.key_hash for cut in cuts}))
         return cls(keys, order, F.when(is_hot, position))
 
     @property
@@ -77,7 +78,10 @@ class Sequences:
 
     def sliced(self, rows: DataFrame) -> DataFrame:
         """`rows` with their slice number as the column `SLICE`."""
-        return rows.withColumn(SLICE, self.slice_number if self.has_cuts else F.lit(0))
+        if not self.has_cuts:
+            return rows.withColumn(SLICE, F.lit(0))
+        placed = rows.select("*", _point(self.keys, self.order))
+        return computed_once(placed, SLICE, self.slice_number).drop("_point")
 
     def window(self, *within: str) -> WindowSpec:
         return Window.partitionBy(*self.keys, *within).orderBy(*map(F.expr, self.order))
@@ -137,21 +141,18 @@ class Sequences:
         return settled.where(keep).drop(SLICE, "_edge")
 
 
+def _point(keys: Sequence[str], order: Sequence[str]) -> Column:
+    """A struct that keeps each key's rows together and compares as they are ordered."""
+    terms = (F.expr(term).alias(f"term{index}") for index, term in enumerate(order))
+    return F.struct(F.xxhash64(*keys).alias("key_hash"), *terms).alias("_point")
+
+
 def _sample_of_hot_keys(points: DataFrame) -> list[Row]:
     """About one of the `points` per slice of each hot key, in ascending order."""
-    sample = points.sample(1 / SLICE_ROWS.get(points.sparkSession), seed=0)
-    bounded = sample.orderBy(F.rand(1)).limit(_MAX_CUTS)
+    # Unlike `sample`, this filter is pushed down to the scan, so the other keys are never decoded.
+    lot = F.xxhash64(*points.drop("key_hash").columns)
+    sample = points.where(lot % SLICE_ROWS.get(points.sparkSession) == 0)
+    bounded = sample.orderBy(lot).limit(_MAX_CUTS)
     counted = bounded.withColumn("samples", F.count("*").over(Window.partitionBy("key_hash")))
     hot = counted.where(F.col("samples") >= _HOT_SAMPLES).drop("samples")
     return hot.distinct().orderBy(*points.columns).collect()
-
-
-def _rank_in(ascending: Column, length: int, value: Column) -> Column:
-    """How many elements of a sorted array are at or below `value`, by binary search."""
-    strides = F.lit([1 << bit for bit in reversed(range(length.bit_length()))])
-
-    def advance(passed: Column, stride: Column) -> Column:
-        further = passed + stride
-        return F.when(F.get(ascending, further - 1) <= value, further).otherwise(passed)
-
-    return F.aggregate(strides, F.lit(0), advance)

@@ -27,7 +27,7 @@ def current_state(log: DataFrame, entity: Entity, per: Sequence[str] = ()) -> Da
     first and only that one is parsed.
     """
     last = last_per_key(keyed_changes(log, entity), [entity.key, *per], LOG_ORDER)
-    imaged = last.withColumn("image", computed_once(remaining_image(entity)))
+    imaged = computed_once(last, "image", remaining_image(entity))
     return typed_events(imaged, entity, keep=per).drop("op")
 
 

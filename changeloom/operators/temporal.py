@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from changeloom.frames import as_lookup, has_small_input
+from changeloom.functions.arrays import rank_in
 from changeloom.settings import LONG_HISTORY
 from changeloom.sources.folders import materialize
 
@@ -84,7 +85,7 @@ def _cell_at(time: str) -> Column:
 
     It is 0 for every time of a key without a ruler.
     """
-    stretch = F.size(F.filter("_marks", lambda mark: mark <= F.col(time)))
+    stretch = rank_in(F.col("_marks"), _STRETCHES + 1, time)
     cells = F.col("_cells_per_stretch")
 
     def cell_in(passed: Column) -> Column:

@@ -12,6 +12,7 @@ import importlib
 import inspect
 import re
 from collections.abc import Callable
+from functools import cache
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,6 +25,7 @@ _USE = re.compile(r"\{\{(\w+)(?: over (\w+))?\}\}")
 
 
 def all_queries() -> dict[str, Query]:
+    """The public functions of the query `GROUPS`, by name."""
     modules = [importlib.import_module(f"{__package__}.{group}") for group in GROUPS]
     return {
         name: member
@@ -34,18 +36,18 @@ def all_queries() -> dict[str, Query]:
 
 
 def sql_statements() -> dict[str, str]:
-    """One self-contained statement for each query that has a SQL file."""
-    files = {path.stem: path.read_text() for path in Path(__file__).parent.glob("*/*.sql")}
-    return {name: _statement(name, files) for name in all_queries() if name in files}
+    """The `sql_statement` of each query that has a SQL file."""
+    return {name: sql_statement(name) for name in all_queries() if name in _sql_files()}
 
 
-def _statement(query: str, files: dict[str, str]) -> str:
+def sql_statement(result: str) -> str:
+    """The file `<result>.sql` as one self-contained statement."""
     steps: dict[str, str] = {}
 
     def define(name: str, inputs: str | None) -> str:
         alias = f"{name}_over_{inputs}" if inputs else name
         if alias not in steps:
-            text = _USE.sub(lambda use: define(use[1], use[2] or inputs), files[name])
+            text = _USE.sub(lambda use: define(use[1], use[2] or inputs), _sql_files()[name])
             if inputs == "live":
                 text = re.sub(r"\bsrc_(\w+)", lambda table: define(f"live_{table[1]}", None), text)
             elif inputs:
@@ -53,6 +55,11 @@ def _statement(query: str, files: dict[str, str]) -> str:
             steps[alias] = text
         return alias
 
-    result = define(query, None)
+    define(result, None)
     definitions = ",\n".join(f"{alias} AS (\n{text})" for alias, text in steps.items())
     return f"WITH {definitions}\nSELECT * FROM {result}"
+
+
+@cache
+def _sql_files() -> dict[str, str]:
+    return {path.stem: path.read_text() for path in Path(__file__).parent.glob("*/*.sql")}

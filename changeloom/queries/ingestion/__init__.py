@@ -11,10 +11,11 @@ from changeloom.entities import MONEY, PRODUCTS, TIME, Entity
 from changeloom.frames import union_all
 from changeloom.functions.conversions import key_id
 from changeloom.operators import decode, encode
+from changeloom.operators.staging import images
 from changeloom.plans.intake import record_outcomes
 from changeloom.plans.rejects import Quarantine
 from changeloom.queries.workspace import scratch_log, scratch_path, store_waiting
-from changeloom.schemas import IDENTITY, POSITION_COLUMNS
+from changeloom.schemas import IDENTITY, POSITION_COLUMNS, WIRE_COLUMNS
 from changeloom.sources.dataset import Dataset
 from changeloom.sources.folders import Folder
 from changeloom.sources.records import subscribed
@@ -104,15 +105,18 @@ def snapshot_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def encode_change_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the typed product edits as wire records, with a tombstone after each delete."""
     records = encode.edit_records(Dataset(spark, data_dir).edits(PRODUCTS), PRODUCTS)
-    written = (Folder.scratch(spark, "outbox") / "wire_records").store(records)
-    return written.select(
+    outbox = Folder.scratch(spark, "outbox") / "wire_records"
+    written = outbox.store(records.select(*WIRE_COLUMNS, "edit_id", "product_id"))
+    shown = images({"price": MONEY, "updated_at": TIME})
+    read_back = written.withColumn("event_payload", F.col("record_value").cast("string"))
+    return read_back.withColumn("images", shown).selectExpr(
         "edit_id",
-        "is_tombstone",
+        "record_value IS NULL AS is_tombstone",
         "kafka_topic",
         "product_id",
-        encode.wire_value("before_row.price", MONEY).alias("before_price"),
-        encode.wire_value("after_row.price", MONEY).alias("after_price"),
-        encode.wire_value("after_row.updated_at", TIME).alias("after_updated_at"),
-        F.col("record_key").cast("string"),
-        F.col("record_value").cast("string"),
+        "images.before.price AS before_price",
+        "images.after.price AS after_price",
+        "images.after.updated_at AS after_updated_at",
+        "string(record_key) AS record_key",
+        "event_payload AS record_value",
     )

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -34,10 +35,13 @@ def build_session(config: Mapping[str, str] | None = None) -> SparkSession:
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Call each action in its own thread, so that their Spark jobs share the cluster.
 
-    The threads inherit the caller's job group, and all of them end before a failure is raised.
+    The threads inherit the caller's job group and context, and all end before a failure is raised.
     """
     if len(actions) < 2:
         return [action() for action in actions]
     with ThreadPoolExecutor(len(actions)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        futures = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(action))
+            for action in actions
+        ]
     return [future.result() for future in futures]

@@ -5,12 +5,18 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 _MARK_COMPLETE = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
+# The scratch folders made so far in the innermost `scratch_scope`.
+_scoped: ContextVar[list[Folder] | None] = ContextVar("scoped_scratch", default=None)
+
 
 @dataclass(frozen=True)
 class Folder:
@@ -97,13 +103,33 @@ class Folder:
 
     @classmethod
     def scratch(cls, spark: SparkSession, purpose: str) -> Folder:
-        """Make a new folder under `spark.checkpoint.dir` that lasts until the application ends."""
+        """Make a new folder under `spark.checkpoint.dir` for intermediate results.
+
+        It lasts until the enclosing `scratch_scope` ends, or else as long as the application.
+        """
         folder = (cls(spark, _shared_root(spark)) / f"{purpose}-{uuid.uuid4().hex}").create()
         files, path = folder._locate()
         files.deleteOnExit(path)
+        if (made := _scoped.get()) is not None:
+            made.append(folder)
         return folder
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """On leaving, remove the scratch folders made inside, so that a stream does not pile them up."""
+    made: list[Folder] = []
+    token = _scoped.set(made)
+    try:
+        yield
+    finally:
+        _scoped.reset(token)
+        for folder in made:
+            files, path = folder._locate()
+            files.delete(path, True)
+            files.cancelDeleteOnExit(path)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into shared scratch space, where they outlive any executor."""
     return (Folder.scratch(rows.sparkSession, "interim") / "rows").store(rows)

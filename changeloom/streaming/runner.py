@@ -8,7 +8,7 @@ from threading import Lock
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 
-from changeloom.sources.folders import Folder
+from changeloom.sources.folders import Folder, scratch_scope
 
 _POLL_SECONDS = 0.2
 
@@ -68,7 +68,8 @@ class StreamJob:
                 self._has_declined = True
                 raise _BatchDeclined
             self._last_begun = batch_id
-        self._handle(batch)
+        with scratch_scope():
+            self._handle(batch)
 
     def _is_between_batches(self) -> bool:
         with self._gate:

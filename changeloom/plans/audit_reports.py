@@ -18,11 +18,11 @@ from changeloom.entities import (
     PRODUCTS,
     Entity,
 )
-from changeloom.frames import union_all
+from changeloom.frames import small_table, union_all
 from changeloom.operators import audits
 from changeloom.operators.checks import check_accepted_values
 from changeloom.operators.state import live_rows
-from changeloom.plans.quality import Relations, tally_violations
+from changeloom.plans.quality import Relations
 from changeloom.plans.rules import SOURCE_RANGES
 
 Tables = Mapping[Entity, DataFrame]
@@ -84,5 +84,14 @@ def warehouse_audit_report(relations: Relations) -> DataFrame:
 
 
 def _report(offenders: Mapping[str, DataFrame]) -> DataFrame:
-    violations = (rows.select(F.lit(name).alias("audit")) for name, rows in offenders.items())
-    return tally_violations(union_all(violations), [[name] for name in offenders])
+    violations = union_all(
+        rows.select(F.lit(name).alias("audit"), F.lit(True).alias("is_violation"))
+        for name, rows in offenders.items()
+    )
+    names = small_table(violations.sparkSession, zip(offenders), {"audit": "string"})
+    return (
+        union_all([violations, names], fill=True)
+        .groupBy("audit")
+        .agg(F.count("is_violation").alias("violations"))
+        .withColumn("passed", F.col("violations") == 0)
+    )

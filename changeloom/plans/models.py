@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import dataclass
 from functools import partial
 from threading import Lock
@@ -52,7 +52,7 @@ def _entity_models(entity: Entity) -> list[Model]:
 
 
 def _mart(name: str, id_column: str, define: Callable[..., DataFrame], *inputs: str) -> Model:
-    return Model(name, "marts", TABLE, id_column, lambda build: define(*build.get(*inputs)))
+    return Model(name, "marts", TABLE, id_column, lambda build: define(*build.each(*inputs)))
 
 
 def _dimension(entity: Entity) -> Model:
@@ -74,6 +74,7 @@ MODELS = {
         _fact(PAYMENTS, facts.fct_payments, ORDERS.fact, CUSTOMERS.dimension, CALENDAR),
     )
 }
+VIEWS = tuple(name for name, model in MODELS.items() if model.kind == VIEW)
 TABLES = tuple(name for name, model in MODELS.items() if model.kind == TABLE)
 DIMENSIONS = tuple(entity.dimension for entity in DIMENSION_ENTITIES)
 CURRENT_STATES = tuple(entity.current for entity in ENTITIES)
@@ -81,7 +82,7 @@ CURRENT_STATES = tuple(entity.current for entity in ENTITIES)
 HEAD_START = (*CURRENT_STATES, *(entity.events for entity in DIMENSION_ENTITIES))
 
 
-class Build:
+class Build(Mapping[str, DataFrame]):
     """The relations over one log, each made on first use.
 
     Those named in `to_store` are written to `<path>/<layer>/<name>`, and later steps read them from
@@ -112,13 +113,20 @@ class Build:
 
         return self._once(name, make)
 
+    def __iter__(self) -> Iterator[str]:
+        return iter(MODELS)
+
+    def __len__(self) -> int:
+        return len(MODELS)
+
     def relations(self, names: Iterable[str]) -> dict[str, DataFrame]:
         """Make the named relations side by side."""
         names = list(dict.fromkeys(names))
         made = run_together(self.spark, *(partial(self.__getitem__, name) for name in names))
         return dict(zip(names, made))
 
-    def get(self, *names: str) -> list[DataFrame]:
+    def each(self, *names: str) -> list[DataFrame]:
+        """Like `relations`, as a list in the order of the names."""
         return list(self.relations(names).values())
 
     def store(self, layer: str, name: str, rows: DataFrame) -> DataFrame:

@@ -1,26 +1,35 @@
 """Running the tests that `changeloom.plans.rules` declares, over relations given by name.
 
-Tests of one kind are stacked into one DataFrame before they are grouped, so the number of shuffles
-goes with the kinds of test and not with their count.
+`quality_report` counts the violations of every test. The other functions list what is behind them.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections import Counter
+from collections.abc import Iterable, Iterator, Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from changeloom.entities import DIMENSION_ENTITIES, LINKS, MONEY
+from changeloom.entities import DIMENSION_ENTITIES, LINKS, MONEY, Entity
 from changeloom.frames import labelled, small_table, union_all
 from changeloom.operators import checks
 from changeloom.operators.history import VALIDITY
 from changeloom.plans import rules
 from changeloom.plans.models import CALENDAR, MODELS
 from changeloom.plans.rules import Accepted, Link, Unique
+from changeloom.session import run_together
 
 Relations = Mapping[str, DataFrame]
 
+_REPORT_COLUMNS = {
+    "relation": "string",
+    "rule": "string",
+    "column_name": "string",
+    "violations": "bigint",
+}
+
 _VERSION_KEYS = ("entity_id", "relation")
 _VERSION_CHECKS = {
     "unique_start": lambda versions: checks.check_unique_start(versions, _VERSION_KEYS),
@@ -32,45 +41,34 @@ _VERSION_CHECKS = {
 
 
 def quality_report(relations: Relations) -> DataFrame:
-    """One row per test of the warehouse, with its `violations` and whether it `passed`."""
-    id_column = F.create_map(
-        *(F.lit(name) for entity in DIMENSION_ENTITIES for name in (entity.dimension, entity.key))
-    )[F.col("relation")]
-    days = labelled(relations[CALENDAR], relation=CALENDAR, column_name="date")
-    findings = {
-        "not_null": _null_cells(relations),
-        "unique": repeated_values(relations),
-        "accepted_values": unlisted_values(relations),
-        "relationship": missing_parents(relations),
-        "no_gaps": checks.check_date_gaps(days, ["relation", "column_name"]),
-        **{
-            rule: faulty_versions(relations, rule).withColumn("column_name", id_column)
-            for rule in rules.VERSION_RULES
-        },
-    }
-    violations = union_all(
-        rows.selectExpr("relation", f"'{rule}' AS rule", "column_name")
-        for rule, rows in findings.items()
-    )
-    return tally_violations(violations, rules.WAREHOUSE_TESTS)
-
-
-def tally_violations(violations: DataFrame, tests: Iterable[Sequence[str]]) -> DataFrame:
-    """Count `violations`, whose columns name a test, for each of `tests`, passing ones included."""
-    keys = violations.columns
-    declared = small_table(violations.sparkSession, tests, dict.fromkeys(keys, "string"))
-    return (
-        union_all([violations.withColumn("is_violation", F.lit(True)), declared], fill=True)
-        .groupBy(*keys)
-        .agg(F.count("is_violation").alias("violations"))
-        .withColumn("passed", F.col("violations") == 0)
-    )
+    """Run every test of the warehouse: one row each, with its `violations` and whether it `passed`.
+
+    Relations are tested side by side, so those of a `Build` are tested as soon as each is made.
+    """
+    spark = relations[CALENDAR].sparkSession
+
+    def count_violations(name: str) -> Counter:
+        found = union_all(
+            rows.selectExpr(f"'{rule}' AS rule", "column_name")
+            for rule, rows in _violations(relations, name)
+        )
+        counts = found.groupBy("rule", "column_name").count().collect()
+        return Counter({(name, rule, column): count for rule, column, count in counts})
+
+    counts = sum(run_together(spark, *(partial(count_violations, name) for name in MODELS)), Counter())
+    results = [(*test, counts[test]) for test in rules.WAREHOUSE_TESTS]
+    return small_table(spark, results, _REPORT_COLUMNS).withColumn("passed", F.expr("violations = 0"))
 
 
 def null_values(relations: Relations) -> DataFrame:
     """For each failing not-null test, the entities behind it and their number of `null_rows`."""
-    by_entity = _null_cells(relations).groupBy("relation", "column_name", "entity_id")
-    return by_entity.agg(F.count("*").alias("null_rows"))
+    cells = union_all(
+        checks.check_not_null(relations[name], columns).selectExpr(
+            f"'{name}' AS relation", "column_name", f"bigint({MODELS[name].id_column}) AS entity_id"
+        )
+        for name, columns in rules.NOT_NULL.items()
+    )
+    return cells.groupBy(*cells.columns).agg(F.count("*").alias("null_rows"))
 
 
 def repeated_values(relations: Relations, tests: Iterable[Unique] = rules.UNIQUE) -> DataFrame:
@@ -110,8 +108,10 @@ def missing_parents(relations: Relations, tests: Iterable[Link] = rules.RELATION
     return union_all(map(orphans, tests))
 
 
-def faulty_versions(relations: Relations, rule: str) -> DataFrame:
-    """What one of `rules.VERSION_RULES` finds in the two type 2 dimensions."""
+def faulty_versions(
+    relations: Relations, rule: str, entities: Iterable[Entity] = DIMENSION_ENTITIES
+) -> DataFrame:
+    """What one of `rules.VERSION_RULES` finds in the entities' dimensions."""
     versions = union_all(
         relations[entity.dimension].selectExpr(
             f"'{entity.dimension}' AS relation",
@@ -119,7 +119,7 @@ def faulty_versions(relations: Relations, rule: str) -> DataFrame:
             f"{entity.surrogate_key} AS version_sk",
             *VALIDITY,
         )
-        for entity in DIMENSION_ENTITIES
+        for entity in entities
     )
     return _VERSION_CHECKS[rule](versions).selectExpr("relation", "* EXCEPT (relation)")
 
@@ -156,10 +156,22 @@ def _labels(test: Unique | Accepted | Link) -> list[str]:
     return [f"'{test.relation}' AS relation", f"'{test.column}' AS column_name"]
 
 
-def _null_cells(relations: Relations) -> DataFrame:
-    return union_all(
-        checks.check_not_null(relations[name], columns).selectExpr(
-            f"'{name}' AS relation", "column_name", f"bigint({MODELS[name].id_column}) AS entity_id"
-        )
-        for name, columns in rules.NOT_NULL.items()
-    )
+def _violations(relations: Relations, name: str) -> Iterator[tuple[str, DataFrame]]:
+    """Each rule that is declared for a relation, with a row per violation and its `column_name`."""
+
+    def own(tests: Iterable[Unique | Accepted | Link]) -> list:
+        return [test for test in tests if test.relation == name]
+
+    rows = relations[name]
+    yield "not_null", checks.check_not_null(rows, rules.NOT_NULL[name])
+    for test in own(rules.UNIQUE):
+        yield "unique", labelled(checks.check_unique(rows, test.columns), column_name=test.column)
+    if tests := own(rules.ACCEPTED):
+        yield "accepted_values", unlisted_values(relations, tests)
+    if tests := own(rules.RELATIONSHIPS):
+        yield "relationship", missing_parents(relations, tests)
+    if name == CALENDAR:
+        yield "no_gaps", checks.check_date_gaps(labelled(rows, column_name="date"), ["column_name"])
+    for entity in (entity for entity in DIMENSION_ENTITIES if entity.dimension == name):
+        for rule in rules.VERSION_RULES:
+            yield rule, labelled(faulty_versions(relations, rule, [entity]), column_name=entity.key)

@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 
 from changeloom.frames import small_table, union_all
 from changeloom.operators.calendar import DateRange
-from changeloom.plans.models import MODELS, TABLES, VIEW, Build, CheckedBuild
+from changeloom.plans.models import MODELS, TABLES, VIEWS, Build, CheckedBuild
 from changeloom.plans.quality import quality_report
 from changeloom.session import run_together
 from changeloom.sources.change_log import ChangeLog
@@ -52,7 +52,7 @@ class Warehouse:
         build = CheckedBuild(log.read(), self.new_build_path(), days)
 
         def failed_tests() -> int:
-            results = quality_report(build.relations(MODELS))
+            results = quality_report(build)
             return build.store(REPORTS, TEST_RESULTS, results).where("NOT passed").count()
 
         def misfits() -> int:
@@ -115,11 +115,8 @@ class Release:
         The staging and event views read the log as it is at this moment.
         """
         log = ChangeLog(self.spark, **self._manifest["log"]).read()
-        views = Build(log, self.folder.path, to_store=())
-        relations = {
-            name: views[name] if model.kind == VIEW else self.table(name)
-            for name, model in MODELS.items()
-        }
+        views = Build(log, self.folder.path, to_store=()).relations(VIEWS)
+        relations = views | {name: self.table(name) for name in TABLES}
         for name, rows in relations.items():
             rows.createOrReplaceTempView(f"{MODELS[name].layer}_{name}")
         return relations

@@ -78,7 +78,7 @@ def check_contiguous_versions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_date_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing days in the calendar and in the dates on which there are orders."""
-    calendar, orders = scratch_build(spark, data_dir).get(CALENDAR, ORDERS.current)
+    calendar, orders = scratch_build(spark, data_dir).each(CALENDAR, ORDERS.current)
     order_dates = orders.select(utc_date("created_at").alias("date"))
     both = labelled(calendar.select("date"), series=CALENDAR).unionByName(
         labelled(order_dates, series="order_dates")

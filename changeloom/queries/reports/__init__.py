@@ -28,7 +28,7 @@ YEAR_END = datetime(2026, 1, 1, tzinfo=timezone.utc)
 
 def orders_with_customer_then(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each order with the name and email that its customer had when it was placed."""
-    orders, customers = scratch_build(spark, data_dir).get(ORDERS.fact, CUSTOMERS.dimension)
+    orders, customers = scratch_build(spark, data_dir).each(ORDERS.fact, CUSTOMERS.dimension)
     return with_attributes(orders, customers, CUSTOMERS, CUSTOMERS.tracked).select(
         "order_id",
         "customer_id",
@@ -43,7 +43,7 @@ def orders_with_customer_then(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def payments_with_customer_then(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each payment with the name and email that the customer had when paying."""
-    payments, customers = scratch_build(spark, data_dir).get(PAYMENTS.fact, CUSTOMERS.dimension)
+    payments, customers = scratch_build(spark, data_dir).each(PAYMENTS.fact, CUSTOMERS.dimension)
     return with_attributes(payments, customers, CUSTOMERS, CUSTOMERS.tracked).select(
         "payment_id",
         "order_id",
@@ -61,7 +61,7 @@ def payments_with_customer_then(spark: SparkSession, data_dir: str) -> DataFrame
 
 def items_with_catalogue_price(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each item's charged price beside the catalogue price that applied when it was ordered."""
-    items, products = scratch_build(spark, data_dir).get(ORDER_ITEMS.fact, PRODUCTS.dimension)
+    items, products = scratch_build(spark, data_dir).each(ORDER_ITEMS.fact, PRODUCTS.dimension)
     return with_attributes(items, products, PRODUCTS, ["category", "price"]).selectExpr(
         "order_item_id",
         "order_id",
@@ -129,16 +129,16 @@ def orders_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_revenue_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily units and revenue by the category that each product had when it was ordered."""
     build = scratch_build(spark, data_dir)
-    return reports.daily_revenue_by_category(*build.get(ORDER_ITEMS.fact, PRODUCTS.dimension))
+    return reports.daily_revenue_by_category(*build.each(ORDER_ITEMS.fact, PRODUCTS.dimension))
 
 
 def monthly_payment_success(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attempts, success rate and money collected per calendar month and payment method."""
     build = scratch_build(spark, data_dir)
-    return reports.monthly_payment_success(*build.get(PAYMENTS.fact, CALENDAR))
+    return reports.monthly_payment_success(*build.each(PAYMENTS.fact, CALENDAR))
 
 
 def customer_balances(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each customer has ordered and successfully paid, with their latest email."""
-    states = scratch_build(spark, data_dir).get(CUSTOMERS.current, ORDERS.current, PAYMENTS.current)
+    states = scratch_build(spark, data_dir).each(CUSTOMERS.current, ORDERS.current, PAYMENTS.current)
     return reports.customer_balances(*states)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from changeloom.entities import ORDER_ITEMS
 from changeloom.plans import loads
-from changeloom.plans.models import MODELS, TABLES
+from changeloom.plans.models import TABLES
 from changeloom.plans.quality import quality_report
 from changeloom.plans.warehouse import REPORTS, TEST_RESULTS, Warehouse
 from changeloom.queries.ingestion import FIRST_SNAPSHOT
@@ -62,7 +62,7 @@ def end_to_end_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def warehouse_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run all 118 declared data tests and store one row for each, passing or not."""
     build = scratch_build(spark, data_dir, *TABLES)
-    return build.store(REPORTS, TEST_RESULTS, quality_report(build.relations(MODELS)))
+    return build.store(REPORTS, TEST_RESULTS, quality_report(build))
 
 
 def _scratch_warehouse(spark: SparkSession) -> Warehouse:

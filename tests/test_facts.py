@@ -57,7 +57,7 @@ def test_orders_point_at_the_customer_and_day_of_their_creation(build):
 
 
 def test_items_take_their_time_from_the_order_and_keep_their_own_price_and_flag(build):
-    fact, products = build.get(ORDER_ITEMS.fact, PRODUCTS.dimension)
+    fact, products = build.each(ORDER_ITEMS.fact, PRODUCTS.dimension)
     priced = with_attributes(fact, products, PRODUCTS, ["price"], "left")
     assert bag(priced, "order_item_id", "customer_id", "price", "line_amount", "is_deleted") == bag(
         [
@@ -79,16 +79,16 @@ def test_payments_point_at_the_customer_and_day_of_the_payment(build):
 
 
 def test_revenue_goes_to_the_category_of_the_time(build):
-    revenue = reports.daily_revenue_by_category(*build.get(ORDER_ITEMS.fact, PRODUCTS.dimension))
+    revenue = reports.daily_revenue_by_category(*build.each(ORDER_ITEMS.fact, PRODUCTS.dimension))
     assert bag(revenue, "order_date_sk", "category", "order_count", "units") == bag(
         [(20250101, "Home", 1, 2), (20250101, "Garden", 1, 2**31 - 1), (None, None, 1, 0)]
     )
 
 
 def test_reports_count_a_payment_once_however_often_versions_repeat_it(build):
-    success = reports.monthly_payment_success(*build.get(PAYMENTS.fact, CALENDAR))
+    success = reports.monthly_payment_success(*build.each(PAYMENTS.fact, CALENDAR))
     assert bag(success) == bag([(2025, 1, "card", 2, 1, 0, 0.5, 50)])
-    states = build.get(CUSTOMERS.current, ORDERS.current, PAYMENTS.current)
+    states = build.each(CUSTOMERS.current, ORDERS.current, PAYMENTS.current)
     balances = reports.customer_balances(*states).drop("email")
     assert bag(balances) == bag([(1, True, 3, 600, 0, 600), (2, False, 1, 200, 50, 150)])
 

@@ -45,13 +45,13 @@ def computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     return rows.withColumn(name, value).withColumn(name, F.explode_outer(F.array(name)))
 
 
-def as_lookup(grouped: DataFrame) -> DataFrame:
-    """Prepare rows that are grouped by a key for a join with rows where that key may be hot.
+def splittable(rows: DataFrame) -> DataFrame:
+    """Put this between a join and a grouping on the same key, if that key may be hot.
 
-    Adaptive execution splits a skewed join partition only if the join shuffles both sides itself,
-    and grouped rows arrive partitioned already. This hides that partitioning and merges nothing.
+    Adaptive execution splits a skewed join partition only if the join shuffles both sides itself
+    and no later step relies on its partitioning. This hides the partitioning and moves no row.
     """
-    return grouped.coalesce(_MORE_THAN_ANY_SHUFFLE)
+    return rows.coalesce(_MORE_THAN_ANY_SHUFFLE)
 
 
 def join_nulls_equal(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
@@ -64,7 +64,7 @@ def join_nulls_equal(left: DataFrame, right: DataFrame, keys: Sequence[str], how
 
 def with_keys_of(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The `rows` whose `keys`, null included, occur in `others`."""
-    return join_nulls_equal(rows, as_lookup(others.select(*keys).distinct()), keys, "left_semi")
+    return join_nulls_equal(rows, splittable(others.select(*keys).distinct()), keys, "left_semi")
 
 
 def has_small_input(*frames: DataFrame) -> bool:

@@ -7,7 +7,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from changeloom.frames import as_lookup
+from changeloom.frames import splittable
 from changeloom.operators.sequences import Sequences
 
 _TIME_ORDER = (
@@ -53,7 +53,7 @@ def check_relationship(child: DataFrame, column: str, parent: DataFrame, field:
 
 def check_live_parent(child: DataFrame, child_id: str, parent: DataFrame, key: str) -> DataFrame:
     """Live rows of a current-state table whose parent under `key` is `missing` or `deleted`."""
-    parents = as_lookup(parent.selectExpr(key, "is_deleted IS TRUE AS _is_gone"))
+    parents = splittable(parent.selectExpr(key, "is_deleted IS TRUE AS _is_gone"))
     return (
         child.where("NOT is_deleted")
         .dropna(subset=[child_id, key])

@@ -76,16 +76,20 @@ def out_of_order_events(log: DataFrame) -> DataFrame:
 
 def resent_changes(log: DataFrame) -> DataFrame:
     """Source changes that the log holds under more than one identity."""
-    return (
+    # The set is no larger than a topic has partitions. A distinct count would shuffle twice.
+    partitions = F.size(F.collect_set("kafka_partition")).cast("bigint")
+    counted = (
         _keyed(log.where("NOT is_tombstone AND source_lsn IS NOT NULL AND op IS NOT NULL"))
-        .groupBy("kafka_topic", "key_id", "source_lsn", "op")
+        .groupBy("source_lsn", "key_id", "kafka_topic", "op")
         .agg(
             F.count("*").alias("copies"),
-            F.count_distinct("kafka_partition").alias("partition_count"),
+            partitions.alias("partition_count"),
             F.min("ingested_at").alias("first_ingested_at"),
             F.max("ingested_at").alias("last_ingested_at"),
         )
-        .where("copies > 1")
+    )
+    return counted.where("copies > 1").selectExpr(
+        "kafka_topic", "key_id", "* EXCEPT (kafka_topic, key_id)"
     )
 
 

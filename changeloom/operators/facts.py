@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from changeloom.entities import CUSTOMERS, MONEY, PRODUCTS, Entity
-from changeloom.frames import as_lookup
+from changeloom.frames import splittable
 from changeloom.operators.calendar import with_date_key
 from changeloom.operators.temporal import point_in_time_join
 
@@ -40,7 +40,7 @@ def fct_order_items(items: DataFrame, order_facts: DataFrame, dim_products: Data
     orders = order_facts.select(
         "order_id", "customer_sk", "customer_id", "order_date_sk", "order_created_at"
     )
-    ordered = items.join(as_lookup(orders), "order_id", "left")
+    ordered = items.join(splittable(orders), "order_id", "left")
     return _with_version(ordered, dim_products, PRODUCTS, "order_created_at").selectExpr(
         "order_item_id",
         "order_id",
@@ -62,7 +62,7 @@ def fct_payments(
 ) -> DataFrame:
     """Each payment with its order's customer, in the version of the payment's own time."""
     orders = order_facts.select("order_id", "customer_id")
-    owned = payments.join(as_lookup(orders), "order_id", "left")
+    owned = payments.join(splittable(orders), "order_id", "left")
     versioned = _with_version(owned, dim_customers, CUSTOMERS, "created_at")
     return with_date_key(versioned, calendar, "created_at", "payment_date_sk").selectExpr(
         "payment_id",

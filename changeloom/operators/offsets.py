@@ -46,11 +46,7 @@ def offset_gaps(log: DataFrame) -> DataFrame:
     Offsets are packed into words before the shuffle. Only the two ends of each unbroken run within
     a word are unpacked again, and a gap is whatever lies between one run and the next.
     """
-    starts = _offsets_in(F.expr("bits & ~shiftleft(bits, 1)"))
-    ends = _offsets_in(F.expr("bits & ~shiftrightunsigned(bits, 1)"))
-    runs = pack_offsets(log, PARTITION).select(
-        *PARTITION, F.inline(F.arrays_zip(starts, ends)).alias("run_start", "run_end")
-    )
+    runs = pack_offsets(log, PARTITION).select(*PARTITION, F.inline(_runs_in_word()))
     partitions = Sequences(PARTITION, ["run_start"], F.shiftright("run_start", _STRETCH_BITS))
     before_gaps = partitions.with_next(
         runs, "following", ["run_start"], keep="following.run_start - 1 > run_end"
@@ -63,7 +59,14 @@ def offset_gaps(log: DataFrame) -> DataFrame:
     )
 
 
-def _offsets_in(bits: Column) -> Column:
-    """The ascending offsets that the set `bits` of a row's word stand for."""
-    set_bits = F.filter(F.expr("sequence(0, 63)"), lambda bit: F.bit_get(bits, bit) == 1)
-    return F.transform(set_bits, lambda bit: F.col("word") * 64 + bit)
+def _runs_in_word() -> Column:
+    """The `run_start` and `run_end` of each unbroken run of offsets in a row of `pack_offsets`."""
+
+    def offsets_of(bits: str) -> Column:
+        set_bits = F.filter(F.expr("sequence(0, 63)"), lambda bit: F.bit_get(F.expr(bits), bit) == 1)
+        return F.transform(set_bits, lambda bit: F.col("word") * 64 + bit)
+
+    starts = offsets_of("bits & ~shiftleft(bits, 1)").alias("run_start")
+    ends = offsets_of("bits & ~shiftrightunsigned(bits, 1)").alias("run_end")
+    whole_word = F.expr("array(struct(word * 64 AS run_start, word * 64 + 63 AS run_end))")
+    return F.when(F.col("bits") == -1, whole_word).otherwise(F.arrays_zip(starts, ends))

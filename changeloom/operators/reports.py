@@ -7,10 +7,25 @@ from pyspark.sql import functions as F
 
 from changeloom.entities import PRODUCTS
 from changeloom.functions.amounts import exact_difference, exact_sum
+from changeloom.functions.clock import utc_date
 from changeloom.operators.audits import paid_per_order
 from changeloom.operators.facts import with_attributes
 
 
+def orders_by_calendar_day(orders: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Each day of the calendar with the number and value of the live orders placed on it."""
+    totals = (
+        orders.where("NOT is_deleted")
+        .groupBy(utc_date("created_at").alias("date"))
+        .agg(F.count("*").alias("order_count"), exact_sum("total_amount").alias("ordered_amount"))
+    )
+    return calendar.join(totals, "date", "left").selectExpr(
+        *calendar.columns,
+        "coalesce(order_count, 0) AS order_count",
+        "coalesce(ordered_amount, 0) AS ordered_amount",
+    )
+
+
 def daily_revenue_by_category(item_facts: DataFrame, dim_products: DataFrame) -> DataFrame:
     """Units and revenue of live items per day, by the category their product had when ordered."""
     live = item_facts.where("NOT is_deleted")

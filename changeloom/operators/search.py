@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from changeloom.frames import as_lookup, computed_once
+from changeloom.frames import splittable, computed_once
 from changeloom.functions.conversions import key_text
 from changeloom.functions.documents import as_spelled, envelope
 from changeloom.schemas import IDENTITY
@@ -25,8 +25,8 @@ def find_events(log: DataFrame, searches: DataFrame) -> DataFrame:
     columns = ["id", *IDENTITY, "op", "key_text"]
     keyed = _keyed(log)
     wanted = searches.groupBy(*_CHANGE).agg(F.bool_or(F.isnull("after_field")).alias("any_content"))
-    by_key = keyed.join(as_lookup(wanted.where("any_content")), _CHANGE, "left_semi")
-    candidates = keyed.join(as_lookup(wanted.where("NOT any_content")), _CHANGE, "left_semi")
+    by_key = keyed.join(splittable(wanted.where("any_content")), _CHANGE, "left_semi")
+    candidates = keyed.join(splittable(wanted.where("NOT any_content")), _CHANGE, "left_semi")
     by_content = _matching_members(candidates, searches)
     return by_key.select(*columns).unionByName(by_content.select(*columns).distinct())
 
@@ -35,7 +35,7 @@ def event_arrivals(expected: DataFrame, log: DataFrame) -> DataFrame:
     """For each expectation: whether and when it arrived, and whether with the expected content."""
     with_content = _distinct(expected.where("after_field IS NOT NULL"), _CHANGE)
     candidates = _keyed(log).join(with_content, _CHANGE, "left_semi")
-    confirmed = _distinct(_matching_members(candidates, expected), _CONTENT)
+    confirmed = _distinct(splittable(_matching_members(candidates, expected)), _CONTENT)
     return (
         expected.join(_first_arrivals(log), _CHANGE, "left")
         .join(confirmed.withColumn("is_confirmed", F.lit(True)), _CONTENT, "left")
@@ -61,12 +61,12 @@ def _keyed(log: DataFrame) -> DataFrame:
 
 
 def _distinct(rows: DataFrame, columns: list[str]) -> DataFrame:
-    return as_lookup(rows.select(*columns).distinct())
+    return splittable(rows.select(*columns).distinct())
 
 
 def _first_arrivals(log: DataFrame) -> DataFrame:
     first = F.min("ingested_at").alias("first_ingested_at")
-    return as_lookup(_keyed(log).groupBy(*_CHANGE).agg(first))
+    return splittable(_keyed(log).groupBy(*_CHANGE).agg(first))
 
 
 def _matching_members(events: DataFrame, expected: DataFrame) -> DataFrame:

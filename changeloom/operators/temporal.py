@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from changeloom.frames import as_lookup, has_small_input
+from changeloom.frames import splittable, has_small_input
 from changeloom.functions.arrays import rank_in
 from changeloom.settings import LONG_HISTORY
 from changeloom.sources.folders import materialize
@@ -68,7 +68,7 @@ def _rulers(spans: DataFrame) -> DataFrame | None:
     overlap = F.expr("sum(double(least(_last, _newest) - _start)) / max(_newest - _start + 1)")
     cells = F.count("*") / (overlap + _VERSIONS_PER_CELL)
     rulers = (
-        spans.join(as_lookup(long_keys), "_key")
+        splittable(spans.join(splittable(long_keys), "_key"))
         .groupBy("_key")
         .agg(
             F.percentile_approx("_start", quantiles).alias("_marks"),

@@ -126,6 +126,12 @@ def orders_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def orders_by_calendar_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole calendar with each day's orders, so that reports show the days without any."""
+    build = scratch_build(spark, data_dir)
+    return reports.orders_by_calendar_day(*build.each(ORDERS.current, CALENDAR))
+
+
 def daily_revenue_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily units and revenue by the category that each product had when it was ordered."""
     build = scratch_build(spark, data_dir)

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from changeloom.frames import as_lookup, join_nulls_equal, union_all
+from changeloom.frames import splittable, join_nulls_equal, union_all
 from changeloom.sources.folders import Folder
 
 # Kinds of folder: the whole table, all changes since then in one, and the changes of one write.
@@ -98,7 +98,7 @@ class Table:
             self._scan(patch).withColumn("_patch", F.lit(place))
             for place, patch in enumerate(patches)
         )
-        newest = as_lookup(changes.groupBy(*self.keys).agg(F.max("_patch").alias("_patch")))
+        newest = splittable(changes.groupBy(*self.keys).agg(F.max("_patch").alias("_patch")))
         if len(patches) > 1:
             changes = join_nulls_equal(changes, newest, [*self.keys, "_patch"], "left_semi")
         untouched = join_nulls_equal(self._scan(base), newest, self.keys, "left_anti")

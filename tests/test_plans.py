@@ -5,7 +5,7 @@ import re
 import pytest
 
 from changeloom.entities import ORDERS, PRODUCTS
-from changeloom.frames import as_lookup
+from changeloom.frames import splittable
 from changeloom.operators.decode import invalid_records
 from changeloom.operators.history import dimension
 from changeloom.operators.staging import entity_events, stage
@@ -72,6 +72,6 @@ def test_a_hot_key_is_split_when_it_joins_an_aggregate(spark, configure, plan_of
         }
     )
     rows = spark.range(100_000, numPartitions=8).selectExpr("IF(id % 9 = 0, id, 1) AS key", "id")
-    joined = rows.join(as_lookup(rows.groupBy("key").count()), "key", "left")
+    joined = rows.join(splittable(rows.groupBy("key").count()), "key", "left")
     joined.toArrow()
     assert "skew=true" in plan_of(joined)

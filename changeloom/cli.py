@@ -159,7 +159,8 @@ def _wait(job: StreamJob) -> None:
 
 def _deliver(rows: DataFrame, args: Namespace) -> DataFrame:
     """Compute a result once, into `--output` if that is given, and show its beginning."""
-    stored = Folder(rows.sparkSession, args.output).store(rows) if args.output else materialize(rows)
+    store = Folder(rows.sparkSession, args.output).store if args.output else materialize
+    stored = store(rows)
     stored.show(_SHOWN_ROWS, truncate=60)
     return stored
 
@@ -211,7 +212,7 @@ def _intake_options(parser: ArgumentParser) -> None:
 
 
 def _interval_options(parser: ArgumentParser) -> None:
-    parser.add_argument("--interval", help="run until stopped, with a batch every e.g. '10 seconds'")
+    parser.add_argument("--interval", help="run until stopped, at intervals like '10 seconds'")
 
 
 def _warehouse_options(parser: ArgumentParser) -> None:
@@ -221,7 +222,8 @@ def _warehouse_options(parser: ArgumentParser) -> None:
 def _build_options(parser: ArgumentParser) -> None:
     _warehouse_options(parser)
     for name, day in (("--first-day", DateRange().first), ("--last-day", DateRange().last)):
-        parser.add_argument(name, type=date.fromisoformat, default=day, help=f"of the calendar ({day})")
+        meaning = f"of the calendar; {day} by default"
+        parser.add_argument(name, type=date.fromisoformat, default=day, help=meaning)
 
 
 def _data_options(parser: ArgumentParser) -> None:

@@ -154,5 +154,9 @@ def _join_stretches(stretches: DataFrame, keys: Sequence[str]) -> DataFrame:
         F.flatten(in_order["labels"]).alias("labels"),
         F.bool_and("all_streamed").alias("all_streamed"),
     )
-    merged = "filter(labels, (label, index) -> NOT (label = 'u' AND get(labels, index - 1) <=> 'u'))"
-    return joined.withColumn("labels", F.expr(merged))
+    labels = F.col("labels")
+
+    def is_no_repeat(label: Column, index: Column) -> Column:
+        return (label != "u") | ~F.get(labels, index - 1).eqNullSafe("u")
+
+    return joined.withColumn("labels", F.filter(labels, is_no_repeat))

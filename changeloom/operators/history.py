@@ -18,7 +18,12 @@ VALIDITY = ("valid_from", "valid_to", "is_current")
 
 def dimension(events: DataFrame, entity: Entity) -> DataFrame:
     """The entity's versions with their tracked columns, under a surrogate key."""
-    return add_surrogate_key(versions(events, entity), entity).select(
+    return as_dimension(versions(events, entity), entity)
+
+
+def as_dimension(history: DataFrame, entity: Entity) -> DataFrame:
+    """A result of `versions` in the shape of a dimension."""
+    return add_surrogate_key(history, entity).select(
         entity.surrogate_key,
         entity.key,
         *entity.tracked,

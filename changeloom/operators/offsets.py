@@ -62,11 +62,11 @@ def offset_gaps(log: DataFrame) -> DataFrame:
 def _runs_in_word() -> Column:
     """The `run_start` and `run_end` of each unbroken run of offsets in a row of `pack_offsets`."""
 
-    def offsets_of(bits: str) -> Column:
-        set_bits = F.filter(F.expr("sequence(0, 63)"), lambda bit: F.bit_get(F.expr(bits), bit) == 1)
+    def offsets_of(bits: Column) -> Column:
+        set_bits = F.filter(F.expr("sequence(0, 63)"), lambda bit: F.bit_get(bits, bit) == 1)
         return F.transform(set_bits, lambda bit: F.col("word") * 64 + bit)
 
-    starts = offsets_of("bits & ~shiftleft(bits, 1)").alias("run_start")
-    ends = offsets_of("bits & ~shiftrightunsigned(bits, 1)").alias("run_end")
+    starts = offsets_of(F.expr("bits & ~shiftleft(bits, 1)")).alias("run_start")
+    ends = offsets_of(F.expr("bits & ~shiftrightunsigned(bits, 1)")).alias("run_end")
     whole_word = F.expr("array(struct(word * 64 AS run_start, word * 64 + 63 AS run_end))")
     return F.when(F.col("bits") == -1, whole_word).otherwise(F.arrays_zip(starts, ends))

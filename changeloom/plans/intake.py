@@ -1,4 +1,4 @@
-"""Storing one batch of wire records: validate, deal with the rejects, append the rest to the log."""
+"""Storing one batch of wire records: validate, deal with the rejects and append the rest."""
 
 from __future__ import annotations
 
@@ -77,7 +77,7 @@ class Receipt:
             for name in ("delivered", "rejected", "held_back", "inserted")
         )
         counted = union_all(parts, fill=True).groupBy(*PARTITION).agg(*totals)
-        return counted.withColumn("duplicates", F.expr("delivered - rejected - held_back - inserted"))
+        return counted.selectExpr("*", "delivered - rejected - held_back - inserted AS duplicates")
 
 
 Follower = Callable[[Receipt], None]
@@ -163,7 +163,9 @@ def _tally(inspected: DataFrame) -> list[Tally]:
     ]
 
 
-def _split_at_stops(valid: Sequence[Span], stops: Sequence[Reject]) -> tuple[list[Span], list[Span]]:
+def _split_at_stops(
+    valid: Sequence[Span], stops: Sequence[Reject]
+) -> tuple[list[Span], list[Span]]:
     """The parts of the `valid` spans before their partition's stop, and the parts behind it."""
     limits = {(stop.topic, stop.partition): stop.offset for stop in stops}
     free, held = [], []

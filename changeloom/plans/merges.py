@@ -10,12 +10,14 @@ from functools import partial
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from changeloom.entities import CUSTOMERS, ENTITIES, ORDERS, PAYMENTS, Entity
 from changeloom.frames import union_all, with_keys_of
 from changeloom.operators.calendar import DateRange, dim_date
 from changeloom.operators.facts import fct_orders, fct_payments
-from changeloom.operators.history import dimension
+from changeloom.operators.history import as_dimension, versions
+from changeloom.operators.revision import horizons, revised_versions
 from changeloom.operators.staging import entity_events, keyed_changes
 from changeloom.operators.state import advance_state, current_state
 from changeloom.session import run_together
@@ -87,28 +89,31 @@ class HistoryTable:
     """An entity's type 2 dimension.
 
     A late change can split a version, replace one, or give meaning to an update that had changed
-    nothing. The versions alone cannot tell, so the typed events are kept beside them, and the
-    history of each id in a batch is derived again from those.
+    nothing. The versions alone cannot tell, so the typed events are kept beside them.
     """
 
     def __init__(self, spark: SparkSession, path: str, entity: Entity) -> None:
         self.entity = entity
         self.events = Table(spark, f"{path}/{entity.events}")
-        self.table = Table(spark, f"{path}/{entity.dimension}", [entity.key])
+        self.table = Table(spark, f"{path}/{entity.singular}_versions", [entity.key])
 
     def start(self, log: DataFrame) -> None:
         if not self.table.exists():
             events = self.events.replace(entity_events(log, self.entity))
-            self.table.replace(dimension(events, self.entity))
+            self.table.replace(versions(events, self.entity))
 
     def merge(self, new_rows: DataFrame) -> None:
         # An event that is added twice does no harm: its copies share a transaction and collapse.
         added = self.events.patch(entity_events(new_rows, self.entity))
-        touched = with_keys_of(self.events.read(), added, [self.entity.key])
-        self.table.patch(dimension(touched, self.entity))
+        stored = self.table.read()
+        reach = materialize(horizons(stored, added, self.entity))
+        # Events are stored roughly in log order, so this bound lets the scan skip the older files.
+        oldest, lsn = reach.agg(F.min("horizon")).first()[0], F.col("source_lsn")
+        recent = self.events.read().where(lsn.isNull() | (lsn >= oldest))
+        self.table.patch(revised_versions(stored, recent, reach, self.entity))
 
     def read(self) -> DataFrame:
-        return self.table.read()
+        return as_dimension(self.table.read(), self.entity)
 
 
 class PaymentFactTable:

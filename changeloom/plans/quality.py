@@ -5,9 +5,9 @@
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping
 from functools import partial
+from itertools import chain
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -47,17 +47,18 @@ def quality_report(relations: Relations) -> DataFrame:
     """
     spark = relations[CALENDAR].sparkSession
 
-    def count_violations(name: str) -> Counter:
+    def results_of(name: str) -> list[tuple]:
         found = union_all(
             rows.selectExpr(f"'{rule}' AS rule", "column_name")
             for rule, rows in _violations(relations, name)
         )
-        counts = found.groupBy("rule", "column_name").count().collect()
-        return Counter({(name, rule, column): count for rule, column, count in counts})
+        failed = found.groupBy("rule", "column_name").count().collect()
+        counts = {(name, rule, column): count for rule, column, count in failed}
+        return [(*test, counts.get(test, 0)) for test in rules.WAREHOUSE_TESTS if test[0] == name]
 
-    counts = sum(run_together(spark, *(partial(count_violations, name) for name in MODELS)), Counter())
-    results = [(*test, counts[test]) for test in rules.WAREHOUSE_TESTS]
-    return small_table(spark, results, _REPORT_COLUMNS).withColumn("passed", F.expr("violations = 0"))
+    results = run_together(spark, *(partial(results_of, name) for name in MODELS))
+    report = small_table(spark, chain.from_iterable(results), _REPORT_COLUMNS)
+    return report.withColumn("passed", F.col("violations") == 0)
 
 
 def null_values(relations: Relations) -> DataFrame:

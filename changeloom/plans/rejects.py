@@ -55,7 +55,7 @@ class StopAtReject(RejectPolicy):
         self._folder = Folder(spark, path)
         saved = self._folder.numbered()
         known = json.loads(self._folder.read_text(saved[-1].name)) if saved else []
-        self._stops = {(topic, number): Reject(topic, number, *rest) for topic, number, *rest in known}
+        self._stops = {(stop.topic, stop.partition): stop for stop in map(Reject._make, known)}
 
     @property
     def stops(self) -> list[Reject]:

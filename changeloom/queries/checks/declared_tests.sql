@@ -1,6 +1,7 @@
 -- The 118 declared tests as (relation, rule, column_name).
 WITH entities AS (
-    SELECT entity, rtrim(entity, 's') AS singular, rtrim(entity, 's') || '_id' AS id FROM {{shop_topics}}
+    SELECT entity, rtrim(entity, 's') AS singular, rtrim(entity, 's') || '_id' AS id
+    FROM {{shop_topics}}
 ),
 dimensions AS (
     SELECT 'dim_' || entity AS name, id, singular || '_sk' AS sk
@@ -30,7 +31,8 @@ tests(relation, rule, columns) AS (
         ('fct_order_items', 'not_null',
             ['order_item_id', 'customer_sk', 'product_sk', 'order_date_sk']),
         ('fct_order_items', 'unique', ['order_item_id']),
-        ('fct_payments', 'not_null', ['payment_id', 'customer_id', 'customer_sk', 'payment_date_sk']),
+        ('fct_payments', 'not_null',
+            ['payment_id', 'customer_id', 'customer_sk', 'payment_date_sk']),
         ('fct_payments', 'unique', ['payment_id'])
 )
 SELECT relation, rule, unnest(columns) AS column_name FROM tests

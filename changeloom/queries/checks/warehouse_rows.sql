@@ -1,5 +1,6 @@
 -- Every row of the 21 relations as JSON, with its relation and entity id.
-SELECT 'staged_customers' AS relation, customer_id AS entity_id, to_json(r) AS content FROM {{staged_customers}} AS r
+SELECT 'staged_customers' AS relation, customer_id AS entity_id, to_json(r) AS content
+FROM {{staged_customers}} AS r
 UNION ALL SELECT 'staged_products', product_id, to_json(r) FROM {{staged_products}} AS r
 UNION ALL SELECT 'staged_orders', order_id, to_json(r) FROM {{staged_orders}} AS r
 UNION ALL SELECT 'staged_order_items', order_item_id, to_json(r) FROM {{staged_order_items}} AS r

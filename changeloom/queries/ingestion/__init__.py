@@ -36,7 +36,7 @@ def rejected_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def append_batch_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append the waiting records as one batch; count rejects, inserts and duplicates by partition."""
+    """Append the waiting records as one batch; count rejects, inserts and duplicates."""
     return store_waiting(spark, data_dir).outcomes().drop("held_back")
 
 

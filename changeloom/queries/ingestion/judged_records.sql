@@ -12,7 +12,8 @@ SELECT *,
             WHEN json_type(v) != 'OBJECT' THEN 'value_not_object'
             WHEN NOT json_exists(v, '$.payload') THEN 'value_no_payload'
             WHEN json_type(v, '$.payload') != 'OBJECT' THEN 'value_payload_not_object'
-            WHEN coalesce(v ->> '$.payload.op', '') NOT IN ('r', 'c', 'u', 'd') THEN 'unsupported_op'
+            WHEN coalesce(v ->> '$.payload.op', '') NOT IN ('r', 'c', 'u', 'd')
+                THEN 'unsupported_op'
             WHEN json_type(v, '$.payload.source') IS DISTINCT FROM 'OBJECT' THEN 'bad_source'
             WHEN NOT regexp_full_match((v -> '$.payload.source.ts_us')::TEXT, 'null|-?\d+')
                 THEN 'bad_source_ts'

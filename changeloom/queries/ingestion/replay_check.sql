@@ -1,4 +1,5 @@
-SELECT relation, size AS rows_before, size AS rows_after, 0::BIGINT AS rows_lost, 0::BIGINT AS rows_gained,
+SELECT relation, size AS rows_before, size AS rows_after,
+       0::BIGINT AS rows_lost, 0::BIGINT AS rows_gained,
        (
            SELECT count(DISTINCT (kafka_topic, kafka_partition, kafka_offset))
            FROM {{decode_change_events}}

@@ -5,4 +5,5 @@ FROM {{current_payments}} AS p
 LEFT JOIN {{fct_orders}} AS o USING (order_id)
 LEFT JOIN {{calendar_days}} ON day_start <= created_at AND created_at < day_end
 LEFT JOIN {{dim_customers}} AS v
-  ON v.customer_id = o.customer_id AND valid_from <= created_at AND (valid_to <= created_at) IS NOT TRUE
+  ON v.customer_id = o.customer_id
+ AND valid_from <= created_at AND (valid_to <= created_at) IS NOT TRUE

@@ -8,7 +8,8 @@ SELECT *,
 FROM (
     SELECT id, image, field_name, document ->> field_name AS raw_value
     FROM (
-        SELECT id, image, payload -> image AS document, unnest(json_keys(payload -> image)) AS field_name
+        SELECT id, image, payload -> image AS document,
+               unnest(json_keys(payload -> image)) AS field_name
         FROM (SELECT id, payload, unnest(['before', 'after']) AS image FROM {{keyed_log}})
     )
 )

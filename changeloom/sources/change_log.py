@@ -111,10 +111,7 @@ class ChangeLog:
         )
         stored = within(self._with_archive(self._scan(spans)), spans)
         new = last_per_key(numbered, _BY_OFFSET, ["id"]).join(stored, _BY_OFFSET, "left_anti")
-        is_wide = max(len(span.blocks) for span in spans) > _BLOCKS_PER_TASK or (
-            len({block for span in spans for block in span.blocks}) > _BLOCKS_PER_TASK
-        )
-        self._write(new.withColumn("ingested_at", F.current_timestamp()), by_block=is_wide)
+        self._write(new.withColumn("ingested_at", F.current_timestamp()), by_block=_is_wide(spans))
 
     def copy_to(self, path: str) -> ChangeLog:
         """Write the whole log, archive included, as a new log in few large files."""
@@ -157,6 +154,11 @@ class ChangeLog:
         return rows.unionByName(self.spark.read.schema(ddl(LOG_COLUMNS)).parquet(self.archive))
 
 
+def _is_wide(spans: Sequence[Span]) -> bool:
+    blocks = {block for span in spans for block in span.blocks[: _BLOCKS_PER_TASK + 1]}
+    return len(blocks) > _BLOCKS_PER_TASK
+
+
 def _touches(block_folder: str, spans: Sequence[Span]) -> bool:
     block = int(block_folder.partition("=")[2])
     return any(block in span.blocks for span in spans)

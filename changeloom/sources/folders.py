@@ -117,7 +117,7 @@ class Folder:
 
 @contextmanager
 def scratch_scope() -> Iterator[None]:
-    """On leaving, remove the scratch folders made inside, so that a stream does not pile them up."""
+    """On leaving, remove the scratch folders made inside, so that a stream piles none up."""
     made: list[Folder] = []
     token = _scoped.set(made)
     try:

@@ -65,8 +65,8 @@ class Table:
     def superseded(self) -> list[str]:
         """Folders that no new read uses. Nothing is deleted here; expire them as readers finish."""
         live = self._live_folders()
-        older = (folder for folder in self.folder.numbered() if live and folder.name < live[-1].name)
-        return [folder.path for folder in older if folder not in live]
+        unused = (folder for folder in self.folder.numbered() if folder not in live)
+        return [folder.path for folder in unused if live and folder.name < live[-1].name]
 
     def _write(self, kind: str, rows: DataFrame) -> DataFrame:
         stored = self.folder.next_numbered(kind).store(rows)

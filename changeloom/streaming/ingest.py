@@ -53,7 +53,7 @@ class Ingestion:
         return self
 
     def start(self, interval: str | None = None) -> StreamJob:
-        """Resume from the saved progress, until stopped or, without an `interval`, until drained."""
+        """Resume from the saved progress, until stopped or, with no `interval`, until drained."""
         return StreamJob(self.records, self._store, f"{self.progress}/stream", interval)
 
     def drain(self) -> StreamJob:

@@ -19,14 +19,17 @@ from pyspark.sql.types import StructType
 from changeloom.entities import CUSTOMERS, ENTITIES, ORDER_ITEMS, ORDERS, PAYMENTS, PRODUCTS, Entity
 from changeloom.schemas import LOG_COLUMNS, WIRE_COLUMNS, ddl
 
-EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
-
 
 def at(hours: float) -> datetime:
     """An instant, given as hours after the start of 2025."""
     return datetime(2025, 1, 1, tzinfo=timezone.utc) + timedelta(hours=hours)
 
 
+def epoch_micros(instant: datetime | None) -> int | None:
+    epoch = datetime(1970, 1, 1, tzinfo=timezone.utc)
+    return instant and (instant - epoch) // timedelta(microseconds=1)
+
+
 def topic(entity: Entity) -> str:
     return f"shop.public.{entity.table}"
 
@@ -92,7 +95,7 @@ class Change:
             "table": self.entity.table,
             "lsn": self.lsn,
             "txId": self.tx,
-            "ts_us": self.time and (self.time - EPOCH) // timedelta(microseconds=1),
+            "ts_us": epoch_micros(self.time),
             "snapshot": "true" if self.op == "r" else "false",
         }
         payload = {"before": self.before, "after": self.after, "source": source, "op": self.op}

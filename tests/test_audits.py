@@ -33,7 +33,10 @@ SOUND = {
 
 # For each audit, the tables that differ from the sound shop and the rows that it then reports.
 FAULTS = {
-    "audit_items_per_order": ({ORDER_ITEMS: [ITEM] * 11 + [ITEM | {"order_id": 2}] * 10}, [(1, 11)]),
+    "audit_items_per_order": (
+        {ORDER_ITEMS: [ITEM] * 11 + [ITEM | {"order_id": 2}] * 10},
+        [(1, 11)],
+    ),
     "audit_order_totals": (
         {ORDERS: [ORDER, ORDER | {"id": 2}], ORDER_ITEMS: [ITEM, ITEM | {"quantity": -1}]},
         [(1, 10, 5, 5)],
@@ -95,5 +98,6 @@ def test_the_report_also_judges_sizes_values_and_statuses(spark):
 
 
 def test_an_empty_table_has_a_row_count(spark):
-    counts = audits.audit_row_counts({"none": spark.range(0), "two": spark.range(2)}, {"none": 1, "two": 2})
+    tables = {"none": spark.range(0), "two": spark.range(2)}
+    counts = audits.audit_row_counts(tables, {"none": 1, "two": 2})
     assert bag(counts) == bag([("none", 0, 1, False), ("two", 2, 2, True)])

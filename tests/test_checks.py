@@ -62,8 +62,8 @@ def test_relationship(spark, rows):
 
 def test_live_parent(spark):
     parents = frame(spark, "parent int, is_deleted boolean", [(1, False), (2, True), (3, None)])
-    links = [(1, 1, False), (2, 2, False), (3, 3, False), (4, 9, False), (5, 9, True), (6, None, False)]
-    children = frame(spark, "id int, parent int, is_deleted boolean", links)
+    live = [(number, parent, False) for number, parent in enumerate([1, 2, 3, 9, None], 1)]
+    children = frame(spark, "id int, parent int, is_deleted boolean", [*live, (6, 9, True)])
     found = checks.check_live_parent(children, "id", parents, "parent")
     assert bag(found, "id", "problem") == bag([(2, "deleted"), (4, "missing")])
 
@@ -92,7 +92,7 @@ def test_contiguous(history, either_plan):
 
 
 def test_date_gaps(spark):
-    days = [("a", date(2024, 2, 27)), ("a", date(2024, 2, 28)), ("a", date(2024, 3, 2)), ("a", None)]
+    days = [("a", day) for day in (date(2024, 2, 27), date(2024, 2, 28), date(2024, 3, 2), None)]
     rows = frame(spark, "series string, date date", [*days, *days, ("b", date(2024, 2, 29))])
     found = bag(checks.check_date_gaps(rows, ["series"]))
     assert found == bag([("a", date(2024, 2, 28), date(2024, 3, 2), 2)])

@@ -67,7 +67,8 @@ def test_refresh_and_check_fail_on_a_failed_test(spark, tmp_path, run):
     deliver(tmp_path / "records", delivered([change(ORDERS, "c", 1)]))
     assert run("refresh", "records log progress warehouse") == 1
     assert run("check", "warehouse output") == 1
-    assert bag(spark.read.parquet(str(tmp_path / "output")), "passed") == {(True,): 117, (False,): 1}
+    report = spark.read.parquet(str(tmp_path / "output"))
+    assert bag(report, "passed") == {(True,): 117, (False,): 1}
 
 
 def test_audit_fails_on_a_violation(run, sound_shop):

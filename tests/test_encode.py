@@ -1,5 +1,5 @@
 import json
-from datetime import datetime, timedelta, timezone
+from datetime import datetime, timezone
 from decimal import Decimal
 
 import pytest
@@ -7,11 +7,11 @@ import pytest
 from changeloom.entities import ENTITIES, PRODUCTS
 from changeloom.operators.decode import decode_events
 from changeloom.operators.encode import SnapshotPoint, edit_records, snapshot_records
-from changeloom.operators.staging import entity_events, stage
+from changeloom.operators.staging import SIDES, entity_events, stage
 from changeloom.queries import ingestion
-from changeloom.schemas import IDENTITY, edit_columns
+from changeloom.schemas import IDENTITY, POSITION_COLUMNS, edit_columns
 from changeloom.sources.dataset import Dataset
-from tests.builders import EPOCH, at, bag, dicts, frame, topic
+from tests.builders import at, bag, dicts, epoch_micros, frame, topic
 
 POINT = SnapshotPoint(1000, 1, at(5))
 AWKWARD_ROW = {
@@ -65,7 +65,7 @@ def test_a_snapshot_survives_the_round_trip(spark, data_root, entity):
     table = Dataset(spark, f"{data_root}/sf0.01").source(entity)
     events = entity_events(decode_events(snapshot_records(table, entity, POINT)), entity)
     assert bag(events, entity.key, *entity.columns) == bag(table)
-    assert set(bag(events, "op", "source_lsn", "source_tx_id", "source_ts")) == {("r", 1000, 1, at(5))}
+    assert set(bag(events, "op", *POSITION_COLUMNS)) == {("r", 1000, 1, at(5))}
 
 
 def test_snapshot_identities_are_unique_repeatable_and_apart_from_other_snapshots(spark, data_root):
@@ -96,7 +96,7 @@ def test_encoded_edits_read_back_with_another_parser(spark, data_root):
         if record["is_tombstone"]:
             assert [record["record_value"], *texts] == [None] * 4
             continue
-        before, after = (published(edit[row], edit["product_id"]) for row in ("before_row", "after_row"))
+        before, after = (published(edit[f"{side}_row"], edit["product_id"]) for side in SIDES)
         assert json.loads(record["record_value"])["payload"] == {
             "op": edit["op"],
             "before": before,
@@ -108,10 +108,11 @@ def test_encoded_edits_read_back_with_another_parser(spark, data_root):
                 "snapshot": "false",
                 "lsn": edit["source_lsn"],
                 "txId": edit["source_tx_id"],
-                "ts_us": edit["source_ts"] and (edit["source_ts"] - EPOCH) // timedelta(microseconds=1),
+                "ts_us": epoch_micros(edit["source_ts"]),
             },
         }
-        assert texts == [before and before["price"], after and after["price"], after and after["updated_at"]]
+        shown = [(before, "price"), (after, "price"), (after, "updated_at")]
+        assert texts == [row and row[name] for row, name in shown]
 
 
 def test_snapshot_changes_read_back_with_another_parser(spark, data_root):
@@ -122,7 +123,8 @@ def test_snapshot_changes_read_back_with_another_parser(spark, data_root):
         for row in dicts(table)
     }
     records = dicts(ingestion.snapshot_changes(spark, folder))
-    assert bag((record["kafka_topic"], record["key_id"]) for record in records) == bag(list(sources))
+    keys = [(record["kafka_topic"], record["key_id"]) for record in records]
+    assert sorted(keys) == sorted(sources)
     for record in records:
         entity, row = sources[record["kafka_topic"], record["key_id"]]
         payload = json.loads(record["record_value"])["payload"]

@@ -40,7 +40,8 @@ def build(spark, tmp_path_factory):
 
 
 def named(build, fact):
-    return with_attributes(build[fact], build[CUSTOMERS.dimension], CUSTOMERS, ["first_name"], "left")
+    rows, customers = build.each(fact, CUSTOMERS.dimension)
+    return with_attributes(rows, customers, CUSTOMERS, ["first_name"], "left")
 
 
 def test_orders_point_at_the_customer_and_day_of_their_creation(build):

@@ -14,7 +14,17 @@ from changeloom.sources.records import broker_options, from_broker_columns, stre
 from changeloom.streaming import drills
 from changeloom.streaming.hourly import HourlyChangeCounts
 from changeloom.streaming.ingest import Ingestion
-from tests.builders import at, bag, change, damaged, deliver, frame, records_of, topic, unruly_changes
+from tests.builders import (
+    at,
+    bag,
+    change,
+    damaged,
+    deliver,
+    frame,
+    records_of,
+    topic,
+    unruly_changes,
+)
 
 
 def placed(partition, offset):
@@ -61,7 +71,7 @@ def test_a_partition_stays_stopped_at_its_first_bad_record(inbox, restart):
     assert sorted(row[1:] for row in outcomes) == [(0, 2, 1, 1, 0, 0), (1, 1, 0, 0, 1, 0)]
 
 
-def test_records_behind_a_stop_are_stored_once_the_bad_one_is_set_aside(spark, tmp_path, inbox, restart):
+def test_a_rewind_with_a_quarantine_gets_past_a_stop(spark, tmp_path, inbox, restart):
     deliver(inbox, [placed(0, 0), damaged(placed(0, 1)), placed(0, 2)])
     restart().drain()
     rewound = restart("rewound", policy=Quarantine(spark, str(tmp_path / "quarantine")))
@@ -81,10 +91,11 @@ def test_a_failed_batch_saves_no_progress_and_doubles_nothing(spark, tmp_path, i
     assert failed.saved_batches == 0
 
     deliver(inbox, [placed(0, 0), bad, nameless, placed(0, 3)])
-    seen = []
-    resumed = restart(policy=quarantine(), followers=[lambda receipt: seen.append(receipt.events().count())])
+    receipts = []
+    resumed = restart(policy=quarantine(), followers=[receipts.append])
     assert resumed.drain().saved_batches == 2
-    assert (stored(resumed), seen) == ([(0, 0), (0, 3)], [1, 2])
+    assert stored(resumed) == [(0, 0), (0, 3)]
+    assert [receipt.events().count() for receipt in receipts] == [1, 2]
     assert bag(quarantine().read(), "reason", "record_value") == bag(
         [("value_not_json", bad["record_value"]), ("no_topic", nameless["record_value"])]
     )
@@ -110,17 +121,21 @@ def test_a_request_to_stop_lets_the_batch_in_hand_finish(inbox, restart):
     assert stored(ingestion) == [(0, 0), (0, 1)]
 
 
-def test_the_replay_drill_notices_a_log_that_stores_twice(spark, tmp_path, inbox):
-    class ForgetfulLog(ChangeLog):
+def test_the_replay_drill_notices_a_log_that_gains_rows(spark, tmp_path, inbox):
+    class LeakyLog(ChangeLog):
         def append(self, events, spans):
             super().append(events, spans)
             offset = 100 + self.read().count()
             store_batch(records_of(spark, [placed(0, offset)]), ChangeLog(spark, self.path))
 
     deliver(inbox, [placed(0, 0), placed(0, 0), placed(0, 1)])
-    report = drills.replay_drill(stream_files(spark, str(inbox)), ForgetfulLog(spark, str(tmp_path / "log")))
-    assert bag(report) == bag(
-        [("raw_log", 3, 4, 0, 1, 2), ("dim_customers", 0, 0, 0, 0, 2), ("dim_products", 3, 4, 1, 2, 2)]
+    log = LeakyLog(spark, str(tmp_path / "log"))
+    assert bag(drills.replay_drill(stream_files(spark, str(inbox)), log)) == bag(
+        [
+            ("raw_log", 3, 4, 0, 1, 2),
+            ("dim_customers", 0, 0, 0, 0, 2),
+            ("dim_products", 3, 4, 1, 2, 2),
+        ]
     )
 
 
@@ -133,7 +148,8 @@ def test_hourly_counts_hold_under_redelivery_lateness_and_a_rewind(spark, tmp_pa
         counts.follow(stream_files(spark, str(inbox), 2), str(tmp_path / progress)).wait()
     tally = Counter((item.time, item.op) for item in changes if item.op)
     assert bag(counts.read()) == bag(
-        (topic(PRODUCTS), hour, *(tally[hour, op] for op in "rcud")) for hour in {hour for hour, _ in tally}
+        (topic(PRODUCTS), hour, *(tally[hour, op] for op in "rcud"))
+        for hour in {hour for hour, _ in tally}
     )
 
 
@@ -141,7 +157,8 @@ def test_a_broker_is_read_from_its_earliest_offsets_into_wire_records(spark):
     options = broker_options("broker.example:9092", ["a", "b"], records_per_batch=10)
     expected = {"subscribe": "a,b", "startingOffsets": "earliest", "maxOffsetsPerTrigger": "10"}
     assert expected.items() <= options.items()
-    schema = "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp"
+    place = "topic string, partition int, offset bigint"
+    schema = f"key binary, value binary, {place}, timestamp timestamp"
     records = from_broker_columns(frame(spark, schema, [(b"k", None, "a", 1, 2, at(3))]))
     assert records.dtypes == list(WIRE_COLUMNS.items())
     assert bag(records) == bag([("a", 1, 2, b"k", None, at(3))])

@@ -1,8 +1,13 @@
 """A merged table must equal a rebuild, however the changes were batched, ordered or repeated."""
 
+import random
+
 import pytest
 
 from changeloom.entities import CUSTOMERS, ENTITIES, ORDERS, PAYMENTS, PRODUCTS
+from changeloom.operators.history import dimension, versions
+from changeloom.operators.revision import horizons, revised_versions
+from changeloom.operators.staging import entity_events
 from changeloom.plans.merges import HistoryTable, PaymentFactTable, StateTables
 from changeloom.plans.models import HEAD_START, TABLES, Build, LaterBuild
 from tests.builders import bag, change, delivered, log_of, unruly_changes
@@ -37,6 +42,31 @@ def test_history(spark, tmp_path, either_plan):
     assert bag(merged.read()) == bag(rebuilt(spark, tmp_path, changes)[PRODUCTS.dimension])
 
 
+def test_history_through_many_small_batches_that_cut_transactions(spark, tmp_path):
+    dice = random.Random(10)
+    changes = unruly_changes(seed=10, count=400, entities=[PRODUCTS])
+    changes.sort(key=lambda item: (item.lsn or dice.randrange(400)) + dice.expovariate(1 / 15))
+    history = HistoryTable(spark, str(tmp_path), PRODUCTS)
+    history.table.max_patches = 3
+    history.start(log_of(spark, changes[:100]))
+    for start in range(100, len(changes), 70):
+        history.merge(log_of(spark, changes[start : start + 70]))
+        so_far = entity_events(log_of(spark, changes[: start + 70]), PRODUCTS)
+        assert bag(history.read()) == bag(dimension(so_far, PRODUCTS))
+
+
+def test_a_revision_needs_no_event_from_before_its_horizon(spark):
+    changes = delivered(change(PRODUCTS, "u", step, price=step // 3) for step in range(30))
+
+    def events(*parts):
+        return entity_events(log_of(spark, [item for part in parts for item in part]), PRODUCTS)
+
+    stored = versions(events(changes[:24], changes[25:]), PRODUCTS)
+    reach = horizons(stored, events([changes[24]]), PRODUCTS)
+    revised = revised_versions(stored, events(changes[24:]), reach, PRODUCTS)
+    assert bag(revised) == bag(versions(events(changes), PRODUCTS)) != bag(stored)
+
+
 def test_payment_fact(spark, tmp_path):
     changes = unruly_changes(seed=8, count=90, entities=[CUSTOMERS, ORDERS, PAYMENTS])
     merged = merge_in_disorder(spark, lambda: PaymentFactTable(spark, str(tmp_path)), changes)

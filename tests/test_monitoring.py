@@ -12,7 +12,18 @@ from changeloom.operators import delivery, images, offsets, search
 from changeloom.queries import monitoring
 from changeloom.schemas import EXPECTATION_COLUMNS, IDENTITY_COLUMNS, LOG_COLUMNS
 from changeloom.sources.dataset import Dataset
-from tests.builders import Change, at, bag, change, dicts, frame, image, log_of, topic, unruly_changes
+from tests.builders import (
+    Change,
+    at,
+    bag,
+    change,
+    dicts,
+    frame,
+    image,
+    log_of,
+    topic,
+    unruly_changes,
+)
 
 
 def test_lifecycles_are_judged_against_the_full_life(spark):
@@ -64,18 +75,18 @@ def test_a_lost_change_breaks_the_chain_of_images(spark, either_plan):
         return Change(PRODUCTS, key, "u", lsn, None, None, *rows)
 
     chain = [update(1, lsn, f"{lsn}.0", f"{lsn + 1}.00") for lsn in range(1, 60) if lsn != 30]
-    log = log_of(spark, [*chain, *chain[:9], change(PRODUCTS, "c", 0, key=2), update(2, 5, None, "1")])
-    found = bag(images.before_image_breaks(log), "entity_id", "source_lsn", "previous_lsn", "problem")
-    assert found == bag(
+    imageless = [change(PRODUCTS, "c", 0, key=2), update(2, 5, None, "1")]
+    found = images.before_image_breaks(log_of(spark, [*chain, *chain[:9], *imageless]))
+    assert bag(found, "entity_id", "source_lsn", "previous_lsn", "problem") == bag(
         [(1, 1, None, "no_predecessor"), (1, 31, 29, "image_differs"), (2, 5, 0, "no_before_image")]
     )
 
 
 def test_updates_must_advance_their_time(spark):
-    times = ["2025-01-01T00:00:00.000001Z", "2025-01-01T01:00:00+01:00", "2024-01-01T00:00:00Z", "infinity"]
+    times = ["2025-01-01T00:00:00.000001Z", "2025-01-01T01:00:00+01:00", at(-9).isoformat(), "NAN"]
     updates = [
-        Change(CUSTOMERS, key, "u", before=image(CUSTOMERS), after=image(CUSTOMERS, updated_at=time))
-        for key, time in enumerate(times)
+        Change(CUSTOMERS, key, "u", before=image(CUSTOMERS), after=image(CUSTOMERS, updated_at=to))
+        for key, to in enumerate(times)
     ]
     assert bag(images.audit_updated_at(log_of(spark, updates)), "entity_id") == bag([(1,), (2,)])
 
@@ -181,15 +192,17 @@ def test_lag_percentiles_are_close_in_rank(spark, data_root, sample_log):
 
 def test_changed_key_estimates_are_close(spark, data_root, sample_log):
     keys = defaultdict(list)
+    topics = {topic(entity) for entity in ENTITIES}
     for row in sample_log:
-        if row["kafka_topic"] in map(topic, ENTITIES) and row["event_key"] and not row["is_tombstone"]:
+        if row["kafka_topic"] in topics and row["event_key"] and not row["is_tombstone"]:
             keys[row["kafka_topic"], row["month"]].append(row["event_key"])
     found = dicts(monitoring.approx_changed_keys(spark, f"{data_root}/sf0.1"))
     assert len(found) == len(keys)
     so_far = defaultdict(set)
     for row in sorted(found, key=lambda row: row["month_start"]):
         own = keys[row["kafka_topic"], row["month_start"]]
-        so_far[row["kafka_topic"]].update(own)
+        to_date = so_far[row["kafka_topic"]]
+        to_date.update(own)
         assert row["event_count"] == len(own)
         assert row["month_keys"] == pytest.approx(len(set(own)), rel=0.02, abs=2)
-        assert row["keys_to_date"] == pytest.approx(len(so_far[row["kafka_topic"]]), rel=0.02, abs=2)
+        assert row["keys_to_date"] == pytest.approx(len(to_date), rel=0.02, abs=2)

@@ -12,7 +12,7 @@ from changeloom.operators.staging import entity_events, stage
 from changeloom.operators.state import current_state
 from changeloom.plans.audit_reports import source_audit_report
 from changeloom.plans.models import MODELS, Build
-from changeloom.queries import monitoring
+from changeloom.queries.monitoring import offset_gaps, out_of_order_events, resent_changes
 from changeloom.sources.dataset import Dataset
 
 
@@ -23,7 +23,7 @@ def data(spark, data_root):
 
 @pytest.fixture
 def plan_of(capsys, configure):
-    configure({"spark.sql.maxMetadataStringLength": 10_000, "spark.sql.debug.maxToStringFields": 200})
+    configure({"spark.sql.maxMetadataStringLength": 9999, "spark.sql.debug.maxToStringFields": 999})
 
     def explained(rows):
         rows.explain()
@@ -59,7 +59,7 @@ def test_the_topic_reaches_the_scan_and_payloads_are_read_only_if_needed(spark,
     keys_only = plan_of(stage(data.log(), ORDERS).select("order_id", "op"))
     assert "EqualTo(kafka_topic,shop.public.orders)" in keys_only
     assert "event_payload" not in keys_only
-    for query in (monitoring.offset_gaps, monitoring.resent_changes, monitoring.out_of_order_events):
+    for query in (offset_gaps, out_of_order_events, resent_changes):
         assert "event_payload" not in plan_of(query(spark, data.path))
 
 

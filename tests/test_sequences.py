@@ -12,7 +12,7 @@ from tests.builders import bag, frame
 def rows(spark):
     """A third of the rows have key 1, and the null key is hot as well."""
     dice = random.Random(0)
-    keys = [dice.choice([1, 1, None, dice.randrange(50), dice.randrange(500), 2]) for _ in range(3000)]
+    keys = [dice.choice([1, 1, 2, None, number % 50, number % 500]) for number in range(3000)]
     values = [dice.choice([None, dice.randrange(position + 1)]) for position in range(3000)]
     return frame(spark, "key bigint, position bigint, value int", zip(keys, range(3000), values))
 

@@ -10,7 +10,7 @@ from changeloom.operators.images import unconvertible_values
 from changeloom.operators.staging import entity_events, stage, staged_events
 from changeloom.schemas import LOG_COLUMNS
 from changeloom.settings import DATABASE
-from tests.builders import Change, bag, change, frame, image, log_of, topic, unruly_changes
+from tests.builders import Change, bag, change, frame, image, log_of, unruly_changes
 
 NOON = datetime(2025, 1, 2, 12, 0, 0, 123456, timezone.utc)
 
@@ -61,7 +61,7 @@ CONVERSIONS = {
 
 
 def log_with(spark, entity, rows):
-    usual = {"kafka_topic": topic(entity), "event_key": '{"id": 1}', "op": "c", "is_tombstone": False}
+    usual = Change(entity, 1, "c", offset=0).log_row()
     numbered = ({"id": number, "kafka_offset": number} | row for number, row in enumerate(rows))
     return frame(spark, LOG_COLUMNS, [usual | row for row in numbered])
 
@@ -69,7 +69,8 @@ def log_with(spark, entity, rows):
 @pytest.mark.parametrize(("entity", "name"), CONVERSIONS, ids=[name for _, name in CONVERSIONS])
 def test_members_convert_or_are_reported(spark, entity, name):
     cases = CONVERSIONS[entity, name]
-    payloads = [f'{{"payload": {{"after": {{"{name}": {member}}}}}}}' for member in [*cases, "null"]]
+    members = [*cases, "null"]
+    payloads = [f'{{"payload": {{"after": {{"{name}": {member}}}}}}}' for member in members]
     log = log_with(spark, entity, ({"event_payload": text} for text in payloads))
     staged = bag(stage(log, entity), "kafka_offset", f"after_{name}")
     assert staged == bag(enumerate([*cases.values(), None]))

@@ -71,7 +71,9 @@ def test_a_past_state_shows_what_had_not_arrived_yet(spark):
         (order("c", 1, None, "new"), 1),
     ]
     changes, hours = zip(*stored_at)
-    rows = [item.log_row() | {"ingested_at": at(hour)} for item, hour in zip(delivered(changes), hours)]
+    rows = [
+        item.log_row() | {"ingested_at": at(hour)} for item, hour in zip(delivered(changes), hours)
+    ]
     then = state_as_of(frame(spark, LOG_COLUMNS, rows), ORDERS, at(5))
     assert bag(then, "order_id", "status", "known.status AS known", "was_up_to_date") == bag(
         [(1, "paid", "new", False), (2, "new", None, False), (3, "paid", "paid", True)]

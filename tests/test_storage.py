@@ -67,7 +67,8 @@ def test_an_append_survives_failing_tasks(spark, log):
             raise RuntimeError("task lost")
         return offset
 
-    store_batch(records_of(spark, CHANGES).withColumn("kafka_offset", lost_once("kafka_offset")), log)
+    flaky = records_of(spark, CHANGES).withColumn("kafka_offset", lost_once("kafka_offset"))
+    store_batch(flaky, log)
     assert bag(log.read(), "kafka_offset") == bag((item.offset,) for item in CHANGES)
 
 
@@ -117,7 +118,8 @@ def test_many_patches_are_folded(spark, tmp_path, size, is_rewritten):
     table.replace(spark.range(size, numPartitions=1).selectExpr("int(id) AS key", "'old' AS value"))
     for number in range(6):
         table.patch(pairs(spark, (number % 4, str(number))))
-    assert bag(table.read().where("value != 'old'")) == bag([(0, "4"), (1, "5"), (2, "2"), (3, "3")])
+    patched = table.read().where("value != 'old'")
+    assert bag(patched) == bag([(0, "4"), (1, "5"), (2, "2"), (3, "3")])
     assert table.read().count() == size
     in_use = {Path(file).parent.name for file in table.read().inputFiles()}
     expired = {Path(folder).name for folder in table.superseded()}

@@ -19,10 +19,12 @@ def joined(spark, facts, history):
 
 
 def test_intervals_include_their_start_but_not_their_end(spark, either_plan):
-    history = [(1, 7, at(1), at(2)), (2, 7, at(2), None), (3, None, at(0), None), (4, 7, None, None)]
+    never_valid = [(3, None, at(0), None), (4, 7, None, None)]
+    history = [(1, 7, at(1), at(2)), (2, 7, at(2), None), *never_valid]
     tick = timedelta(microseconds=1)
     times = [at(1) - tick, at(1), at(2) - tick, at(2), at(10**6), None]
-    facts = [*((number, 7, time) for number, time in enumerate(times)), (6, None, at(5)), (7, 8, at(5))]
+    facts = [(number, 7, time) for number, time in enumerate(times)]
+    facts += [(6, None, at(5)), (7, 8, at(5))]
     assert joined(spark, facts, history) == bag(enumerate([None, 1, 1, 2, 2, None, None, None]))
 
 
@@ -41,7 +43,8 @@ def test_join_equals_trying_every_version(spark, either_plan, seed):
     for key, count in ((1, 6000), (2, 30), (3, 2), (None, 3)):
         starts = sorted(filter(None, (some_time() for _ in range(count))))
         for start, end in zip(starts, [*starts[1:], None]):
-            history.append((len(history), key, start, some_time() if dice.random() < 0.003 else end))
+            is_unsound = dice.random() < 0.003
+            history.append((len(history), key, start, some_time() if is_unsound else end))
     dice.shuffle(history)
     history = history[300:]
     facts = [(number, dice.choice([1, 1, 2, 3, 4, None]), some_time()) for number in range(600)]
@@ -51,7 +54,7 @@ def test_join_equals_trying_every_version(spark, either_plan, seed):
         matches = [
             version
             for version, owner, start, end in history
-            if None not in (key, time) and owner == key and start <= time and (not end or time < end)
+            if key and time and owner == key and start <= time and (not end or time < end)
         ]
         expected += [(fact, version) for version in matches or [None]]
     assert joined(spark, facts, history) == bag(expected)

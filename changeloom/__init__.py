@@ -4,10 +4,11 @@ Row changes arrive as JSON records, are stored once in an append-only log, and b
 tables, type 2 dimensions and facts that point at the versions valid at their time.
 
 - `entities`: the five captured tables.
-- `functions`: SQL expressions for strict JSON, typed conversion and UTC time.
+- `functions`: column functions for strict JSON, typed conversion and UTC time.
 - `sources`: record streams, the stored log and replaceable tables.
 - `operators`: DataFrame-in, DataFrame-out transforms, checks and audits.
 - `plans`: batch jobs that store, build, test and merge.
 - `streaming`: ingestion and the tables that follow it.
 - `queries`: every job and report as a function of a session and a data folder.
+- `cli`: the command line.
 """

@@ -90,7 +90,7 @@ def bootstrap(spark: SparkSession, args: Namespace) -> bool:
 def check(spark: SparkSession, args: Namespace) -> bool:
     """Run the declared data tests on the published warehouse."""
     relations = Warehouse(spark, args.warehouse).published().open()
-    return _deliver(quality_report(relations), args).where("NOT passed").isEmpty()
+    return _deliver(quality_report(spark, relations), args).where("NOT passed").isEmpty()
 
 
 def audit(spark: SparkSession, args: Namespace) -> bool:

@@ -67,10 +67,12 @@ def with_keys_of(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> Dat
     return join_nulls_equal(rows, splittable(others.select(*keys).distinct()), keys, "left_semi")
 
 
+def input_bytes(rows: DataFrame) -> int:
+    """The size of all that `rows` are read from, as far as Spark knows it without running a job."""
+    scans = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(scans.apply(index).stats().sizeInBytes() for index in range(scans.size()))
+
+
 def has_small_input(*frames: DataFrame) -> bool:
-    """Whether all that the frames read is too small for a hot key to matter. No job is run."""
-    total = 0
-    for rows in frames:
-        scans = rows._jdf.queryExecution().analyzed().collectLeaves()
-        total += sum(scans.apply(index).stats().sizeInBytes() for index in range(scans.size()))
-    return total < SMALL_INPUT_BYTES.get(frames[0].sparkSession)
+    """Whether all that the frames read is too small for a hot key to matter."""
+    return sum(map(input_bytes, frames)) < SMALL_INPUT_BYTES.get(frames[0].sparkSession)

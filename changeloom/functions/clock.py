@@ -33,9 +33,9 @@ def utc_month(instant: str) -> Column:
     return F.trunc(utc_date(instant), "month")
 
 
-def utc_hour(instant: str) -> Column:
-    """The start of the instant's UTC hour."""
-    return F.expr(f"timestamp_seconds(floor(unix_seconds({instant}) / 3600) * 3600)")
+def epoch_hour(instant: str) -> Column:
+    """The number of the instant's UTC hour, counted from 1970."""
+    return F.expr(f"floor(unix_seconds({instant}) / 3600)")
 
 
 def utc_text(instant: str) -> Column:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from changeloom.frames import splittable
@@ -105,9 +105,12 @@ def check_contiguous(history: DataFrame, keys: Sequence[str], tiebreak: str) ->
 def check_date_gaps(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Each key's values of `date` that are followed by `missing_days` before its `next_date`."""
     days = rows.select(*keys, "date").where("date IS NOT NULL").distinct()
-    # A key's window holds distinct days only, so it does not grow with the number of rows.
-    return (
-        days.withColumn("next_date", F.lead("date").over(Window.partitionBy(*keys).orderBy("date")))
-        .withColumn("missing_days", F.datediff("next_date", "date") - 1)
-        .where("missing_days > 0")
+    paired = Sequences(keys, ["date"], F.year("date")).with_next(
+        days, "following", ["date"], keep="following.date > date + 1"
+    )
+    return paired.selectExpr(
+        *keys,
+        "date",
+        "following.date AS next_date",
+        "datediff(following.date, date) - 1 AS missing_days",
     )

@@ -7,7 +7,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from changeloom.entities import ENTITIES, TEXT, TIME, TIMESTAMPS, Entity
+from changeloom.entities import ENTITIES, TEXT, TIME, Entity
 from changeloom.frames import computed_once, union_all
 from changeloom.functions.conversions import convert, key_id
 from changeloom.functions.documents import envelope
@@ -27,7 +27,8 @@ _BREAK = """
 
 def unconvertible_values(log: DataFrame) -> DataFrame:
     """Members of either image that are present but do not fit their type, so staging nulls them."""
-    return union_all(misfits(stage_noting_misfits(log, entity)) for entity in ENTITIES)
+    typed = (_narrowed(entity, without=TEXT) for entity in ENTITIES)
+    return union_all(misfits(stage_noting_misfits(log, entity)) for entity in typed)
 
 
 def image_field_drift(log: DataFrame) -> DataFrame:
@@ -88,10 +89,10 @@ def audit_updated_at(log: DataFrame) -> DataFrame:
 def before_image_breaks(log: DataFrame) -> DataFrame:
     """Updates and deletes whose before image does not continue the row's previous change.
 
-    Images are whole rows, so a break means that a change in between never reached the log. Copies
-    of a resent change count once.
+    Images are whole rows, so a break means that a change in between never reached the log. Times
+    are not compared, and copies of a resent change count once.
     """
-    changes = union_all(_business_values(log, entity) for entity in ENTITIES)
+    changes = union_all(_values(log, _narrowed(entity, without=TIME)) for entity in ENTITIES)
     arrival = ["kafka_offset", "kafka_partition"]
     lives = Sequences.fitted(changes, ["entity_id", "kafka_topic"], ["source_lsn", *arrival])
     keyed = lives.gathered(changes.where("entity_id IS NOT NULL"))
@@ -109,14 +110,25 @@ def before_image_breaks(log: DataFrame) -> DataFrame:
     )
 
 
-def _business_values(log: DataFrame, entity: Entity) -> DataFrame:
-    """The entity's placed changes, with each image's typed columns but the times as one array."""
-    compared = {name: kind for name, kind in entity.columns.items() if name not in TIMESTAMPS}
+def _values(log: DataFrame, entity: Entity) -> DataFrame:
+    """The entity's placed changes, with each image's typed columns as one array of text."""
     placed = log.where("NOT is_tombstone AND source_lsn IS NOT NULL")
-    staged = stage(placed, replace(entity, columns=compared))
-    values = (
-        F.array(*(F.col(f"{side}_{name}").cast(TEXT) for name in compared)).alias(f"{side}_values")
+    staged = stage(placed, entity)
+    before, after = (
+        F.array(*(F.col(f"{side}_{name}").cast(TEXT) for name in entity.columns))
         for side in SIDES
     )
-    entity_id = F.col(entity.key).alias("entity_id")
-    return staged.select(*IDENTITY, entity_id, "op", "source_lsn", *values)
+    return staged.select(
+        *IDENTITY,
+        F.col(entity.key).alias("entity_id"),
+        "op",
+        "source_lsn",
+        before.alias("before_values"),
+        after.alias("after_values"),
+    )
+
+
+def _narrowed(entity: Entity, without: str) -> Entity:
+    """The entity less its columns of one type, which then are not even parsed."""
+    columns = {name: kind for name, kind in entity.columns.items() if kind != without}
+    return replace(entity, columns=columns)

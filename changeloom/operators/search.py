@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from changeloom.frames import splittable, computed_once
+from changeloom.frames import computed_once, splittable
 from changeloom.functions.conversions import key_text
 from changeloom.functions.documents import as_spelled, envelope
 from changeloom.schemas import IDENTITY

@@ -9,6 +9,7 @@ plain window. The sample decides how work is spread, never a result.
 from __future__ import annotations
 
 import json
+from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -64,9 +65,9 @@ class Sequences:
         if not cuts:
             return cls(keys, order)
         listed = F.lit(json.dumps([cut.asDict() for cut in cuts]))
-        position = rank_in(F.from_json(listed, ArrayType(points.schema)), len(cuts), "_point")
+        ascending = F.sort_array(F.from_json(listed, ArrayType(points.schema)))
         is_hot = F.col("_point.key_hash").isin(sorted({cut.key_hash for cut in cuts}))
-        return cls(keys, order, F.when(is_hot, position))
+        return cls(keys, order, F.when(is_hot, rank_in(ascending, len(cuts), "_point")))
 
     @property
     def has_cuts(self) -> bool:
@@ -148,11 +149,11 @@ def _point(keys: Sequence[str], order: Sequence[str]) -> Column:
 
 
 def _sample_of_hot_keys(points: DataFrame) -> list[Row]:
-    """About one of the `points` per slice of each hot key, in ascending order."""
-    # Unlike `sample`, this filter is pushed down to the scan, so the other keys are never decoded.
+    """About one of the `points` per slice of each hot key, and at most `_MAX_CUTS` in all."""
     lot = F.xxhash64(*points.drop("key_hash").columns)
-    sample = points.where(lot % SLICE_ROWS.get(points.sparkSession) == 0)
-    bounded = sample.orderBy(lot).limit(_MAX_CUTS)
-    counted = bounded.withColumn("samples", F.count("*").over(Window.partitionBy("key_hash")))
-    hot = counted.where(F.col("samples") >= _HOT_SAMPLES).drop("samples")
-    return hot.distinct().orderBy(*points.columns).collect()
+    # Unlike `sample`, this filter is pushed down to the scan, so the other keys are never decoded.
+    drawn = points.where(lot % SLICE_ROWS.get(points.sparkSession) == 0)
+    binned = drawn.withColumns({"_lot": lot, "_bin": F.pmod(F.hash(lot), F.lit(_MAX_CUTS))})
+    sample = last_per_key(binned, ["_bin"], ["_lot"]).select(points.columns).collect()
+    sizes = Counter(point.key_hash for point in sample)
+    return [point for point in sample if sizes[point.key_hash] >= _HOT_SAMPLES]

@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from changeloom.frames import splittable, has_small_input
+from changeloom.frames import has_small_input, splittable
 from changeloom.functions.arrays import rank_in
 from changeloom.settings import LONG_HISTORY
 from changeloom.sources.folders import materialize

@@ -47,7 +47,7 @@ class StateTable:
             self.table.replace(current_state(log, self.entity))
 
     def merge(self, new_rows: DataFrame) -> None:
-        touched = with_keys_of(self.read(), _changed_ids(new_rows, self.entity), [self.entity.key])
+        touched = self.table.matching(_changed_ids(new_rows, self.entity), [self.entity.key])
         self.table.patch(advance_state(touched, entity_events(new_rows, self.entity), self.entity))
 
     def read(self) -> DataFrame:

@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import Future
 from dataclasses import dataclass
 from functools import partial
-from threading import Lock
 
 from pyspark.sql import DataFrame
 
@@ -103,8 +103,7 @@ class Build(Mapping[str, DataFrame]):
         self.days = days
         self.to_store = frozenset(to_store)
         self.stored: dict[str, DataFrame] = {}
-        self._made: dict[str, DataFrame] = {}
-        self._locks: dict[str, Lock] = {}
+        self._made: dict[str, Future[DataFrame]] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
         def make() -> DataFrame:
@@ -145,10 +144,15 @@ class Build(Mapping[str, DataFrame]):
         return current_state(self.log, entity)
 
     def _once(self, name: str, make: Callable[[], DataFrame]) -> DataFrame:
-        with self._locks.setdefault(name, Lock()):
-            if name not in self._made:
-                self._made[name] = make()
-            return self._made[name]
+        """Call `make` in the first thread that asks for `name`; all get its result or failure."""
+        own: Future[DataFrame] = Future()
+        shared = self._made.setdefault(name, own)
+        if shared is own:
+            try:
+                own.set_result(make())
+            except BaseException as failure:
+                own.set_exception(failure)
+        return shared.result()
 
 
 class CheckedBuild(Build):

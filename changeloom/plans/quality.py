@@ -9,7 +9,7 @@ from collections.abc import Iterable, Iterator, Mapping
 from functools import partial
 from itertools import chain
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changeloom.entities import DIMENSION_ENTITIES, LINKS, MONEY, Entity
@@ -40,12 +40,11 @@ _VERSION_CHECKS = {
 }
 
 
-def quality_report(relations: Relations) -> DataFrame:
+def quality_report(spark: SparkSession, relations: Relations) -> DataFrame:
     """Run every test of the warehouse: one row each, with its `violations` and whether it `passed`.
 
     Relations are tested side by side, so those of a `Build` are tested as soon as each is made.
     """
-    spark = relations[CALENDAR].sparkSession
 
     def results_of(name: str) -> list[tuple]:
         found = union_all(

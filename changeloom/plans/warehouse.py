@@ -19,7 +19,7 @@ from changeloom.plans.models import MODELS, TABLES, VIEWS, Build, CheckedBuild
 from changeloom.plans.quality import quality_report
 from changeloom.session import run_together
 from changeloom.sources.change_log import ChangeLog
-from changeloom.sources.folders import Folder
+from changeloom.sources.folders import Folder, scratch_scope
 
 REPORTS = "reports"
 TEST_RESULTS = "test_results"
@@ -52,13 +52,14 @@ class Warehouse:
         build = CheckedBuild(log.read(), self.new_build_path(), days)
 
         def failed_tests() -> int:
-            results = quality_report(build)
+            results = quality_report(self.spark, build)
             return build.store(REPORTS, TEST_RESULTS, results).where("NOT passed").count()
 
         def misfits() -> int:
             return build.store(REPORTS, UNCONVERTIBLE_VALUES, build.unconvertible_values()).count()
 
-        verdict = Verdict(*run_together(self.spark, failed_tests, misfits))
+        with scratch_scope():
+            verdict = Verdict(*run_together(self.spark, failed_tests, misfits))
         self.publish(build, log, verdict)
         return verdict
 
@@ -69,8 +70,9 @@ class Warehouse:
     def publish(self, build: Build, log: ChangeLog, verdict: Verdict | None = None) -> None:
         """Finish the tables of a build at a `new_build_path`, and switch readers over to it."""
         build.relations(TABLES)
+        places = {"path": log.path, "archive": log.archive}
         manifest = {
-            "log": {"path": log.path, "archive": log.archive},
+            "log": {name: Folder(self.spark, path).uri for name, path in places.items() if path},
             "schemas": {place: rows.schema.jsonValue() for place, rows in build.stored.items()},
             "verdict": verdict and asdict(verdict),
         }

@@ -62,7 +62,7 @@ def end_to_end_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def warehouse_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run all 118 declared data tests and store one row for each, passing or not."""
     build = scratch_build(spark, data_dir, *TABLES)
-    return build.store(REPORTS, TEST_RESULTS, quality_report(build))
+    return build.store(REPORTS, TEST_RESULTS, quality_report(spark, build))
 
 
 def _scratch_warehouse(spark: SparkSession) -> Warehouse:

@@ -26,7 +26,7 @@ SCHEMA = Setting("spark.changeloom.schema", "public")
 # The other settings decide how work is spread over tasks. No result depends on them.
 
 # A key with several times this many rows is cut into slices of about this size for its windows.
-SLICE_ROWS = Setting("spark.changeloom.sliceRows", 50_000)
+SLICE_ROWS = Setting("spark.changeloom.sliceRows", 20_000)
 # A key with more versions than this is joined through time cells instead of version by version.
 LONG_HISTORY = Setting("spark.changeloom.longHistory", 512)
 # Input files smaller than this in total are not searched for hot keys.

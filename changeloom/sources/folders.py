@@ -32,6 +32,12 @@ class Folder:
     def name(self) -> str:
         return self.path.rstrip("/").rpartition("/")[2]
 
+    @property
+    def uri(self) -> str:
+        """The path in a form that does not depend on the working directory."""
+        files, path = self._locate()
+        return files.makeQualified(path).toString()
+
     def create(self) -> Folder:
         files, path = self._locate()
         files.mkdirs(path)

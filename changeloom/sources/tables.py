@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from changeloom.frames import splittable, join_nulls_equal, union_all
+from changeloom.frames import join_nulls_equal, splittable, union_all, with_keys_of
 from changeloom.sources.folders import Folder
 
 # Kinds of folder: the whole table, all changes since then in one, and the changes of one write.
@@ -50,6 +50,16 @@ class Table:
             raise FileNotFoundError(f"no complete table at {self.folder.path}")
         return self._combine(*folders)
 
+    def matching(self, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """The rows whose `keys`, null included, occur in `others`, which is read twice.
+
+        The first key must be an integer. Its range reaches the scan, which skips most of the table
+        when the others are all recent.
+        """
+        lowest, highest = others.agg(F.min(keys[0]), F.max(keys[0])).first()
+        nearby = self.read().where(F.isnull(keys[0]) | F.col(keys[0]).between(lowest, highest))
+        return with_keys_of(nearby, others, keys)
+
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make `rows` the whole table, and return them as stored."""
         return self._write(_FULL, rows)

@@ -11,14 +11,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from changeloom.frames import small_table, with_keys_of
-from changeloom.functions.clock import utc_hour
+from changeloom.frames import small_table
+from changeloom.functions.clock import epoch_hour
 from changeloom.operators.decode import decode_events
 from changeloom.operators.offsets import pack_offsets
 from changeloom.sources.tables import Table
 from changeloom.streaming.runner import StreamJob
 
-_HOUR = ["kafka_topic", "hour_start"]
+_HOUR = ["hour", "kafka_topic"]
 _BIT_SET = [*_HOUR, "kafka_partition", "op"]
 _COUNTS = {"snapshots": "r", "creates": "c", "updates": "u", "deletes": "d"}
 
@@ -37,14 +37,14 @@ class HourlyChangeCounts:
     def add(self, records: DataFrame) -> None:
         """Note a batch of wire records, and count the hours that it touches again."""
         changes = decode_events(records).where("NOT is_tombstone")
-        timed = changes.withColumn("hour_start", utc_hour("source_ts"))
+        timed = changes.withColumn("hour", epoch_hour("source_ts"))
         words = self._seen.patch(pack_offsets(timed, _BIT_SET))
         counts = (
             F.sum(F.when(F.col("op") == op, F.col("records")).otherwise(0)).alias(name)
             for name, op in _COUNTS.items()
         )
         self._counts.patch(
-            with_keys_of(self._seen.read(), words, _HOUR)
+            self._seen.matching(words, _HOUR)
             .groupBy(*_BIT_SET, "word")
             .agg(F.bit_count(F.bit_or("bits")).alias("records"))
             .groupBy(*_HOUR)
@@ -52,7 +52,11 @@ class HourlyChangeCounts:
         )
 
     def read(self) -> DataFrame:
+        """One row per topic and `hour_start` that has changes, with a count per operation."""
         if self._counts.exists():
-            return self._counts.read()
-        hour = {"kafka_topic": "string", "hour_start": "timestamp"}
-        return small_table(self._counts.spark, [], hour | dict.fromkeys(_COUNTS, "bigint"))
+            counts = self._counts.read()
+        else:
+            columns = {"kafka_topic": "string"} | dict.fromkeys(["hour", *_COUNTS], "bigint")
+            counts = small_table(self._counts.spark, [], columns)
+        hour_start = F.timestamp_seconds(F.col("hour") * 3600).alias("hour_start")
+        return counts.select("kafka_topic", hour_start, *_COUNTS)

@@ -20,6 +20,7 @@ from changeloom.operators.encode import SnapshotPoint
 from changeloom.plans import loads
 from changeloom.plans.audit_reports import SEEDED_ROWS, source_audit_report
 from changeloom.plans.merges import HistoryTable, PaymentFactTable, StateTables
+from changeloom.plans.models import TABLES
 from changeloom.plans.quality import quality_report
 from changeloom.plans.rejects import Quarantine, Reject
 from changeloom.plans.warehouse import TEST_RESULTS, Verdict, Warehouse
@@ -72,6 +73,12 @@ def build(spark: SparkSession, args: Namespace) -> bool:
     return _report_verdict(warehouse.rebuild(_log(spark, args), _days(args)), warehouse)
 
 
+def build_table(spark: SparkSession, args: Namespace) -> bool:
+    """Rebuild one relation alone, replacing the table in a folder."""
+    loads.rebuild_table(_log(spark, args).read(), args.name, args.table, _days(args))
+    return True
+
+
 def refresh(spark: SparkSession, args: Namespace) -> bool:
     """Drain the waiting records into the log, then build."""
     warehouse = Warehouse(spark, args.warehouse)
@@ -106,6 +113,12 @@ def replay(spark: SparkSession, args: Namespace) -> bool:
     return _deliver(report, args).where("rows_lost > 0 OR rows_gained > 0").isEmpty()
 
 
+def publish_edits(spark: SparkSession, args: Namespace) -> bool:
+    """Write typed product edits as wire records into a folder that can be ingested."""
+    loads.publish_edits(Dataset(spark, args.data).edits(PRODUCTS), PRODUCTS, args.outbox)
+    return True
+
+
 def copy_log(spark: SparkSession, args: Namespace) -> bool:
     """Write the log, archive included, to a new folder in few large files."""
     _log(spark, args).copy_to(args.target)
@@ -219,8 +232,7 @@ def _warehouse_options(parser: ArgumentParser) -> None:
     parser.add_argument("--warehouse", required=True, help="folder of the warehouse's builds")
 
 
-def _build_options(parser: ArgumentParser) -> None:
-    _warehouse_options(parser)
+def _calendar_options(parser: ArgumentParser) -> None:
     for name, day in (("--first-day", DateRange().first), ("--last-day", DateRange().last)):
         meaning = f"of the calendar; {day} by default"
         parser.add_argument(name, type=date.fromisoformat, default=day, help=meaning)
@@ -254,9 +266,12 @@ def _parser() -> ArgumentParser:
         help=f"merge each batch into one of: {', '.join(_MAINTAINABLE)}",
         **pairs | {"type": partial(_pair, names=list(_MAINTAINABLE))},
     )
-    add(build, _log_options, _build_options)
-    add(refresh, _intake_options, _build_options)
-    snapshot = add(bootstrap, _data_options, _log_options, _build_options)
+    add(build, _log_options, _warehouse_options, _calendar_options)
+    single = add(build_table, _log_options, _calendar_options)
+    single.add_argument("name", choices=TABLES)
+    single.add_argument("--table", required=True, help="folder of the table")
+    add(refresh, _intake_options, _warehouse_options, _calendar_options)
+    snapshot = add(bootstrap, _data_options, _log_options, _warehouse_options, _calendar_options)
     snapshot.add_argument("--lsn", type=int, required=True, help="log position of the export")
     snapshot.add_argument("--tx-id", type=int, required=True, help="transaction of the export")
     snapshot.add_argument("--taken-at", type=datetime.fromisoformat, required=True, help="its time")
@@ -268,6 +283,7 @@ def _parser() -> ArgumentParser:
     add(count_hourly, _stream_options, _progress_options, _interval_options).add_argument(
         "--counts", required=True, help="folder of the counts"
     )
+    add(publish_edits, _data_options).add_argument("--outbox", required=True, help="their folder")
     add(copy_log, _log_options).add_argument("--target", required=True, help="folder of the copy")
     add(sql, _warehouse_options, _output_options).add_argument("statement")
     names = sorted(all_queries())

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 TEXT = "string"
 ID = "bigint"
@@ -35,6 +35,11 @@ class Entity:
     columns: Mapping[str, str]
     tracked: tuple[str, ...] = ()
 
+    def without(self, kind: str) -> Entity:
+        """The entity less its columns of one type, for work that need not parse those."""
+        kept = {name: own for name, own in self.columns.items() if own != kind}
+        return replace(self, columns=kept)
+
     @property
     def key(self) -> str:
         """The name that the source's `id` has in the warehouse."""

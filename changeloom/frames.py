@@ -36,13 +36,15 @@ def small_table(
     return spark.sql(query, {"rows": json.dumps(records, default=str)})
 
 
-def computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
-    """Add a costly column that later filters or joins may read.
+def computed_once(rows: DataFrame, name: str, *steps: Column) -> DataFrame:
+    """Add a costly column that later filters or joins may read. Each step may use the one before.
 
     Catalyst pushes a filter below a projection by copying the projected expression into it, once
     per mention, which would parse each document many times. It cannot push below a generator.
     """
-    return rows.withColumn(name, value).withColumn(name, F.explode_outer(F.array(name)))
+    for step in steps:
+        rows = rows.withColumn(name, step)
+    return rows.withColumn(name, F.explode_outer(F.array(name)))
 
 
 def splittable(rows: DataFrame) -> DataFrame:

@@ -105,7 +105,7 @@ def check_contiguous(history: DataFrame, keys: Sequence[str], tiebreak: str) ->
 def check_date_gaps(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Each key's values of `date` that are followed by `missing_days` before its `next_date`."""
     days = rows.select(*keys, "date").where("date IS NOT NULL").distinct()
-    paired = Sequences(keys, ["date"], F.year("date")).with_next(
+    paired = Sequences(keys, ["date"], [F.year("date")]).with_next(
         days, "following", ["date"], keep="following.date > date + 1"
     )
     return paired.selectExpr(

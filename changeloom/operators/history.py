@@ -23,7 +23,7 @@ def dimension(events: DataFrame, entity: Entity) -> DataFrame:
 
 def as_dimension(history: DataFrame, entity: Entity) -> DataFrame:
     """A result of `versions` in the shape of a dimension."""
-    return add_surrogate_key(history, entity).select(
+    return history.select(
         entity.surrogate_key,
         entity.key,
         *entity.tracked,
@@ -34,13 +34,14 @@ def as_dimension(history: DataFrame, entity: Entity) -> DataFrame:
 
 
 def versions(events: DataFrame, entity: Entity) -> DataFrame:
-    """The events that open a version, with `valid_from`, `valid_to` and `is_current`.
+    """The events that open a version, with their surrogate key and the columns `VALIDITY`.
 
     A delete is a version too. Intervals follow log order and are not repaired, so equal commit
     times or a second snapshot leave empty, inverted or overlapping ones for the checks to report.
     """
     committed, lives = _committed_lives(events, entity)
-    return add_validity(drop_unchanged(committed, entity, lives), lives)
+    dated = add_validity(drop_unchanged(committed, entity, lives), lives)
+    return add_surrogate_key(dated, entity)
 
 
 def collapse_transactions(events: DataFrame, entity: Entity) -> DataFrame:

@@ -1,9 +1,7 @@
-"""What the row images hold: values that staging cannot use, drifting columns and lost changes."""
+"""What the row images reveal: drifting columns, stale update times and lost changes."""
 
 from __future__ import annotations
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -12,7 +10,7 @@ from changeloom.frames import computed_once, union_all
 from changeloom.functions.conversions import convert, key_id
 from changeloom.functions.documents import envelope
 from changeloom.operators.sequences import Sequences, last_per_key
-from changeloom.operators.staging import SIDES, images, misfits, stage, stage_noting_misfits
+from changeloom.operators.staging import SIDES, images, stage
 from changeloom.schemas import IDENTITY
 from changeloom.topics import by_topic, in_topics
 
@@ -25,12 +23,6 @@ _BREAK = """
     END"""
 
 
-def unconvertible_values(log: DataFrame) -> DataFrame:
-    """Members of either image that are present but do not fit their type, so staging nulls them."""
-    typed = (_narrowed(entity, without=TEXT) for entity in ENTITIES)
-    return union_all(misfits(stage_noting_misfits(log, entity)) for entity in typed)
-
-
 def image_field_drift(log: DataFrame) -> DataFrame:
     """Per topic, each member that its images carry: whether it is declared, how often and when."""
     before, after = (
@@ -92,7 +84,7 @@ def before_image_breaks(log: DataFrame) -> DataFrame:
     Images are whole rows, so a break means that a change in between never reached the log. Times
     are not compared, and copies of a resent change count once.
     """
-    changes = union_all(_values(log, _narrowed(entity, without=TIME)) for entity in ENTITIES)
+    changes = union_all(_values(log, entity.without(TIME)) for entity in ENTITIES)
     arrival = ["kafka_offset", "kafka_partition"]
     lives = Sequences.fitted(changes, ["entity_id", "kafka_topic"], ["source_lsn", *arrival])
     keyed = lives.gathered(changes.where("entity_id IS NOT NULL"))
@@ -126,9 +118,3 @@ def _values(log: DataFrame, entity: Entity) -> DataFrame:
         before.alias("before_values"),
         after.alias("after_values"),
     )
-
-
-def _narrowed(entity: Entity, without: str) -> Entity:
-    """The entity less its columns of one type, which then are not even parsed."""
-    columns = {name: kind for name, kind in entity.columns.items() if kind != without}
-    return replace(entity, columns=columns)

@@ -1,0 +1,50 @@
+"""Values in row images that are present but do not fit their type, so that staging nulls them.
+
+They are noted while a record is staged, so a build can find them without parsing it again.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from changeloom.entities import ENTITIES, TEXT, Entity
+from changeloom.frames import union_all
+from changeloom.functions.documents import member_text
+from changeloom.operators.staging import SIDES, stage
+
+MISFIT_NOTES = ("id", "misfit_paths", "misfit_payload")
+
+
+def unconvertible_values(log: DataFrame) -> DataFrame:
+    """The `listed_misfits` of all five topics. Text always fits, so it is not parsed."""
+    return union_all(
+        listed_misfits(stage_noting_misfits(log, entity.without(TEXT))) for entity in ENTITIES
+    )
+
+
+def stage_noting_misfits(log: DataFrame, entity: Entity) -> DataFrame:
+    """The entity's staged records with the further columns `MISFIT_NOTES`."""
+    failures = ", ".join(
+        f"IF({side}_{name} IS NULL AND images.{side}.{name} IS NOT NULL, '{side}.{name}', NULL)"
+        for side in SIDES
+        for name in entity.without(TEXT).columns
+    )
+    return (
+        stage(log, entity, keep=["id", "images", "event_payload"])
+        .withColumn("misfit_paths", F.expr(f"nullif(concat_ws(',', {failures}), '')"))
+        .withColumn("misfit_payload", F.expr("IF(misfit_paths IS NULL, NULL, event_payload)"))
+        .drop("images", "event_payload")
+    )
+
+
+def listed_misfits(noted: DataFrame) -> DataFrame:
+    """One row per log row, image and member that did not convert, with its `raw_value`."""
+    paths = noted.withColumn("path", F.explode(F.split("misfit_paths", ",")))
+    return paths.select(
+        "id",
+        F.substring_index("path", ".", 1).alias("image"),
+        F.substring_index("path", ".", -1).alias("field_name"),
+        "kafka_topic",
+        member_text("misfit_payload", F.concat(F.lit("payload."), "path")).alias("raw_value"),
+    )

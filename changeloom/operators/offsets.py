@@ -47,7 +47,7 @@ def offset_gaps(log: DataFrame) -> DataFrame:
     a word are unpacked again, and a gap is whatever lies between one run and the next.
     """
     runs = pack_offsets(log, PARTITION).select(*PARTITION, F.inline(_runs_in_word()))
-    partitions = Sequences(PARTITION, ["run_start"], F.shiftright("run_start", _STRETCH_BITS))
+    partitions = Sequences(PARTITION, ["run_start"], [F.shiftright("run_start", _STRETCH_BITS)])
     before_gaps = partitions.with_next(
         runs, "following", ["run_start"], keep="following.run_start - 1 > run_end"
     )

@@ -27,17 +27,18 @@ def find_events(log: DataFrame, searches: DataFrame) -> DataFrame:
     wanted = searches.groupBy(*_CHANGE).agg(F.bool_or(F.isnull("after_field")).alias("any_content"))
     by_key = keyed.join(splittable(wanted.where("any_content")), _CHANGE, "left_semi")
     candidates = keyed.join(splittable(wanted.where("NOT any_content")), _CHANGE, "left_semi")
-    by_content = _matching_members(candidates, searches)
+    by_content = _among(_after_members(candidates), searches, _CONTENT)
     return by_key.select(*columns).unionByName(by_content.select(*columns).distinct())
 
 
 def event_arrivals(expected: DataFrame, log: DataFrame) -> DataFrame:
     """For each expectation: whether and when it arrived, and whether with the expected content."""
-    with_content = _distinct(expected.where("after_field IS NOT NULL"), _CHANGE)
-    candidates = _keyed(log).join(with_content, _CHANGE, "left_semi")
-    confirmed = _distinct(splittable(_matching_members(candidates, expected)), _CONTENT)
+    first = F.min("ingested_at").alias("first_ingested_at")
+    arrivals = _among(_keyed(log), expected, _CHANGE).groupBy(*_CHANGE).agg(first)
+    candidates = _among(_keyed(log), expected.where("after_field IS NOT NULL"), _CHANGE)
+    confirmed = _distinct(_among(_after_members(candidates), expected, _CONTENT), _CONTENT)
     return (
-        expected.join(_first_arrivals(log), _CHANGE, "left")
+        expected.join(splittable(arrivals), _CHANGE, "left")
         .join(confirmed.withColumn("is_confirmed", F.lit(True)), _CONTENT, "left")
         .selectExpr(
             "check_id",
@@ -53,7 +54,8 @@ def event_arrivals(expected: DataFrame, log: DataFrame) -> DataFrame:
 
 def missing_events(expected: DataFrame, log: DataFrame) -> DataFrame:
     """The expectations whose topic, operation and key the log lacks. No payload is read."""
-    return expected.join(_distinct(_keyed(log), _CHANGE), _CHANGE, "left_anti")
+    arrived = _distinct(_among(_keyed(log), expected, _CHANGE), _CHANGE)
+    return expected.join(arrived, _CHANGE, "left_anti")
 
 
 def _keyed(log: DataFrame) -> DataFrame:
@@ -64,16 +66,14 @@ def _distinct(rows: DataFrame, columns: list[str]) -> DataFrame:
     return splittable(rows.select(*columns).distinct())
 
 
-def _first_arrivals(log: DataFrame) -> DataFrame:
-    first = F.min("ingested_at").alias("first_ingested_at")
-    return splittable(_keyed(log).groupBy(*_CHANGE).agg(first))
+def _among(rows: DataFrame, expected: DataFrame, columns: list[str]) -> DataFrame:
+    return splittable(rows.join(_distinct(expected, columns), columns, "left_semi"))
 
 
-def _matching_members(events: DataFrame, expected: DataFrame) -> DataFrame:
-    """One row per top-level member of an event's after image that has an expected value."""
+def _after_members(events: DataFrame) -> DataFrame:
+    """One row per top-level member of each event's after image."""
     after = envelope("event_payload", "struct<after map<string,string>>").payload.after
     imaged = computed_once(events, "image", after)
     members = imaged.select("*", F.explode("image").alias("after_field", "as_read"))
     spelled = as_spelled("as_read", "event_payload", "payload.after", "after_field")
-    valued = computed_once(members, "after_value", spelled)
-    return valued.join(_distinct(expected, _CONTENT), _CONTENT, "left_semi")
+    return computed_once(members, "after_value", spelled)

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from changeloom.frames import computed_once, has_small_input, join_nulls_equal
-from changeloom.functions.arrays import rank_in
+from changeloom.functions.bisection import rank_steps
 from changeloom.settings import SLICE_ROWS
 
 SLICE = "_slice"
@@ -44,13 +44,14 @@ def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
 class Sequences:
     """A way to walk rows in the ascending expressions `order` within the columns `keys`.
 
-    `slice_number` never decreases along a key's rows, and is null for a key that stays whole. It
-    depends on nothing but the row, so a task that is run again puts each row where it was.
+    The `slicing` steps compute a row's slice number. It never decreases along a key's rows, and is
+    null for a key that stays whole. It depends on nothing but the row, so a task that is run again
+    puts each row where it was.
     """
 
     keys: Sequence[str]
     order: Sequence[str]
-    slice_number: Column | None = None
+    slicing: Sequence[Column] = ()
 
     @classmethod
     def fitted(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Sequences:
@@ -64,14 +65,19 @@ class Sequences:
         cuts = _sample_of_hot_keys(points)
         if not cuts:
             return cls(keys, order)
-        listed = F.lit(json.dumps([cut.asDict() for cut in cuts]))
-        ascending = F.sort_array(F.from_json(listed, ArrayType(points.schema)))
+
+        def pivot(passed: Column, stride: int) -> Column:
+            # A step carries only the cuts that it can meet, so each cut is in the plan once.
+            reachable = json.dumps([cut.asDict() for cut in cuts[stride - 1 :: 2 * stride]])
+            listed = F.from_json(F.lit(reachable), ArrayType(points.schema))
+            return F.get(listed, F.shiftright(passed, stride.bit_length()))
+
         is_hot = F.col("_point.key_hash").isin(sorted({cut.key_hash for cut in cuts}))
-        return cls(keys, order, F.when(is_hot, rank_in(ascending, len(cuts), "_point")))
+        return cls(keys, order, [F.when(is_hot, 0), *rank_steps(SLICE, "_point", len(cuts), pivot)])
 
     @property
     def has_cuts(self) -> bool:
-        return self.slice_number is not None
+        return bool(self.slicing)
 
     def gathered(self, rows: DataFrame) -> DataFrame:
         """`rows` partitioned by key if no key is hot, so that one shuffle serves several steps."""
@@ -82,7 +88,7 @@ class Sequences:
         if not self.has_cuts:
             return rows.withColumn(SLICE, F.lit(0))
         placed = rows.select("*", _point(self.keys, self.order))
-        return computed_once(placed, SLICE, self.slice_number).drop("_point")
+        return computed_once(placed, SLICE, *self.slicing).drop("_point")
 
     def window(self, *within: str) -> WindowSpec:
         return Window.partitionBy(*self.keys, *within).orderBy(*map(F.expr, self.order))
@@ -149,11 +155,12 @@ def _point(keys: Sequence[str], order: Sequence[str]) -> Column:
 
 
 def _sample_of_hot_keys(points: DataFrame) -> list[Row]:
-    """About one of the `points` per slice of each hot key, and at most `_MAX_CUTS` in all."""
+    """About one of the `points` per slice of each hot key, ascending, and at most `_MAX_CUTS`."""
     lot = F.xxhash64(*points.drop("key_hash").columns)
     # Unlike `sample`, this filter is pushed down to the scan, so the other keys are never decoded.
     drawn = points.where(lot % SLICE_ROWS.get(points.sparkSession) == 0)
     binned = drawn.withColumns({"_lot": lot, "_bin": F.pmod(F.hash(lot), F.lit(_MAX_CUTS))})
     sample = last_per_key(binned, ["_bin"], ["_lot"]).select(points.columns).collect()
     sizes = Counter(point.key_hash for point in sample)
-    return [point for point in sample if sizes[point.key_hash] >= _HOT_SAMPLES]
+    hot = (point for point in sample if sizes[point.key_hash] >= _HOT_SAMPLES)
+    return sorted(hot, key=lambda point: [(term is not None, term) for term in point])

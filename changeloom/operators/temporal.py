@@ -13,8 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from changeloom.frames import has_small_input, splittable
-from changeloom.functions.arrays import rank_in
+from changeloom.frames import computed_once, has_small_input, splittable
+from changeloom.functions.bisection import rank_steps
 from changeloom.settings import LONG_HISTORY
 from changeloom.sources.folders import materialize
 
@@ -45,10 +45,12 @@ def point_in_time_join(
 
     rulers = None if has_small_input(facts, history) else _rulers(spans)
     if rulers is not None:
-        cells = F.explode(F.sequence(_cell_at("_start"), _cell_at("_last")))
-        spans = spans.join(rulers, "_key", "left").select(*spans.columns, cells.alias("_cell"))
+        ruled = spans.join(rulers, "_key", "left")
+        bounded = _with_cell(_with_cell(ruled, "_first_cell", "_start"), "_last_cell", "_last")
+        cells = F.explode(F.sequence("_first_cell", "_last_cell")).alias("_cell")
+        spans = bounded.select(*spans.columns, cells)
         ruled = probes.join(rulers.withColumnRenamed("_key", key), key, "left")
-        probes = ruled.select(*probes.columns, _cell_at("_time").alias("_own_cell"))
+        probes = _with_cell(ruled, "_own_cell", "_time")
         matches &= F.col("_cell") == F.col("_own_cell")
     return probes.join(spans, matches, "left").select(*facts.columns, *columns)
 
@@ -80,16 +82,21 @@ def _rulers(spans: DataFrame) -> DataFrame | None:
     return materialize(rulers)
 
 
-def _cell_at(time: str) -> Column:
-    """The number of the cell that holds `time`, which never falls as time goes on.
+def _with_cell(ruled: DataFrame, name: str, time: str) -> DataFrame:
+    """Add the number of the cell that holds `time`, which never falls as time goes on.
 
     It is 0 for every time of a key without a ruler.
     """
-    stretch = rank_in(F.col("_marks"), _STRETCHES + 1, time)
-    cells = F.col("_cells_per_stretch")
 
-    def cell_in(passed: Column) -> Column:
-        step = F.width_bucket(time, F.get("_marks", passed - 1), F.get("_marks", passed), cells)
-        return passed * cells + F.least(F.coalesce(step, F.lit(1)), cells)
-
-    return F.when(F.col("_marks").isNull(), 0).otherwise(F.transform(F.array(stretch), cell_in)[0])
+    def mark(passed: Column, ahead: int) -> Column:
+        return F.get("_marks", passed + (ahead - 1))
+
+    stretch, cells = F.col(name), F.col("_cells_per_stretch")
+    place = F.coalesce(F.width_bucket(time, mark(stretch, 0), mark(stretch, 1), cells), F.lit(1))
+    return computed_once(
+        ruled,
+        name,
+        F.lit(0),
+        *rank_steps(name, time, _STRETCHES + 1, mark),
+        F.coalesce(stretch * cells + F.least(place, cells), F.lit(0)),
+    )

@@ -1,4 +1,4 @@
-"""The two ways to fill the warehouse: a first load from the source tables, and a refresh."""
+"""Jobs that chain the steps: a first load, a refresh, one table alone, and publishing edits."""
 
 from __future__ import annotations
 
@@ -9,12 +9,15 @@ from pyspark.sql import DataFrame
 from changeloom.entities import Entity
 from changeloom.frames import union_all
 from changeloom.operators.calendar import DateRange
-from changeloom.operators.encode import SnapshotPoint, snapshot_records
+from changeloom.operators.encode import SnapshotPoint, edit_records, snapshot_records
 from changeloom.plans.intake import store_batch
+from changeloom.plans.models import DIMENSIONS, Build
 from changeloom.plans.rejects import Reject
 from changeloom.plans.warehouse import Verdict, Warehouse
 from changeloom.schemas import WIRE_COLUMNS
 from changeloom.sources.change_log import ChangeLog
+from changeloom.sources.folders import Folder, scratch_scope
+from changeloom.sources.tables import Table
 from changeloom.streaming.ingest import Ingestion
 
 
@@ -51,3 +54,23 @@ def refresh(
     """
     ingestion.drain()
     return ingestion.stops, warehouse.rebuild(ingestion.log, days)
+
+
+def rebuild_table(log: DataFrame, name: str, path: str, days: DateRange = DateRange()) -> DataFrame:
+    """Build the relation `name` alone, and replace the table at `path` with it.
+
+    Of the relations that it is made from, only the dimensions are written, to scratch space.
+    """
+    spark = log.sparkSession
+    with scratch_scope():
+        build = Build(log, Folder.scratch(spark, name).path, days, set(DIMENSIONS) - {name})
+        return Table(spark, path).replace(build[name])
+
+
+def publish_edits(edits: DataFrame, entity: Entity, outbox: str) -> DataFrame:
+    """Write typed edits as wire records into a new folder under `outbox`, and read them back.
+
+    Ingestion can read the outbox. Each record also carries its `edit_id` and the entity's id.
+    """
+    records = edit_records(edits, entity).select(*WIRE_COLUMNS, "edit_id", entity.key)
+    return Folder(edits.sparkSession, outbox).next_numbered("edits").store(records)

@@ -89,13 +89,14 @@ class HistoryTable:
     """An entity's type 2 dimension.
 
     A late change can split a version, replace one, or give meaning to an update that had changed
-    nothing. The versions alone cannot tell, so the typed events are kept beside them.
+    nothing. The versions alone cannot tell, so the typed events are kept beside them, and each
+    stored version keeps the columns of the event that opened it.
     """
 
     def __init__(self, spark: SparkSession, path: str, entity: Entity) -> None:
         self.entity = entity
         self.events = Table(spark, f"{path}/{entity.events}")
-        self.table = Table(spark, f"{path}/{entity.singular}_versions", [entity.key])
+        self.table = Table(spark, f"{path}/{entity.dimension}", [entity.key])
 
     def start(self, log: DataFrame) -> None:
         if not self.table.exists():

@@ -20,7 +20,7 @@ from changeloom.entities import (
     Entity,
 )
 from changeloom.frames import union_all
-from changeloom.operators import facts, staging
+from changeloom.operators import facts, misfits, staging
 from changeloom.operators.calendar import DateRange, dim_date
 from changeloom.operators.history import dimension
 from changeloom.operators.state import advance_state, current_state, latest_state
@@ -163,7 +163,7 @@ class CheckedBuild(Build):
     """
 
     def staged(self, entity: Entity) -> DataFrame:
-        return self._parsed(entity).drop(*staging.MISFIT_NOTES)
+        return self._parsed(entity).drop(*misfits.MISFIT_NOTES)
 
     def events(self, entity: Entity) -> DataFrame:
         return staging.staged_events(self._parsed(entity), entity)
@@ -172,12 +172,12 @@ class CheckedBuild(Build):
         return latest_state(self[entity.events], entity)
 
     def unconvertible_values(self) -> DataFrame:
-        return union_all(staging.misfits(self._parsed(entity)) for entity in ENTITIES)
+        return union_all(misfits.listed_misfits(self._parsed(entity)) for entity in ENTITIES)
 
     def _parsed(self, entity: Entity) -> DataFrame:
         return self._once(
             f"parsed_{entity.table}",
-            lambda: materialize(staging.stage_noting_misfits(self.log, entity)),
+            lambda: materialize(misfits.stage_noting_misfits(self.log, entity)),
         )
 
 

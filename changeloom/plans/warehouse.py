@@ -7,6 +7,7 @@ Readers follow the newest manifest, so they see a whole build or the one before
 from __future__ import annotations
 
 import json
+import logging
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +22,8 @@ from changeloom.session import run_together
 from changeloom.sources.change_log import ChangeLog
 from changeloom.sources.folders import Folder, scratch_scope
 
+logger = logging.getLogger(__name__)
+
 REPORTS = "reports"
 TEST_RESULTS = "test_results"
 UNCONVERTIBLE_VALUES = "unconvertible_values"
@@ -61,6 +64,8 @@ class Warehouse:
         with scratch_scope():
             verdict = Verdict(*run_together(self.spark, failed_tests, misfits))
         self.publish(build, log, verdict)
+        if not verdict.passed:
+            logger.warning("the build at %s failed: %s", build.folder.path, verdict)
         return verdict
 
     def new_build_path(self) -> str:

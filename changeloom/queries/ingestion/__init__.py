@@ -13,11 +13,11 @@ from changeloom.functions.conversions import key_id
 from changeloom.operators import decode, encode
 from changeloom.operators.staging import images
 from changeloom.plans.intake import record_outcomes
+from changeloom.plans.loads import publish_edits
 from changeloom.plans.rejects import Quarantine
 from changeloom.queries.workspace import scratch_log, scratch_path, store_waiting
-from changeloom.schemas import IDENTITY, POSITION_COLUMNS, WIRE_COLUMNS
+from changeloom.schemas import IDENTITY, POSITION_COLUMNS
 from changeloom.sources.dataset import Dataset
-from changeloom.sources.folders import Folder
 from changeloom.sources.records import subscribed
 from changeloom.streaming import drills
 from changeloom.streaming.ingest import Ingestion
@@ -104,9 +104,8 @@ def snapshot_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def encode_change_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the typed product edits as wire records, with a tombstone after each delete."""
-    records = encode.edit_records(Dataset(spark, data_dir).edits(PRODUCTS), PRODUCTS)
-    outbox = Folder.scratch(spark, "outbox") / "wire_records"
-    written = outbox.store(records.select(*WIRE_COLUMNS, "edit_id", "product_id"))
+    edits = Dataset(spark, data_dir).edits(PRODUCTS)
+    written = publish_edits(edits, PRODUCTS, scratch_path(spark, "outbox"))
     shown = images({"price": MONEY, "updated_at": TIME})
     read_back = written.withColumn("event_payload", F.col("record_value").cast("string"))
     return read_back.withColumn("images", shown).selectExpr(

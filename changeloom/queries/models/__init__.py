@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from changeloom.entities import CUSTOMERS, ORDER_ITEMS, ORDERS, PAYMENTS, PRODUCTS
 from changeloom.operators.staging import entity_events, stage
-from changeloom.queries.workspace import scratch_build, stored_log
+from changeloom.plans.loads import rebuild_table
+from changeloom.queries.workspace import scratch_path, stored_log
 
 
 def staged_customers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,4 +111,4 @@ def fct_payments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return scratch_build(spark, data_dir, name)[name]
+    return rebuild_table(stored_log(spark, data_dir), name, scratch_path(spark, "table"))

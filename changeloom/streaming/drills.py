@@ -130,25 +130,31 @@ def delivery_drill(
     delivery = sum((F.when(early, 0).otherwise(1) for early in is_early), start=F.lit(0))
     figures = []
 
-    def publish(build: Build) -> None:
-        warehouse.publish(build, log)
-        found = materialize(_figures(warehouse.published(), build.log, expected))
+    def publish(build: Build, missing: DataFrame) -> DataFrame:
+        _, missing = run_together(
+            log.spark, partial(warehouse.publish, build, log), partial(materialize, missing)
+        )
+        found = _figures(warehouse.published(), build.log, missing)
         figures.append(found.select(F.lit(len(figures)).alias("round_no"), "*"))
+        return missing
 
     build = Build(log.read(), warehouse.new_build_path(), to_store=[*TABLES, *HEAD_START])
+    missing = missing_events(expected, build.log)
     for number in range(len(cutoffs) + 1):
         store = partial(store_batch, records.where(delivery == number), log, quarantine)
-        receipt, _ = run_together(log.spark, store, partial(publish, build))
-        build = LaterBuild(build, receipt.inserted(), warehouse.new_build_path())
-    publish(build)
+        receipt, missing = run_together(log.spark, store, partial(publish, build, missing))
+        new_rows = receipt.inserted()
+        build = LaterBuild(build, new_rows, warehouse.new_build_path())
+        missing = missing_events(missing, new_rows)
+    publish(build, missing)
     return union_all(figures)
 
 
-def _figures(release: Release, log: DataFrame, expected: DataFrame) -> DataFrame:
+def _figures(release: Release, log: DataFrame, missing: DataFrame) -> DataFrame:
     """One row of totals over the log and the published marts."""
     counted = {
         "log_rows": log,
-        "missing_events": missing_events(expected, log),
+        "missing_events": missing,
         "customer_versions": release.table(CUSTOMERS.dimension),
         "product_versions": release.table(PRODUCTS.dimension),
         "order_rows": release.table(ORDERS.fact),

@@ -57,10 +57,12 @@ class StreamJob:
         try:
             while not self.query.awaitTermination(_POLL_SECONDS):
                 if self._is_stopping and self._is_between_batches():
-                    self.query.stop()
+                    break
         except StreamingQueryException:
             if not self._has_declined:
                 raise
+        finally:
+            self.query.stop()
 
     def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
         with self._gate:

@@ -7,10 +7,11 @@ import pytest
 from changeloom import cli
 from changeloom.entities import ORDERS, PRODUCTS
 from changeloom.plans.merges import HistoryTable
-from changeloom.schemas import source_columns
+from changeloom.schemas import edit_columns, source_columns
 from changeloom.sources.change_log import ChangeLog
+from changeloom.sources.tables import Table
 from changeloom.streaming.hourly import HourlyChangeCounts
-from tests.builders import arrow_table, bag, change, damaged, deliver, delivered
+from tests.builders import arrow_table, at, bag, change, damaged, deliver, delivered
 from tests.test_audits import SOUND
 
 CREATED, REPRICED = delivered([change(PRODUCTS, "c", 1), change(PRODUCTS, "u", 2, price="1.00")])
@@ -86,6 +87,18 @@ def test_replay_count_and_copy(spark, tmp_path, run):
     assert bag(counts, "creates", "updates") == bag([(1, 0), (0, 1)])
 
 
+def test_published_edits_reach_a_table_that_each_build_replaces(spark, tmp_path, run):
+    (tmp_path / "data").mkdir()
+    for number, name in enumerate(["Lamp", "Desk lamp"]):
+        edit = (number, 7, "u", None, {"name": name}, number, number, at(number))
+        edits = arrow_table(edit_columns(PRODUCTS), [edit])
+        pq.write_table(edits, tmp_path / "data" / "product_edits.parquet")
+        assert run("publish-edits", "data outbox") == 0
+        assert run("ingest", "log progress", f"--records={tmp_path / 'outbox'}") == 0
+        assert run("build-table", "log table", "current_products") == 0
+        assert bag(Table(spark, str(tmp_path / "table")).read(), "name") == bag([(name,)])
+
+
 def test_queries_are_run_by_name(run, sound_shop, capsys):
     assert run("query", "data", "audit_row_counts") == 0
     assert "src_orders" in capsys.readouterr().out

@@ -6,7 +6,7 @@ from decimal import Decimal
 import pytest
 
 from changeloom.entities import ENTITIES, ORDER_ITEMS, ORDERS, PRODUCTS
-from changeloom.operators.images import unconvertible_values
+from changeloom.operators.misfits import unconvertible_values
 from changeloom.operators.staging import entity_events, stage, staged_events
 from changeloom.schemas import LOG_COLUMNS
 from changeloom.settings import DATABASE

@@ -13,6 +13,9 @@ from changeloom.schemas import ddl
 from changeloom.settings import SMALL_INPUT_BYTES
 
 _MORE_THAN_ANY_SHUFFLE = 1 << 24
+# The fewest bytes that Spark gives a task to read, and the fewest that are worth a task to parse.
+_SMALLEST_SPLIT = 4 << 20
+_SMALLEST_SHARE = 128 << 10
 
 
 def union_all(frames: Iterable[DataFrame], fill: bool = False) -> DataFrame:
@@ -75,6 +78,13 @@ def input_bytes(rows: DataFrame) -> int:
     return sum(scans.apply(index).stats().sizeInBytes() for index in range(scans.size()))
 
 
+def spread(rows: DataFrame) -> DataFrame:
+    """Share out rows that are costly to work on, if reading them would leave most cores idle."""
+    size, cores = input_bytes(rows), rows.sparkSession.sparkContext.defaultParallelism
+    readers, workers = size // _SMALLEST_SPLIT + 1, min(cores, size // _SMALLEST_SHARE)
+    return rows.repartition(workers) if workers >= 2 * readers else rows
+
+
 def has_small_input(*frames: DataFrame) -> bool:
     """Whether all that the frames read is too small for a hot key to matter."""
     return sum(map(input_bytes, frames)) < SMALL_INPUT_BYTES.get(frames[0].sparkSession)

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from changeloom.entities import ID, OPERATIONS
-from changeloom.frames import computed_once
+from changeloom.frames import computed_once, spread
 from changeloom.functions.clock import from_micros
 from changeloom.functions.conversions import convert, key_id
 from changeloom.functions.documents import envelope, is_integer_or_null, is_json
@@ -57,7 +57,8 @@ def inspect_records(records: DataFrame) -> DataFrame:
     """
     origin = [f"source.{name}" for name in _ORIGIN]
     judged = (
-        records.withColumn("key_text", F.expr("try_validate_utf8(string(record_key))"))
+        spread(records)
+        .withColumn("key_text", F.expr("try_validate_utf8(string(record_key))"))
         .withColumn("value_text", F.expr("try_validate_utf8(string(record_value))"))
         .withColumn("key", envelope("key_text", _KEY_PAYLOAD))
         .withColumn("value", envelope("value_text", _VALUE_PAYLOAD, verbatim=origin))

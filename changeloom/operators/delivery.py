@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from changeloom.frames import computed_once
+from changeloom.frames import computed_once, spread
 from changeloom.functions.clock import micros_between, utc_month
 from changeloom.functions.conversions import key_id
 from changeloom.functions.documents import envelope
@@ -30,7 +30,7 @@ def key_lifecycles(log: DataFrame, expected: Sequence[str] = FULL_LIFE) -> DataF
     are dropped slice by slice, so no more labels are gathered for a key than its result shows.
     """
     source = envelope("event_payload", "struct<source struct<snapshot string>>").payload.source
-    steps = _keyed(log).select(
+    steps = _keyed(spread(log)).select(
         *IDENTITY,
         "key_id",
         F.expr("IF(is_tombstone, 'tombstone', coalesce(op, '?')) AS label"),

@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from changeloom.entities import ENTITIES, TEXT, TIME, Entity
-from changeloom.frames import computed_once, union_all
+from changeloom.frames import computed_once, spread
 from changeloom.functions.conversions import convert, key_id
 from changeloom.functions.documents import envelope
 from changeloom.operators.sequences import Sequences, last_per_key
-from changeloom.operators.staging import SIDES, images, stage
+from changeloom.operators.staging import SIDES, images, typed_member, with_images
 from changeloom.schemas import IDENTITY
 from changeloom.topics import by_topic, in_topics
 
@@ -31,7 +33,7 @@ def image_field_drift(log: DataFrame) -> DataFrame:
     )
     image = F.when(F.col("op") == "d", before).otherwise(after)
     counted = (
-        in_topics(log)
+        in_topics(spread(log))
         .where("NOT is_tombstone")
         .transform(computed_once, "image", image)
         .where("image IS NOT NULL")
@@ -70,7 +72,7 @@ def audit_updated_at(log: DataFrame) -> DataFrame:
         convert(f"images.{side}.updated_at", TIME).alias(f"{side}_updated_at") for side in SIDES
     )
     return (
-        in_topics(log, [entity for entity in ENTITIES if entity.is_timestamped])
+        in_topics(spread(log), [entity for entity in ENTITIES if entity.is_timestamped])
         .where("op = 'u'")
         .transform(computed_once, "images", images({"updated_at": TIME}))
         .select(*IDENTITY, key_id().alias("entity_id"), *times)
@@ -84,9 +86,17 @@ def before_image_breaks(log: DataFrame) -> DataFrame:
     Images are whole rows, so a break means that a change in between never reached the log. Times
     are not compared, and copies of a resent change count once.
     """
-    changes = union_all(_values(log, entity.without(TIME)) for entity in ENTITIES)
     arrival = ["kafka_offset", "kafka_partition"]
-    lives = Sequences.fitted(changes, ["entity_id", "kafka_topic"], ["source_lsn", *arrival])
+    placed = (
+        in_topics(log)
+        .where("NOT is_tombstone AND source_lsn IS NOT NULL")
+        .withColumn("entity_id", key_id())
+    )
+    lives = Sequences.fitted(placed, ["entity_id", "kafka_topic"], ["source_lsn", *arrival])
+    changes = with_images(spread(placed), [entity.without(TIME) for entity in ENTITIES])
+    for side in SIDES:
+        values = by_topic(log.sparkSession, partial(_compared_values, side))
+        changes = computed_once(changes, f"{side}_values", values)
     keyed = lives.gathered(changes.where("entity_id IS NOT NULL"))
     distinct = last_per_key(keyed, ["source_lsn", *lives.keys], arrival)
     broken = lives.with_previous(
@@ -102,19 +112,7 @@ def before_image_breaks(log: DataFrame) -> DataFrame:
     )
 
 
-def _values(log: DataFrame, entity: Entity) -> DataFrame:
-    """The entity's placed changes, with each image's typed columns as one array of text."""
-    placed = log.where("NOT is_tombstone AND source_lsn IS NOT NULL")
-    staged = stage(placed, entity)
-    before, after = (
-        F.array(*(F.col(f"{side}_{name}").cast(TEXT) for name in entity.columns))
-        for side in SIDES
-    )
-    return staged.select(
-        *IDENTITY,
-        F.col(entity.key).alias("entity_id"),
-        "op",
-        "source_lsn",
-        before.alias("before_values"),
-        after.alias("after_values"),
-    )
+def _compared_values(side: str, entity: Entity) -> Column:
+    """One image's typed members but the times, as text so that all entities share a column."""
+    names = entity.without(TIME).columns
+    return F.array(*(typed_member(entity, side, name).cast(TEXT) for name in names))

@@ -11,9 +11,11 @@ from changeloom.entities import TEXT, Entity
 from changeloom.functions.conversions import convert, key_id
 from changeloom.functions.documents import envelope
 from changeloom.schemas import LINEAGE, ddl
-from changeloom.topics import in_topics
+from changeloom.topics import in_topics, topics_of
 
 SIDES = ("before", "after")
+# What a staged record copies from the log.
+RECORD_COLUMNS = ("op", "is_tombstone", *LINEAGE)
 
 
 def images(columns: Mapping[str, str], sides: Sequence[str] = SIDES) -> Column:
@@ -34,19 +36,40 @@ def remaining_image(entity: Entity) -> Column:
     return F.when(F.expr("op = 'd'"), before).otherwise(after)
 
 
-def stage(log: DataFrame, entity: Entity, keep: Sequence[str] = ()) -> DataFrame:
-    """Every record of the entity, tombstones included, with typed `before_` and `after_` columns.
+def with_images(log: DataFrame, entities: Sequence[Entity]) -> DataFrame:
+    """The entities' log rows, in one pass, with the `images` of each in a column named for it.
 
-    The id comes from the record's key rather than from an image, so tombstones keep it. A value
-    that is absent or does not fit its type is null. `keep` names further columns to carry along.
+    That column is null in the rows of the other entities.
     """
-    parsed = in_topics(log, [entity]).withColumn("images", images(entity.columns))
-    typed = (
-        convert(f"images.{side}.{name}", kind).alias(f"{side}_{name}")
+    topic = F.col("kafka_topic")
+    parsed = {
+        entity.table: F.when(topic == own_topic, images(entity.columns))
+        for entity, own_topic in zip(entities, topics_of(log.sparkSession, entities))
+    }
+    return in_topics(log, entities).withColumns(parsed)
+
+
+def typed_member(entity: Entity, side: str, name: str) -> Column:
+    """One member of a result of `with_images`; null if it is absent or does not fit its type."""
+    return convert(f"{entity.table}.{side}.{name}", entity.columns[name])
+
+
+def typed_members(entity: Entity) -> list[Column]:
+    """Every `typed_member` of the entity, named `before_<column>` and `after_<column>`."""
+    return [
+        typed_member(entity, side, name).alias(f"{side}_{name}")
         for side in SIDES
-        for name, kind in entity.columns.items()
-    )
-    return parsed.select(key_id().alias(entity.key), *typed, "op", "is_tombstone", *LINEAGE, *keep)
+        for name in entity.columns
+    ]
+
+
+def stage(log: DataFrame, entity: Entity) -> DataFrame:
+    """Every record of the entity, tombstones included, with both images as typed columns.
+
+    The id comes from the record's key rather than from an image, so tombstones keep it.
+    """
+    parsed = with_images(log, [entity])
+    return parsed.select(key_id().alias(entity.key), *typed_members(entity), *RECORD_COLUMNS)
 
 
 def keyed_changes(log: DataFrame, entity: Entity) -> DataFrame:

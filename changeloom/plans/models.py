@@ -19,8 +19,7 @@ from changeloom.entities import (
     PRODUCTS,
     Entity,
 )
-from changeloom.frames import union_all
-from changeloom.operators import facts, misfits, staging
+from changeloom.operators import checked_staging, facts, staging
 from changeloom.operators.calendar import DateRange, dim_date
 from changeloom.operators.history import dimension
 from changeloom.operators.state import advance_state, current_state, latest_state
@@ -158,27 +157,27 @@ class Build(Mapping[str, DataFrame]):
 class CheckedBuild(Build):
     """A build that also finds the values that do not fit their type.
 
-    That takes both images of every record, so each record is parsed once into scratch space and
-    all relations are derived from there.
+    That takes both images of every record, so the log is read and parsed once into scratch space
+    and all relations are derived from there.
     """
 
     def staged(self, entity: Entity) -> DataFrame:
-        return self._parsed(entity).drop(*misfits.MISFIT_NOTES)
+        return checked_staging.staged_part(self._parsed(), entity)
 
     def events(self, entity: Entity) -> DataFrame:
-        return staging.staged_events(self._parsed(entity), entity)
+        return staging.staged_events(self[entity.staged], entity)
 
     def state(self, entity: Entity) -> DataFrame:
         return latest_state(self[entity.events], entity)
 
     def unconvertible_values(self) -> DataFrame:
-        return union_all(misfits.listed_misfits(self._parsed(entity)) for entity in ENTITIES)
+        return checked_staging.listed_misfits(self._parsed())
 
-    def _parsed(self, entity: Entity) -> DataFrame:
-        return self._once(
-            f"parsed_{entity.table}",
-            lambda: materialize(misfits.stage_noting_misfits(self.log, entity)),
-        )
+    def _parsed(self) -> DataFrame:
+        def parse() -> DataFrame:
+            return materialize(checked_staging.stage_all(self.log), partition_by=["kafka_topic"])
+
+        return self._once("parsed", parse)
 
 
 class LaterBuild(Build):

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from changeloom.operators import delivery, images, misfits, offsets, search
+from changeloom.operators import checked_staging, delivery, images, offsets, search
 from changeloom.queries.workspace import stored_log
 from changeloom.sources.dataset import Dataset
 from changeloom.topics import in_topics
@@ -60,7 +60,7 @@ def approx_changed_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unconvertible_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Values in row images that do not fit their column's type and would fail a build."""
-    return misfits.unconvertible_values(stored_log(spark, data_dir))
+    return checked_staging.unconvertible_values(stored_log(spark, data_dir))
 
 
 def image_field_drift(spark: SparkSession, data_dir: str) -> DataFrame:

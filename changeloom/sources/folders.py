@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 from dataclasses import dataclass
@@ -89,9 +89,9 @@ class Folder:
         finally:
             stream.close()
 
-    def store(self, rows: DataFrame) -> DataFrame:
+    def store(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Write `rows` into this folder, which must be new, and read them back."""
-        rows.write.option(_MARK_COMPLETE, True).parquet(self.path)
+        rows.write.option(_MARK_COMPLETE, True).parquet(self.path, partitionBy=list(partition_by))
         return self.spark.read.schema(rows.schema).parquet(self.path)
 
     def is_complete(self) -> bool:
@@ -136,9 +136,9 @@ def scratch_scope() -> Iterator[None]:
             files.cancelDeleteOnExit(path)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute `rows` once into shared scratch space, where they outlive any executor."""
-    return (Folder.scratch(rows.sparkSession, "interim") / "rows").store(rows)
+    return (Folder.scratch(rows.sparkSession, "interim") / "rows").store(rows, partition_by)
 
 
 def _shared_root(spark: SparkSession) -> str:

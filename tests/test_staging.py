@@ -6,7 +6,7 @@ from decimal import Decimal
 import pytest
 
 from changeloom.entities import ENTITIES, ORDER_ITEMS, ORDERS, PRODUCTS
-from changeloom.operators.misfits import unconvertible_values
+from changeloom.operators.checked_staging import stage_all, staged_part, unconvertible_values
 from changeloom.operators.staging import entity_events, stage, staged_events
 from changeloom.schemas import LOG_COLUMNS
 from changeloom.settings import DATABASE
@@ -136,6 +136,8 @@ def test_events_take_one_whole_image_and_leave_out_tombstones(spark):
 @pytest.mark.parametrize("entity", ENTITIES, ids=lambda entity: entity.table)
 def test_events_are_the_same_from_the_log_and_from_staging(spark, entity):
     log = log_of(spark, unruly_changes(seed=1, count=200))
-    direct, via_staging = entity_events(log, entity), staged_events(stage(log, entity), entity)
+    staged = staged_part(stage_all(log), entity)
+    assert bag(staged) == bag(stage(log, entity))
+    direct, via_staging = entity_events(log, entity), staged_events(staged, entity)
     assert direct.dtypes == via_staging.dtypes
     assert bag(direct) == bag(via_staging)

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -43,18 +41,20 @@ def stream_broker(
 
     Spark's Kafka connector must be on the class path.
     """
-    options = broker_options(servers, topics_of(spark), records_per_batch)
+    options = broker_options(spark, servers, records_per_batch)
     return from_broker_columns(spark.readStream.format("kafka").options(**options).load())
 
 
 def broker_options(
-    servers: str, topics: Iterable[str], records_per_batch: int | None
+    spark: SparkSession, servers: str, records_per_batch: int | None
 ) -> dict[str, str]:
+    """The options for Spark's Kafka source."""
     options = {
         "kafka.bootstrap.servers": servers,
-        "subscribe": ",".join(topics),
+        "subscribe": ",".join(topics_of(spark)),
         "startingOffsets": "earliest",
-        # A hot key lives in one broker partition; this reads such a partition in several tasks.
+        # A hot key lives in one broker partition; these read such a partition in several tasks.
+        "minPartitions": str(spark.sparkContext.defaultParallelism),
         "maxRecordsPerPartition": "500000",
     }
     if records_per_batch:

@@ -5,7 +5,7 @@ from threading import Event
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from changeloom.entities import PRODUCTS
+from changeloom.entities import ENTITIES, PRODUCTS
 from changeloom.plans.intake import store_batch
 from changeloom.plans.rejects import Quarantine, Reject
 from changeloom.schemas import WIRE_COLUMNS
@@ -154,9 +154,9 @@ def test_hourly_counts_hold_under_redelivery_lateness_and_a_rewind(spark, tmp_pa
 
 
 def test_a_broker_is_read_from_its_earliest_offsets_into_wire_records(spark):
-    options = broker_options("broker.example:9092", ["a", "b"], records_per_batch=10)
-    expected = {"subscribe": "a,b", "startingOffsets": "earliest", "maxOffsetsPerTrigger": "10"}
-    assert expected.items() <= options.items()
+    options = broker_options(spark, "broker.example:9092", records_per_batch=10)
+    assert options["subscribe"].split(",") == [topic(entity) for entity in ENTITIES]
+    assert (options["startingOffsets"], options["maxOffsetsPerTrigger"]) == ("earliest", "10")
     place = "topic string, partition int, offset bigint"
     schema = f"key binary, value binary, {place}, timestamp timestamp"
     records = from_broker_columns(frame(spark, schema, [(b"k", None, "a", 1, 2, at(3))]))

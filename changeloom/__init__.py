@@ -9,6 +9,7 @@ tables, type 2 dimensions and facts that point at the versions valid at their ti
 - `operators`: DataFrame-in, DataFrame-out transforms, checks and audits.
 - `plans`: batch jobs that store, build, test and merge.
 - `streaming`: ingestion and the tables that follow it.
+- `jobs`: first load, refresh and other chains of those steps.
 - `queries`: every job and report as a function of a session and a data folder.
 - `cli`: the command line.
 """

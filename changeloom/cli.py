@@ -14,12 +14,12 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from changeloom import jobs
 from changeloom.entities import CUSTOMERS, PRODUCTS
 from changeloom.operators.calendar import DateRange
 from changeloom.operators.encode import SnapshotPoint
-from changeloom.plans import loads
 from changeloom.plans.audit_reports import SEEDED_ROWS, source_audit_report
-from changeloom.plans.merges import HistoryTable, PaymentFactTable, StateTables
+from changeloom.plans.merges import HistoryTable, PaymentFactTable, StateTables, Upkeep
 from changeloom.plans.models import TABLES
 from changeloom.plans.quality import quality_report
 from changeloom.plans.rejects import Quarantine, Reject
@@ -55,7 +55,8 @@ def ingest(spark: SparkSession, args: Namespace) -> bool:
     """Stream records into the log; fail if a partition is stopped."""
     ingestion = _ingestion(spark, args)
     for kind, path in args.maintain:
-        ingestion.maintain(_MAINTAINABLE[kind](spark, path))
+        bookmarks = Folder(spark, path) / "bookmarks" / kind
+        ingestion.maintain(Upkeep(_MAINTAINABLE[kind](spark, path), bookmarks))
     _wait(ingestion.start(args.interval))
     return _report_stops(ingestion.stops)
 
@@ -75,14 +76,14 @@ def build(spark: SparkSession, args: Namespace) -> bool:
 
 def build_table(spark: SparkSession, args: Namespace) -> bool:
     """Rebuild one relation alone, replacing the table in a folder."""
-    loads.rebuild_table(_log(spark, args).read(), args.name, args.table, _days(args))
+    jobs.rebuild_table(_log(spark, args).read(), args.name, args.table, _days(args))
     return True
 
 
 def refresh(spark: SparkSession, args: Namespace) -> bool:
     """Drain the waiting records into the log, then build."""
     warehouse = Warehouse(spark, args.warehouse)
-    stops, verdict = loads.refresh(_ingestion(spark, args), warehouse, _days(args))
+    stops, verdict = jobs.refresh(_ingestion(spark, args), warehouse, _days(args))
     return all([_report_stops(stops), _report_verdict(verdict, warehouse)])
 
 
@@ -90,7 +91,7 @@ def bootstrap(spark: SparkSession, args: Namespace) -> bool:
     """Load a snapshot of the source tables into the log, then build."""
     tables, warehouse = Dataset(spark, args.data).sources(), Warehouse(spark, args.warehouse)
     point = SnapshotPoint(args.lsn, args.tx_id, args.taken_at)
-    verdict = loads.bootstrap(tables, point, _log(spark, args), warehouse, _days(args))
+    verdict = jobs.bootstrap(tables, point, _log(spark, args), warehouse, _days(args))
     return _report_verdict(verdict, warehouse)
 
 
@@ -115,7 +116,7 @@ def replay(spark: SparkSession, args: Namespace) -> bool:
 
 def publish_edits(spark: SparkSession, args: Namespace) -> bool:
     """Write typed product edits as wire records into a folder that can be ingested."""
-    loads.publish_edits(Dataset(spark, args.data).edits(PRODUCTS), PRODUCTS, args.outbox)
+    jobs.publish_edits(Dataset(spark, args.data).edits(PRODUCTS), PRODUCTS, args.outbox)
     return True
 
 

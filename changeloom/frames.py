@@ -6,7 +6,7 @@ import json
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from changeloom.schemas import ddl
@@ -50,6 +50,17 @@ def computed_once(rows: DataFrame, name: str, *steps: Column) -> DataFrame:
     return rows.withColumn(name, F.explode_outer(F.array(name)))
 
 
+def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """The last row of each key by the ascending expressions `order`. Null is a key too.
+
+    Spark plans this as a group limit on both sides of the shuffle, so each input partition sends
+    one row per key and a hot key never gathers in one task.
+    """
+    last_first = Window.partitionBy(*keys).orderBy(*(F.expr(term).desc() for term in order))
+    ranked = rows.withColumn("_rank", F.row_number().over(last_first))
+    return ranked.where("_rank = 1").drop("_rank")
+
+
 def splittable(rows: DataFrame) -> DataFrame:
     """Put this between a join and a grouping on the same key, if that key may be hot.
 

@@ -11,9 +11,8 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from changeloom.frames import labelled, union_all
+from changeloom.frames import labelled, last_per_key, union_all
 from changeloom.functions.amounts import exact_difference, exact_sum
-from changeloom.operators.sequences import last_per_key
 
 
 def audit_row_counts(tables: Mapping[str, DataFrame], expected: Mapping[str, int]) -> DataFrame:

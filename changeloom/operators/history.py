@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from changeloom.entities import Entity
-from changeloom.operators.sequences import Sequences, last_per_key
+from changeloom.frames import last_per_key
+from changeloom.operators.sequences import Sequences
 from changeloom.schemas import IDENTITY, LOG_ORDER
 
 VALIDITY = ("valid_from", "valid_to", "is_current")

@@ -8,10 +8,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from changeloom.entities import ENTITIES, TEXT, TIME, Entity
-from changeloom.frames import computed_once, spread
+from changeloom.frames import computed_once, last_per_key, spread
 from changeloom.functions.conversions import convert, key_id
 from changeloom.functions.documents import envelope
-from changeloom.operators.sequences import Sequences, last_per_key
+from changeloom.operators.sequences import Sequences
 from changeloom.operators.staging import SIDES, images, typed_member, with_images
 from changeloom.schemas import IDENTITY
 from changeloom.topics import by_topic, in_topics

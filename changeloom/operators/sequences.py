@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from changeloom.frames import computed_once, has_small_input, join_nulls_equal
+from changeloom.frames import computed_once, has_small_input, join_nulls_equal, last_per_key
 from changeloom.functions.bisection import rank_steps
 from changeloom.settings import SLICE_ROWS
 
@@ -29,17 +29,6 @@ _HOT_SAMPLES = 5
 _MAX_CUTS = 20_000
 
 
-def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """The last row of each key by the ascending expressions `order`. Null is a key too.
-
-    Spark plans this as a group limit on both sides of the shuffle, so each input partition sends
-    one row per key and a hot key never gathers in one task.
-    """
-    last_first = Window.partitionBy(*keys).orderBy(*(F.expr(term).desc() for term in order))
-    ranked = rows.withColumn("_rank", F.row_number().over(last_first))
-    return ranked.where("_rank = 1").drop("_rank")
-
-
 @dataclass(frozen=True, eq=False)
 class Sequences:
     """A way to walk rows in the ascending expressions `order` within the columns `keys`.

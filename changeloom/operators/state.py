@@ -13,9 +13,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from changeloom.entities import Entity
-from changeloom.frames import computed_once
+from changeloom.frames import computed_once, last_per_key
 from changeloom.functions.clock import instant_literal
-from changeloom.operators.sequences import last_per_key
 from changeloom.operators.staging import keyed_changes, remaining_image, typed_events
 from changeloom.schemas import LOG_ORDER
 

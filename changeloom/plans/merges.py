@@ -21,7 +21,7 @@ from changeloom.operators.revision import horizons, revised_versions
 from changeloom.operators.staging import entity_events, keyed_changes
 from changeloom.operators.state import advance_state, current_state
 from changeloom.session import run_together
-from changeloom.sources.folders import materialize
+from changeloom.sources.folders import Folder, materialize
 from changeloom.sources.tables import Table
 
 
@@ -35,6 +35,37 @@ class Mergeable(Protocol):
         """Bring the table up to date with further log rows, of any topic."""
 
 
+class Upkeep:
+    """Keeps a table in step with a log, even across runs that stored rows without it.
+
+    The highest log id that the table has taken is kept in the folder `bookmarks`, as a file's name.
+    """
+
+    def __init__(self, table: Mergeable, bookmarks: Folder) -> None:
+        self.table = table
+        self._bookmarks = bookmarks
+        noted = (name.removeprefix("id=") for name in bookmarks.names() if name.startswith("id="))
+        self._taken = max(map(int, noted), default=None)
+
+    def catch_up(self, log: DataFrame) -> None:
+        """Write the table from the whole `log` if it is new, or else merge what it has missed."""
+        highest = _highest_id(log)
+        if self._taken is None:
+            self._note(highest)
+        self.table.start(log)
+        if self._taken < highest:
+            self.take(log.where(F.col("id") > self._taken))
+
+    def take(self, new_rows: DataFrame) -> None:
+        self.table.merge(new_rows)
+        self._note(_highest_id(new_rows))
+
+    def _note(self, highest: int) -> None:
+        if self._taken is None or self._taken < highest:
+            self._bookmarks.write_text(f"id={highest}", "")
+            self._taken = highest
+
+
 class StateTable:
     """An entity's current state. A change replaces a stored row only if it is later in the log."""
 
@@ -156,5 +187,9 @@ class PaymentFactTable:
         return fct_payments(payments, fct_orders(orders, customers, calendar), customers, calendar)
 
 
+def _highest_id(log_rows: DataFrame) -> int:
+    return log_rows.selectExpr("coalesce(max(id), 0)").first()[0]
+
+
 def _changed_ids(new_rows: DataFrame, entity: Entity) -> DataFrame:
     return keyed_changes(new_rows, entity).select(entity.key)

@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from changeloom.entities import MONEY, PRODUCTS, TIME, Entity
 from changeloom.frames import union_all
 from changeloom.functions.conversions import key_id
+from changeloom.jobs import publish_edits
 from changeloom.operators import decode, encode
 from changeloom.operators.staging import images
 from changeloom.plans.intake import record_outcomes
-from changeloom.plans.loads import publish_edits
 from changeloom.plans.rejects import Quarantine
 from changeloom.queries.workspace import scratch_log, scratch_path, store_waiting
 from changeloom.schemas import IDENTITY, POSITION_COLUMNS

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from changeloom.entities import CUSTOMERS, ORDER_ITEMS, ORDERS, PAYMENTS, PRODUCTS
+from changeloom.jobs import rebuild_table
 from changeloom.operators.staging import entity_events, stage
-from changeloom.plans.loads import rebuild_table
 from changeloom.queries.workspace import scratch_path, stored_log
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from changeloom.entities import CUSTOMERS, ENTITIES, ORDER_ITEMS, ORDERS, PAYMENTS, PRODUCTS, Entity
 from changeloom.frames import labelled, union_all
 from changeloom.operators.compare import merge_actions, restated_keys
-from changeloom.plans.merges import HistoryTable, Mergeable, PaymentFactTable, StateTables
+from changeloom.plans.merges import HistoryTable, Mergeable, PaymentFactTable, StateTables, Upkeep
 from changeloom.plans.models import DIMENSIONS, HEAD_START, LaterBuild
 from changeloom.plans.rejects import RejectPolicy
 from changeloom.queries.workspace import (
@@ -21,6 +21,7 @@ from changeloom.queries.workspace import (
 )
 from changeloom.session import run_together
 from changeloom.sources.dataset import Dataset
+from changeloom.sources.folders import Folder
 from changeloom.streaming.hourly import HourlyChangeCounts
 from changeloom.streaming.ingest import Ingestion
 from changeloom.topics import in_topics
@@ -88,7 +89,8 @@ def restated_fact_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def _follow_stream(spark: SparkSession, data_dir: str, table: Mergeable, *entities: Entity) -> None:
     records = in_topics(Dataset(spark, data_dir).record_stream(), entities)
     log, progress = scratch_log(spark, data_dir), scratch_path(spark, "progress")
-    Ingestion(records, log, progress, RejectPolicy()).maintain(table).drain()
+    upkeep = Upkeep(table, Folder.scratch(spark, "bookmarks"))
+    Ingestion(records, log, progress, RejectPolicy()).maintain(upkeep).drain()
 
 
 def _start_beside_intake(

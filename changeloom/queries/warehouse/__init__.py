@@ -6,8 +6,8 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
+from changeloom import jobs
 from changeloom.entities import ORDER_ITEMS
-from changeloom.plans import loads
 from changeloom.plans.models import TABLES
 from changeloom.plans.quality import quality_report
 from changeloom.plans.warehouse import REPORTS, TEST_RESULTS, Warehouse
@@ -36,14 +36,14 @@ def refresh_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drain the waiting records, rebuild and test; return the published item fact."""
     records, log = Dataset(spark, data_dir).record_stream(), scratch_log(spark, data_dir)
     warehouse = _scratch_warehouse(spark)
-    loads.refresh(Ingestion(records, log, scratch_path(spark, "progress")), warehouse)
+    jobs.refresh(Ingestion(records, log, scratch_path(spark, "progress")), warehouse)
     return warehouse.published().open()[ORDER_ITEMS.fact]
 
 
 def bootstrap_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Snapshot the source tables into an empty log and build from it; return the item fact."""
     log, warehouse = ChangeLog(spark, scratch_path(spark, "log")), _scratch_warehouse(spark)
-    loads.bootstrap(Dataset(spark, data_dir).sources(), FIRST_SNAPSHOT, log, warehouse)
+    jobs.bootstrap(Dataset(spark, data_dir).sources(), FIRST_SNAPSHOT, log, warehouse)
     return warehouse.published().open()[ORDER_ITEMS.fact]
 
 

@@ -16,8 +16,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from changeloom.frames import small_table
-from changeloom.operators.sequences import last_per_key
+from changeloom.frames import last_per_key, small_table
 from changeloom.schemas import LOG_COLUMNS, ddl
 from changeloom.sources.folders import Folder
 
@@ -85,9 +84,9 @@ class ChangeLog:
         return self._scan() if spans is None else within(self._scan(spans), spans)
 
     def next_id(self) -> int:
-        """An id above all that are stored. The log's ids are scanned for it once per writer."""
+        """A positive id above all that are stored. The ids are scanned once per writer."""
         if self._next_id is None:
-            self._next_id = self.read().selectExpr("coalesce(max(id), 0) + 1").first()[0]
+            self._next_id = self.read().selectExpr("greatest(max(id), 0) + 1").first()[0]
         return self._next_id
 
     def append(self, events: DataFrame, spans: Sequence[Span]) -> None:

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from changeloom.plans.intake import Follower, Receipt, store_batch
-from changeloom.plans.merges import Mergeable
+from changeloom.plans.merges import Upkeep
 from changeloom.plans.rejects import Reject, RejectPolicy, StopAtReject
 from changeloom.sources.change_log import ChangeLog
 from changeloom.streaming.runner import StreamJob
@@ -46,10 +46,10 @@ class Ingestion:
         """The partitions that are stopped, each with the offset and reason of its bad record."""
         return self.policy.stops
 
-    def maintain(self, table: Mergeable) -> Ingestion:
-        """Write `table` from the log if it is new, and merge every further batch into it."""
-        table.start(self.log.read())
-        self.followers.append(lambda receipt: table.merge(receipt.events()))
+    def maintain(self, upkeep: Upkeep) -> Ingestion:
+        """Bring a table up to date with the log, and merge every further batch into it."""
+        upkeep.catch_up(self.log.read())
+        self.followers.append(lambda receipt: upkeep.take(receipt.events()))
         return self
 
     def start(self, interval: str | None = None) -> StreamJob:

@@ -7,10 +7,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from changeloom.session import build_session
-from changeloom.settings import LONG_HISTORY, SLICE_ROWS, SMALL_INPUT_BYTES
-
-# With these, a handful of rows makes a key hot.
-EVERY_KEY_HOT = {SLICE_ROWS.name: 2, LONG_HISTORY.name: 1, SMALL_INPUT_BYTES.name: 0}
+from tests.builders import EVERY_KEY_HOT
 
 
 @pytest.fixture(scope="session")

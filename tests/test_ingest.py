@@ -7,9 +7,11 @@ from pyspark.errors import StreamingQueryException
 
 from changeloom.entities import ENTITIES, PRODUCTS
 from changeloom.plans.intake import store_batch
+from changeloom.plans.merges import StateTable, Upkeep
 from changeloom.plans.rejects import Quarantine, Reject
 from changeloom.schemas import WIRE_COLUMNS
 from changeloom.sources.change_log import ChangeLog
+from changeloom.sources.folders import Folder
 from changeloom.sources.records import broker_options, from_broker_columns, stream_files
 from changeloom.streaming import drills
 from changeloom.streaming.hourly import HourlyChangeCounts
@@ -121,6 +123,22 @@ def test_a_request_to_stop_lets_the_batch_in_hand_finish(inbox, restart):
     assert stored(ingestion) == [(0, 0), (0, 1)]
 
 
+def test_a_maintained_table_catches_up_on_runs_without_it(spark, tmp_path, inbox, restart):
+    state = StateTable(spark, str(tmp_path), PRODUCTS)
+
+    def upkeep():
+        return Upkeep(state, Folder(spark, str(tmp_path / "bookmarks")))
+
+    for key in range(3):
+        deliver(inbox, [replace(placed(0, key), key=key)])
+        (restart() if key == 1 else restart().maintain(upkeep())).drain()
+    assert bag(state.read(), "product_id") == bag([(0,), (1,), (2,)])
+
+    written = state.table.folder.names()
+    restart().maintain(upkeep())
+    assert state.table.folder.names() == written
+
+
 def test_the_replay_drill_notices_a_log_that_gains_rows(spark, tmp_path, inbox):
     class LeakyLog(ChangeLog):
         def append(self, events, spans):

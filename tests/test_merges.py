@@ -1,6 +1,7 @@
 """A merged table must equal a rebuild, however the changes were batched, ordered or repeated."""
 
 import random
+from dataclasses import replace
 
 import pytest
 
@@ -55,6 +56,22 @@ def test_history_through_many_small_batches_that_cut_transactions(spark, tmp_pat
         assert bag(history.read()) == bag(dimension(so_far, PRODUCTS))
 
 
+def test_a_history_merge_that_breaks_off_is_completed_by_repeating_it(spark, tmp_path):
+    def break_off(_):
+        raise RuntimeError("lost before the versions were written")
+
+    first = change(PRODUCTS, "c", 1, price=1)
+    created, corrected = delivered([first, replace(change(PRODUCTS, "u", 2, price=2), tx=first.tx)])
+    broken, repeated = (HistoryTable(spark, str(tmp_path), PRODUCTS) for _ in range(2))
+    broken.start(log_of(spark, [created]))
+    broken.table.patch = break_off
+    with pytest.raises(RuntimeError):
+        broken.merge(log_of(spark, [corrected]))
+    assert bag(repeated.read(), "price") == bag([(1,)])
+    repeated.merge(log_of(spark, [corrected]))
+    assert bag(repeated.read(), "price") == bag([(2,)])
+
+
 def test_a_revision_needs_no_event_from_before_its_horizon(spark):
     changes = delivered(change(PRODUCTS, "u", step, price=step // 3) for step in range(30))
 

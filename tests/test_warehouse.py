@@ -1,7 +1,7 @@
 import pytest
 
+from changeloom import jobs
 from changeloom.entities import CUSTOMERS, ORDER_ITEMS, ORDERS, PAYMENTS, PRODUCTS
-from changeloom.plans import loads
 from changeloom.plans.intake import store_batch
 from changeloom.plans.models import Build
 from changeloom.plans.warehouse import TEST_RESULTS, UNCONVERTIBLE_VALUES, Verdict, Warehouse
@@ -69,7 +69,7 @@ def test_an_order_from_the_wire_to_the_marts(spark, tmp_path, log, warehouse):
     for number, (changes, story) in enumerate(DELIVERIES):
         deliver(inbox, delivered(changes, first_offset=10 * number))
         ingestion = Ingestion(stream_files(spark, str(inbox)), log, str(tmp_path / "progress"))
-        assert loads.refresh(ingestion, warehouse) == ([], Verdict(0, 0))
+        assert jobs.refresh(ingestion, warehouse) == ([], Verdict(0, 0))
         warehouse.published().open()
         assert bag(spark.sql(STORY)) == bag([story])
 

@@ -5,9 +5,11 @@ import re
 import pytest
 
 from changeloom.entities import ORDERS, PRODUCTS
-from changeloom.frames import splittable
+from changeloom.frames import splittable, spread
+from changeloom.operators.checked_staging import stage_all, unconvertible_values
 from changeloom.operators.decode import invalid_records
 from changeloom.operators.history import dimension
+from changeloom.operators.images import before_image_breaks
 from changeloom.operators.staging import entity_events, stage
 from changeloom.operators.state import current_state
 from changeloom.plans.audit_reports import source_audit_report
@@ -63,6 +65,19 @@ def test_the_topic_reaches_the_scan_and_payloads_are_read_only_if_needed(spark,
         assert "event_payload" not in plan_of(query(spark, data.path))
 
 
+def test_work_on_all_topics_reads_the_log_once(data, plan_of):
+    for operator in (stage_all, unconvertible_values, before_image_breaks):
+        assert plan_of(operator(data.log())).count("FileScan") == 1
+
+
+def test_only_input_that_would_leave_cores_idle_is_spread(spark, plan_of):
+    def is_spread(size):
+        return "Exchange" in plan_of(spread(spark.range(size // 8)))
+
+    has_spare_cores = spark.sparkContext.defaultParallelism > 1
+    assert [is_spread(1 << bits) for bits in (10, 21, 40)] == [False, has_spare_cores, False]
+
+
 def test_a_hot_key_is_split_when_it_joins_an_aggregate(spark, configure, plan_of):
     configure(
         {

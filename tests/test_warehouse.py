@@ -8,7 +8,7 @@ from changeloom.plans.warehouse import TEST_RESULTS, UNCONVERTIBLE_VALUES, Verdi
 from changeloom.sources.change_log import ChangeLog
 from changeloom.sources.records import stream_files
 from changeloom.streaming.ingest import Ingestion
-from tests.builders import Change, bag, change, deliver, delivered, records_of
+from tests.builders import Change, bag, change, deliver, delivered, log_of, records_of
 
 STORY = """
     SELECT o.status, buyer.first_name AS ordered_as, i.line_amount, listed.price,
@@ -97,6 +97,20 @@ def test_a_failed_build_is_published_with_its_faults(spark, log, warehouse):
     assert bag(misfits, "field_name", "raw_value") == bag([("total_amount", "NAN")])
 
 
+def test_a_failed_step_is_tried_once_and_fails_all_that_need_it(spark, tmp_path):
+    attempts = []
+
+    class BrokenBuild(Build):
+        def events(self, entity):
+            attempts.append(entity)
+            raise OSError("the log is unreadable")
+
+    build = BrokenBuild(log_of(spark, []), str(tmp_path), to_store=())
+    with pytest.raises(OSError, match="unreadable"):
+        build.each(ORDERS.fact, PAYMENTS.fact)
+    assert attempts == [CUSTOMERS]
+
+
 def test_a_build_that_breaks_off_is_never_seen(spark, log, warehouse):
     with pytest.raises(FileNotFoundError):
         warehouse.published()

@@ -10,12 +10,13 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from changeloom.schemas import ddl
-from changeloom.settings import SMALL_INPUT_BYTES
 
 _MORE_THAN_ANY_SHUFFLE = 1 << 24
 # The fewest bytes that Spark gives a task to read, and the fewest that are worth a task to parse.
 _SMALLEST_SPLIT = 4 << 20
 _SMALLEST_SHARE = 128 << 10
+# The most alternatives in a condition that a scan is to test each row and each page against.
+_MAX_BOXES = 32
 
 
 def union_all(frames: Iterable[DataFrame], fill: bool = False) -> DataFrame:
@@ -83,6 +84,25 @@ def with_keys_of(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> Dat
     return join_nulls_equal(rows, splittable(others.select(*keys).distinct()), keys, "left_semi")
 
 
+def any_of_boxes(columns: Sequence[str], boxes: Iterable[Sequence[tuple[int, int]]]) -> str:
+    """A SQL condition that reaches the scan and holds at least within each of the `boxes`.
+
+    A box has an inclusive range for each of the integer `columns`. Where there are very many,
+    neighbours are replaced by the box around them.
+    """
+    boxes = sorted(boxes)
+    step = len(boxes) // _MAX_BOXES + 1
+    alternatives = (
+        " AND ".join(
+            f"{column} >= {min(lows)} AND {column} <= {max(highs)}"
+            for column, ranges in zip(columns, zip(*boxes[first : first + step]))
+            for lows, highs in [zip(*ranges)]
+        )
+        for first in range(0, len(boxes), step)
+    )
+    return f"({' OR '.join(alternatives) or 'false'})"
+
+
 def input_bytes(rows: DataFrame) -> int:
     """The size of all that `rows` are read from, as far as Spark knows it without running a job."""
     scans = rows._jdf.queryExecution().analyzed().collectLeaves()
@@ -94,8 +114,3 @@ def spread(rows: DataFrame) -> DataFrame:
     size, cores = input_bytes(rows), rows.sparkSession.sparkContext.defaultParallelism
     readers, workers = size // _SMALLEST_SPLIT + 1, min(cores, size // _SMALLEST_SHARE)
     return rows.repartition(workers) if workers >= 2 * readers else rows
-
-
-def has_small_input(*frames: DataFrame) -> bool:
-    """Whether all that the frames read is too small for a hot key to matter."""
-    return sum(map(input_bytes, frames)) < SMALL_INPUT_BYTES.get(frames[0].sparkSession)

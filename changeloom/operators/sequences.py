@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from changeloom.frames import computed_once, has_small_input, join_nulls_equal, last_per_key
+from changeloom.frames import computed_once, join_nulls_equal, last_per_key
 from changeloom.functions.bisection import rank_steps
 from changeloom.settings import SLICE_ROWS
 
@@ -48,8 +48,6 @@ class Sequences:
 
         `order` must yield integers, booleans or text, and should tell a key's rows apart.
         """
-        if has_small_input(rows):
-            return cls(keys, order)
         points = rows.select(_point(keys, order)).select("_point.*")
         cuts = _sample_of_hot_keys(points)
         if not cuts:

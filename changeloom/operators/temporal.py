@@ -4,6 +4,9 @@ Joining on the key alone compares every fact with every version of that key, whi
 a key that is both popular and often changed. So each key with a long history gets a ruler that
 divides time into cells of a few versions each. A version is filed under every cell that it touches,
 a fact looks into its own cell only, and the cells spread the key's facts over many tasks.
+
+A popular key with a short history has a single cell. Each join here shuffles both of its sides and
+no later step relies on that, so Spark splits such a key's facts under its default settings.
 """
 
 from __future__ import annotations
@@ -13,7 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from changeloom.frames import computed_once, has_small_input, splittable
+from changeloom.frames import computed_once, splittable
 from changeloom.functions.bisection import rank_steps
 from changeloom.settings import LONG_HISTORY
 from changeloom.sources.folders import materialize
@@ -40,19 +43,19 @@ def point_in_time_join(
         f"coalesce(unix_micros(valid_to), {_OPEN_END}) - 1 AS _last",
         *columns,
     ).where("_key IS NOT NULL AND _start <= _last")
-    probes = facts.withColumn("_time", F.unix_micros(at))
+    probes = splittable(facts).withColumn("_time", F.unix_micros(at))
     matches = F.expr(f"{key} = _key AND _time BETWEEN _start AND _last")
 
-    rulers = None if has_small_input(facts, history) else _rulers(spans)
+    rulers = _rulers(spans)
     if rulers is not None:
-        ruled = spans.join(rulers, "_key", "left")
+        ruled = splittable(spans.join(rulers, "_key", "left"))
         bounded = _with_cell(_with_cell(ruled, "_first_cell", "_start"), "_last_cell", "_last")
         cells = F.explode(F.sequence("_first_cell", "_last_cell")).alias("_cell")
         spans = bounded.select(*spans.columns, cells)
-        ruled = probes.join(rulers.withColumnRenamed("_key", key), key, "left")
+        ruled = splittable(probes.join(rulers.withColumnRenamed("_key", key), key, "left"))
         probes = _with_cell(ruled, "_own_cell", "_time")
         matches &= F.col("_cell") == F.col("_own_cell")
-    return probes.join(spans, matches, "left").select(*facts.columns, *columns)
+    return splittable(probes.join(spans, matches, "left").select(*facts.columns, *columns))
 
 
 def _rulers(spans: DataFrame) -> DataFrame | None:

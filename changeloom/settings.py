@@ -29,5 +29,6 @@ SCHEMA = Setting("spark.changeloom.schema", "public")
 SLICE_ROWS = Setting("spark.changeloom.sliceRows", 20_000)
 # A key with more versions than this is joined through time cells instead of version by version.
 LONG_HISTORY = Setting("spark.changeloom.longHistory", 512)
-# Input files smaller than this in total are not searched for hot keys.
-SMALL_INPUT_BYTES = Setting("spark.changeloom.smallInputBytes", 16 << 20)
+# A stream's batch holds at most this much for each core: bytes of files, or records of a broker.
+BATCH_BYTES_PER_CORE = Setting("spark.changeloom.batchBytesPerCore", 32 << 20)
+BATCH_RECORDS_PER_CORE = Setting("spark.changeloom.batchRecordsPerCore", 250_000)

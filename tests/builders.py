@@ -18,10 +18,10 @@ from pyspark.sql.types import StructType
 
 from changeloom.entities import CUSTOMERS, ENTITIES, ORDER_ITEMS, ORDERS, PAYMENTS, PRODUCTS, Entity
 from changeloom.schemas import LOG_COLUMNS, WIRE_COLUMNS, ddl
-from changeloom.settings import LONG_HISTORY, SLICE_ROWS, SMALL_INPUT_BYTES
+from changeloom.settings import LONG_HISTORY, SLICE_ROWS
 
 # With these settings, a handful of rows makes a key hot.
-EVERY_KEY_HOT = {SLICE_ROWS.name: 2, LONG_HISTORY.name: 1, SMALL_INPUT_BYTES.name: 0}
+EVERY_KEY_HOT = {SLICE_ROWS.name: 2, LONG_HISTORY.name: 1}
 
 
 def at(hours: float) -> datetime:

@@ -4,7 +4,6 @@ from datetime import datetime, timedelta, timezone
 import pytest
 
 from changeloom.operators.temporal import point_in_time_join
-from changeloom.settings import SMALL_INPUT_BYTES
 from tests.builders import at, bag, frame
 
 FACTS = "fact int, key bigint, time timestamp"
@@ -60,9 +59,8 @@ def test_join_equals_trying_every_version(spark, either_plan, seed):
     assert joined(spark, facts, history) == bag(expected)
 
 
-def test_a_key_with_very_many_facts_and_versions_is_not_joined_pair_by_pair(spark, configure):
+def test_a_key_with_very_many_facts_and_versions_is_not_joined_pair_by_pair(spark):
     """Pair by pair this is 160 billion comparisons, and the test would not end."""
-    configure({SMALL_INPUT_BYTES.name: 0})
     steps = spark.range(400_000).selectExpr("id", "id DIV 400000 AS key")
     history = steps.selectExpr(
         "key",

@@ -15,10 +15,18 @@ from changeloom.functions.documents import member_text
 _SHAPES = {
     ID: r"^-?\d+\z",
     COUNT: r"^-?\d+\z",
-    MONEY: r"^-?\d+(?:\.\d+)?(?:[eE][-+]?\d{1,3})?\z",
-    TIME: r"^\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d+)?(?:Z|[-+]\d\d(?::?\d\d)?)\z",
+    MONEY: r"^[-+]?(?:\d++\.?\d*+|\.\d++)(?:[eE][-+]?0*\d{1,3})?\z",
+    TIME: r"^\d{4}-\d\d-\d\dT(?!24)\d\d:\d\d:\d\d(?:\.\d+)?(?:Z|[-+]\d\d(?::?\d\d)?)\z",
 }
 
+# Any ISO 8601 time with a zone, with or without separators. The groups are the year; month and day,
+# day of the year, or week and weekday; hour, minute and second; a fraction of the last; the zone.
+_ISO_TIME = (
+    r"^(\d{4})-?(?:(\d\d)-?(\d\d)|(\d{3})|W(\d\d)-?([1-7]))"
+    r"T([01]\d|2[0-3]|24(?=[0:.,]*[-+Z]))(?::?([0-5]\d)(?::?([0-5]\d))?)?(?:[.,](\d+))?"
+    r"(Z|[-+]\d\d(?::?\d\d)?)\z"
+)
+
 # Nearly every key is spelled like this, and cutting out its digits is far cheaper than parsing it.
 _IS_PLAIN_KEY = r"""event_key RLIKE r'^\{"id": ?(?:0|-?[1-9]\d*)\}\z'"""
 _PLAIN_KEY_DIGITS = "ltrim(substring(event_key, 7, octet_length(event_key) - 7))"
@@ -28,7 +36,8 @@ def convert(text: str, kind: str) -> Column:
     """The column `text` as a value of the Spark type `kind`; null if it does not fit."""
     if kind == TEXT:
         return F.col(text)
-    return F.expr(f"IF({text} RLIKE r'{_SHAPES[kind]}', try_cast({text} AS {kind}), NULL)")
+    rare = _iso_time(text) if kind == TIME else "NULL"
+    return F.expr(f"IF({text} RLIKE r'{_SHAPES[kind]}', try_cast({text} AS {kind}), {rare})")
 
 
 def key_text() -> Column:
@@ -42,5 +51,28 @@ def key_id() -> Column:
     return _plain_key_or(digits).try_cast(ID)
 
 
+def _iso_time(text: str) -> str:
+    """SQL for the instant that `text` spells in any form of `_ISO_TIME`; a cast reads only one."""
+    year, month, day, ordinal, week, weekday, hour, minute, second, fraction, zone = (
+        f"part[{group}]" for group in range(11)
+    )
+    counted = f"date({year}) + (int({ordinal}) - 1)"
+    monday = f"next_day(date({year}) - 4, 'MON') + 7 * (int({week}) - 1)"
+    date = f"""CASE
+        WHEN {month} != '' THEN concat_ws('-', {year}, {month}, {day})
+        WHEN {ordinal} != '' THEN IF(year({counted}) = int({year}), string({counted}), NULL)
+        WHEN weekofyear({monday}) = int({week}) THEN string({monday} + (int({weekday}) - 1))
+    END"""
+    seconds = f"int('0' || {hour}) * 3600L + int('0' || {minute}) * 60 + int('0' || {second})"
+    unit = f"CASE '' WHEN {minute} THEN 3600000000 WHEN {second} THEN 60000000 ELSE 1000000 END"
+    rest = f"bigint(CAST('0.' || left({fraction}, 12) AS decimal(12,12)) * {unit})"
+    midnight = f"unix_micros(try_cast(concat({date}, 'T00:00:00', {zone}) AS timestamp))"
+    groups = ";".join(f"${group}" for group in range(1, 12))
+    return f"""IF({text} RLIKE r'{_ISO_TIME}', transform(
+        array(split(regexp_replace({text}, r'{_ISO_TIME}', '{groups}'), ';')),
+        part -> timestamp_micros({midnight} + ({seconds}) * 1000000 + {rest})
+    )[0], NULL)"""
+
+
 def _plain_key_or(parsed: Column) -> Column:
     return F.when(F.expr(_IS_PLAIN_KEY), F.expr(_PLAIN_KEY_DIGITS)).otherwise(parsed)

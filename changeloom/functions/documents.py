@@ -2,17 +2,18 @@
 
 Spark's readers are lenient in ways that would let a damaged record through: they ignore whatever
 follows the first value, and return what they had read of a broken document. So a marker is put at
-the very end of each text, where the parser finds it only if the text was one complete value.
+the very end of each text, where the parser finds it only if the text was one complete value. The
+marker is drawn at random for each expression and never leaves it, so no text can bring its own.
 """
 
 from __future__ import annotations
 
+import secrets
 from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_MARKER = "_end_of_text"
 _STRICT_OPTIONS = (
     "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',"
     " 'columnNameOfCorruptRecord', '_fault')"
@@ -22,9 +23,13 @@ _STRICT_OPTIONS = (
 _STRING_OR_FRACTION = r'"((?:[^"\\]++|\\.)*+)"|(-?\d++[.eE][-+\deE]++)'
 # Spark reads such a number through a double, so as text `5.00` comes out like this: `5.0`.
 _RESPELLED = r'^"?-?(?:\d++\.\d|Infinity)'
+# The double can only change an amount's cents by landing on a half, and then shows more decimals.
+_BEYOND_CENTS = r"\.\d{3}|E"
 
 
-def envelope(text: str, payload: str, verbatim: Sequence[str] = ()) -> Column:
+def envelope(
+    text: str, payload: str, verbatim: Sequence[str] = (), amounts: Sequence[str] = ()
+) -> Column:
     """Parse the column `text`, a record's key or value, whose `payload` has the given Spark type.
 
     The result is null unless the text is exactly one JSON value, and otherwise a struct of
@@ -32,16 +37,17 @@ def envelope(text: str, payload: str, verbatim: Sequence[str] = ()) -> Column:
     leaves its neighbours intact.
 
     Members at the dotted `verbatim` paths within the payload keep their spelling even if they are
-    numbers. An ordinary document is parsed once; only one with a misfit or such a number is looked
-    at again.
+    numbers, and those at `amounts` keep every digit that decides their cents. An ordinary document
+    is parsed once; only one with a misfit or such a number is looked at again.
     """
-    schema = f"payload {payload}, {_MARKER} boolean, _fault string"
+    marker = _new_marker()
+    schema = f"payload {payload}, {marker} boolean, _fault string"
     # The marker becomes the last member. Working on bytes spares counting the text's characters.
-    last_member = f"""binary(',"{_MARKER}":true}}')"""
+    last_member = f"""binary(',"{marker}":true}}')"""
     marked = f"string(overlay(binary({text}) PLACING {last_member} FROM octet_length({text})))"
     content = "parsed.payload"
-    if verbatim:
-        respelled = " OR ".join(f"{content}.{path} RLIKE r'{_RESPELLED}'" for path in verbatim)
+    if signs := dict.fromkeys(verbatim, _RESPELLED) | dict.fromkeys(amounts, _BEYOND_CENTS):
+        respelled = " OR ".join(f"{content}.{path} RLIKE r'{sign}'" for path, sign in signs.items())
         content = f"IF({respelled}, from_json({_quoted(text)}, '{schema}').payload, {content})"
     # The one-element array gives the parse a name, so that it runs once however often it is used.
     return F.expr(f"""
@@ -49,7 +55,7 @@ def envelope(text: str, payload: str, verbatim: Sequence[str] = ()) -> Column:
             array(from_json(
                 IF(endswith({text}, '}}'), {marked}, {text}), '{schema}', {_STRICT_OPTIONS}
             )),
-            parsed -> CASE WHEN parsed._fault IS NULL AND parsed.{_MARKER} OR {_is_json(text)}
+            parsed -> CASE WHEN parsed._fault IS NULL AND parsed.{marker} OR {_is_json(text)}
                 THEN struct({content} AS payload, parsed._fault IS NOT NULL AS has_misfit)
             END
         )[0]""")
@@ -88,8 +94,13 @@ def is_integer_or_null(text: str, path: str) -> Column:
 
 
 def _is_json(text: str) -> str:
-    pair = f"""try_parse_json(concat('[', {text}, ',"{_MARKER}"]'))"""
-    return f"(try_variant_get({pair}, '$[1]', 'string') <=> '{_MARKER}')"
+    marker = _new_marker()
+    pair = f"""try_parse_json(concat('[', {text}, ',"{marker}"]'))"""
+    return f"(try_variant_get({pair}, '$[1]', 'string') <=> '{marker}')"
+
+
+def _new_marker() -> str:
+    return f"_end_{secrets.token_hex(12)}"
 
 
 def _quoted(text: str) -> str:

@@ -47,8 +47,12 @@ def stage_all(log: DataFrame) -> DataFrame:
 
 def staged_part(staged: DataFrame, entity: Entity) -> DataFrame:
     """One entity's rows from a result of `stage_all`, as `staging.stage` gives them."""
-    key = F.col("key_id").alias(entity.key)
-    return in_topics(staged, [entity]).select(key, f"{entity.staged}.*", *RECORD_COLUMNS)
+    return in_topics(staged, [entity]).selectExpr(*staged_columns(entity))
+
+
+def staged_columns(entity: Entity) -> list[str]:
+    """The columns of a `staged_part`, as SQL."""
+    return [f"key_id AS {entity.key}", f"{entity.staged}.*", *RECORD_COLUMNS]
 
 
 def listed_misfits(noted: DataFrame) -> DataFrame:

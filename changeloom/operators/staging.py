@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from changeloom.entities import TEXT, Entity
+from changeloom.entities import MONEY, TEXT, Entity
 from changeloom.functions.conversions import convert, key_id
 from changeloom.functions.documents import envelope
 from changeloom.schemas import LINEAGE, ddl
@@ -17,13 +17,18 @@ SIDES = ("before", "after")
 # What a staged record copies from the log.
 RECORD_COLUMNS = ("op", "is_tombstone", *LINEAGE)
 
+_IS_DELETED = "op = 'd' AS is_deleted"
+
 
 def images(columns: Mapping[str, str], sides: Sequence[str] = SIDES) -> Column:
     """A log row's images: one struct per side, with `columns` as unconverted text."""
     image = f"struct<{ddl(dict.fromkeys(columns, TEXT))}>"
-    texts = [f"{side}.{name}" for side in sides for name, kind in columns.items() if kind == TEXT]
+    texts, amounts = (
+        [f"{side}.{name}" for side in sides for name in columns if columns[name] == kind]
+        for kind in (TEXT, MONEY)
+    )
     payload = f"struct<{ddl(dict.fromkeys(sides, image))}>"
-    return envelope("event_payload", payload, verbatim=texts)["payload"]
+    return envelope("event_payload", payload, texts, amounts)["payload"]
 
 
 def remaining_image(entity: Entity) -> Column:
@@ -85,19 +90,16 @@ def entity_events(log: DataFrame, entity: Entity) -> DataFrame:
 
 def typed_events(changes: DataFrame, entity: Entity, keep: Sequence[str] = ()) -> DataFrame:
     """Events from `keyed_changes` that have been given their `remaining_image` as `image`."""
-    values = {name: convert(f"image.{name}", kind) for name, kind in entity.columns.items()}
-    return _as_events(changes, entity, values, keep)
+    values = (convert(f"image.{name}", kind).alias(name) for name, kind in entity.columns.items())
+    return changes.select(entity.key, *values, "op", F.expr(_IS_DELETED), *LINEAGE, *keep)
 
 
 def staged_events(staged: DataFrame, entity: Entity) -> DataFrame:
     """The same rows as `entity_events`, from records that are staged already."""
-    values = {name: F.expr(f"IF(op = 'd', before_{name}, after_{name})") for name in entity.columns}
-    return _as_events(staged.where("NOT is_tombstone"), entity, values)
+    return staged.where("NOT is_tombstone").selectExpr(*event_columns(entity))
 
 
-def _as_events(
-    changes: DataFrame, entity: Entity, values: Mapping[str, Column], keep: Sequence[str] = ()
-) -> DataFrame:
-    typed = (value.alias(name) for name, value in values.items())
-    is_deleted = F.expr("op = 'd' AS is_deleted")
-    return changes.select(entity.key, *typed, "op", is_deleted, *LINEAGE, *keep)
+def event_columns(entity: Entity) -> list[str]:
+    """The columns of `staged_events`, as SQL."""
+    values = (f"IF(op = 'd', before_{name}, after_{name}) AS {name}" for name in entity.columns)
+    return [entity.key, *values, "op", _IS_DELETED, *LINEAGE]

@@ -13,6 +13,7 @@ from changeloom.settings import DATABASE
 from tests.builders import Change, bag, change, frame, image, log_of, unruly_changes
 
 NOON = datetime(2025, 1, 2, 12, 0, 0, 123456, timezone.utc)
+EARLY = datetime(2026, 1, 2, 3, 4, 5, tzinfo=timezone.utc)
 
 # For each column, members as they are spelled in JSON and what they convert to.
 CONVERSIONS = {
@@ -23,6 +24,15 @@ CONVERSIONS = {
         '"1.005"': Decimal("1.01"),
         '"-1.005"': Decimal("-1.01"),
         '"9999999999.99"': Decimal("9999999999.99"),
+        '"+5.00"': Decimal("5.00"),
+        '".50"': Decimal("0.50"),
+        '"5."': Decimal("5.00"),
+        '"1.00499999999999999999"': Decimal("1.00"),
+        "1.00499999999999999999": Decimal("1.00"),
+        "-12345678.00499999999999": Decimal("-12345678.00"),
+        "1.005": Decimal("1.01"),
+        '"."': None,
+        '"+-1"': None,
         '"9999999999.995"': None,
         "100000000000.50": None,
         '"NAN"': None,
@@ -34,6 +44,22 @@ CONVERSIONS = {
         '"2025-01-02T12:00:00.123456Z"': NOON,
         '"2025-01-02T17:30:00.123456+05:30"': NOON,
         '"2025-01-02T07:00:00-05"': NOON.replace(microsecond=0),
+        '"2026-01-02T03:04Z"': EARLY.replace(second=0),
+        '"2026-01-02T03:04+02:00"': EARLY.replace(hour=1, second=0),
+        '"20260102T030405Z"': EARLY,
+        '"20260102T083405+0530"': EARLY,
+        '"2026-01-02T03:04:05,5Z"': EARLY.replace(microsecond=500_000),
+        '"2026-01-02T03Z"': EARLY.replace(minute=0, second=0),
+        '"2026-01-02T03:04.25Z"': EARLY.replace(second=15),
+        '"2026-01-02T03,5Z"': EARLY.replace(minute=30, second=0),
+        '"2026-002T03:04:05Z"': EARLY,
+        '"2026-W01-5T03:04:05Z"': EARLY,
+        '"2026-01-01T24:00:00Z"': EARLY.replace(hour=0, minute=0, second=0),
+        '"2026-01-01T24:00:01Z"': None,
+        '"2026-366T03:04:05Z"': None,
+        '"2025-W53-1T03:04:05Z"': None,
+        '"20260230T0304Z"': None,
+        '"2026-01-02T03:04"': None,
         '"2025-01-02T12:00:00"': None,
         '"2025-02-30T12:00:00Z"': None,
         '"infinity"': None,
@@ -89,6 +115,8 @@ def test_a_malformed_document_gives_nulls_but_a_misshapen_member_spares_the_rest
         sound[:-1]: None,
         sound + "}": None,
         sound + sound: None,
+        sound[:-1] + ',"_end_of_text":true} junk': None,
+        sound + ',"_end_of_text"': None,
         sound.replace("null", "nul"): None,
         sound.replace('"Lamp"', "'Lamp'"): None,
         f"[{sound}]": None,

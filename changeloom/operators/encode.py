@@ -17,6 +17,11 @@ from changeloom.topics import topic_of
 # A snapshot is numbered in this many interleaved lanes, so that no task has to number it all.
 _SNAPSHOT_LANES = 8192
 
+# A broker's partitions are never negative. Each other origin of records has its own part of those.
+SNAPSHOT_PARTITIONS = range(-1, -1 - 2**30, -1)
+CORRECTION_PARTITIONS = range(-1 - 2**30, -1 - 3 * 2**29, -1)
+EDIT_PARTITIONS = range(-1 - 3 * 2**29, -1 - 2**31, -1)
+
 
 @dataclass(frozen=True)
 class SnapshotPoint:
@@ -26,10 +31,13 @@ class SnapshotPoint:
     tx_id: int
     taken_at: datetime
 
-    @property
-    def partition(self) -> int:
-        """A partition number of this snapshot's own. It is negative, unlike any of a broker."""
-        return -1 - self.lsn % (2**31 - 1)
+    def position(self) -> dict[str, Column]:
+        """The `source_` columns of a change at this point."""
+        return {
+            "source_lsn": F.lit(self.lsn).cast("bigint"),
+            "source_tx_id": F.lit(self.tx_id).cast("bigint"),
+            "source_ts": instant_literal(self.taken_at),
+        }
 
 
 def wire_value(column: str, kind: str) -> Column:
@@ -46,10 +54,7 @@ def snapshot_changes(table: DataFrame, entity: Entity, point: SnapshotPoint) ->
         F.lit("r").alias("op"),
         F.lit(None).cast(f"struct<{ddl(entity.columns)}>").alias("before_row"),
         F.struct(*entity.columns).alias("after_row"),
-        F.lit(point.lsn).cast("bigint").alias("source_lsn"),
-        F.lit(point.tx_id).cast("bigint").alias("source_tx_id"),
-        instant_literal(point.taken_at).alias("source_ts"),
-    )
+    ).withColumns(point.position())
 
 
 def encode_changes(changes: DataFrame, entity: Entity, is_snapshot: bool = False) -> DataFrame:
@@ -90,29 +95,47 @@ def snapshot_records(table: DataFrame, entity: Entity, point: SnapshotPoint) ->
 
     Offsets depend on the table's ids alone, so loading a snapshot again gives the same identities.
     """
-    lane = F.pmod(F.xxhash64(entity.key), F.lit(_SNAPSHOT_LANES))
-    place = F.row_number().over(Window.partitionBy(lane).orderBy(entity.key)).cast("bigint") - 1
-    placed = snapshot_changes(table, entity, point).withColumns(
-        {"kafka_partition": F.lit(point.partition), "kafka_offset": place * _SNAPSHOT_LANES + lane}
-    )
+    placed = _numbered(snapshot_changes(table, entity, point), entity, point, SNAPSHOT_PARTITIONS)
     return _as_wire_records(encode_changes(placed, entity, is_snapshot=True))
 
 
+def correction_records(corrections: DataFrame, entity: Entity, point: SnapshotPoint) -> DataFrame:
+    """Changes, at most one per id, as wire records at `point`. A delete gets no tombstone."""
+    changes = corrections.withColumns(point.position())
+    placed = _numbered(changes, entity, point, CORRECTION_PARTITIONS)
+    return _as_wire_records(encode_changes(placed, entity).where("NOT is_tombstone"))
+
+
 def edit_records(edits: DataFrame, entity: Entity, partitions: int = 4) -> DataFrame:
     """Numbered edits with the columns of a wire record added.
 
-    A row's edits share a partition and follow `edit_id`. Each edit owns two offsets, and the
-    second is for its tombstone, so edits published in separate runs never collide.
+    A row's edits share one of the `EDIT_PARTITIONS` and follow `edit_id`. Each edit owns two
+    offsets, and the second is for its tombstone. So an edit has the same identity in every run, and
+    no other edit, snapshot or broker record has it.
     """
     placed = encode_changes(edits, entity).withColumns(
         {
-            "kafka_partition": F.pmod(F.hash(entity.key), F.lit(partitions)),
+            "kafka_partition": EDIT_PARTITIONS[0] - F.pmod(F.hash(entity.key), F.lit(partitions)),
             "kafka_offset": F.expr("2 * edit_id + int(is_tombstone)"),
         }
     )
     return _as_wire_records(placed)
 
 
+def _numbered(
+    changes: DataFrame, entity: Entity, point: SnapshotPoint, partitions: range
+) -> DataFrame:
+    """Give changes offsets in the one of `partitions` that belongs to their `point`."""
+    lane = F.pmod(F.xxhash64(entity.key), F.lit(_SNAPSHOT_LANES))
+    place = F.row_number().over(Window.partitionBy(lane).orderBy(entity.key)).cast("bigint") - 1
+    return changes.withColumns(
+        {
+            "kafka_partition": F.lit(partitions[point.lsn % len(partitions)]),
+            "kafka_offset": place * _SNAPSHOT_LANES + lane,
+        }
+    )
+
+
 def _object(**members: Column) -> Column:
     return F.struct(*(value.alias(name) for name, value in members.items()))
 

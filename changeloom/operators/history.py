@@ -15,6 +15,7 @@ from changeloom.operators.sequences import Sequences
 from changeloom.schemas import IDENTITY, LOG_ORDER
 
 VALIDITY = ("valid_from", "valid_to", "is_current")
+VERSION_START = "IF(op = 'r', created_at, source_ts)"
 
 
 def dimension(events: DataFrame, entity: Entity) -> DataFrame:
@@ -62,7 +63,7 @@ def add_validity(events: DataFrame, lives: Sequences) -> DataFrame:
     A snapshot shows a row that existed before capture began, so it is dated back to the row's
     creation and older facts can find it.
     """
-    dated = events.withColumn("valid_from", F.expr("IF(op = 'r', created_at, source_ts)"))
+    dated = events.withColumn("valid_from", F.expr(VERSION_START))
     return lives.with_next(dated, "following", ["valid_from"]).selectExpr(
         "* EXCEPT (following)",
         "following.valid_from AS valid_to",

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -15,10 +16,10 @@ from changeloom.operators.decode import REJECTION_REASONS, accepted_events, insp
 from changeloom.plans.rejects import Reject, RejectPolicy
 from changeloom.schemas import IDENTITY, PARTITION
 from changeloom.session import run_together
-from changeloom.sources.change_log import ChangeLog, Span, within
+from changeloom.sources.change_log import ChangeLog, ConcurrentAppend, Span, within
+from changeloom.sources.folders import materialize
 
-# One tally per broker partition is collected, as many as Spark's own record of progress holds.
-MAX_PARTITIONS = 200_000
+logger = logging.getLogger(__name__)
 
 _COUNT_COLUMNS = {
     "kafka_topic": "string",
@@ -44,7 +45,7 @@ class Receipt:
     """What became of a batch.
 
     Its `accepted` events within `spans` are now in the log. Those within `held_spans` lie behind
-    their partition's stop.
+    their partition's stop. The rows that it added, and no others, have their id in `new_ids`.
     """
 
     log: ChangeLog
@@ -52,18 +53,15 @@ class Receipt:
     tallies: Sequence[Tally]
     spans: Sequence[Span]
     held_spans: Sequence[Span]
-    first_new_id: int
+    new_ids: range
 
     def events(self) -> DataFrame:
-        """The batch's appended rows as the log holds them, even if an earlier attempt stored them.
-
-        Tables that follow the log merge these, so a failure after the append loses no change.
-        """
+        """The batch's appended rows as the log holds them, whoever stored them."""
         return self.log.appended(self.spans)
 
     def inserted(self) -> DataFrame:
         """The rows that this very attempt added to the log."""
-        return self.events().where(F.col("id") >= self.first_new_id)
+        return self.events().where(F.col("id").between(self.new_ids.start, self.new_ids.stop - 1))
 
     def outcomes(self) -> DataFrame:
         """Per partition: records `delivered`, `rejected`, `held_back`, `inserted`, `duplicates`."""
@@ -92,23 +90,51 @@ def store_batch(
     """Validate `records`, append the valid ones that the log lacks, then call the `followers`.
 
     Every step can be repeated, so a batch that fails anywhere is completed by running it again.
+    Each record is parsed once, into shared scratch space; no executor holds on to the batch.
     """
     policy = policy or RejectPolicy()
-    inspected = inspect_records(records).persist()
-    try:
-        tallies, first_new_id = run_together(log.spark, lambda: _tally(inspected), log.next_id)
-        earliest = [tally.first_reject for tally in tallies if tally.first_reject]
-        policy.handle(inspected.where("reason IS NOT NULL"), earliest)
-        valid = [tally.valid for tally in tallies if tally.valid]
-        spans, held_spans = _split_at_stops(valid, policy.stops)
-        accepted = accepted_events(inspected)
-        log.append(accepted, spans)
-        receipt = Receipt(log, accepted, tallies, spans, held_spans, first_new_id)
-        for follower in followers:
-            follower(receipt)
-        return receipt
-    finally:
-        inspected.unpersist()
+
+    def validate() -> tuple[DataFrame, list[Tally]]:
+        inspected = materialize(inspect_records(records))
+        return inspected, _tally(inspected)
+
+    (inspected, tallies), _ = run_together(log.spark, validate, log.next_id)
+    _hand_over_rejects(inspected, tallies, policy)
+    own_rejects = {tally.first_reject for tally in tallies}
+    for stop in overtaken([stop for stop in policy.stops if stop in own_rejects], log):
+        logger.warning("%s partition %d already holds rows from its stop at %d on", *stop[:3])
+    valid = [tally.valid for tally in tallies if tally.valid]
+    spans, held_spans = _split_at_stops(valid, policy.stops)
+    accepted = accepted_events(inspected)
+    new_ids = _append_in_turn(log, accepted, spans)
+    receipt = Receipt(log, accepted, tallies, spans, held_spans, new_ids)
+    for follower in followers:
+        follower(receipt)
+    return receipt
+
+
+def store_encoded(records: DataFrame, log: ChangeLog) -> None:
+    """Append records that this library encoded, in one pass that keeps no copy of them.
+
+    None should fail validation, so one that does fails the append and nothing is stored.
+    """
+    ends = records.groupBy(*PARTITION).agg(F.min("kafka_offset"), F.max("kafka_offset"))
+    failure = F.expr("IF(reason IS NULL, reason, raise_error('cannot store a record: ' || reason))")
+    events = accepted_events(inspect_records(records).withColumn("reason", failure))
+    _append_in_turn(log, events, [Span(*row) for row in ends.collect()])
+
+
+def look_for_stops(records: DataFrame, policy: RejectPolicy) -> None:
+    """Validate `records` and let the `policy` see their rejects, but store nothing."""
+    inspected = inspect_records(records)
+    _hand_over_rejects(inspected, _tally(inspected), policy)
+
+
+def overtaken(stops: Sequence[Reject], log: ChangeLog) -> list[Reject]:
+    """The `stops` that came too late: offsets from theirs on had been appended already."""
+    onward = [Span(stop.topic, stop.partition, stop.offset, 2**63 - 1) for stop in stops]
+    passed = {span[:2] for span in log.overlap(onward)} if stops else set()
+    return [stop for stop in stops if stop[:2] in passed]
 
 
 def record_outcomes(records: DataFrame, gained: DataFrame, quarantined: DataFrame) -> DataFrame:
@@ -131,7 +157,22 @@ def record_outcomes(records: DataFrame, gained: DataFrame, quarantined: DataFram
     return union_all([set_aside, in_log], fill=True)
 
 
+def _append_in_turn(log: ChangeLog, events: DataFrame, spans: Sequence[Span]) -> range:
+    """Append until not refused. Each refusal means that another writer has got its batch in."""
+    while True:
+        try:
+            return log.append(events, spans)
+        except ConcurrentAppend as refusal:
+            logger.warning("%s; trying again", refusal)
+
+
+def _hand_over_rejects(inspected: DataFrame, tallies: list[Tally], policy: RejectPolicy) -> None:
+    earliest = [tally.first_reject for tally in tallies if tally.first_reject]
+    policy.handle(inspected.where("reason IS NOT NULL"), earliest)
+
+
 def _tally(inspected: DataFrame) -> list[Tally]:
+    """One tally per broker partition, as many as Spark's own record of progress holds."""
     # Reasons are numbered because an aggregate over text would make Spark sort the whole batch.
     marked = inspected.select(
         *PARTITION,
@@ -147,9 +188,6 @@ def _tally(inspected: DataFrame) -> list[Tally]:
         F.min("rejected_offset"),
         F.coalesce(F.min_by("number", "rejected_offset"), F.min("number")),
     )
-    rows = counted.orderBy(*PARTITION).limit(MAX_PARTITIONS + 1).collect()
-    if len(rows) > MAX_PARTITIONS:
-        raise ValueError(f"a batch may not span more than {MAX_PARTITIONS} broker partitions")
     return [
         Tally(
             topic,
@@ -159,7 +197,7 @@ def _tally(inspected: DataFrame) -> list[Tally]:
             None if first is None else Span(topic, partition, first, last),
             Reject(topic, partition, offset, REJECTION_REASONS[number - 1]) if rejected else None,
         )
-        for topic, partition, delivered, rejected, first, last, offset, number in rows
+        for topic, partition, delivered, rejected, first, last, offset, number in counted.collect()
     ]
 
 

@@ -6,6 +6,7 @@ are split into batches, ordered or repeated. A merge that breaks off is complete
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import partial
 from typing import Protocol
 
@@ -13,14 +14,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changeloom.entities import CUSTOMERS, ENTITIES, ORDERS, PAYMENTS, Entity
-from changeloom.frames import union_all, with_keys_of
+from changeloom.frames import splittable, union_all, with_keys_of
 from changeloom.operators.calendar import DateRange, dim_date
+from changeloom.operators.compare import differing_rows
 from changeloom.operators.facts import fct_orders, fct_payments
 from changeloom.operators.history import as_dimension, versions
-from changeloom.operators.revision import horizons, revised_versions
+from changeloom.operators.revision import Revision, horizons, recent_events, stored_tail
 from changeloom.operators.staging import entity_events, keyed_changes
 from changeloom.operators.state import advance_state, current_state
+from changeloom.plans.intake import Receipt
 from changeloom.session import run_together
+from changeloom.sources.change_log import ChangeLog
 from changeloom.sources.folders import Folder, materialize
 from changeloom.sources.tables import Table
 
@@ -36,7 +40,7 @@ class Mergeable(Protocol):
 
 
 class Upkeep:
-    """Keeps a table in step with a log, even across runs that stored rows without it.
+    """Keeps a table in step with a log, whatever other runs and other writers store in it.
 
     The highest log id that the table has taken is kept in the folder `bookmarks`, as a file's name.
     """
@@ -47,18 +51,24 @@ class Upkeep:
         noted = (name.removeprefix("id=") for name in bookmarks.names() if name.startswith("id="))
         self._taken = max(map(int, noted), default=None)
 
-    def catch_up(self, log: DataFrame) -> None:
+    def catch_up(self, log: ChangeLog) -> None:
         """Write the table from the whole `log` if it is new, or else merge what it has missed."""
-        highest = _highest_id(log)
+        highest = log.next_id() - 1
+        rows = log.read().where(F.col("id") <= highest)
         if self._taken is None:
             self._note(highest)
-        self.table.start(log)
+        self.table.start(rows)
         if self._taken < highest:
-            self.take(log.where(F.col("id") > self._taken))
+            self.table.merge(rows.where(F.col("id") > self._taken))
+            self._note(highest)
 
-    def take(self, new_rows: DataFrame) -> None:
-        self.table.merge(new_rows)
-        self._note(_highest_id(new_rows))
+    def follow(self, receipt: Receipt) -> None:
+        """Merge a batch that has just been stored, and anything stored since the one before."""
+        if self._taken != receipt.new_ids.start - 1:
+            self.catch_up(receipt.log)
+        elif receipt.new_ids:
+            self.table.merge(receipt.inserted())
+            self._note(receipt.new_ids[-1])
 
     def _note(self, highest: int) -> None:
         if self._taken is None or self._taken < highest:
@@ -71,14 +81,14 @@ class StateTable:
 
     def __init__(self, spark: SparkSession, path: str, entity: Entity) -> None:
         self.entity = entity
-        self.table = Table(spark, f"{path}/{entity.current}", [entity.key])
+        self.table = Table(spark, f"{path}/{entity.current}", [entity.key], [entity.key])
 
     def start(self, log: DataFrame) -> None:
         if not self.table.exists():
             self.table.replace(current_state(log, self.entity))
 
     def merge(self, new_rows: DataFrame) -> None:
-        touched = self.table.matching(_changed_ids(new_rows, self.entity), [self.entity.key])
+        touched = self.table.matching(_changed_ids(new_rows, self.entity))
         self.table.patch(advance_state(touched, entity_events(new_rows, self.entity), self.entity))
 
     def read(self) -> DataFrame:
@@ -126,8 +136,9 @@ class HistoryTable:
 
     def __init__(self, spark: SparkSession, path: str, entity: Entity) -> None:
         self.entity = entity
-        self.events = Table(spark, f"{path}/{entity.events}")
-        self.table = Table(spark, f"{path}/{entity.dimension}", [entity.key])
+        place = [entity.key, "source_lsn"]
+        self.events = Table(spark, f"{path}/{entity.events}", order=place)
+        self.table = Table(spark, f"{path}/{entity.dimension}", place, place)
 
     def start(self, log: DataFrame) -> None:
         if not self.table.exists():
@@ -135,21 +146,34 @@ class HistoryTable:
             self.table.replace(versions(events, self.entity))
 
     def merge(self, new_rows: DataFrame) -> None:
+        self.apply(self.revise(new_rows))
+
+    def revise(self, new_rows: DataFrame) -> Revision:
+        """Keep the new events, and work out what they do to the versions."""
         # An event that is added twice does no harm: its copies share a transaction and collapse.
         added = self.events.patch(entity_events(new_rows, self.entity))
-        stored = self.table.read()
+        stored = self.table.near(added)
         reach = materialize(horizons(stored, added, self.entity))
-        # Events are stored roughly in log order, so this bound lets the scan skip the older files.
-        oldest, lsn = reach.agg(F.min("horizon")).first()[0], F.col("source_lsn")
-        recent = self.events.read().where(lsn.isNull() | (lsn >= oldest))
-        self.table.patch(revised_versions(stored, recent, reach, self.entity))
+        tail, events = run_together(
+            self.table.spark,
+            partial(materialize, stored_tail(stored, reach, self.entity)),
+            partial(self.events.near, reach, at_least="horizon"),
+        )
+        return Revision(self.entity, tail, recent_events(events, reach, self.entity))
+
+    def apply(self, revision: Revision) -> None:
+        self.table.patch(revision.versions(), removed=revision.withdrawn())
 
     def read(self) -> DataFrame:
         return as_dimension(self.table.read(), self.entity)
 
 
 class PaymentFactTable:
-    """The payment fact, with the payments, orders and customer history that it is made from."""
+    """The payment fact, with the payments, orders and customer history that it is made from.
+
+    Two indexes lead from a changed order or customer to its payments. They only ever grow: an entry
+    that no longer holds just makes a payment be looked at in vain.
+    """
 
     def __init__(self, spark: SparkSession, path: str, days: DateRange = DateRange()) -> None:
         self.spark = spark
@@ -157,38 +181,65 @@ class PaymentFactTable:
         self.payments = StateTable(spark, path, PAYMENTS)
         self.orders = StateTable(spark, path, ORDERS)
         self.customers = HistoryTable(spark, path, CUSTOMERS)
-        self.table = Table(spark, f"{path}/{PAYMENTS.fact}", [PAYMENTS.key])
-        self._inputs: tuple[Mergeable, ...] = (self.payments, self.orders, self.customers)
+        self.table = Table(spark, f"{path}/{PAYMENTS.fact}", [PAYMENTS.key], [PAYMENTS.key])
+        self._by_order = Table(spark, f"{path}/payments_by_order", order=[ORDERS.key])
+        self._by_customer = Table(
+            spark, f"{path}/payments_by_customer", order=[CUSTOMERS.key, "paid_at"]
+        )
 
     def start(self, log: DataFrame) -> None:
         if not self.table.exists():
-            run_together(self.spark, *(partial(table.start, log) for table in self._inputs))
-            self.table.replace(self._facts(self.payments.read(), self.orders.read()))
+            inputs = (self.payments, self.orders, self.customers)
+            run_together(self.spark, *(partial(table.start, log) for table in inputs))
+            facts = materialize(self._facts(*(table.read() for table in inputs)))
+            self._index(facts, Table.replace)
+            self.table.replace(facts)
 
     def merge(self, new_rows: DataFrame) -> None:
-        """Restate the payments that changed, or whose order or whose order's customer did."""
-        run_together(self.spark, *(partial(table.merge, new_rows) for table in self._inputs))
-
-        def affected(entity: Entity, state: DataFrame, parent_ids: DataFrame) -> DataFrame:
-            children = with_keys_of(state, parent_ids.dropna(), parent_ids.columns)
-            return _changed_ids(new_rows, entity).unionByName(children.select(entity.key))
-
-        orders, payments = self.orders.read(), self.payments.read()
-        order_ids = affected(ORDERS, orders, _changed_ids(new_rows, CUSTOMERS))
-        payment_ids = affected(PAYMENTS, payments, order_ids)
-        restated = materialize(with_keys_of(payments, payment_ids, [PAYMENTS.key]))
-        self.table.patch(self._facts(restated, with_keys_of(orders, restated, [ORDERS.key])))
+        """Restate the payments that change, by themselves or through their order or customer."""
+        _, _, revision = run_together(
+            self.spark,
+            partial(self.payments.merge, new_rows),
+            partial(self.orders.merge, new_rows),
+            partial(self.customers.revise, new_rows),
+        )
+        suspects = materialize(self._suspects(new_rows, revision))
+        payments = materialize(self.payments.table.matching(suspects))
+        orders = materialize(self.orders.table.matching(payments))
+        history = materialize(revision.applied_to(self.customers.table.matching(orders)))
+        facts = materialize(self._facts(payments, orders, as_dimension(history, CUSTOMERS)))
+        differing = differing_rows(self.table.matching(suspects), facts)
+        restated = materialize(with_keys_of(facts, differing, [PAYMENTS.key]))
+        self._index(restated, Table.patch)
+        self.table.patch(restated)
+        # This comes last, so that a merge that breaks off finds the same revision again.
+        self.customers.apply(revision)
 
     def read(self) -> DataFrame:
         return self.table.read()
 
-    def _facts(self, payments: DataFrame, orders: DataFrame) -> DataFrame:
-        customers, calendar = self.customers.read(), dim_date(self.spark, self.days)
-        return fct_payments(payments, fct_orders(orders, customers, calendar), customers, calendar)
+    def _suspects(self, new_rows: DataFrame, revision: Revision) -> DataFrame:
+        """Payments that changed, are of a changed order, or are not before a customer's change."""
+        effects = materialize(revision.earliest_effects())
+        paid = splittable(self._by_customer.near(effects, "since").join(effects, CUSTOMERS.key))
+        found = (
+            _changed_ids(new_rows, PAYMENTS),
+            self._by_order.matching(_changed_ids(new_rows, ORDERS)),
+            paid.where("paid_at >= since"),
+        )
+        return union_all(rows.select(PAYMENTS.key) for rows in found)
 
+    def _index(self, facts: DataFrame, write: Callable[[Table, DataFrame], DataFrame]) -> None:
+        timed = facts.withColumn("paid_at", F.unix_micros("payment_created_at"))
+        writes = (
+            partial(write, index, timed.dropna(subset=index.order)[[*index.order, PAYMENTS.key]])
+            for index in (self._by_order, self._by_customer)
+        )
+        run_together(self.spark, *writes)
 
-def _highest_id(log_rows: DataFrame) -> int:
-    return log_rows.selectExpr("coalesce(max(id), 0)").first()[0]
+    def _facts(self, payments: DataFrame, orders: DataFrame, customers: DataFrame) -> DataFrame:
+        calendar = dim_date(self.spark, self.days)
+        return fct_payments(payments, fct_orders(orders, customers, calendar), customers, calendar)
 
 
 def _changed_ids(new_rows: DataFrame, entity: Entity) -> DataFrame:

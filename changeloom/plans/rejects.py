@@ -81,7 +81,7 @@ class Quarantine(RejectPolicy):
     """Each rejected record is kept once at `path`, with its bytes and reason, and stops nothing."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._table = Table(spark, path, max_patches=256)
+        self._table = Table(spark, path, max_patches=64)
 
     def read(self) -> DataFrame:
         if not self._table.exists():

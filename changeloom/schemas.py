@@ -61,6 +61,20 @@ def source_columns(entity: Entity) -> dict[str, str]:
     return {"id": ID, **entity.columns}
 
 
+def dimension_columns(entity: Entity) -> dict[str, str]:
+    """Columns of the entity's type 2 dimension."""
+    return {
+        entity.surrogate_key: "string",
+        entity.key: ID,
+        **{name: entity.columns[name] for name in entity.tracked},
+        f"{entity.singular}_created_at": "timestamp",
+        "is_deleted": "boolean",
+        "valid_from": "timestamp",
+        "valid_to": "timestamp",
+        "is_current": "boolean",
+    }
+
+
 def edit_columns(entity: Entity) -> dict[str, str]:
     """Columns of a table of typed changes that wait to be published."""
     row = f"struct<{ddl(entity.columns)}>"

@@ -1,30 +1,35 @@
-"""The append-only log, which holds each broker identity once.
+"""The append-only log, which holds each broker identity once and gives each row its own id.
 
 Parquet has no unique index, so an append is an anti-join against what is stored. That makes it safe
-against redelivery, a rewound stream and a half-written batch alike. The log is laid out by blocks
-of offsets and by topic, so the anti-join lists and reads only the blocks that a batch touches, and
-its cost does not grow with the log's age. A log must have one writer at a time.
+against redelivery and a rewound stream. Only offsets up to a partition's highest can be stored
+already, so a batch of new offsets reads nothing. Any other reads just its own blocks of its own
+partitions, since the log is laid out by topic, partition and block of offsets.
+
+Any number of writers may append. Each writes its rows to a draft folder, takes the next claim, and
+then moves the files into the log. One that finds the claim taken has checked its rows against an
+outdated log and is refused. One that dies after its claim has its files moved in by the next.
 """
 
 from __future__ import annotations
 
+import operator
 import secrets
-from collections.abc import Sequence
-from itertools import accumulate
+from collections.abc import Iterator, Sequence
+from functools import cached_property, reduce
+from itertools import accumulate, groupby
 from typing import NamedTuple
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from changeloom.frames import last_per_key, small_table
-from changeloom.schemas import LOG_COLUMNS, ddl
-from changeloom.sources.folders import Folder
+from changeloom.frames import any_of_boxes, last_per_key, small_table
+from changeloom.schemas import LOG_COLUMNS, PARTITION, ddl
+from changeloom.sources.claims import Claims
+from changeloom.sources.folders import Draft, Folder
 
 _BLOCK_BITS = 20
-_LAYOUT = ("offset_block", "kafka_topic")
-# Each task writes a file into every block of its batch. A batch with more blocks than this is
-# shuffled by block first, so that the files stay few and large.
-_BLOCKS_PER_TASK = 4
+_LAYOUT = (*PARTITION, "offset_block")
 # The identity with its most selective column first, which makes sorting by it much faster.
 _BY_OFFSET = ["kafka_offset", "kafka_partition", "kafka_topic"]
 
@@ -35,6 +40,10 @@ _IN_SPAN = (
 )
 
 
+class ConcurrentAppend(Exception):
+    """Another writer appended first. Nothing was stored, and the append can be tried again."""
+
+
 class Span(NamedTuple):
     """A range of offsets in one partition, both ends included."""
 
@@ -48,116 +57,197 @@ class Span(NamedTuple):
         return range(self.first >> _BLOCK_BITS, (self.last >> _BLOCK_BITS) + 1)
 
 
+class _Extent(NamedTuple):
+    """Bounds on some log rows: an id above all of theirs, and a span for each partition."""
+
+    next_id: int
+    spans: Sequence[Span]
+
+    @classmethod
+    def of(cls, rows: DataFrame) -> _Extent:
+        ends = F.min("kafka_offset"), F.max("kafka_offset"), F.max("id")
+        found = rows.groupBy(*PARTITION).agg(*ends).collect()
+        return cls(max([0, *(row[-1] for row in found)]) + 1, [Span(*row[:-1]) for row in found])
+
+    @classmethod
+    def from_note(cls, next_id: int, spans: Sequence[Sequence]) -> _Extent:
+        return cls(next_id, [Span(*span) for span in spans])
+
+    def overlap(self, spans: Sequence[Span]) -> list[Span]:
+        """The parts of `spans` that may hold some of these rows."""
+        own = {span[:2]: span for span in self.spans}
+        pairs = ((span, own[span[:2]]) for span in spans if span[:2] in own)
+        shared = (Span(*a[:2], max(a.first, b.first), min(a.last, b.last)) for a, b in pairs)
+        return [span for span in shared if span.first <= span.last]
+
+    def widened(self, next_id: int, spans: Sequence[Span]) -> _Extent:
+        own = {span[:2]: span for span in self.spans}
+        for span in spans:
+            known = own.get(span[:2], span)
+            first, last = min(span.first, known.first), max(span.last, known.last)
+            own[span[:2]] = span._replace(first=first, last=last)
+        return _Extent(next_id, list(own.values()))
+
+
+class _Head(NamedTuple):
+    """The log as of a claim."""
+
+    claim: int
+    own: _Extent
+    archived: _Extent
+
+    @property
+    def next_id(self) -> int:
+        return max(self.own.next_id, self.archived.next_id)
+
+
 def within(rows: DataFrame, spans: Sequence[Span]) -> DataFrame:
     """The rows whose identity lies in one of the `spans`."""
     if not spans:
         return rows.limit(0)
-    # These coarse bounds reach the scan; the join then applies each partition's own.
-    topics, _, firsts, lasts = zip(*spans)
-    nearby = rows.where(
-        F.col("kafka_topic").isin(sorted(set(topics)))
-        & F.col("kafka_offset").between(min(firsts), max(lasts))
-    )
-    bounds = small_table(rows.sparkSession, spans, _SPAN_COLUMNS)
-    return nearby.join(bounds, F.expr(_IN_SPAN), "left_semi")
+
+    def bounds(topic: str, own: Iterator[Span]) -> Column:
+        boxes = [[(span.partition,) * 2, (span.first, span.last)] for span in own]
+        in_box = any_of_boxes(["kafka_partition", "kafka_offset"], boxes)
+        return (F.col("kafka_topic") == topic) & F.expr(in_box)
+
+    # The bounds reach the scan, but are coarse if the spans are very many. The join is exact.
+    by_topic = groupby(sorted(spans), lambda span: span.topic)
+    nearby = rows.where(reduce(operator.or_, (bounds(*group) for group in by_topic)))
+    listed = small_table(rows.sparkSession, spans, _SPAN_COLUMNS)
+    return nearby.join(listed, F.expr(_IN_SPAN), "left_semi")
 
 
 class ChangeLog:
     """The log stored at `path`.
 
     `archive` is an existing Parquet table with the log's columns that holds its beginning. It is
-    read in place and never written, so a log can be taken over without being copied.
+    read in place and must not change, so a log can be taken over without being copied.
     """
 
     def __init__(self, spark: SparkSession, path: str, archive: str | None = None) -> None:
         self.spark = spark
         self.path = path
         self.archive = archive
-        self._next_id: int | None = None
+        self._folder = Folder(spark, path)
+        self._claims = Claims(self._folder / "_claims")
 
     def read(self) -> DataFrame:
         """Every row stored so far. Later appends do not show in the result."""
-        return self._with_archive(self._scan())
+        own = self.appended()
+        return own if self.archive is None else own.unionByName(self._archived())
 
     def appended(self, spans: Sequence[Span] | None = None) -> DataFrame:
         """The rows that are not in the archive: all of them, or those within `spans`."""
-        return self._scan() if spans is None else within(self._scan(spans), spans)
+        topics = self._topic_folders()
+        if spans is None:
+            return self._scan(list(topics.values()))
+        blocks = [
+            partition / name
+            for span in spans
+            if span.topic in topics
+            for partition in [topics[span.topic] / f"kafka_partition={span.partition}"]
+            for name in partition.names()
+            if name.startswith("offset_block=") and int(name.partition("=")[2]) in span.blocks
+        ]
+        return within(self._scan(blocks), spans)
 
     def next_id(self) -> int:
-        """A positive id above all that are stored. The ids are scanned once per writer."""
-        if self._next_id is None:
-            self._next_id = self.read().selectExpr("greatest(max(id), 0) + 1").first()[0]
-        return self._next_id
+        """A positive id above all that are stored. Every row with a lower one can now be read."""
+        return self._head().next_id
+
+    def overlap(self, spans: Sequence[Span]) -> list[Span]:
+        """The parts of `spans` between their partition's lowest and highest appended offsets."""
+        return self._head().own.overlap(spans)
 
-    def append(self, events: DataFrame, spans: Sequence[Span]) -> None:
+    def append(self, events: DataFrame, spans: Sequence[Span]) -> range:
         """Store the decoded `events` within `spans`, one per partition, unless they are stored.
 
         The stored row wins even if the payloads differ. Each span is given a range of new ids and
-        a row's offset picks its id, so a retried task writes the same ids again.
+        a row's offset picks its id, so a retried task writes the same ids again. Returns all those
+        ids, or raises `ConcurrentAppend`.
         """
-        if not spans:
-            return
-        *first_ids, self._next_id = accumulate(
-            (span.last - span.first + 1 for span in spans), initial=self.next_id()
-        )
-        id_ranges = small_table(
-            self.spark,
-            [(*span, first_id) for span, first_id in zip(spans, first_ids)],
-            {**_SPAN_COLUMNS, "_first_id": "bigint"},
-        )
-        numbered = events.join(id_ranges, F.expr(_IN_SPAN)).withColumn(
-            "id", F.expr("_first_id + (kafka_offset - _first)")
-        )
-        stored = within(self._with_archive(self._scan(spans)), spans)
-        new = last_per_key(numbered, _BY_OFFSET, ["id"]).join(stored, _BY_OFFSET, "left_anti")
-        self._write(new.withColumn("ingested_at", F.current_timestamp()), by_block=_is_wide(spans))
+        head = self._head()
+        widths = (span.last - span.first + 1 for span in spans)
+        *first_ids, next_id = accumulate(widths, initial=head.next_id)
+        if spans:
+            id_ranges = small_table(
+                self.spark,
+                [(*span, first_id) for span, first_id in zip(spans, first_ids)],
+                {**_SPAN_COLUMNS, "_first_id": "bigint"},
+            )
+            numbered = events.join(id_ranges, F.expr(_IN_SPAN)).selectExpr(
+                "*", "_first_id + (kafka_offset - _first) AS id", "now() AS ingested_at"
+            )
+            new = last_per_key(numbered, _BY_OFFSET, ["id"])
+            if own := head.own.overlap(spans):
+                new = new.join(self.appended(own), _BY_OFFSET, "left_anti")
+            if archived := head.archived.overlap(spans):
+                new = new.join(within(self._archived(), archived), _BY_OFFSET, "left_anti")
+            self._commit(new, head._replace(own=head.own.widened(next_id, spans)))
+        return range(head.next_id, next_id)
 
     def copy_to(self, path: str) -> ChangeLog:
         """Write the whole log, archive included, as a new log in few large files."""
         if Folder(self.spark, path).names():
             raise FileExistsError(f"{path} is not empty")
-        copy = ChangeLog(self.spark, path)
-        copy._write(self.read(), by_block=True)
+        is_settled = F.col("id") < self.next_id()
+        copy, rows = ChangeLog(self.spark, path), self.read().where(is_settled)
+        copy._commit(rows, copy._head()._replace(own=_Extent.of(rows)))
         return copy
 
-    def _write(self, rows: DataFrame, by_block: bool) -> None:
+    def _head(self) -> _Head:
+        """Read the latest claim, and finish its append if its writer has not."""
+        claim, note = self._claims.latest()
+        if note is None:
+            own = _Extent.of(self.appended()) if self._topic_folders() else _Extent(1, [])
+            return _Head(claim, own, self._archive_extent)
+        (self._folder / "_drafts" / note["draft"]).merge_into(self._folder)
+        is_known = note["archive"] == self._archive_uri()
+        archived = _Extent.from_note(*note["archived"]) if is_known else self._archive_extent
+        return _Head(claim, _Extent.from_note(*note["own"]), archived)
+
+    def _commit(self, rows: DataFrame, head: _Head) -> None:
         block = F.shiftright("kafka_offset", _BLOCK_BITS).alias("offset_block")
-        placed = rows.select(*LOG_COLUMNS, block)
-        if by_block:
-            placed = placed.hint("rebalance", *_LAYOUT, "kafka_partition")
-        (
-            placed.sortWithinPartitions(*_LAYOUT, "kafka_offset")
-            .write.partitionBy(*_LAYOUT)
-            # Under the default attempt number, a commit would also publish the files that a crashed
-            # append left pending, and so store its rows twice.
-            .option("mapreduce.job.application.attempt.id", secrets.randbelow(2**31 - 1) + 1)
-            .parquet(self.path, mode="append")
-        )
-
-    def _scan(self, spans: Sequence[Span] | None = None) -> DataFrame:
-        blocks = [
-            f"{self.path}/{name}"
-            for name in Folder(self.spark, self.path).names()
-            if name.startswith("offset_block=") and (spans is None or _touches(name, spans))
-        ]
-        if not blocks:
+        # Without this shuffle, each task would write a small file into every partition's folder.
+        placed = rows.select(*LOG_COLUMNS, block).hint("rebalance", *_LAYOUT)
+        in_order = placed.sortWithinPartitions(*_LAYOUT, "kafka_offset")
+        draft = Draft.under(self._folder / "_drafts")
+        in_order.write.parquet(draft.path, partitionBy=list(_LAYOUT))
+        note = head._asdict() | {"draft": draft.name, "archive": self._archive_uri()}
+        is_taken = self._claims.take(head.claim + 1, note)
+        if is_taken:
+            draft.merge_into(self._folder)
+        draft.discard()
+        if not is_taken:
+            raise ConcurrentAppend(f"another writer has appended to {self.path}")
+
+    def _topic_folders(self) -> dict[str, Folder]:
+        entries = [name.partition("=") for name in self._folder.names()]
+        if any(column == "offset_block" for column, _, _ in entries):
+            raise ValueError(f"{self.path} is laid out by block; make it the archive of a new log")
+        return {
+            unquote(value): self._folder / f"{column}={value}"
+            for column, _, value in entries
+            if column == "kafka_topic"
+        }
+
+    def _scan(self, folders: Sequence[Folder]) -> DataFrame:
+        if not folders:
             return small_table(self.spark, [], LOG_COLUMNS)
         # Within one query Spark takes two reads of the same folders for the same rows, even if an
         # append lies between them. An option that differs keeps them apart.
         reader = self.spark.read.options(basePath=self.path, snapshot=secrets.token_hex(8))
-        return reader.schema(ddl(LOG_COLUMNS)).parquet(*blocks).selectExpr(*LOG_COLUMNS)
-
-    def _with_archive(self, rows: DataFrame) -> DataFrame:
-        if self.archive is None:
-            return rows
-        return rows.unionByName(self.spark.read.schema(ddl(LOG_COLUMNS)).parquet(self.archive))
-
+        rows = reader.schema(ddl(LOG_COLUMNS)).parquet(*(folder.path for folder in folders))
+        return rows.selectExpr(*LOG_COLUMNS)
 
-def _is_wide(spans: Sequence[Span]) -> bool:
-    blocks = {block for span in spans for block in span.blocks[: _BLOCKS_PER_TASK + 1]}
-    return len(blocks) > _BLOCKS_PER_TASK
+    def _archived(self) -> DataFrame:
+        rows = self.spark.read.schema(ddl(LOG_COLUMNS)).parquet(self.archive)
+        return rows.selectExpr(*LOG_COLUMNS)
 
+    def _archive_uri(self) -> str | None:
+        return self.archive and Folder(self.spark, self.archive).uri
 
-def _touches(block_folder: str, spans: Sequence[Span]) -> bool:
-    block = int(block_folder.partition("=")[2])
-    return any(block in span.blocks for span in spans)
+    @cached_property
+    def _archive_extent(self) -> _Extent:
+        return _Extent(1, []) if self.archive is None else _Extent.of(self._archived())

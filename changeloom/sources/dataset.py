@@ -8,8 +8,16 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from changeloom.entities import ENTITIES, Entity
-from changeloom.schemas import EXPECTATION_COLUMNS, LOG_COLUMNS, ddl, edit_columns, source_columns
+from changeloom.schemas import (
+    EXPECTATION_COLUMNS,
+    LOG_COLUMNS,
+    ddl,
+    dimension_columns,
+    edit_columns,
+    source_columns,
+)
 from changeloom.sources.change_log import ChangeLog
+from changeloom.sources.folders import Folder
 from changeloom.sources.records import read_records, stream_files
 
 
@@ -36,6 +44,14 @@ class Dataset:
         """The subscribed part of `wire_records`, as a stream."""
         return stream_files(self.spark, self._locate("wire_records"))
 
+    def streams_in_order(self) -> bool:
+        """Whether `wire_records` is a single file, which a stream never divides into batches."""
+        return Folder(self.spark, self._locate("wire_records")).is_file()
+
+    def stored_dimension(self, entity: Entity) -> DataFrame:
+        """`stored_dim_<table>`: a dimension that another loader keeps."""
+        return self._read(f"stored_{entity.dimension}", dimension_columns(entity))
+
     def source(self, entity: Entity) -> DataFrame:
         """`src_<table>`: an export of the entity's table in the shop database."""
         return self._read(entity.source, source_columns(entity))

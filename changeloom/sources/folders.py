@@ -10,10 +10,9 @@ from contextlib import contextmanager
 from contextvars import ContextVar
 from dataclasses import dataclass
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
-_MARK_COMPLETE = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
-
 # The scratch folders made so far in the innermost `scratch_scope`.
 _scoped: ContextVar[list[Folder] | None] = ContextVar("scoped_scratch", default=None)
 
@@ -43,10 +42,17 @@ class Folder:
         files.mkdirs(path)
         return self
 
-    def holds(self, name: str) -> bool:
-        files, path = (self / name)._locate()
+    def exists(self) -> bool:
+        files, path = self._locate()
         return files.exists(path)
 
+    def is_file(self) -> bool:
+        files, path = self._locate()
+        return files.isFile(path)
+
+    def holds(self, name: str) -> bool:
+        return (self / name).exists()
+
     def names(self) -> list[str]:
         """The sorted names of the folder's entries; none if it does not exist."""
         files, path = self._locate()
@@ -70,6 +76,22 @@ class Folder:
         if not files.rename(path, target._locate()[1]):
             raise OSError(f"cannot move {self.path} to {target.path}")
 
+    def merge_into(self, target: Folder) -> None:
+        """Move the data files below this folder to the same places below `target`.
+
+        Several processes may do so at once; each file is moved by one of them.
+        """
+        try:
+            if not target.exists():
+                self.move_to(target)
+                return
+            for name in self.names():
+                if not name.startswith(("_", ".")):
+                    (self / name).merge_into(target / name)
+        except (OSError, Py4JJavaError):
+            if self.exists():
+                raise
+
     def write_text(self, name: str, text: str) -> None:
         """Add a small file that appears whole or not at all."""
         draft = self / f".{name}.{uuid.uuid4().hex}"
@@ -91,13 +113,9 @@ class Folder:
 
     def store(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Write `rows` into this folder, which must be new, and read them back."""
-        rows.write.option(_MARK_COMPLETE, True).parquet(self.path, partitionBy=list(partition_by))
+        rows.write.parquet(self.path, partitionBy=list(partition_by))
         return self.spark.read.schema(rows.schema).parquet(self.path)
 
-    def is_complete(self) -> bool:
-        """Whether `store` has finished here."""
-        return self.holds("_SUCCESS")
-
     def size(self) -> int:
         """The bytes in all files below the folder."""
         files, path = self._locate()
@@ -121,6 +139,18 @@ class Folder:
         return folder
 
 
+class Draft(Folder):
+    """A folder with a fresh name, which the process that made it may therefore remove again."""
+
+    @classmethod
+    def under(cls, parent: Folder) -> Draft:
+        return cls(parent.spark, (parent / f"draft-{uuid.uuid4().hex}").path)
+
+    def discard(self) -> None:
+        files, path = self._locate()
+        files.delete(path, True)
+
+
 @contextmanager
 def scratch_scope() -> Iterator[None]:
     """On leaving, remove the scratch folders made inside, so that a stream piles none up."""

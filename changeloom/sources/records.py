@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changeloom.schemas import WIRE_COLUMNS, ddl
+from changeloom.settings import BATCH_BYTES_PER_CORE, BATCH_RECORDS_PER_CORE
 from changeloom.topics import topics_of
 
 
@@ -23,12 +24,14 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
 def stream_files(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
     """The subscribed records in a Parquet file or folder, and in files added to it later.
 
-    Files are taken oldest first. As with a broker, a later batch must not go back behind a record
-    that stops a partition, because rows that are stored stay stored.
+    Files are taken oldest first: `files_per_batch` at a time, or else `BATCH_BYTES_PER_CORE`.
     """
     reader = spark.readStream.schema(ddl(WIRE_COLUMNS)).option("recursiveFileLookup", True)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    else:
+        cores = spark.sparkContext.defaultParallelism
+        reader = reader.option("maxBytesPerTrigger", cores * BATCH_BYTES_PER_CORE.get(spark))
     # The file source refuses the path of a single file, but takes a pattern that matches only it.
     parent, separator, name = path.rstrip("/").rpartition("/")
     return subscribed(reader.parquet(f"{parent}{separator}{{{name}}}"))
@@ -49,17 +52,16 @@ def broker_options(
     spark: SparkSession, servers: str, records_per_batch: int | None
 ) -> dict[str, str]:
     """The options for Spark's Kafka source."""
-    options = {
+    cores = spark.sparkContext.defaultParallelism
+    return {
         "kafka.bootstrap.servers": servers,
         "subscribe": ",".join(topics_of(spark)),
         "startingOffsets": "earliest",
         # A hot key lives in one broker partition; these read such a partition in several tasks.
-        "minPartitions": str(spark.sparkContext.defaultParallelism),
+        "minPartitions": str(cores),
         "maxRecordsPerPartition": "500000",
+        "maxOffsetsPerTrigger": str(records_per_batch or cores * BATCH_RECORDS_PER_CORE.get(spark)),
     }
-    if records_per_batch:
-        options["maxOffsetsPerTrigger"] = str(records_per_batch)
-    return options
 
 
 def from_broker_columns(messages: DataFrame) -> DataFrame:

@@ -1,19 +1,20 @@
 """Parquet tables that can be replaced or patched while they are being read.
 
-Every write goes to a new numbered folder and counts only once Spark has marked it complete, so a
-write that breaks off leaves the table as it was. A patch holds just the changed keys, which keeps
-what a merge writes in proportion to its batch. A table must have one writer at a time.
+Every write goes to a new numbered folder and counts only once its schema has been put beside the
+rows, so a write that breaks off leaves the table as it was. A patch holds just the changed keys,
+and a lookup reads just the buckets that hold its keys. A table must have one writer at a time.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import json
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from changeloom.frames import join_nulls_equal, splittable, union_all, with_keys_of
+from changeloom.frames import any_of_boxes, join_nulls_equal, splittable, union_all, with_keys_of
 from changeloom.sources.folders import Folder
 
 # Kinds of folder: the whole table, all changes since then in one, and the changes of one write.
@@ -21,52 +22,89 @@ _FULL = "full"
 _ROLLUP = "rollup"
 _PATCH = "patch"
 
+_SCHEMA = "_schema.json"
+# True in the rows of a patch that only name a key to remove.
+_IS_REMOVED = "_is_removed"
+
 # The whole table is rewritten only once its changes amount to this share of it.
 _REWRITE_SHARE = 0.25
+_BUCKETS = 4096
+# Rows are sorted and stored in pages of this many, which Parquet skips by their lowest and highest.
+_PAGE_ROWS = 1024
 
 
 class Table:
     """The table at `path`. With `keys`, a patch replaces rows; without, it only adds them.
 
-    More than `max_patches` patches are folded into one, which bounds a read's work.
+    Rows are sorted by `order`. Its first column, an integer and one of the keys if there are any,
+    serves lookups: each run of `2 ** bucket_bits` consecutive values shares a bucket, so recent ids
+    lie together. More than `max_patches` patches are folded into one, which bounds a read's work.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, keys: Sequence[str] = (), max_patches: int = 16
+        self,
+        spark: SparkSession,
+        path: str,
+        keys: Sequence[str] = (),
+        order: Sequence[str] = (),
+        max_patches: int = 16,
+        bucket_bits: int = 16,
     ) -> None:
         self.spark = spark
         self.folder = Folder(spark, path)
         self.keys = list(keys)
+        self.order = list(order)
         self.max_patches = max_patches
-        self._schema: StructType | None = None
+        self._bucket_bits = bucket_bits
 
     def exists(self) -> bool:
         return bool(self._live_folders())
 
     def read(self) -> DataFrame:
         """The table as it is now. Later writes do not show in the result."""
-        folders = self._live_folders()
-        if not folders:
-            raise FileNotFoundError(f"no complete table at {self.folder.path}")
-        return self._combine(*folders)
+        return _without_removals(self._combine(self._live_folders(), self._scan))
 
-    def matching(self, others: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """The rows whose `keys`, null included, occur in `others`, which is read twice.
+    def near(self, others: DataFrame, at_least: str | None = None) -> DataFrame:
+        """A part of the table that has all rows whose lookup column, null too, occurs in `others`.
 
-        The first key must be an integer. Its range reaches the scan, which skips most of the table
-        when the others are all recent.
+        Only the buckets of those values are listed, and in each only the pages between its lowest
+        and highest value are read. With `at_least`, a column of `others`, rows whose second `order`
+        column is below it may be left out. One row per bucket is collected.
         """
-        lowest, highest = others.agg(F.min(keys[0]), F.max(keys[0])).first()
-        nearby = self.read().where(F.isnull(keys[0]) | F.col(keys[0]).between(lowest, highest))
-        return with_keys_of(nearby, others, keys)
+        column = self.order[0]
+        bounds = F.min(column), F.max(column), F.min(at_least or F.lit(0))
+        touched = others.groupBy(self._bucket()).agg(*bounds).collect()
+        ranges = [(low, high, least) for _, low, high, least in touched if low is not None]
+        condition = any_of_boxes([column], [[(low, high)] for low, high, _ in ranges])
+        if at_least:
+            boxes = [[(low, high), (least, 2**63 - 1)] for low, high, least in ranges]
+            condition += f" AND {self.order[1]} IS NULL OR {any_of_boxes(self.order[:2], boxes)}"
+        if len(ranges) < len(touched):
+            condition += f" OR {column} IS NULL"
+
+        def scan(folder: Folder) -> DataFrame:
+            buckets = None if folder.name.endswith(_PATCH) else [row[0] for row in touched]
+            return self._scan(folder, buckets).where(condition)
+
+        return _without_removals(self._combine(self._live_folders(), scan))
+
+    def matching(self, others: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+        """The rows whose `keys`, by default the lookup column, occur in the twice-read `others`."""
+        return with_keys_of(self.near(others), others, keys or self.order[:1])
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make `rows` the whole table, and return them as stored."""
         return self._write(_FULL, rows)
 
-    def patch(self, rows: DataFrame) -> DataFrame:
-        """Put `rows` in place of all rows with their keys, null included; return them as stored."""
+    def patch(self, rows: DataFrame, removed: DataFrame | None = None) -> DataFrame:
+        """Put `rows` in place of all rows with their keys or with those in `removed`.
+
+        Null is a key like any other. Returns `rows` as stored.
+        """
         folders = self._live_folders()
+        if removed is not None:
+            marks = removed.select(*self.keys, F.lit(True).alias(_IS_REMOVED))
+            rows = rows.unionByName(marks, allowMissingColumns=True)
         stored = self._write(_PATCH if folders else _FULL, rows)
         if len(folders) > self.max_patches:
             self._fold(*self._live_folders())
@@ -78,22 +116,34 @@ class Table:
         unused = (folder for folder in self.folder.numbered() if folder not in live)
         return [folder.path for folder in unused if live and folder.name < live[-1].name]
 
+    def _bucket(self) -> Column:
+        run = F.shiftright(self.order[0], self._bucket_bits)
+        return F.coalesce(F.pmod(run, F.lit(_BUCKETS)), F.lit(-1)).alias("bucket")
+
     def _write(self, kind: str, rows: DataFrame) -> DataFrame:
-        stored = self.folder.next_numbered(kind).store(rows)
-        self._schema = stored.schema
-        return stored
+        folder, placed, layout = self.folder.next_numbered(kind), rows, []
+        if self.order:
+            # A patch is small, and dividing it would give each bucket a file of a few rows.
+            if kind != _PATCH:
+                placed, layout = rows.select("*", self._bucket()), ["bucket"]
+                placed = placed.hint("rebalance", *layout)
+            placed = placed.sortWithinPartitions(*layout, *self.order)
+        writer = placed.write.option("parquet.page.row.count.limit", _PAGE_ROWS)
+        writer.parquet(folder.path, partitionBy=layout)
+        folder.write_text(_SCHEMA, rows.drop(_IS_REMOVED).schema.json())
+        return _without_removals(self._scan(folder))
 
     def _fold(self, full: Folder, *patches: Folder) -> None:
         if sum(patch.size() for patch in patches) < _REWRITE_SHARE * full.size():
-            self._write(_ROLLUP, self._combine(*patches))
+            self._write(_ROLLUP, self._combine(patches, self._scan))
         else:
-            self._write(_FULL, self._combine(full, *patches))
+            self._write(_FULL, _without_removals(self._combine([full, *patches], self._scan)))
 
     def _live_folders(self) -> list[Folder]:
         """The newest complete full copy and what has been laid over it, oldest first."""
         live, wanted = [], (_FULL, _ROLLUP, _PATCH)
         for folder in reversed(self.folder.numbered()):
-            if folder.name.endswith(wanted) and folder.is_complete():
+            if folder.name.endswith(wanted) and folder.holds(_SCHEMA):
                 live.append(folder)
                 if folder.name.endswith(_FULL):
                     break
@@ -101,20 +151,30 @@ class Table:
                     wanted = (_FULL,)
         return live[::-1]
 
-    def _combine(self, base: Folder, *patches: Folder) -> DataFrame:
+    def _combine(self, folders: Sequence[Folder], scan: Callable[[Folder], DataFrame]) -> DataFrame:
+        if not folders:
+            raise FileNotFoundError(f"no complete table at {self.folder.path}")
+        base, *patches = map(scan, folders)
         if not patches or not self.keys:
-            return self._scan(base, *patches)
+            return union_all([base, *patches])
         changes = union_all(
-            self._scan(patch).withColumn("_patch", F.lit(place))
-            for place, patch in enumerate(patches)
+            patch.withColumn("_patch", F.lit(place)) for place, patch in enumerate(patches)
         )
         newest = splittable(changes.groupBy(*self.keys).agg(F.max("_patch").alias("_patch")))
         if len(patches) > 1:
             changes = join_nulls_equal(changes, newest, [*self.keys, "_patch"], "left_semi")
-        untouched = join_nulls_equal(self._scan(base), newest, self.keys, "left_anti")
+        untouched = join_nulls_equal(base, newest, self.keys, "left_anti")
         return untouched.unionByName(changes.drop("_patch"))
 
-    def _scan(self, *folders: Folder) -> DataFrame:
-        if self._schema is None:
-            self._schema = self.spark.read.parquet(folders[0].path).schema
-        return self.spark.read.schema(self._schema).parquet(*(folder.path for folder in folders))
+    def _scan(self, folder: Folder, buckets: Sequence[int] | None = None) -> DataFrame:
+        paths = [folder.path]
+        if buckets is not None:
+            names = {f"bucket={bucket}" for bucket in buckets}.intersection(folder.names())
+            paths = [(folder / name).path for name in sorted(names)]
+        schema = StructType.fromJson(json.loads(folder.read_text(_SCHEMA)))
+        reader = self.spark.read.schema(schema.add(_IS_REMOVED, "boolean"))
+        return reader.option("recursiveFileLookup", True).parquet(*paths)
+
+
+def _without_removals(rows: DataFrame) -> DataFrame:
+    return rows.where(F.isnull(_IS_REMOVED)).drop(_IS_REMOVED)

@@ -1,10 +1,11 @@
-"""Drills that put ingestion through interruptions, a replay or staged deliveries, and report."""
+"""Drills that put ingestion through interruptions, a replay, rival writers or staged deliveries."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import datetime
 from functools import partial
+from itertools import cycle
 from threading import Event
 
 from pyspark.errors import StreamingQueryException
@@ -15,6 +16,7 @@ from changeloom.entities import CUSTOMERS, ORDER_ITEMS, ORDERS, PAYMENTS, PRODUC
 from changeloom.frames import labelled, small_table, union_all
 from changeloom.functions.amounts import exact_sum
 from changeloom.functions.clock import instant_literal
+from changeloom.functions.conversions import key_id
 from changeloom.operators.compare import difference_summary
 from changeloom.operators.search import missing_events
 from changeloom.plans.intake import Receipt, store_batch
@@ -77,10 +79,10 @@ def restart_drill(records: DataFrame, log: ChangeLog) -> DataFrame:
     return _partition_states(log.read(), first_new_id, last.stops)
 
 
-def replay_drill(records: DataFrame, log: ChangeLog) -> DataFrame:
+def replay_drill(records: DataFrame, log: ChangeLog, in_order: bool = False) -> DataFrame:
     """Ingest the stream `records`, forget the progress and ingest it again.
 
-    The log and both dimensions are compared from before and after the replay, in both directions.
+    Every column of the log and both dimensions is compared from before and after the replay.
     `records_replayed` counts the identities that the second run read and found stored.
     """
     spark = log.spark
@@ -90,18 +92,19 @@ def replay_drill(records: DataFrame, log: ChangeLog) -> DataFrame:
     def note_identities(receipt: Receipt) -> None:
         reread.patch(within(receipt.accepted, receipt.spans).select(*IDENTITY))
 
-    def keep_state(label: str) -> dict[str, DataFrame]:
-        build = Build(log.read(), (work / label).path)
-        keep_log = partial(build.store, "raw", "log_digests", _digests(build.log))
-        digests, dimensions = run_together(spark, keep_log, partial(build.relations, DIMENSIONS))
-        return {"raw_log": digests, **dimensions}
+    def state_of(rows: DataFrame, label: str) -> dict[str, DataFrame]:
+        return {"raw_log": rows, **Build(rows, (work / label).path).relations(DIMENSIONS)}
 
-    first = Ingestion(records, log, (work / "progress").path).drain()
-    before = keep_state("before")
-    second = Ingestion(records, log, (work / "rewound").path, followers=[note_identities]).drain()
-    if first.saved_batches and not second.saved_batches:
-        raise RuntimeError("the replay saved no progress")
-    after = keep_state("after")
+    def replay() -> dict[str, DataFrame]:
+        progress = (work / "rewound").path
+        rewound = Ingestion(records, log, progress, followers=[note_identities], in_order=in_order)
+        if not rewound.drain().saved_batches and first.saved_batches:
+            raise RuntimeError("the replay saved no progress")
+        return state_of(log.read(), "after")
+
+    first = Ingestion(records, log, (work / "progress").path, in_order=in_order).drain()
+    # A read of the log keeps to the files that it found, so the earlier state needs no copy.
+    before, after = run_together(spark, partial(state_of, log.read(), "before"), replay)
 
     replayed = 0
     if reread.exists():
@@ -112,6 +115,32 @@ def replay_drill(records: DataFrame, log: ChangeLog) -> DataFrame:
     return union_all(summaries).withColumn("records_replayed", F.lit(replayed).cast("bigint"))
 
 
+def two_writer_drill(records: DataFrame, cutoffs: Sequence[datetime], log: ChangeLog) -> DataFrame:
+    """Have two writers that share only the stored log append overlapping parts of `records`.
+
+    They take turns at the records before each of the broker times `cutoffs`, and then both append
+    all of them at once. The result has each row that the log gained, with the `turn` that stored it
+    and the `id_uses` of its id in the whole log.
+    """
+    writers = [ChangeLog(log.spark, log.path, log.archive) for _ in range(2)]
+    first_ids = [writers[0].next_id()]
+    for writer, cutoff in zip(cycle(writers), cutoffs):
+        early = records.where(F.col("kafka_ts") < instant_literal(cutoff))
+        first_ids.append(store_batch(early, writer).new_ids.stop)
+    run_together(log.spark, *(partial(store_batch, records, writer) for writer in writers))
+
+    gained = log.read().where(F.col("id") >= first_ids[0])
+    return gained.select(
+        *IDENTITY,
+        F.expr(" + ".join(f"int(id >= {first})" for first in first_ids)).alias("turn"),
+        key_id().alias("key_id"),
+        "op",
+        "is_tombstone",
+        "id",
+        F.expr("count(*) OVER (PARTITION BY id) AS id_uses"),
+    )
+
+
 def delivery_drill(
     records: DataFrame,
     cutoffs: Sequence[datetime],
@@ -172,12 +201,6 @@ def _figures(release: Release, log: DataFrame, missing: DataFrame) -> DataFrame:
     )
 
 
-def _digests(log: DataFrame) -> DataFrame:
-    """Each log row's identity with a hash of all its columns, and of which of them are null."""
-    digest = F.xxhash64(*log.columns, *map(F.isnull, log.columns))
-    return log.select(*IDENTITY, digest.alias("digest"))
-
-
 def _spool(records: DataFrame, parts: int, path: str) -> None:
     """Write `records` into folders `part=N` that cut each partition's offsets into equal ranges."""
     bounds = records.groupBy(*PARTITION).agg(

@@ -27,7 +27,7 @@ class HourlyChangeCounts:
     """The counts stored at `path`. Records without a commit time form one null hour per topic."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._seen = Table(spark, f"{path}/seen", max_patches=256)
+        self._seen = Table(spark, f"{path}/seen", order=_HOUR, max_patches=64, bucket_bits=8)
         self._counts = Table(spark, f"{path}/counts", _HOUR)
 
     def follow(self, records: DataFrame, progress: str, interval: str | None = None) -> StreamJob:

@@ -8,10 +8,11 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 
-from changeloom.plans.intake import Follower, Receipt, store_batch
+from changeloom.plans.intake import Follower, Receipt, look_for_stops, store_batch
 from changeloom.plans.merges import Upkeep
 from changeloom.plans.rejects import Reject, RejectPolicy, StopAtReject
 from changeloom.sources.change_log import ChangeLog
@@ -25,6 +26,10 @@ class Ingestion:
 
     By default a partition stops before its first rejected record. The `followers` see each batch
     once it is stored and before its progress is saved.
+
+    Files may wait in any order, so all of them are searched for stops before the first is stored.
+    That is skipped for a stream `in_order`: one that never goes back in a partition from one batch
+    to the next, like a broker or a single file. A stop that arrives too late is logged as such.
     """
 
     def __init__(
@@ -34,12 +39,14 @@ class Ingestion:
         progress: str,
         policy: RejectPolicy | None = None,
         followers: Sequence[Follower] = (),
+        in_order: bool = False,
     ) -> None:
         self.records = records
         self.log = log
         self.progress = progress
         self.policy = policy or StopAtReject(log.spark, f"{progress}/stops")
         self.followers = list(followers)
+        self.in_order = in_order
 
     @property
     def stops(self) -> list[Reject]:
@@ -48,12 +55,15 @@ class Ingestion:
 
     def maintain(self, upkeep: Upkeep) -> Ingestion:
         """Bring a table up to date with the log, and merge every further batch into it."""
-        upkeep.catch_up(self.log.read())
-        self.followers.append(lambda receipt: upkeep.take(receipt.events()))
+        upkeep.catch_up(self.log)
+        self.followers.append(upkeep.follow)
         return self
 
     def start(self, interval: str | None = None) -> StreamJob:
         """Resume from the saved progress, until stopped or, with no `interval`, until drained."""
+        if isinstance(self.policy, StopAtReject) and not self.in_order:
+            search = partial(look_for_stops, policy=self.policy)
+            StreamJob(self.records, search, f"{self.progress}/search").wait()
         return StreamJob(self.records, self._store, f"{self.progress}/stream", interval)
 
     def drain(self) -> StreamJob:

@@ -4,12 +4,14 @@ from threading import Event
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from changeloom.entities import ENTITIES, PRODUCTS
 from changeloom.plans.intake import store_batch
 from changeloom.plans.merges import StateTable, Upkeep
 from changeloom.plans.rejects import Quarantine, Reject
 from changeloom.schemas import WIRE_COLUMNS
+from changeloom.settings import BATCH_BYTES_PER_CORE
 from changeloom.sources.change_log import ChangeLog
 from changeloom.sources.folders import Folder
 from changeloom.sources.records import broker_options, from_broker_columns, stream_files
@@ -73,6 +75,28 @@ def test_a_partition_stays_stopped_at_its_first_bad_record(inbox, restart):
     assert sorted(row[1:] for row in outcomes) == [(0, 2, 1, 1, 0, 0), (1, 1, 0, 0, 1, 0)]
 
 
+@pytest.mark.parametrize(("bytes_per_core", "batches"), [(1, 2), (1 << 20, 1)])
+def test_neither_batch_size_nor_file_order_changes_what_is_stored(
+    spark, tmp_path, inbox, configure, bytes_per_core, batches
+):
+    configure({BATCH_BYTES_PER_CORE.name: bytes_per_core})
+    deliver(inbox, [placed(0, 0), placed(0, 5), damaged(placed(1, 2))])
+    deliver(inbox, [damaged(placed(0, 2)), placed(1, 0), placed(1, 5)])
+    log = ChangeLog(spark, str(tmp_path / "log"))
+    ingestion = Ingestion(stream_files(spark, str(inbox)), log, str(tmp_path / "progress"))
+    assert ingestion.drain().saved_batches == batches
+    assert stored(ingestion) == [(0, 0), (1, 0)]
+
+
+def test_a_stop_that_arrives_behind_stored_rows_is_reported(inbox, restart, caplog):
+    deliver(inbox, [placed(0, 5), placed(1, 0), damaged(placed(1, 1))])
+    restart().drain()
+    assert "already holds" not in caplog.text
+    deliver(inbox, [damaged(placed(0, 2))])
+    restart().drain()
+    assert "partition 0 already holds rows from its stop at 2 on" in caplog.text
+
+
 def test_a_rewind_with_a_quarantine_gets_past_a_stop(spark, tmp_path, inbox, restart):
     deliver(inbox, [placed(0, 0), damaged(placed(0, 1)), placed(0, 2)])
     restart().drain()
@@ -139,12 +163,41 @@ def test_a_maintained_table_catches_up_on_runs_without_it(spark, tmp_path, inbox
     assert state.table.folder.names() == written
 
 
+def test_a_maintained_table_takes_the_rows_of_another_writer(spark, tmp_path, inbox, restart):
+    state = StateTable(spark, str(tmp_path), PRODUCTS)
+    deliver(inbox, [placed(0, 0)])
+    ingestion = restart().maintain(Upkeep(state, Folder(spark, str(tmp_path / "bookmarks"))))
+    other = ChangeLog(spark, ingestion.log.path)
+    store_batch(records_of(spark, [replace(placed(1, 0), key=2)]), other)
+    ingestion.drain()
+    assert bag(state.read(), "product_id") == bag([(1,), (2,)])
+
+
+def test_the_replay_drill_notices_one_changed_column(spark, tmp_path, inbox):
+    class FickleLog(ChangeLog):
+        appends = 0
+
+        def append(self, events, spans):
+            self.appends += 1
+            return super().append(events, spans)
+
+        def read(self):
+            is_altered = F.expr(f"kafka_offset = 1 AND {self.appends} > 1")
+            return super().read().withColumn("source_db", F.when(is_altered, "altered"))
+
+    deliver(inbox, [placed(0, 0), placed(0, 1)])
+    log = FickleLog(spark, str(tmp_path / "log"))
+    report = drills.replay_drill(stream_files(spark, str(inbox)), log)
+    assert bag(report.where("rows_lost + rows_gained > 0")) == bag([("raw_log", 2, 2, 1, 1, 2)])
+
+
 def test_the_replay_drill_notices_a_log_that_gains_rows(spark, tmp_path, inbox):
     class LeakyLog(ChangeLog):
         def append(self, events, spans):
-            super().append(events, spans)
+            new_ids = super().append(events, spans)
             offset = 100 + self.read().count()
             store_batch(records_of(spark, [placed(0, offset)]), ChangeLog(spark, self.path))
+            return new_ids
 
     deliver(inbox, [placed(0, 0), placed(0, 0), placed(0, 1)])
     log = LeakyLog(spark, str(tmp_path / "log"))
@@ -175,6 +228,7 @@ def test_a_broker_is_read_from_its_earliest_offsets_into_wire_records(spark):
     options = broker_options(spark, "broker.example:9092", records_per_batch=10)
     assert options["subscribe"].split(",") == [topic(entity) for entity in ENTITIES]
     assert (options["startingOffsets"], options["maxOffsetsPerTrigger"]) == ("earliest", "10")
+    assert int(broker_options(spark, "broker.example:9092", None)["maxOffsetsPerTrigger"]) > 0
     place = "topic string, partition int, offset bigint"
     schema = f"key binary, value binary, {place}, timestamp timestamp"
     records = from_broker_columns(frame(spark, schema, [(b"k", None, "a", 1, 2, at(3))]))

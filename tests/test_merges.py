@@ -7,7 +7,7 @@ import pytest
 
 from changeloom.entities import CUSTOMERS, ENTITIES, ORDERS, PAYMENTS, PRODUCTS
 from changeloom.operators.history import dimension, versions
-from changeloom.operators.revision import horizons, revised_versions
+from changeloom.operators.revision import Revision, horizons, stored_tail
 from changeloom.operators.staging import entity_events
 from changeloom.plans.merges import HistoryTable, PaymentFactTable, StateTables
 from changeloom.plans.models import HEAD_START, TABLES, Build, LaterBuild
@@ -57,7 +57,7 @@ def test_history_through_many_small_batches_that_cut_transactions(spark, tmp_pat
 
 
 def test_a_history_merge_that_breaks_off_is_completed_by_repeating_it(spark, tmp_path):
-    def break_off(_):
+    def break_off(rows, removed):
         raise RuntimeError("lost before the versions were written")
 
     first = change(PRODUCTS, "c", 1, price=1)
@@ -80,10 +80,32 @@ def test_a_revision_needs_no_event_from_before_its_horizon(spark):
 
     stored = versions(events(changes[:24], changes[25:]), PRODUCTS)
     reach = horizons(stored, events([changes[24]]), PRODUCTS)
-    revised = revised_versions(stored, events(changes[24:]), reach, PRODUCTS)
+    tail = stored_tail(stored, reach, PRODUCTS)
+    revised = Revision(PRODUCTS, tail, events(changes[24:])).applied_to(stored)
     assert bag(revised) == bag(versions(events(changes), PRODUCTS)) != bag(stored)
 
 
+def newest_patch(spark, table):
+    return spark.read.parquet(table.folder.numbered()[-1].path)
+
+
+def test_a_change_on_time_writes_two_versions_and_reads_no_other_bucket(spark, tmp_path):
+    far_key = 1 << 20
+    *earlier, latest = delivered(
+        change(PRODUCTS, "u", step, key, price=step) for step in range(30) for key in (far_key, 1)
+    )
+    history = HistoryTable(spark, str(tmp_path), PRODUCTS)
+    history.start(log_of(spark, earlier))
+    far_files = list(tmp_path.glob("*/*/bucket=16/*.parquet"))
+    for file in far_files:
+        # Deliberately corrupted, so that reading it fails the test.
+        file.write_text("unreadable")
+    history.merge(log_of(spark, [latest]))
+    assert len(far_files) == 2
+    written = newest_patch(spark, history.table)
+    assert bag(written, "price", "is_current") == bag([(28, False), (29, True)])
+
+
 def test_payment_fact(spark, tmp_path):
     changes = unruly_changes(seed=8, count=90, entities=[CUSTOMERS, ORDERS, PAYMENTS])
     merged = merge_in_disorder(spark, lambda: PaymentFactTable(spark, str(tmp_path)), changes)
@@ -104,8 +126,33 @@ def test_only_affected_payments_are_written_again(spark, tmp_path):
     fact.start(log_of(spark, changes[:-2]))
     fact.merge(log_of(spark, changes[-2:]))
     assert bag(fact.read()) == bag(rebuilt(spark, tmp_path, changes)[PAYMENTS.fact])
-    newest = spark.read.parquet(fact.table.folder.numbered()[-1].path)
-    assert bag(newest, "payment_id") == bag([(1,), (3,)])
+    assert bag(newest_patch(spark, fact.table), "payment_id") == bag([(1,), (3,)])
+
+
+def test_a_customer_change_restates_only_payments_in_its_interval(spark, tmp_path, monkeypatch):
+    def break_off(_):
+        raise RuntimeError("lost before the fact was written")
+
+    *earlier, on_time, late = changes = delivered(
+        [
+            change(CUSTOMERS, "c", 1),
+            change(CUSTOMERS, "u", 6, first_name="Second"),
+            change(ORDERS, "c", 2, created=2),
+            *(change(PAYMENTS, "c", hour, key=hour, created=hour) for hour in (3, 5, 7)),
+            change(CUSTOMERS, "u", 8, first_name="After all payments"),
+            change(CUSTOMERS, "u", 4, first_name="Late"),
+        ]
+    )
+    fact = PaymentFactTable(spark, str(tmp_path))
+    fact.start(log_of(spark, earlier))
+    fact.merge(log_of(spark, [on_time]))
+    assert newest_patch(spark, fact.table).count() == 0
+    with monkeypatch.context() as patched, pytest.raises(RuntimeError):
+        patched.setattr(fact.table, "patch", break_off)
+        fact.merge(log_of(spark, [late]))
+    fact.merge(log_of(spark, [late]))
+    assert bag(newest_patch(spark, fact.table), "payment_id") == bag([(5,)])
+    assert bag(fact.read()) == bag(rebuilt(spark, tmp_path, changes)[PAYMENTS.fact])
 
 
 @pytest.mark.parametrize("split", [0, 120])

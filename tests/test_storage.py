@@ -1,4 +1,5 @@
 from dataclasses import replace
+from functools import partial
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -9,11 +10,14 @@ from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from changeloom.entities import ORDERS, PRODUCTS
-from changeloom.plans.intake import store_batch
+from changeloom.frames import any_of_boxes
+from changeloom.operators.decode import decode_events
+from changeloom.plans.intake import store_batch, store_encoded
 from changeloom.schemas import IDENTITY, LOG_COLUMNS, WIRE_COLUMNS
 from changeloom.session import run_together
-from changeloom.sources.change_log import ChangeLog, Span
-from changeloom.sources.folders import Folder, materialize, scratch_scope
+from changeloom.sources.change_log import ChangeLog, ConcurrentAppend, Span
+from changeloom.sources.claims import Claims
+from changeloom.sources.folders import Draft, Folder, materialize, scratch_scope
 from changeloom.sources.tables import Table
 from tests.builders import arrow_table, bag, change, damaged, delivered, frame, records_of, topic
 
@@ -51,8 +55,8 @@ def test_a_half_written_batch_is_completed_and_stored_rows_never_change(spark, l
 
 
 def test_files_that_a_crashed_append_left_pending_are_never_published(spark, log):
-    pending = Path(log.path, "_temporary/0/task_202501010000_0001_m_000000")
-    folder = pending / "offset_block=0" / f"kafka_topic={topic(PRODUCTS)}"
+    pending = Path(log.path, "_drafts/draft-0")
+    folder = pending / f"kafka_topic={topic(PRODUCTS)}/kafka_partition=0/offset_block=0"
     folder.mkdir(parents=True)
     rows = arrow_table(LOG_COLUMNS, [CHANGES[0].log_row()]).drop_columns("kafka_topic")
     pq.write_table(rows, folder / "part-0.parquet")
@@ -60,6 +64,60 @@ def test_files_that_a_crashed_append_left_pending_are_never_published(spark, log
     assert log.read().count() == len(CHANGES)
 
 
+def test_the_next_writer_finishes_an_append_that_died_after_its_claim(spark, log, monkeypatch):
+    def die(*_):
+        raise RuntimeError("lost before the files were moved")
+
+    with monkeypatch.context() as patched, pytest.raises(RuntimeError):
+        patched.setattr(Draft, "merge_into", die)
+        store_batch(records_of(spark, CHANGES[:4]), log)
+    reopened = ChangeLog(spark, log.path)
+    assert totals(store_batch(records_of(spark, CHANGES), reopened)) == (6, 0, 2, 4)
+    assert len(bag(log.read(), "id")) == log.read().count() == 6
+
+
+def test_writers_that_take_turns_give_out_no_id_twice(spark, log):
+    other = ChangeLog(spark, log.path)
+    for writer, item in zip([log, other, log], CHANGES):
+        store_batch(records_of(spark, [item]), writer)
+    assert bag(log.read(), "id") == bag([(1,), (2,), (3,)])
+
+
+def test_an_overtaken_writer_is_refused_and_can_try_again(spark, log, monkeypatch, caplog):
+    rivals, take = [CHANGES[:2], CHANGES[:1]], log._claims.take
+
+    def take_too_late(*claim):
+        if rivals:
+            store_batch(records_of(spark, rivals.pop()), ChangeLog(spark, log.path))
+        return take(*claim)
+
+    monkeypatch.setattr(log._claims, "take", take_too_late)
+    with pytest.raises(ConcurrentAppend):
+        log.append(decode_events(records_of(spark, CHANGES)), [Span(topic(PRODUCTS), 0, 0, 9)])
+    assert log.read().count() == 1
+    assert totals(store_batch(records_of(spark, CHANGES), log)) == (6, 0, 4, 2)
+    assert "another writer" in caplog.text
+    assert len(bag(log.read(), "id")) == log.read().count() == 6
+
+
+def test_each_claim_goes_to_exactly_one_of_its_takers(spark, tmp_path):
+    def claims():
+        return Claims(Folder(spark, str(tmp_path)))
+
+    for number in range(1, 12):
+        takers = (partial(claims().take, number, {"by": by}) for by in range(6))
+        taken = run_together(spark, *takers)
+        assert taken.count(True) == 1
+        assert claims().latest() == (number, {"by": taken.index(True)})
+
+
+def test_an_encoded_record_that_is_invalid_fails_its_whole_append(spark, log):
+    batch = frame(spark, WIRE_COLUMNS, [CHANGES[0].record(), damaged(CHANGES[2])])
+    with pytest.raises(SparkRuntimeException, match="value_not_json"):
+        store_encoded(batch, log)
+    assert log.read().count() == 0
+
+
 def test_an_append_survives_failing_tasks(spark, log):
     @F.udf("bigint")
     def lost_once(offset):
@@ -90,6 +148,35 @@ def test_only_the_blocks_that_a_batch_touches_are_read(spark, log):
     assert recent.count() == len(recent.inputFiles()) == 1
 
 
+def test_an_append_reads_only_what_it_may_repeat(spark, tmp_path, monkeypatch):
+    def row(partition, block, step=0):
+        return replace(CHANGES[0], partition=partition, offset=(block << 20) + step)
+
+    archive = tmp_path / "archive.parquet"
+    pq.write_table(arrow_table(LOG_COLUMNS, [row(0, 0).log_row(), row(1, 0).log_row()]), archive)
+    log, read = ChangeLog(spark, str(tmp_path / "log"), str(archive)), []
+    store_batch(records_of(spark, [row(0, 1), row(1, 1), row(1, 2), row(2, 1), row(2, 3)]), log)
+    monkeypatch.setattr(log, "_commit", lambda rows, _: read.extend(rows.inputFiles()))
+
+    def folders_read_for(*batch):
+        read.clear()
+        store_batch(records_of(spark, batch), log)
+        files = (file.partition(f"{tmp_path}/")[2] for file in read)
+        return {file.partition("/part-")[0] for file in files if file}
+
+    own = f"log/kafka_topic={topic(PRODUCTS)}/kafka_partition="
+    assert folders_read_for(row(0, 1, step=1), row(1, 2, step=1), row(3, 1)) == set()
+    blocks = {f"{own}0/offset_block=1", f"{own}1/offset_block=2"}
+    assert folders_read_for(row(0, 1), row(1, 2)) == blocks
+    assert folders_read_for(row(0, 0)) == {"archive.parquet"}
+
+
+def test_very_many_boxes_give_a_short_condition_that_covers_them_all(spark):
+    condition = any_of_boxes(["id"], [[(start, start + 1)] for start in range(-500, 500, 5)])
+    assert condition.count("OR") < 32
+    assert spark.range(-900, 900).where(condition).where("pmod(id, 5) < 2").count() == 400
+
+
 def test_reads_from_before_and_after_an_append_can_meet_in_one_query(spark, log):
     sizes = []
     for batch in (CHANGES[:2], CHANGES[2:]):
@@ -112,6 +199,28 @@ def test_a_patch_replaces_all_rows_of_its_keys(spark, tmp_path):
     assert original.count() == 4
 
 
+@pytest.mark.parametrize("size", [10, 50_000])
+def test_removed_keys_stay_removed_through_a_fold(spark, tmp_path, size):
+    table = Table(spark, str(tmp_path), ["key"], ["key"], max_patches=2)
+    table.replace(spark.range(size).selectExpr("int(id) AS key", "'old' AS value"))
+    for key in range(4):
+        table.patch(pairs(spark, (0, "new")), removed=pairs(spark, (key, None)))
+    asked = pairs(spark, *((key, None) for key in range(5)))
+    assert bag(table.matching(asked)) == bag([(0, "new"), (4, "old")])
+    assert table.read().count() == size - 3
+
+
+def test_a_lookup_reads_only_the_buckets_of_its_keys(spark, tmp_path):
+    table = Table(spark, str(tmp_path), ["key"], ["key"], bucket_bits=4)
+    table.replace(pairs(spark, *((key, "old") for key in (None, *range(100)))))
+    table.patch(pairs(spark, (99, "new"), (50, "new")))
+    found = table.matching(pairs(spark, (1, ""), (99, ""), (None, ""), (1000, "")))
+    assert bag(found) == bag([(1, "old"), (99, "new"), (None, "old")])
+    folders = {Path(file).parent.name for file in found.inputFiles()}
+    assert folders == {"bucket=-1", "bucket=0", "bucket=6", "0000000002-patch"}
+    assert table.matching(pairs(spark)).count() == 0
+
+
 @pytest.mark.parametrize(("size", "is_rewritten"), [(10, True), (50_000, False)])
 def test_many_patches_are_folded(spark, tmp_path, size, is_rewritten):
     table = Table(spark, str(tmp_path), ["key"], max_patches=2)

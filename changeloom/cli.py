@@ -19,12 +19,16 @@ from changeloom.entities import CUSTOMERS, PRODUCTS
 from changeloom.operators.calendar import DateRange
 from changeloom.operators.encode import SnapshotPoint
 from changeloom.plans.audit_reports import SEEDED_ROWS, source_audit_report
+from changeloom.plans.constraints import constraint_report
+from changeloom.plans.intake import overtaken
 from changeloom.plans.merges import HistoryTable, PaymentFactTable, StateTables, Upkeep
 from changeloom.plans.models import TABLES
-from changeloom.plans.quality import quality_report
-from changeloom.plans.rejects import Quarantine, Reject
-from changeloom.plans.warehouse import TEST_RESULTS, Verdict, Warehouse
+from changeloom.plans.quality_report import quality_report
+from changeloom.plans.rejects import Quarantine
+from changeloom.plans.rules import WAREHOUSE_TESTS, DataTest
+from changeloom.plans.warehouse import TEST_RESULTS, PublishedBuild, Verdict, Warehouse
 from changeloom.queries.catalogue import all_queries
+from changeloom.queries.workspace import Locations
 from changeloom.session import build_session
 from changeloom.sources.change_log import ChangeLog
 from changeloom.sources.dataset import Dataset
@@ -58,7 +62,7 @@ def ingest(spark: SparkSession, args: Namespace) -> bool:
         bookmarks = Folder(spark, path) / "bookmarks" / kind
         ingestion.maintain(Upkeep(_MAINTAINABLE[kind](spark, path), bookmarks))
     _wait(ingestion.start(args.interval))
-    return _report_stops(ingestion.stops)
+    return _report_stops(ingestion)
 
 
 def count_hourly(spark: SparkSession, args: Namespace) -> bool:
@@ -70,7 +74,7 @@ def count_hourly(spark: SparkSession, args: Namespace) -> bool:
 
 def build(spark: SparkSession, args: Namespace) -> bool:
     """Rebuild, test and publish the warehouse; fail on a failed test or unconvertible value."""
-    warehouse = Warehouse(spark, args.warehouse)
+    warehouse = _target(spark, args)
     return _report_verdict(warehouse.rebuild(_log(spark, args), _days(args)), warehouse)
 
 
@@ -82,35 +86,52 @@ def build_table(spark: SparkSession, args: Namespace) -> bool:
 
 def refresh(spark: SparkSession, args: Namespace) -> bool:
     """Drain the waiting records into the log, then build."""
-    warehouse = Warehouse(spark, args.warehouse)
-    stops, verdict = jobs.refresh(_ingestion(spark, args), warehouse, _days(args))
-    return all([_report_stops(stops), _report_verdict(verdict, warehouse)])
+    ingestion, warehouse = _ingestion(spark, args), _target(spark, args)
+    _, verdict = jobs.refresh(ingestion, warehouse, _days(args))
+    return all([_report_stops(ingestion), _report_verdict(verdict, warehouse)])
 
 
 def bootstrap(spark: SparkSession, args: Namespace) -> bool:
     """Load a snapshot of the source tables into the log, then build."""
-    tables, warehouse = Dataset(spark, args.data).sources(), Warehouse(spark, args.warehouse)
+    tables, warehouse = Dataset(spark, args.data).sources(), _target(spark, args)
     point = SnapshotPoint(args.lsn, args.tx_id, args.taken_at)
     verdict = jobs.bootstrap(tables, point, _log(spark, args), warehouse, _days(args))
     return _report_verdict(verdict, warehouse)
 
 
+def backfill(spark: SparkSession, args: Namespace) -> bool:
+    """Correct every row that disagrees with the source tables, then build; fail if any remains."""
+    tables, warehouse = Dataset(spark, args.data).sources(), _target(spark, args)
+    outcomes = jobs.backfill(tables, args.taken_at, _log(spark, args), warehouse, _days(args))
+    return _deliver(outcomes, args).where("NOT repaired").isEmpty()
+
+
 def check(spark: SparkSession, args: Namespace) -> bool:
     """Run the declared data tests on the published warehouse."""
-    relations = Warehouse(spark, args.warehouse).published().open()
-    return _deliver(quality_report(spark, relations), args).where("NOT passed").isEmpty()
+    return _deliver(quality_report(_published(spark, args)), args).where("NOT passed").isEmpty()
+
+
+def list_offenders(spark: SparkSession, args: Namespace) -> bool:
+    """List the rows behind the failing tests of the published warehouse."""
+    release = Warehouse(spark, args.warehouse).published()
+    return _deliver(release.offenders(args.tests or WAREHOUSE_TESTS), args).isEmpty()
 
 
 def audit(spark: SparkSession, args: Namespace) -> bool:
-    """Run the business audits on the source tables."""
+    """Run the business audits and the shop's constraints on the source tables."""
+    tables = Dataset(spark, args.data).sources()
+    states = _published(spark, args) if args.warehouse else None
+    broken = constraint_report(tables, states).where("NOT passed").collect()
+    for row in broken:
+        print(f"{row.dataset} {row.entity}: {row.violations} violate {row.rule}({row.column_name})")
     expected = {table: int(rows) for table, rows in args.expect} or SEEDED_ROWS
-    report = source_audit_report(Dataset(spark, args.data).sources(), expected)
-    return _deliver(report, args).where("NOT passed").isEmpty()
+    report = source_audit_report(tables, expected)
+    return _deliver(report, args).where("NOT passed").isEmpty() and not broken
 
 
 def replay(spark: SparkSession, args: Namespace) -> bool:
     """Ingest the stream twice from its start; fail if the second time changes anything."""
-    report = replay_drill(_stream(spark, args), _log(spark, args))
+    report = replay_drill(_stream(spark, args), _log(spark, args), _is_in_order(args))
     return _deliver(report, args).where("rows_lost > 0 OR rows_gained > 0").isEmpty()
 
 
@@ -134,8 +155,9 @@ def sql(spark: SparkSession, args: Namespace) -> bool:
 
 
 def query(spark: SparkSession, args: Namespace) -> bool:
-    """Run one of the named queries over a data folder."""
-    _deliver(all_queries()[args.name](spark, args.data), args)
+    """Run one of the named queries over a data folder, a stored log or a published warehouse."""
+    inputs = Locations(args.data, args.log, args.archive, args.warehouse)
+    _deliver(all_queries()[args.name](spark, inputs), args)
     return True
 
 
@@ -143,6 +165,14 @@ def _log(spark: SparkSession, args: Namespace) -> ChangeLog:
     return ChangeLog(spark, args.log, args.archive)
 
 
+def _target(spark: SparkSession, args: Namespace) -> Warehouse:
+    return Warehouse(spark, args.warehouse, args.catalog)
+
+
+def _published(spark: SparkSession, args: Namespace) -> PublishedBuild:
+    return PublishedBuild(Warehouse(spark, args.warehouse).published())
+
+
 def _days(args: Namespace) -> DateRange:
     return DateRange(args.first_day, args.last_day)
 
@@ -153,9 +183,14 @@ def _stream(spark: SparkSession, args: Namespace) -> DataFrame:
     return stream_files(spark, args.records, args.batch_size)
 
 
+def _is_in_order(args: Namespace) -> bool:
+    return args.in_order or bool(args.servers)
+
+
 def _ingestion(spark: SparkSession, args: Namespace) -> Ingestion:
     policy = Quarantine(spark, args.quarantine) if args.quarantine else None
-    return Ingestion(_stream(spark, args), _log(spark, args), args.progress, policy, [log_outcomes])
+    records, log = _stream(spark, args), _log(spark, args)
+    return Ingestion(records, log, args.progress, policy, [log_outcomes], _is_in_order(args))
 
 
 def _wait(job: StreamJob) -> None:
@@ -179,10 +214,13 @@ def _deliver(rows: DataFrame, args: Namespace) -> DataFrame:
     return stored
 
 
-def _report_stops(stops: Sequence[Reject]) -> bool:
-    for stop in stops:
+def _report_stops(ingestion: Ingestion) -> bool:
+    late = overtaken(ingestion.stops, ingestion.log)
+    for stop in ingestion.stops:
         print(f"{stop.topic} partition {stop.partition} is stopped at {stop.offset}: {stop.reason}")
-    return not stops
+        if stop in late:
+            print("  later offsets were stored before that record arrived")
+    return not ingestion.stops
 
 
 def _report_verdict(verdict: Verdict, warehouse: Warehouse) -> bool:
@@ -203,6 +241,13 @@ def _pair(text: str, names: Sequence[str] = ()) -> tuple[str, str]:
     return name, value
 
 
+def _tests(text: str) -> list[DataTest]:
+    parts = tuple(text.split("."))
+    if chosen := [test for test in WAREHOUSE_TESTS if test[: len(parts)] == parts]:
+        return chosen
+    raise ArgumentTypeError(f"no test is declared for {text}")
+
+
 def _log_options(parser: ArgumentParser) -> None:
     parser.add_argument("--log", required=True, help="folder of the append-only log")
     parser.add_argument("--archive", help="existing Parquet table that the log continues")
@@ -213,6 +258,9 @@ def _stream_options(parser: ArgumentParser) -> None:
     source.add_argument("--records", help="Parquet file or folder of wire records")
     source.add_argument("--servers", help="Kafka bootstrap servers")
     parser.add_argument("--batch-size", type=int, help="most files, or Kafka records, per batch")
+    parser.add_argument(
+        "--in-order", action="store_true", help="the files follow each other in offset order"
+    )
 
 
 def _progress_options(parser: ArgumentParser) -> None:
@@ -239,6 +287,18 @@ def _calendar_options(parser: ArgumentParser) -> None:
         parser.add_argument(name, type=date.fromisoformat, default=day, help=meaning)
 
 
+def _build_options(parser: ArgumentParser) -> None:
+    _warehouse_options(parser)
+    _calendar_options(parser)
+    parser.add_argument("--catalog", action="store_true", help="publish in Spark's catalog too")
+
+
+def _export_options(parser: ArgumentParser) -> None:
+    _data_options(parser)
+    meaning = "time of the export"
+    parser.add_argument("--taken-at", type=datetime.fromisoformat, required=True, help=meaning)
+
+
 def _data_options(parser: ArgumentParser) -> None:
     parser.add_argument("--data", required=True, help="folder of <table>.parquet inputs")
 
@@ -267,17 +327,22 @@ def _parser() -> ArgumentParser:
         help=f"merge each batch into one of: {', '.join(_MAINTAINABLE)}",
         **pairs | {"type": partial(_pair, names=list(_MAINTAINABLE))},
     )
-    add(build, _log_options, _warehouse_options, _calendar_options)
+    add(build, _log_options, _build_options)
     single = add(build_table, _log_options, _calendar_options)
     single.add_argument("name", choices=TABLES)
     single.add_argument("--table", required=True, help="folder of the table")
-    add(refresh, _intake_options, _warehouse_options, _calendar_options)
-    snapshot = add(bootstrap, _data_options, _log_options, _warehouse_options, _calendar_options)
+    add(refresh, _intake_options, _build_options)
+    snapshot = add(bootstrap, _export_options, _log_options, _build_options)
     snapshot.add_argument("--lsn", type=int, required=True, help="log position of the export")
     snapshot.add_argument("--tx-id", type=int, required=True, help="transaction of the export")
-    snapshot.add_argument("--taken-at", type=datetime.fromisoformat, required=True, help="its time")
+    add(backfill, _export_options, _log_options, _build_options, _output_options)
     add(check, _warehouse_options, _output_options)
-    add(audit, _data_options, _output_options).add_argument(
+    add(list_offenders, _warehouse_options, _output_options).add_argument(
+        "--test", dest="tests", metavar="RELATION[.RULE[.COLUMN]]", type=_tests, action="extend"
+    )
+    audited = add(audit, _data_options, _output_options)
+    audited.add_argument("--warehouse", help="test the constraints on its live state too")
+    audited.add_argument(
         "--expect", metavar="TABLE=ROWS", help="the size that a source table should have", **pairs
     )
     add(replay, _stream_options, _log_options, _output_options)
@@ -288,7 +353,11 @@ def _parser() -> ArgumentParser:
     add(copy_log, _log_options).add_argument("--target", required=True, help="folder of the copy")
     add(sql, _warehouse_options, _output_options).add_argument("statement")
     names = sorted(all_queries())
-    add(query, _data_options, _output_options).add_argument(
-        "name", choices=names, metavar="NAME", help=", ".join(names)
-    )
+    named = add(query, _output_options)
+    named.add_argument("name", choices=names, metavar="NAME", help=", ".join(names))
+    named.add_argument("--data", help="folder of <table>.parquet inputs")
+    stored = named.add_mutually_exclusive_group()
+    stored.add_argument("--log", help="read this log instead of the data folder's")
+    stored.add_argument("--warehouse", help="read this published warehouse and its log")
+    named.add_argument("--archive", help="existing Parquet table that --log continues")
     return parser

@@ -1,22 +1,32 @@
-"""Jobs that chain the steps: a first load, a refresh, one table alone, and publishing edits."""
+"""Jobs that chain the steps: first load, refresh, backfill, one table alone, publishing edits."""
 
 from __future__ import annotations
 
 from collections.abc import Mapping
+from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from changeloom.entities import Entity
 from changeloom.frames import union_all
 from changeloom.operators.calendar import DateRange
-from changeloom.operators.encode import SnapshotPoint, edit_records, snapshot_records
-from changeloom.plans.intake import store_batch
+from changeloom.operators.compare import corrections, reconcile
+from changeloom.operators.encode import (
+    SnapshotPoint,
+    correction_records,
+    edit_records,
+    snapshot_records,
+)
+from changeloom.operators.state import current_state
+from changeloom.plans.intake import store_encoded
 from changeloom.plans.models import DIMENSIONS, Build
 from changeloom.plans.rejects import Reject
 from changeloom.plans.warehouse import Verdict, Warehouse
 from changeloom.schemas import WIRE_COLUMNS
+from changeloom.session import run_together
 from changeloom.sources.change_log import ChangeLog
-from changeloom.sources.folders import Folder, scratch_scope
+from changeloom.sources.folders import Folder, materialize, scratch_scope
 from changeloom.sources.tables import Table
 from changeloom.streaming.ingest import Ingestion
 
@@ -27,9 +37,7 @@ def load_snapshot(tables: Mapping[Entity, DataFrame], point: SnapshotPoint, log:
         snapshot_records(rows, entity, point).select(*WIRE_COLUMNS)
         for entity, rows in tables.items()
     )
-    rejected = sum(tally.rejected for tally in store_batch(records, log).tallies)
-    if rejected:
-        raise ValueError(f"{rejected} snapshot records failed validation")
+    store_encoded(records, log)
 
 
 def bootstrap(
@@ -56,6 +64,50 @@ def refresh(
     return ingestion.stops, warehouse.rebuild(ingestion.log, days)
 
 
+def backfill(
+    tables: Mapping[Entity, DataFrame],
+    corrected_at: datetime,
+    log: ChangeLog,
+    warehouse: Warehouse,
+    days: DateRange = DateRange(),
+) -> DataFrame:
+    """Heal lost changes: append one change per row that disagrees with the source, and rebuild.
+
+    The changes form one transaction after everything in the log. Returns each with its id's rebuilt
+    state and whether it is now `repaired`. An id is not if it has an event without a log position,
+    since that stays its newest.
+    """
+    rows = log.read()
+    following = (f"coalesce(max({name}), 0) + 1" for name in ("source_lsn", "source_tx_id"))
+    point = SnapshotPoint(*rows.selectExpr(*following).first(), corrected_at)
+    searches = (
+        partial(materialize, corrections(source, current_state(rows, entity), entity))
+        for entity, source in tables.items()
+    )
+    found = dict(zip(tables, run_together(log.spark, *searches)))
+    records = (correction_records(changes, entity, point) for entity, changes in found.items())
+    store_encoded(union_all(some.select(*WIRE_COLUMNS) for some in records), log)
+    warehouse.rebuild(log, days)
+    release = warehouse.published()
+
+    def outcomes(entity: Entity) -> DataFrame:
+        state = release.table(entity.current)
+        remaining = reconcile(tables[entity], state, entity).selectExpr("entity_id", "1 AS remains")
+        corrected = found[entity].join(state, entity.key, "left").selectExpr(
+            f"'{entity.table}' AS entity",
+            f"{entity.key} AS entity_id",
+            "problem",
+            "op",
+            "is_deleted",
+            "source_lsn",
+            f"{entity.money_column or 'NULL'} AS amount",
+        )
+        checked = corrected.join(remaining, "entity_id", "left")
+        return checked.selectExpr(*corrected.columns, "remains IS NULL AS repaired")
+
+    return union_all(map(outcomes, tables))
+
+
 def rebuild_table(log: DataFrame, name: str, path: str, days: DateRange = DateRange()) -> DataFrame:
     """Build the relation `name` alone, and replace the table at `path` with it.
 

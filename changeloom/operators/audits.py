@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 from changeloom.frames import labelled, last_per_key, union_all
 from changeloom.functions.amounts import exact_difference, exact_sum
 
+# The most items and payment attempts expected of an order, and the most orders of a customer.
+MOST_ITEMS, MOST_ATTEMPTS, MOST_ORDERS = 10, 3, 10
+
 
 def audit_row_counts(tables: Mapping[str, DataFrame], expected: Mapping[str, int]) -> DataFrame:
     """One row per table in `expected`, with its actual and expected size and whether they agree."""
@@ -28,7 +31,7 @@ def audit_row_counts(tables: Mapping[str, DataFrame], expected: Mapping[str, int
     return sizes.withColumn("passed", F.expr("actual_rows = expected_rows"))
 
 
-def audit_items_per_order(items: DataFrame, fewest: int = 1, most: int = 10) -> DataFrame:
+def audit_items_per_order(items: DataFrame, fewest: int = 1, most: int = MOST_ITEMS) -> DataFrame:
     """Orders with too few or too many items. Only items are read, so an empty order is not seen."""
     counted = items.groupBy("order_id").agg(F.count("*").alias("item_count"))
     return counted.where(~F.col("item_count").between(fewest, most))
@@ -46,7 +49,7 @@ def audit_order_totals(orders: DataFrame, items: DataFrame) -> DataFrame:
 
 
 def audit_payment_attempts(
-    orders: DataFrame, payments: DataFrame, fewest: int = 1, most: int = 3
+    orders: DataFrame, payments: DataFrame, fewest: int = 1, most: int = MOST_ATTEMPTS
 ) -> DataFrame:
     """Orders with too few or too many payment attempts, none included."""
     counted = _child_counts(orders, payments, "order_id", "attempts")
@@ -54,7 +57,7 @@ def audit_payment_attempts(
 
 
 def audit_orders_per_customer(
-    customers: DataFrame, orders: DataFrame, fewest: int = 1, most: int = 10
+    customers: DataFrame, orders: DataFrame, fewest: int = 1, most: int = MOST_ORDERS
 ) -> DataFrame:
     """Customers with too few or too many orders, none included."""
     counted = _child_counts(customers, orders, "customer_id", "order_count")

@@ -10,6 +10,10 @@ from pyspark.sql import functions as F
 from changeloom.frames import splittable
 from changeloom.operators.sequences import Sequences
 
+# Conditions under which a single version is at fault.
+IS_MISLABELLED = "is_current != (valid_to IS NULL)"
+COVERS_NO_TIME = "valid_to <= valid_from"
+
 _TIME_ORDER = (
     "valid_from IS NULL",
     "unix_micros(valid_from)",
@@ -80,12 +84,12 @@ def check_one_current(history: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def check_current_flag(history: DataFrame) -> DataFrame:
     """Versions that are flagged current though closed, or open though not flagged."""
-    return history.where("is_current != (valid_to IS NULL)")
+    return history.where(IS_MISLABELLED)
 
 
 def check_interval_order(history: DataFrame) -> DataFrame:
     """Closed versions that cover no time. `problem` is `empty` or `inverted`."""
-    backward = history.where("valid_to <= valid_from")
+    backward = history.where(COVERS_NO_TIME)
     return backward.withColumn("problem", F.expr("IF(valid_to = valid_from, 'empty', 'inverted')"))
 
 

@@ -41,25 +41,24 @@ def daily_revenue_by_category(item_facts: DataFrame, dim_products: DataFrame) ->
     )
 
 
-def monthly_payment_success(payment_facts: DataFrame, calendar: DataFrame) -> DataFrame:
-    """Attempts, success rate and money collected per month and method, over live payments.
+def monthly_payment_success(payments: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Attempts, success rate and money collected per month and method, from the current payments.
 
-    Overlapping customer versions repeat a payment in the fact; it counts once here.
+    Deleted ones are left out, and those outside the calendar share a null month.
     """
-    payments = payment_facts.where("NOT is_deleted").selectExpr(
-        "payment_id", "payment_date_sk AS date_sk", "payment_method", "status", "successful_amount"
-    )
-    successes = F.count_if(F.col("status") == "successful")
+    is_successful = F.col("status") == "successful"
+    successes = F.count_if(is_successful)
     return (
-        payments.distinct()
-        .join(calendar.select("date_sk", "year", "month"), "date_sk", "left")
+        payments.where("NOT is_deleted")
+        .withColumn("date", utc_date("created_at"))
+        .join(F.broadcast(calendar.select("date", "year", "month")), "date", "left")
         .groupBy("year", "month", "payment_method")
         .agg(
             F.count("*").alias("attempts"),
             successes.alias("successes"),
             F.count_if(F.col("status") == "failed").alias("failures"),
             (successes / F.count("*")).alias("success_rate"),
-            exact_sum("successful_amount").alias("successful_amount"),
+            exact_sum(F.when(is_successful, F.col("amount"))).alias("successful_amount"),
         )
     )
 

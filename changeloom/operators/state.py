@@ -40,10 +40,14 @@ def advance_state(state: DataFrame, events: DataFrame, entity: Entity) -> DataFr
     return latest_state(state.unionByName(events.drop("op")), entity)
 
 
+def undeleted_rows(state: DataFrame, entity: Entity) -> DataFrame:
+    """The rows that are not deleted, in the shape of the source table."""
+    return state.where("NOT is_deleted").select(F.col(entity.key).alias("id"), *entity.columns)
+
+
 def live_rows(state: DataFrame, entity: Entity) -> DataFrame:
-    """The rows that are neither deleted nor incomplete, in the shape of the source table."""
-    live = state.where("NOT is_deleted")
-    return live.select(F.col(entity.key).alias("id"), *entity.columns).dropna()
+    """The `undeleted_rows` that lack no value."""
+    return undeleted_rows(state, entity).dropna()
 
 
 def state_as_of(log: DataFrame, entity: Entity, instant: datetime) -> DataFrame:

@@ -1,4 +1,8 @@
-"""All business audits in one report, for the source tables or for the warehouse's live state."""
+"""All business audits in one report, for the source tables or for the warehouse's live state.
+
+`operators.audits` lists the offenders of each audit. To count them all, items and payments are each
+summed up per order once and joined to the orders once.
+"""
 
 from __future__ import annotations
 
@@ -18,9 +22,9 @@ from changeloom.entities import (
     PRODUCTS,
     Entity,
 )
-from changeloom.frames import small_table, union_all
+from changeloom.frames import splittable, union_all
+from changeloom.functions.amounts import exact_sum
 from changeloom.operators import audits
-from changeloom.operators.checks import check_accepted_values
 from changeloom.operators.state import live_rows
 from changeloom.plans.quality import Relations
 from changeloom.plans.rules import SOURCE_RANGES
@@ -30,6 +34,22 @@ Tables = Mapping[Entity, DataFrame]
 # The sizes of a freshly seeded shop database.
 SEEDED_ROWS = {CUSTOMERS.source: 100, PRODUCTS.source: 50, ORDERS.source: 550}
 
+# The audits that hold for a shop of any size.
+BUSINESS_AUDITS = (
+    "audit_items_per_order",
+    "audit_order_totals",
+    "audit_payment_attempts",
+    "audit_repeated_methods",
+    "audit_last_payment",
+    "audit_paid_amounts",
+    "audit_timestamps",
+    "audit_orders_per_customer",
+    "audit_order_before_customer",
+    "audit_order_before_product",
+    "audit_payment_before_order",
+)
+_VALUE_AUDITS = ("item_values", "order_status", "payment_status")
+
 
 def by_source_name(tables: Tables) -> dict[str, DataFrame]:
     return {entity.source: rows for entity, rows in tables.items()}
@@ -42,56 +62,112 @@ def backward_timestamps(tables: Tables) -> DataFrame:
     )
 
 
-def business_audits(tables: Tables) -> dict[str, DataFrame]:
-    """The offending rows of each audit that holds for a shop of any size."""
-    customers, products, orders, items, payments = (tables[entity] for entity in ENTITIES)
-    return {
-        "audit_items_per_order": audits.audit_items_per_order(items),
-        "audit_order_totals": audits.audit_order_totals(orders, items),
-        "audit_payment_attempts": audits.audit_payment_attempts(orders, payments),
-        "audit_repeated_methods": audits.audit_repeated_methods(payments),
-        "audit_last_payment": audits.audit_last_payment(payments),
-        "audit_paid_amounts": audits.audit_paid_amounts(orders, payments),
-        "audit_timestamps": backward_timestamps(tables),
-        "audit_orders_per_customer": audits.audit_orders_per_customer(customers, orders),
-        "audit_order_before_customer": audits.audit_order_before_customer(orders, customers),
-        "audit_order_before_product": audits.audit_order_before_product(items, orders, products),
-        "audit_payment_before_order": audits.audit_payment_before_order(payments, orders),
-    }
-
-
 def source_audit_report(
     tables: Tables, expected_rows: Mapping[str, int] = SEEDED_ROWS
 ) -> DataFrame:
     """The business audits, plus table sizes, item values and statuses, each with its violations."""
-    sizes = audits.audit_row_counts(by_source_name(tables), expected_rows)
-    item_rules = " AND ".join(SOURCE_RANGES[ORDER_ITEMS.source].values())
-    return _report(
-        {
-            **business_audits(tables),
-            "audit_row_counts": sizes.where("NOT passed"),
-            "item_values": tables[ORDER_ITEMS].where(f"NOT ({item_rules})"),
-            "order_status": check_accepted_values(tables[ORDERS], "status", ORDER_STATUSES),
-            "payment_status": check_accepted_values(tables[PAYMENTS], "status", PAYMENT_STATUSES),
-        }
-    )
+    wrong_sizes = " + ".join(["0L", *(f"int({name} != {n})" for name, n in expected_rows.items())])
+    violations = {name: name for name in (*BUSINESS_AUDITS, *_VALUE_AUDITS)}
+    return _report(tables, violations | {"audit_row_counts": wrong_sizes})
 
 
 def warehouse_audit_report(relations: Relations) -> DataFrame:
     """The business audits over the live, complete rows of the current-state tables."""
     live = {entity: live_rows(relations[entity.current], entity) for entity in ENTITIES}
-    return _report(business_audits(live))
+    return _report(live, {name: name for name in BUSINESS_AUDITS})
+
+
+def _report(tables: Tables, violations: Mapping[str, str]) -> DataFrame:
+    """One row per audit. `violations` are expressions over the totals of the findings."""
+    products = _findings(tables[PRODUCTS], PRODUCTS)
+    found = union_all([_order_findings(tables), _customer_findings(tables), products], fill=True)
+    totals = found.selectExpr(*(f"coalesce(sum({name}), 0) AS {name}" for name in found.columns))
+    pairs = ", ".join(f"'{audit}', {count}" for audit, count in violations.items())
+    report = totals.selectExpr(f"stack({len(violations)}, {pairs}) AS (audit, violations)")
+    return report.withColumn("passed", F.col("violations") == 0)
+
+
+def _findings(rows: DataFrame, entity: Entity, **more: str) -> DataFrame:
+    """What each row adds to the size of the entity's table and to the violations of each audit."""
+    counts = {entity.source: "1", "audit_timestamps": "updated_at < created_at"} | more
+    return rows.selectExpr(*(f"bigint({count}) AS {name}" for name, count in counts.items()))
+
+
+def _customer_findings(tables: Tables) -> DataFrame:
+    placed = tables[ORDERS].groupBy(F.col("customer_id").alias("id")).count()
+    return _findings(
+        tables[CUSTOMERS].join(placed, "id", "left"),
+        CUSTOMERS,
+        audit_orders_per_customer=f"coalesce(count, 0) NOT BETWEEN 1 AND {audits.MOST_ORDERS}",
+    )
 
 
-def _report(offenders: Mapping[str, DataFrame]) -> DataFrame:
-    violations = union_all(
-        rows.select(F.lit(name).alias("audit"), F.lit(True).alias("is_violation"))
-        for name, rows in offenders.items()
+def _order_findings(tables: Tables) -> DataFrame:
+    """Items and payments whose order is missing are audited too, so the joins keep both sides."""
+    orders = _with_creation(tables[ORDERS], tables, CUSTOMERS).selectExpr(
+        "*", "id AS order_id", "true AS is_order"
+    )
+    joined = orders.join(_items_per_order(tables), "order_id", "full")
+    return _findings(
+        joined.join(_payments_per_order(tables), "order_id", "full"),
+        ORDERS,
+        src_orders="is_order",
+        src_order_items="item_count",
+        src_payments="attempts",
+        audit_timestamps="int((updated_at < created_at) IS TRUE) + coalesce(backward_payments, 0)",
+        audit_items_per_order=f"item_count > {audits.MOST_ITEMS}",
+        audit_order_totals="total_amount != calculated_total",
+        audit_payment_attempts=(
+            f"is_order AND coalesce(attempts, 0) NOT BETWEEN 1 AND {audits.MOST_ATTEMPTS}"
+        ),
+        audit_repeated_methods="attempts != distinct_methods",
+        audit_last_payment="NOT last_attempt.is_successful",
+        audit_paid_amounts="total_amount != coalesce(paid_amount, 0)",
+        audit_order_before_customer="created_at < customer_created_at",
+        audit_order_before_product="early_items",
+        audit_payment_before_order="early_payments",
+        item_values="bad_items",
+        order_status=f"status NOT IN {ORDER_STATUSES}",
+        payment_status="bad_statuses",
     )
-    names = small_table(violations.sparkSession, zip(offenders), {"audit": "string"})
+
+
+def _items_per_order(tables: Tables) -> DataFrame:
+    in_range = " AND ".join(SOURCE_RANGES[ORDER_ITEMS.source].values())
     return (
-        union_all([violations, names], fill=True)
-        .groupBy("audit")
-        .agg(F.count("is_violation").alias("violations"))
-        .withColumn("passed", F.col("violations") == 0)
+        _with_creation(tables[ORDER_ITEMS], tables, PRODUCTS, ORDERS)
+        .groupBy("order_id")
+        .agg(
+            F.expr("count(*) AS item_count"),
+            exact_sum(F.expr("quantity * unit_price")).alias("calculated_total"),
+            F.expr("count_if(order_created_at < product_created_at) AS early_items"),
+            F.expr(f"count_if(NOT ({in_range})) AS bad_items"),
+        )
     )
+
+
+def _payments_per_order(tables: Tables) -> DataFrame:
+    return (
+        _with_creation(tables[PAYMENTS], tables, ORDERS)
+        .selectExpr("*", "status = 'successful' AS is_successful")
+        .groupBy("order_id")
+        .agg(
+            F.expr("count(*) AS attempts"),
+            F.expr("count(DISTINCT payment_method) AS distinct_methods"),
+            F.expr("max(struct(created_at, id, is_successful)) AS last_attempt"),
+            exact_sum(F.expr("IF(is_successful, amount, NULL)")).alias("paid_amount"),
+            F.expr("count_if(created_at < order_created_at) AS early_payments"),
+            F.expr("count_if(updated_at < created_at) AS backward_payments"),
+            F.expr(f"count_if(status NOT IN {PAYMENT_STATUSES}) AS bad_statuses"),
+        )
+    )
+
+
+def _with_creation(rows: DataFrame, tables: Tables, *parents: Entity) -> DataFrame:
+    """Add `<parent>_created_at` for each of the `parents`; null where that row is missing."""
+    for parent in parents:
+        times = tables[parent].selectExpr(
+            f"id AS {parent.key}", f"created_at AS {parent.singular}_created_at"
+        )
+        rows = splittable(rows.join(times, parent.key, "left"))
+    return rows

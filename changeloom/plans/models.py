@@ -29,6 +29,8 @@ from changeloom.sources.folders import Folder, materialize
 VIEW = "view"
 TABLE = "table"
 CALENDAR = "dim_date"
+# Where in its folder a `CheckedBuild` keeps the staged log, if that is among what it is to store.
+PARSED_LOG = "stg/records"
 
 
 @dataclass(frozen=True)
@@ -175,7 +177,14 @@ class CheckedBuild(Build):
 
     def _parsed(self) -> DataFrame:
         def parse() -> DataFrame:
-            return materialize(checked_staging.stage_all(self.log), partition_by=["kafka_topic"])
+            staged = checked_staging.stage_all(self.log)
+            if PARSED_LOG not in self.to_store:
+                return materialize(staged, ["kafka_topic"])
+            kept = (self.folder / PARSED_LOG).store(staged, ["kafka_topic"])
+            if not kept.inputFiles():
+                # Without any row there is no file, and a reader could not learn the columns.
+                kept.write.parquet((self.folder / PARSED_LOG).path, mode="append")
+            return kept
 
         return self._once("parsed", parse)
 

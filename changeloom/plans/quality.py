@@ -1,34 +1,29 @@
-"""Running the tests that `changeloom.plans.rules` declares, over relations given by name.
-
-`quality_report` counts the violations of every test. The other functions list what is behind them.
-"""
+"""The rows behind the tests that `changeloom.plans.rules` declares, in relations given by name."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Mapping
+from collections import defaultdict
+from collections.abc import Iterable, Mapping, Sequence
 from functools import partial
-from itertools import chain
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from changeloom.entities import DIMENSION_ENTITIES, LINKS, MONEY, Entity
-from changeloom.frames import labelled, small_table, union_all
+from changeloom.entities import DIMENSION_ENTITIES, ENTITIES, LINKS, MONEY, Entity
+from changeloom.frames import labelled, union_all
+from changeloom.functions.conversions import key_id
 from changeloom.operators import checks
 from changeloom.operators.history import VALIDITY
 from changeloom.plans import rules
-from changeloom.plans.models import CALENDAR, MODELS
-from changeloom.plans.rules import Accepted, Link, Unique
+from changeloom.plans.models import MODELS, VIEWS, Build
+from changeloom.plans.rules import Accepted, DataTest, Link, Unique
 from changeloom.session import run_together
+from changeloom.sources.folders import materialize
+from changeloom.topics import in_topics
 
 Relations = Mapping[str, DataFrame]
 
-_REPORT_COLUMNS = {
-    "relation": "string",
-    "rule": "string",
-    "column_name": "string",
-    "violations": "bigint",
-}
+_OFFENDER_COLUMNS = {"entity_id": "bigint", "bad_value": "string", "valid_from": "timestamp"}
 
 _VERSION_KEYS = ("entity_id", "relation")
 _VERSION_CHECKS = {
@@ -40,24 +35,72 @@ _VERSION_CHECKS = {
 }
 
 
-def quality_report(spark: SparkSession, relations: Relations) -> DataFrame:
-    """Run every test of the warehouse: one row each, with its `violations` and whether it `passed`.
+def row_faults(tests: Iterable[DataTest]) -> dict[DataTest, str]:
+    """Those `tests` that count single rows, each with the SQL condition that makes a row count."""
+    fixed = {"current_flag": checks.IS_MISLABELLED, "interval_order": checks.COVERS_NO_TIME}
+    return {
+        test: fixed.get(test.rule, f"{test.column} IS NULL")
+        for test in tests
+        if test.rule in ("not_null", *fixed)
+    }
+
+
+def tested_records(log: DataFrame) -> DataFrame:
+    """The log rows behind the ten views, with their `key_id`. No test of a view needs a payload."""
+    keyed = in_topics(log).withColumn("key_id", key_id())
+    return keyed.withColumn("event_payload", F.lit(None).cast("string"))
+
+
+def view_faults(entity: Entity) -> dict[DataTest, str]:
+    """The tests of the entity's views, each with the condition for `tested_records` to break it."""
+    faults = {}
+    for view, among in ((entity.staged, "true"), (entity.events, "NOT is_tombstone")):
+        for name in rules.NOT_NULL[view]:
+            column = "key_id" if name == entity.key else name
+            faults[DataTest(view, "not_null", name)] = f"{among} AND {column} IS NULL"
+        for _, name, values in (test for test in rules.ACCEPTED if test.relation == view):
+            faults[DataTest(view, "accepted_values", name)] = f"{among} AND {name} NOT IN {values}"
+    return faults
+
 
-    Relations are tested side by side, so those of a `Build` are tested as soon as each is made.
+def suspect_relations(build: Build, names: Iterable[str]) -> dict[str, DataFrame]:
+    """The named relations for listing offenders: each view holds only rows that break some test.
+
+    The log is read once for all of them, instead of once per view and rule.
     """
+    names = list(names)
+
+    def views() -> dict[str, DataFrame]:
+        if not (wanted := [name for name in names if name in VIEWS]):
+            return {}
+        faults = {fault for entity in ENTITIES for fault in view_faults(entity).values()}
+        suspects = materialize(tested_records(build.log).where(" OR ".join(sorted(faults))))
+        return Build(suspects, build.folder.path, to_store=()).relations(wanted)
+
+    tables = partial(build.relations, [name for name in names if name not in VIEWS])
+    narrowed, whole = run_together(build.spark, views, tables)
+    return narrowed | whole
 
-    def results_of(name: str) -> list[tuple]:
-        found = union_all(
-            rows.selectExpr(f"'{rule}' AS rule", "column_name")
-            for rule, rows in _violations(relations, name)
+
+def offenders(relations: Relations, tests: Iterable[DataTest] = rules.WAREHOUSE_TESTS) -> DataFrame:
+    """One row per violation of the `tests`, as the quality report counts them.
+
+    Beside the test stand, as far as its rule has them, the offender's own `entity_id`, the
+    `bad_value` as text, and the `valid_from` of a faulty version.
+    """
+    columns = defaultdict(list)
+    for relation, rule, column in tests:
+        columns[relation, rule].append(column)
+
+    def described(relation: str, rule: str) -> DataFrame:
+        found = _violations(relations, relation, rule, columns[relation, rule])
+        details = (
+            f"CAST({name if name in found.columns else 'NULL'} AS {kind}) AS {name}"
+            for name, kind in _OFFENDER_COLUMNS.items()
         )
-        failed = found.groupBy("rule", "column_name").count().collect()
-        counts = {(name, rule, column): count for rule, column, count in failed}
-        return [(*test, counts.get(test, 0)) for test in rules.WAREHOUSE_TESTS if test[0] == name]
+        return labelled(found.selectExpr("column_name", *details), relation=relation, rule=rule)
 
-    results = run_together(spark, *(partial(results_of, name) for name in MODELS))
-    report = small_table(spark, chain.from_iterable(results), _REPORT_COLUMNS)
-    return report.withColumn("passed", F.col("violations") == 0)
+    return union_all(described(*group) for group in columns)
 
 
 def null_values(relations: Relations) -> DataFrame:
@@ -156,22 +199,25 @@ def _labels(test: Unique | Accepted | Link) -> list[str]:
     return [f"'{test.relation}' AS relation", f"'{test.column}' AS column_name"]
 
 
-def _violations(relations: Relations, name: str) -> Iterator[tuple[str, DataFrame]]:
-    """Each rule that is declared for a relation, with a row per violation and its `column_name`."""
-
-    def own(tests: Iterable[Unique | Accepted | Link]) -> list:
-        return [test for test in tests if test.relation == name]
-
-    rows = relations[name]
-    yield "not_null", checks.check_not_null(rows, rules.NOT_NULL[name])
-    for test in own(rules.UNIQUE):
-        yield "unique", labelled(checks.check_unique(rows, test.columns), column_name=test.column)
-    if tests := own(rules.ACCEPTED):
-        yield "accepted_values", unlisted_values(relations, tests)
-    if tests := own(rules.RELATIONSHIPS):
-        yield "relationship", missing_parents(relations, tests)
-    if name == CALENDAR:
-        yield "no_gaps", checks.check_date_gaps(labelled(rows, column_name="date"), ["column_name"])
-    for entity in (entity for entity in DIMENSION_ENTITIES if entity.dimension == name):
-        for rule in rules.VERSION_RULES:
-            yield rule, labelled(faulty_versions(relations, rule, [entity]), column_name=entity.key)
+def _violations(relations: Relations, name: str, rule: str, columns: Sequence[str]) -> DataFrame:
+    """A row with `column_name` and some `_OFFENDER_COLUMNS` per violation of one rule."""
+
+    def chosen(tests: Iterable[Unique | Accepted | Link]) -> list:
+        return [test for test in tests if test.relation == name and test.column in columns]
+
+    if rule == "not_null":
+        found = checks.check_not_null(relations[name], columns)
+        return found.selectExpr("column_name", f"{MODELS[name].id_column} AS entity_id")
+    if rule == "unique":
+        found = repeated_values(relations, chosen(rules.UNIQUE))
+        return found.withColumnRenamed("repeated_value", "bad_value")
+    if rule == "accepted_values":
+        return unlisted_values(relations, chosen(rules.ACCEPTED))
+    if rule == "relationship":
+        found = missing_parents(relations, chosen(rules.RELATIONSHIPS))
+        return found.withColumnsRenamed({"child_id": "entity_id", "missing_value": "bad_value"})
+    if rule == "no_gaps":
+        days = labelled(relations[name], column_name="date")
+        return checks.check_date_gaps(days, ["column_name"]).withColumnRenamed("date", "bad_value")
+    own = [entity for entity in DIMENSION_ENTITIES if entity.dimension == name]
+    return labelled(faulty_versions(relations, rule, own), column_name=columns[0])

@@ -24,6 +24,14 @@ from changeloom.plans.models import CALENDAR
 from changeloom.schemas import IDENTITY, POSITION_COLUMNS
 
 
+class DataTest(NamedTuple):
+    """One declared test of the warehouse."""
+
+    relation: str
+    rule: str
+    column: str
+
+
 class Unique(NamedTuple):
     """No two rows that meet the SQL condition `among` have the same `columns`."""
 
@@ -87,8 +95,7 @@ RELATIONSHIPS = (
 # Each of these is declared for both type 2 dimensions.
 VERSION_RULES = ("unique_start", "one_current", "current_flag", "interval_order", "contiguous")
 
-# Every test of the warehouse as (relation, rule, column).
-WAREHOUSE_TESTS = (
+_DECLARED = (
     *((name, "not_null", column) for name, columns in NOT_NULL.items() for column in columns),
     *((test.relation, "unique", test.column) for test in UNIQUE),
     *((test.relation, "accepted_values", test.column) for test in ACCEPTED),
@@ -96,11 +103,12 @@ WAREHOUSE_TESTS = (
     *((dim.dimension, rule, dim.key) for dim in DIMENSION_ENTITIES for rule in VERSION_RULES),
     (CALENDAR, "no_gaps", "date"),
 )
+WAREHOUSE_TESTS = tuple(map(DataTest._make, _DECLARED))
 
 # Constraints of the shop database, which an export or the live state should still meet.
-BUSINESS_KEYS = (
-    Unique(CUSTOMERS.current, ["email"], among="NOT is_deleted"),
-    Unique(ORDER_ITEMS.current, ["order_id", "product_id"], among="NOT is_deleted"),
+NATURAL_KEYS = {CUSTOMERS: ("email",), ORDER_ITEMS: ("order_id", "product_id")}
+BUSINESS_KEYS = tuple(
+    Unique(entity.current, columns, "NOT is_deleted") for entity, columns in NATURAL_KEYS.items()
 )
 SOURCE_VALUES = (
     Accepted(ORDERS.source, "status", ORDER_STATUSES),

@@ -8,19 +8,25 @@ from __future__ import annotations
 
 import json
 import logging
+from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from changeloom.entities import ENTITIES
 from changeloom.frames import small_table, union_all
 from changeloom.operators.calendar import DateRange
-from changeloom.plans.models import MODELS, TABLES, VIEWS, Build, CheckedBuild
-from changeloom.plans.quality import quality_report
+from changeloom.plans.catalog import register
+from changeloom.plans.models import MODELS, PARSED_LOG, TABLES, Build, CheckedBuild
+from changeloom.plans.quality import offenders, suspect_relations
+from changeloom.plans.quality_report import quality_report
+from changeloom.plans.rules import WAREHOUSE_TESTS, DataTest
 from changeloom.session import run_together
 from changeloom.sources.change_log import ChangeLog
 from changeloom.sources.folders import Folder, scratch_scope
+from changeloom.topics import by_topic, in_topics
 
 logger = logging.getLogger(__name__)
 
@@ -44,18 +50,24 @@ class Verdict:
 
 
 class Warehouse:
-    """The builds under `path`. There must be one builder at a time."""
+    """The builds under `path`. There must be one builder at a time.
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    With `in_catalog`, each finished rebuild also takes over the names in the schemas `stg`, `int`
+    and `marts` of Spark's catalog.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, in_catalog: bool = False) -> None:
         self.spark = spark
         self.folder = Folder(spark, path)
+        self.in_catalog = in_catalog
 
     def rebuild(self, log: ChangeLog, days: DateRange = DateRange()) -> Verdict:
         """Build every relation from the whole log, run the declared tests, and publish it all."""
-        build = CheckedBuild(log.read(), self.new_build_path(), days)
+        to_store = [*TABLES, PARSED_LOG] if self.in_catalog else TABLES
+        build = CheckedBuild(log.read(), self.new_build_path(), days, to_store)
 
         def failed_tests() -> int:
-            results = quality_report(self.spark, build)
+            results = quality_report(build)
             return build.store(REPORTS, TEST_RESULTS, results).where("NOT passed").count()
 
         def misfits() -> int:
@@ -64,6 +76,8 @@ class Warehouse:
         with scratch_scope():
             verdict = Verdict(*run_together(self.spark, failed_tests, misfits))
         self.publish(build, log, verdict)
+        if self.in_catalog:
+            register(build.folder)
         if not verdict.passed:
             logger.warning("the build at %s failed: %s", build.folder.path, verdict)
         return verdict
@@ -116,36 +130,42 @@ class Release:
         schema = StructType.fromJson(self._manifest["schemas"][place])
         return self.spark.read.schema(schema).parquet((self.folder / place).path)
 
+    def log(self) -> DataFrame:
+        """The log that the build was made from, as it is at this moment."""
+        return ChangeLog(self.spark, **self._manifest["log"]).read()
+
     def open(self) -> dict[str, DataFrame]:
         """All 21 relations, which are also registered for SQL as `<layer>_<relation>`.
 
         The staging and event views read the log as it is at this moment.
         """
-        log = ChangeLog(self.spark, **self._manifest["log"]).read()
-        views = Build(log, self.folder.path, to_store=()).relations(VIEWS)
-        relations = views | {name: self.table(name) for name in TABLES}
+        relations = PublishedBuild(self).relations(MODELS)
         for name, rows in relations.items():
             rows.createOrReplaceTempView(f"{MODELS[name].layer}_{name}")
         return relations
 
+    def offenders(self, tests: Sequence[DataTest] = WAREHOUSE_TESTS) -> DataFrame:
+        """One row per violation of the `tests` by the relations as they stand now."""
+        names = [*TABLES, *(test.relation for test in tests)]
+        return offenders(suspect_relations(PublishedBuild(self), names), dict.fromkeys(tests))
+
     def summary(self) -> DataFrame:
         """Each relation of a tested build with its rows, deleted rows, tests and failed tests."""
-        relations = self.open()
-        has_flag = {name: "is_deleted" in rows.columns for name, rows in relations.items()}
+        tables = {name: self.table(name) for name in TABLES}
+        flagged = {name for name, rows in tables.items() if "is_deleted" in rows.columns}
+        flagged |= {entity.events for entity in ENTITIES}
         catalogue = small_table(
             self.spark,
-            [(name, model.layer, model.kind, has_flag[name]) for name, model in MODELS.items()],
+            [(name, model.layer, model.kind, name in flagged) for name, model in MODELS.items()],
             {"relation": "string", "layer": "string", "kind": "string", "has_flag": "boolean"},
         )
-        flags = (
-            rows.selectExpr(f"'{name}' AS relation", *(["is_deleted"] if has_flag[name] else []))
-            for name, rows in relations.items()
-        )
-        sizes = (
-            union_all(flags, fill=True)
-            .groupBy("relation")
-            .agg(F.count("*").alias("size"), F.count_if("is_deleted").alias("deleted"))
+        unflagged = F.lit(False).alias("is_deleted")
+        flags = union_all(
+            labelled(rows.select("is_deleted" if name in flagged else unflagged), relation=name)
+            for name, rows in tables.items()
         )
+        counts = F.count("*").alias("size"), F.count_if("is_deleted").alias("deleted")
+        sizes = flags.groupBy("relation").agg(*counts).union(view_sizes(self.log()))
         tests = (
             self.table(TEST_RESULTS)
             .groupBy("relation")
@@ -164,3 +184,39 @@ class Release:
                 "failed_tests",
             )
         )
+
+
+class PublishedBuild(Build):
+    """A release in the guise of a build: its tables as they stand, and views over its log.
+
+    Reports on it can be stored under `path`.
+    """
+
+    def __init__(self, release: Release, path: str | None = None) -> None:
+        super().__init__(release.log(), path or release.folder.path, to_store=())
+        self._release = release
+
+    def __getitem__(self, name: str) -> DataFrame:
+        return self._release.table(name) if name in TABLES else super().__getitem__(name)
+
+
+def view_sizes(log: DataFrame) -> DataFrame:
+    """The `size` and `deleted` rows of each view that has any, from one pass over the log."""
+    counted = (
+        in_topics(log)
+        .groupBy("kafka_topic")
+        .agg(
+            F.expr("count(*) AS records"),
+            F.expr("count_if(NOT is_tombstone) AS changes"),
+            F.expr("count_if(NOT is_tombstone AND op = 'd') AS deletes"),
+        )
+    )
+    named = counted.withColumns(
+        {
+            "staged": by_topic(log.sparkSession, lambda entity: F.lit(entity.staged)),
+            "events": by_topic(log.sparkSession, lambda entity: F.lit(entity.events)),
+        }
+    )
+    return named.selectExpr(
+        "stack(2, staged, records, 0L, events, changes, deletes) AS (relation, size, deleted)"
+    )

@@ -1,6 +1,7 @@
-"""Every job and report as a function `(spark, data_dir) -> DataFrame`.
+"""Every job and report as a function `(spark, inputs) -> DataFrame`.
 
-`data_dir` is a folder as described by `changeloom.sources.dataset.Dataset`, and is only read. What
-a query stores goes to a new scratch folder under `spark.checkpoint.dir`; the command line runs the
+`inputs` is a data folder as described by `changeloom.sources.dataset.Dataset`, or
+`workspace.Locations` that name a stored log or a published warehouse. They are only read. What a
+query stores goes to a new scratch folder under `spark.checkpoint.dir`; the command line runs the
 same jobs against folders that last.
 """

@@ -11,91 +11,90 @@ from changeloom.operators.compare import reconcile
 from changeloom.operators.state import current_state
 from changeloom.plans import audit_reports
 from changeloom.plans.models import CURRENT_STATES
-from changeloom.queries.workspace import scratch_build, store_waiting
-from changeloom.sources.dataset import Dataset
+from changeloom.queries.workspace import Inputs, dataset, scratch_build, store_waiting
 
 
-def source_audit_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def source_audit_report(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Every audit of the source tables, with the number of violations that it finds."""
-    return audit_reports.source_audit_report(Dataset(spark, data_dir).sources())
+    return audit_reports.source_audit_report(dataset(spark, inputs).sources())
 
 
-def warehouse_business_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def warehouse_business_audit(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The business audits, run on the warehouse's live state instead of the source tables."""
-    states = scratch_build(spark, data_dir, *CURRENT_STATES).relations(CURRENT_STATES)
+    states = scratch_build(spark, inputs, *CURRENT_STATES).relations(CURRENT_STATES)
     return audit_reports.warehouse_audit_report(states)
 
 
-def reconcile_source_with_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+def reconcile_source_with_warehouse(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Rows on which the source tables and the state rebuilt from all captured changes disagree."""
-    log = store_waiting(spark, data_dir).log.read()
+    log = store_waiting(spark, inputs).log.read()
     return union_all(
         labelled(reconcile(source, current_state(log, entity), entity), entity=entity.table)
-        for entity, source in Dataset(spark, data_dir).sources().items()
+        for entity, source in dataset(spark, inputs).sources().items()
     )
 
 
-def audit_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def audit_row_counts(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The sizes of the source tables against those of a freshly seeded shop."""
-    tables = audit_reports.by_source_name(Dataset(spark, data_dir).sources())
+    tables = audit_reports.by_source_name(dataset(spark, inputs).sources())
     return audits.audit_row_counts(tables, audit_reports.SEEDED_ROWS)
 
 
-def audit_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
+def audit_timestamps(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Source rows that were last updated before they were created."""
-    return audit_reports.backward_timestamps(Dataset(spark, data_dir).sources())
+    return audit_reports.backward_timestamps(dataset(spark, inputs).sources())
 
 
-def audit_items_per_order(spark: SparkSession, data_dir: str) -> DataFrame:
+def audit_items_per_order(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Orders with more than ten items."""
-    return audits.audit_items_per_order(*_tables(spark, data_dir, ORDER_ITEMS))
+    return audits.audit_items_per_order(*_tables(spark, inputs, ORDER_ITEMS))
 
 
-def audit_order_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def audit_order_totals(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Orders whose total differs from the sum of their items."""
-    return audits.audit_order_totals(*_tables(spark, data_dir, ORDERS, ORDER_ITEMS))
+    return audits.audit_order_totals(*_tables(spark, inputs, ORDERS, ORDER_ITEMS))
 
 
-def audit_payment_attempts(spark: SparkSession, data_dir: str) -> DataFrame:
+def audit_payment_attempts(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Orders with no payment attempt or more than three."""
-    return audits.audit_payment_attempts(*_tables(spark, data_dir, ORDERS, PAYMENTS))
+    return audits.audit_payment_attempts(*_tables(spark, inputs, ORDERS, PAYMENTS))
 
 
-def audit_repeated_methods(spark: SparkSession, data_dir: str) -> DataFrame:
+def audit_repeated_methods(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Orders that used the same payment method more than once."""
-    return audits.audit_repeated_methods(*_tables(spark, data_dir, PAYMENTS))
+    return audits.audit_repeated_methods(*_tables(spark, inputs, PAYMENTS))
 
 
-def audit_last_payment(spark: SparkSession, data_dir: str) -> DataFrame:
+def audit_last_payment(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Orders whose last payment attempt was not successful."""
-    return audits.audit_last_payment(*_tables(spark, data_dir, PAYMENTS))
+    return audits.audit_last_payment(*_tables(spark, inputs, PAYMENTS))
 
 
-def audit_paid_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
+def audit_paid_amounts(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Orders whose successful payments do not add up to their total."""
-    return audits.audit_paid_amounts(*_tables(spark, data_dir, ORDERS, PAYMENTS))
+    return audits.audit_paid_amounts(*_tables(spark, inputs, ORDERS, PAYMENTS))
 
 
-def audit_orders_per_customer(spark: SparkSession, data_dir: str) -> DataFrame:
+def audit_orders_per_customer(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Customers with no orders or more than ten."""
-    return audits.audit_orders_per_customer(*_tables(spark, data_dir, CUSTOMERS, ORDERS))
+    return audits.audit_orders_per_customer(*_tables(spark, inputs, CUSTOMERS, ORDERS))
 
 
-def audit_order_before_customer(spark: SparkSession, data_dir: str) -> DataFrame:
+def audit_order_before_customer(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Orders that were created before their customer."""
-    return audits.audit_order_before_customer(*_tables(spark, data_dir, ORDERS, CUSTOMERS))
+    return audits.audit_order_before_customer(*_tables(spark, inputs, ORDERS, CUSTOMERS))
 
 
-def audit_order_before_product(spark: SparkSession, data_dir: str) -> DataFrame:
+def audit_order_before_product(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Items whose order was created before their product."""
-    tables = _tables(spark, data_dir, ORDER_ITEMS, ORDERS, PRODUCTS)
+    tables = _tables(spark, inputs, ORDER_ITEMS, ORDERS, PRODUCTS)
     return audits.audit_order_before_product(*tables)
 
 
-def audit_payment_before_order(spark: SparkSession, data_dir: str) -> DataFrame:
+def audit_payment_before_order(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Payments that were created before their order."""
-    return audits.audit_payment_before_order(*_tables(spark, data_dir, PAYMENTS, ORDERS))
+    return audits.audit_payment_before_order(*_tables(spark, inputs, PAYMENTS, ORDERS))
 
 
-def _tables(spark: SparkSession, data_dir: str, *entities: Entity) -> list[DataFrame]:
-    return [Dataset(spark, data_dir).source(entity) for entity in entities]
+def _tables(spark: SparkSession, inputs: Inputs, *entities: Entity) -> list[DataFrame]:
+    return [dataset(spark, inputs).source(entity) for entity in entities]

@@ -17,7 +17,9 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-Query = Callable[[SparkSession, str], DataFrame]
+from changeloom.queries.workspace import Inputs
+
+Query = Callable[[SparkSession, Inputs], DataFrame]
 
 GROUPS = ("ingestion", "models", "warehouse", "reports", "checks", "audits", "monitoring", "upkeep")
 

@@ -4,81 +4,96 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from changeloom.entities import CUSTOMERS, ORDER_ITEMS, ORDERS, PAYMENTS
+from changeloom.entities import CUSTOMERS, DIMENSION_ENTITIES, ORDER_ITEMS, ORDERS, PAYMENTS
 from changeloom.frames import labelled
 from changeloom.functions.clock import utc_date
 from changeloom.operators import checks
 from changeloom.plans import quality, rules
 from changeloom.plans.audit_reports import by_source_name
+from changeloom.plans.constraints import constraint_report
 from changeloom.plans.models import CALENDAR, CURRENT_STATES, DIMENSIONS
-from changeloom.queries.workspace import scratch_build
-from changeloom.sources.dataset import Dataset
+from changeloom.queries.workspace import Inputs, dataset, given_release, scratch_build
 
 # Relations that are tested themselves and are also read to make others.
 _FACT_INPUTS = (ORDERS.current, ORDER_ITEMS.current, PAYMENTS.current, ORDERS.fact)
 
 
-def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_not_null(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The entities behind every failure of the declared not-null tests."""
-    build = scratch_build(spark, data_dir, *_FACT_INPUTS)
-    return quality.null_values(build.relations(rules.NOT_NULL))
+    build = scratch_build(spark, inputs, *_FACT_INPUTS)
+    return quality.null_values(quality.suspect_relations(build, rules.NOT_NULL))
 
 
-def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_unique(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Repeated values in the warehouse's keys, and in business keys among its live rows."""
     tests = [*rules.UNIQUE, *rules.BUSINESS_KEYS]
-    build = scratch_build(spark, data_dir, *_FACT_INPUTS, CUSTOMERS.current)
+    build = scratch_build(spark, inputs, *_FACT_INPUTS, CUSTOMERS.current)
     return quality.repeated_values(build.relations(test.relation for test in tests), tests)
 
 
-def check_accepted_values(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_accepted_values(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Operations, calendar numbers, statuses and payment methods outside their allowed lists."""
-    relations = scratch_build(spark, data_dir).relations(test.relation for test in rules.ACCEPTED)
+    names = [test.relation for test in rules.ACCEPTED]
+    relations = quality.suspect_relations(scratch_build(spark, inputs), names)
     tests = [*rules.ACCEPTED, *rules.SOURCE_VALUES]
-    return quality.unlisted_values(relations | _sources(spark, data_dir), tests)
+    return quality.unlisted_values(relations | _sources(spark, inputs), tests)
 
 
-def check_relationships(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_relationships(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Rows of the order fact and of the source tables whose foreign key has no parent."""
     names = [name for test in rules.RELATIONSHIPS for name in (test.relation, test.parent)]
-    relations = scratch_build(spark, data_dir).relations(names)
+    relations = scratch_build(spark, inputs).relations(names)
     tests = [*rules.RELATIONSHIPS, *rules.SOURCE_LINKS]
-    return quality.missing_parents(relations | _sources(spark, data_dir), tests)
+    return quality.missing_parents(relations | _sources(spark, inputs), tests)
 
 
-def check_value_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_value_ranges(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Source rows with a quantity that is not positive or with negative money."""
-    return quality.values_out_of_range(_sources(spark, data_dir))
+    return quality.values_out_of_range(_sources(spark, inputs))
 
 
-def check_unique_version_start(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_unique_version_start(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Customers and products with several versions that start at the same instant."""
-    return _check_versions(spark, data_dir, "unique_start")
+    return _check_versions(spark, inputs, "unique_start")
 
 
-def check_one_current_version(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_one_current_version(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Customers and products that do not have exactly one current version."""
-    return _check_versions(spark, data_dir, "one_current")
+    return _check_versions(spark, inputs, "one_current")
 
 
-def check_current_flag(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Versions whose `is_current` flag disagrees with their interval being open."""
-    return _check_versions(spark, data_dir, "current_flag")
+def check_current_flag(spark: SparkSession, inputs: Inputs) -> DataFrame:
+    """Stored versions whose `is_current` flag disagrees with their interval being open.
 
+    A build derives the one from the other, so this reads dimensions as they are stored: those of a
+    published warehouse, or else the ones that another loader keeps in the data folder.
+    """
+    if given_release(spark, inputs):
+        return _check_versions(spark, inputs, "current_flag")
+    data = dataset(spark, inputs)
+    stored = {entity.dimension: data.stored_dimension(entity) for entity in DIMENSION_ENTITIES}
+    return quality.faulty_versions(stored, "current_flag")
 
-def check_interval_order(spark: SparkSession, data_dir: str) -> DataFrame:
+
+def check_source_constraints(spark: SparkSession, inputs: Inputs) -> DataFrame:
+    """The shop's not-null and unique constraints, on its exports and on the rebuilt live state."""
+    build = scratch_build(spark, inputs, *(entity.current for entity in rules.NATURAL_KEYS))
+    return constraint_report(dataset(spark, inputs).sources(), build.relations(CURRENT_STATES))
+
+
+def check_interval_order(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Versions whose validity interval is empty or inverted."""
-    return _check_versions(spark, data_dir, "interval_order").drop("is_current")
+    return _check_versions(spark, inputs, "interval_order").drop("is_current")
 
 
-def check_contiguous_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_contiguous_versions(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Gaps and overlaps between the successive versions of a customer or product."""
-    return _check_versions(spark, data_dir, "contiguous").drop("version_sk", "is_current")
+    return _check_versions(spark, inputs, "contiguous").drop("version_sk", "is_current")
 
 
-def check_date_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_date_gaps(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Missing days in the calendar and in the dates on which there are orders."""
-    calendar, orders = scratch_build(spark, data_dir).each(CALENDAR, ORDERS.current)
+    calendar, orders = scratch_build(spark, inputs).each(CALENDAR, ORDERS.current)
     order_dates = orders.select(utc_date("created_at").alias("date"))
     both = labelled(calendar.select("date"), series=CALENDAR).unionByName(
         labelled(order_dates, series="order_dates")
@@ -86,15 +101,15 @@ def check_date_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return checks.check_date_gaps(both, ["series"])
 
 
-def orphaned_live_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def orphaned_live_rows(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Live orders, items and payments whose parent was deleted or has not arrived."""
-    build = scratch_build(spark, data_dir, ORDERS.current, ORDER_ITEMS.current)
+    build = scratch_build(spark, inputs, ORDERS.current, ORDER_ITEMS.current)
     return quality.orphaned_live_rows(build.relations(CURRENT_STATES))
 
 
-def _sources(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    return by_source_name(Dataset(spark, data_dir).sources())
+def _sources(spark: SparkSession, inputs: Inputs) -> dict[str, DataFrame]:
+    return by_source_name(dataset(spark, inputs).sources())
 
 
-def _check_versions(spark: SparkSession, data_dir: str, rule: str) -> DataFrame:
-    return quality.faulty_versions(scratch_build(spark, data_dir).relations(DIMENSIONS), rule)
+def _check_versions(spark: SparkSession, inputs: Inputs, rule: str) -> DataFrame:
+    return quality.faulty_versions(scratch_build(spark, inputs).relations(DIMENSIONS), rule)

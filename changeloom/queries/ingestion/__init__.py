@@ -12,39 +12,50 @@ from changeloom.frames import union_all
 from changeloom.functions.conversions import key_id
 from changeloom.jobs import publish_edits
 from changeloom.operators import decode, encode
-from changeloom.operators.staging import images
+from changeloom.operators.staging import images, stage
 from changeloom.plans.intake import record_outcomes
-from changeloom.plans.rejects import Quarantine
-from changeloom.queries.workspace import scratch_log, scratch_path, store_waiting
+from changeloom.queries.workspace import (
+    Inputs,
+    dataset,
+    scratch_ingestion,
+    scratch_log,
+    scratch_path,
+    scratch_quarantine,
+    store_waiting,
+)
 from changeloom.schemas import IDENTITY, POSITION_COLUMNS
-from changeloom.sources.dataset import Dataset
-from changeloom.sources.records import subscribed
+from changeloom.sources.records import stream_files, subscribed
 from changeloom.streaming import drills
 from changeloom.streaming.ingest import Ingestion
+from changeloom.topics import in_topics
 
 FIRST_SNAPSHOT = encode.SnapshotPoint(1000, 1, datetime(2026, 7, 7, tzinfo=timezone.utc))
+DELIVERY_CUTOFFS = (
+    datetime(2026, 5, 1, tzinfo=timezone.utc),
+    datetime(2026, 6, 1, tzinfo=timezone.utc),
+)
 
 
-def decode_change_events(spark: SparkSession, data_dir: str) -> DataFrame:
+def decode_change_events(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Each valid wire record as a log event: key, operation, source position and times."""
-    return decode.decode_events(Dataset(spark, data_dir).records())
+    return decode.decode_events(dataset(spark, inputs).records())
 
 
-def rejected_records(spark: SparkSession, data_dir: str) -> DataFrame:
+def rejected_records(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The wire records that cannot be stored, each with the first reason that applies."""
-    return decode.invalid_records(Dataset(spark, data_dir).records())
+    return decode.invalid_records(dataset(spark, inputs).records())
 
 
-def append_batch_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+def append_batch_outcomes(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Append the waiting records as one batch; count rejects, inserts and duplicates."""
-    return store_waiting(spark, data_dir).outcomes().drop("held_back")
+    return store_waiting(spark, inputs).outcomes().drop("held_back")
 
 
-def ingest_change_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_change_stream(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Stream records into the log, each partition up to its first bad one; return the new rows."""
-    records, log = Dataset(spark, data_dir).record_stream(), scratch_log(spark, data_dir)
-    Ingestion(records, log, scratch_path(spark, "progress")).drain()
-    return log.appended().select(
+    ingestion = scratch_ingestion(spark, inputs)
+    ingestion.drain()
+    return ingestion.log.appended().select(
         *IDENTITY,
         key_id().alias("key_id"),
         "op",
@@ -56,27 +67,57 @@ def ingest_change_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def ingest_with_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_with_quarantine(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Stream records into the log, setting bad ones aside; tell where each record ended up."""
-    data, log = Dataset(spark, data_dir), scratch_log(spark, data_dir)
-    quarantine = Quarantine(spark, scratch_path(spark, "quarantine"))
-    Ingestion(data.record_stream(), log, scratch_path(spark, "progress"), quarantine).drain()
-    return record_outcomes(subscribed(data.records()), log.appended(), quarantine.read())
+    records, quarantine = subscribed(dataset(spark, inputs).records()), scratch_quarantine(spark)
+    ingestion = scratch_ingestion(spark, inputs, quarantine)
+    ingestion.drain()
+    return record_outcomes(records, ingestion.log.appended(), quarantine.read())
 
 
-def resume_ingest_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_with_two_writers(spark: SparkSession, inputs: Inputs) -> DataFrame:
+    """Let two writers append overlapping records, in turns and at once; return the new rows."""
+    records = in_topics(dataset(spark, inputs).records())
+    return drills.two_writer_drill(records, DELIVERY_CUTOFFS, scratch_log(spark, inputs))
+
+
+def ingest_product_edits(spark: SparkSession, inputs: Inputs) -> DataFrame:
+    """Store the edits, the broker's records and the edits again; return the new product rows."""
+    edits, outbox = dataset(spark, inputs).edits(PRODUCTS), scratch_path(spark, "outbox")
+    broker = scratch_ingestion(spark, inputs, scratch_quarantine(spark))
+    published = Ingestion(
+        stream_files(spark, outbox), broker.log, scratch_path(spark, "progress"), broker.policy
+    )
+    publish_edits(edits, PRODUCTS, outbox)
+    published.drain()
+    broker.drain()
+    publish_edits(edits, PRODUCTS, outbox)
+    published.drain()
+    return stage(broker.log.appended(), PRODUCTS).selectExpr(
+        f"IF(kafka_partition <= {encode.EDIT_PARTITIONS[0]}, 'edit', 'broker') AS origin",
+        "product_id",
+        "op",
+        "is_tombstone",
+        "before_price",
+        "after_name",
+        "after_price",
+        *POSITION_COLUMNS,
+    )
+
+
+def resume_ingest_after_stop(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Ingest through an orderly stop and a crash; show each partition of the resulting log."""
-    records = subscribed(Dataset(spark, data_dir).records())
-    return drills.restart_drill(records, scratch_log(spark, data_dir))
+    records = subscribed(dataset(spark, inputs).records())
+    return drills.restart_drill(records, scratch_log(spark, inputs))
 
 
-def replay_check(spark: SparkSession, data_dir: str) -> DataFrame:
+def replay_check(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Ingest, rewind and ingest again; show that neither the log nor the dimensions change."""
-    records = Dataset(spark, data_dir).record_stream()
-    return drills.replay_drill(records, scratch_log(spark, data_dir))
+    data, log = dataset(spark, inputs), scratch_log(spark, inputs)
+    return drills.replay_drill(data.record_stream(), log, data.streams_in_order())
 
 
-def snapshot_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+def snapshot_changes(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Every row of the five source tables as a snapshot record for a first load."""
 
     def described(entity: Entity, table: DataFrame) -> DataFrame:
@@ -98,13 +139,13 @@ def snapshot_changes(spark: SparkSession, data_dir: str) -> DataFrame:
             "record_value",
         )
 
-    sources = Dataset(spark, data_dir).sources()
+    sources = dataset(spark, inputs).sources()
     return union_all(described(entity, table) for entity, table in sources.items())
 
 
-def encode_change_records(spark: SparkSession, data_dir: str) -> DataFrame:
+def encode_change_records(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Write the typed product edits as wire records, with a tombstone after each delete."""
-    edits = Dataset(spark, data_dir).edits(PRODUCTS)
+    edits = dataset(spark, inputs).edits(PRODUCTS)
     written = publish_edits(edits, PRODUCTS, scratch_path(spark, "outbox"))
     shown = images({"price": MONEY, "updated_at": TIME})
     read_back = written.withColumn("event_payload", F.col("record_value").cast("string"))

@@ -7,108 +7,108 @@ from pyspark.sql import DataFrame, SparkSession
 from changeloom.entities import CUSTOMERS, ORDER_ITEMS, ORDERS, PAYMENTS, PRODUCTS
 from changeloom.jobs import rebuild_table
 from changeloom.operators.staging import entity_events, stage
-from changeloom.queries.workspace import scratch_path, stored_log
+from changeloom.queries.workspace import Inputs, scratch_path, stored_log
 
 
-def staged_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+def staged_customers(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Each stored customer record with typed before and after columns and its lineage."""
-    return stage(stored_log(spark, data_dir), CUSTOMERS)
+    return stage(stored_log(spark, inputs), CUSTOMERS)
 
 
-def staged_products(spark: SparkSession, data_dir: str) -> DataFrame:
+def staged_products(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Each stored product record with typed before and after columns and its lineage."""
-    return stage(stored_log(spark, data_dir), PRODUCTS)
+    return stage(stored_log(spark, inputs), PRODUCTS)
 
 
-def staged_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+def staged_orders(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Each stored order record with typed before and after columns and its lineage."""
-    return stage(stored_log(spark, data_dir), ORDERS)
+    return stage(stored_log(spark, inputs), ORDERS)
 
 
-def staged_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
+def staged_order_items(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Each stored order item record with typed before and after columns and its lineage."""
-    return stage(stored_log(spark, data_dir), ORDER_ITEMS)
+    return stage(stored_log(spark, inputs), ORDER_ITEMS)
 
 
-def staged_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+def staged_payments(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Each stored payment record with typed before and after columns and its lineage."""
-    return stage(stored_log(spark, data_dir), PAYMENTS)
+    return stage(stored_log(spark, inputs), PAYMENTS)
 
 
-def customer_events(spark: SparkSession, data_dir: str) -> DataFrame:
+def customer_events(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Each customer change as one row image; a delete keeps the row's last values."""
-    return entity_events(stored_log(spark, data_dir), CUSTOMERS)
+    return entity_events(stored_log(spark, inputs), CUSTOMERS)
 
 
-def product_events(spark: SparkSession, data_dir: str) -> DataFrame:
+def product_events(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Each product change as one row image; a delete keeps the row's last values."""
-    return entity_events(stored_log(spark, data_dir), PRODUCTS)
+    return entity_events(stored_log(spark, inputs), PRODUCTS)
 
 
-def order_events(spark: SparkSession, data_dir: str) -> DataFrame:
+def order_events(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Each order change as one row image; a delete keeps the row's last values."""
-    return entity_events(stored_log(spark, data_dir), ORDERS)
+    return entity_events(stored_log(spark, inputs), ORDERS)
 
 
-def order_item_events(spark: SparkSession, data_dir: str) -> DataFrame:
+def order_item_events(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Each order item change as one row image; a delete keeps the row's last values."""
-    return entity_events(stored_log(spark, data_dir), ORDER_ITEMS)
+    return entity_events(stored_log(spark, inputs), ORDER_ITEMS)
 
 
-def payment_events(spark: SparkSession, data_dir: str) -> DataFrame:
+def payment_events(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Each payment change as one row image; a delete keeps the row's last values."""
-    return entity_events(stored_log(spark, data_dir), PAYMENTS)
+    return entity_events(stored_log(spark, inputs), PAYMENTS)
 
 
-def current_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+def current_customers(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The latest state of every customer in source order, deleted ones included."""
-    return _table(spark, data_dir, CUSTOMERS.current)
+    return _table(spark, inputs, CUSTOMERS.current)
 
 
-def current_products(spark: SparkSession, data_dir: str) -> DataFrame:
+def current_products(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The latest state of every product in source order, deleted ones included."""
-    return _table(spark, data_dir, PRODUCTS.current)
+    return _table(spark, inputs, PRODUCTS.current)
 
 
-def current_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+def current_orders(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The latest state of every order in source order, deleted ones included."""
-    return _table(spark, data_dir, ORDERS.current)
+    return _table(spark, inputs, ORDERS.current)
 
 
-def current_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
+def current_order_items(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The latest state of every order item in source order, deleted ones included."""
-    return _table(spark, data_dir, ORDER_ITEMS.current)
+    return _table(spark, inputs, ORDER_ITEMS.current)
 
 
-def current_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+def current_payments(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The latest state of every payment in source order, deleted ones included."""
-    return _table(spark, data_dir, PAYMENTS.current)
+    return _table(spark, inputs, PAYMENTS.current)
 
 
-def dim_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+def dim_customers(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The history of customers: one row per change of email or name, or deletion."""
-    return _table(spark, data_dir, CUSTOMERS.dimension)
+    return _table(spark, inputs, CUSTOMERS.dimension)
 
 
-def dim_products(spark: SparkSession, data_dir: str) -> DataFrame:
+def dim_products(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The history of products: one row per change of name, category or price, or deletion."""
-    return _table(spark, data_dir, PRODUCTS.dimension)
+    return _table(spark, inputs, PRODUCTS.dimension)
 
 
-def fct_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+def fct_orders(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Each order's latest state, with the customer version and date key of its creation."""
-    return _table(spark, data_dir, ORDERS.fact)
+    return _table(spark, inputs, ORDERS.fact)
 
 
-def fct_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
+def fct_order_items(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Each item's latest state, with its order's keys and the product version at order time."""
-    return _table(spark, data_dir, ORDER_ITEMS.fact)
+    return _table(spark, inputs, ORDER_ITEMS.fact)
 
 
-def fct_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+def fct_payments(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Each payment's latest state, with the customer version and date key at payment time."""
-    return _table(spark, data_dir, PAYMENTS.fact)
+    return _table(spark, inputs, PAYMENTS.fact)
 
 
-def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return rebuild_table(stored_log(spark, data_dir), name, scratch_path(spark, "table"))
+def _table(spark: SparkSession, inputs: Inputs, name: str) -> DataFrame:
+    return rebuild_table(stored_log(spark, inputs), name, scratch_path(spark, "table"))

@@ -5,74 +5,71 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from changeloom.operators import checked_staging, delivery, images, offsets, search
-from changeloom.queries.workspace import stored_log
-from changeloom.sources.dataset import Dataset
+from changeloom.queries.workspace import Inputs, dataset, stored_log
 from changeloom.topics import in_topics
 
 
-def find_events(spark: SparkSession, data_dir: str) -> DataFrame:
+def find_events(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Stored events that match a search by topic, operation, key and optionally a new value."""
-    data = Dataset(spark, data_dir)
-    return search.find_events(data.log(), data.expectations())
+    return search.find_events(stored_log(spark, inputs), dataset(spark, inputs).expectations())
 
 
-def event_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+def event_arrivals(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Whether each change that the application made has reached the log, and with its content."""
-    data = Dataset(spark, data_dir)
-    return search.event_arrivals(data.expectations(), data.log())
+    return search.event_arrivals(dataset(spark, inputs).expectations(), stored_log(spark, inputs))
 
 
-def offset_progress(spark: SparkSession, data_dir: str) -> DataFrame:
+def offset_progress(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """How far the log has come in each partition, and how far it lags behind waiting records."""
-    data = Dataset(spark, data_dir)
-    return offsets.offset_progress(in_topics(data.log()), in_topics(data.records()))
+    log, records = stored_log(spark, inputs), dataset(spark, inputs).records()
+    return offsets.offset_progress(in_topics(log), in_topics(records))
 
 
-def offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+def offset_gaps(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Ranges of offsets that are missing from the log, as candidates for a replay."""
-    return offsets.offset_gaps(stored_log(spark, data_dir))
+    return offsets.offset_gaps(stored_log(spark, inputs))
 
 
-def check_key_lifecycles(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_key_lifecycles(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Each key's operations against the full life of create, update, delete and tombstone."""
-    return delivery.key_lifecycles(in_topics(stored_log(spark, data_dir)))
+    return delivery.key_lifecycles(in_topics(stored_log(spark, inputs)))
 
 
-def out_of_order_events(spark: SparkSession, data_dir: str) -> DataFrame:
+def out_of_order_events(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Changes that arrived after a newer change of the same row."""
-    return delivery.out_of_order_events(in_topics(stored_log(spark, data_dir)))
+    return delivery.out_of_order_events(in_topics(stored_log(spark, inputs)))
 
 
-def resent_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+def resent_changes(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Source changes that the log holds more than once, under different offsets."""
-    return delivery.resent_changes(in_topics(stored_log(spark, data_dir)))
+    return delivery.resent_changes(in_topics(stored_log(spark, inputs)))
 
 
-def capture_lag_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def capture_lag_percentiles(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """How long changes take from commit to capture and on to the log, per topic and month."""
-    return delivery.capture_lag_percentiles(stored_log(spark, data_dir))
+    return delivery.capture_lag_percentiles(stored_log(spark, inputs))
 
 
-def approx_changed_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_changed_keys(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """About how many distinct rows change per topic, monthly and to date, for sizing merges."""
-    return delivery.approx_changed_keys(in_topics(stored_log(spark, data_dir)))
+    return delivery.approx_changed_keys(in_topics(stored_log(spark, inputs)))
 
 
-def unconvertible_values(spark: SparkSession, data_dir: str) -> DataFrame:
+def unconvertible_values(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Values in row images that do not fit their column's type and would fail a build."""
-    return checked_staging.unconvertible_values(stored_log(spark, data_dir))
+    return checked_staging.unconvertible_values(stored_log(spark, inputs))
 
 
-def image_field_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+def image_field_drift(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The members that row images really carry, exposing new and missing source columns."""
-    return images.image_field_drift(stored_log(spark, data_dir))
+    return images.image_field_drift(stored_log(spark, inputs))
 
 
-def audit_updated_at(spark: SparkSession, data_dir: str) -> DataFrame:
+def audit_updated_at(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Captured updates that did not advance `updated_at`."""
-    return images.audit_updated_at(stored_log(spark, data_dir))
+    return images.audit_updated_at(stored_log(spark, inputs))
 
 
-def before_image_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
+def before_image_breaks(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Signs of lost changes: before images that do not continue the row's previous event."""
-    return images.before_image_breaks(stored_log(spark, data_dir))
+    return images.before_image_breaks(stored_log(spark, inputs))

@@ -21,14 +21,14 @@ from changeloom.operators.facts import with_attributes
 from changeloom.operators.staging import entity_events
 from changeloom.operators.state import state_as_of
 from changeloom.plans.models import CALENDAR
-from changeloom.queries.workspace import scratch_build, stored_log
+from changeloom.queries.workspace import Inputs, scratch_build, stored_log
 
 YEAR_END = datetime(2026, 1, 1, tzinfo=timezone.utc)
 
 
-def orders_with_customer_then(spark: SparkSession, data_dir: str) -> DataFrame:
+def orders_with_customer_then(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Each order with the name and email that its customer had when it was placed."""
-    orders, customers = scratch_build(spark, data_dir).each(ORDERS.fact, CUSTOMERS.dimension)
+    orders, customers = scratch_build(spark, inputs).each(ORDERS.fact, CUSTOMERS.dimension)
     return with_attributes(orders, customers, CUSTOMERS, CUSTOMERS.tracked).select(
         "order_id",
         "customer_id",
@@ -41,9 +41,9 @@ def orders_with_customer_then(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def payments_with_customer_then(spark: SparkSession, data_dir: str) -> DataFrame:
+def payments_with_customer_then(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Each payment with the name and email that the customer had when paying."""
-    payments, customers = scratch_build(spark, data_dir).each(PAYMENTS.fact, CUSTOMERS.dimension)
+    payments, customers = scratch_build(spark, inputs).each(PAYMENTS.fact, CUSTOMERS.dimension)
     return with_attributes(payments, customers, CUSTOMERS, CUSTOMERS.tracked).select(
         "payment_id",
         "order_id",
@@ -59,9 +59,9 @@ def payments_with_customer_then(spark: SparkSession, data_dir: str) -> DataFrame
     )
 
 
-def items_with_catalogue_price(spark: SparkSession, data_dir: str) -> DataFrame:
+def items_with_catalogue_price(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Each item's charged price beside the catalogue price that applied when it was ordered."""
-    items, products = scratch_build(spark, data_dir).each(ORDER_ITEMS.fact, PRODUCTS.dimension)
+    items, products = scratch_build(spark, inputs).each(ORDER_ITEMS.fact, PRODUCTS.dimension)
     return with_attributes(items, products, PRODUCTS, ["category", "price"]).selectExpr(
         "order_item_id",
         "order_id",
@@ -77,30 +77,30 @@ def items_with_catalogue_price(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def customer_versions_against_live(spark: SparkSession, data_dir: str) -> DataFrame:
+def customer_versions_against_live(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Each past version of a customer beside that customer's live version."""
-    customers = scratch_build(spark, data_dir)[CUSTOMERS.dimension]
+    customers = scratch_build(spark, inputs)[CUSTOMERS.dimension]
     return history.versions_against_live(customers, CUSTOMERS)
 
 
-def product_versions_against_live(spark: SparkSession, data_dir: str) -> DataFrame:
+def product_versions_against_live(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Each past version of a product beside that product's live version."""
-    products = scratch_build(spark, data_dir)[PRODUCTS.dimension]
+    products = scratch_build(spark, inputs)[PRODUCTS.dimension]
     return history.versions_against_live(products, PRODUCTS)
 
 
-def version_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
+def version_decisions(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Whether each customer and product change became a version, and if not, why not."""
-    log = stored_log(spark, data_dir)
+    log = stored_log(spark, inputs)
     return union_all(
         history.version_decisions(entity_events(log, entity), entity)
         for entity in DIMENSION_ENTITIES
     )
 
 
-def order_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def order_status_history(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """When each order entered and left each status."""
-    events = entity_events(stored_log(spark, data_dir), ORDERS)
+    events = entity_events(stored_log(spark, inputs), ORDERS)
     return history.versions(events, ORDERS).select(
         "order_id",
         "status",
@@ -111,9 +111,9 @@ def order_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def orders_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+def orders_as_of(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Each order's state at the end of 2025, beside what the warehouse knew of it at that time."""
-    return state_as_of(stored_log(spark, data_dir), ORDERS, YEAR_END).selectExpr(
+    return state_as_of(stored_log(spark, inputs), ORDERS, YEAR_END).selectExpr(
         "order_id",
         "customer_id",
         "status",
@@ -126,26 +126,26 @@ def orders_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def orders_by_calendar_day(spark: SparkSession, data_dir: str) -> DataFrame:
+def orders_by_calendar_day(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The whole calendar with each day's orders, so that reports show the days without any."""
-    build = scratch_build(spark, data_dir)
+    build = scratch_build(spark, inputs)
     return reports.orders_by_calendar_day(*build.each(ORDERS.current, CALENDAR))
 
 
-def daily_revenue_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_revenue_by_category(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Daily units and revenue by the category that each product had when it was ordered."""
-    build = scratch_build(spark, data_dir)
+    build = scratch_build(spark, inputs)
     return reports.daily_revenue_by_category(*build.each(ORDER_ITEMS.fact, PRODUCTS.dimension))
 
 
-def monthly_payment_success(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_payment_success(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Attempts, success rate and money collected per calendar month and payment method."""
-    build = scratch_build(spark, data_dir)
-    return reports.monthly_payment_success(*build.each(PAYMENTS.fact, CALENDAR))
+    build = scratch_build(spark, inputs)
+    return reports.monthly_payment_success(*build.each(PAYMENTS.current, CALENDAR))
 
 
-def customer_balances(spark: SparkSession, data_dir: str) -> DataFrame:
+def customer_balances(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """What each customer has ordered and successfully paid, with their latest email."""
-    build = scratch_build(spark, data_dir)
+    build = scratch_build(spark, inputs)
     states = build.each(CUSTOMERS.current, ORDERS.current, PAYMENTS.current)
     return reports.customer_balances(*states)

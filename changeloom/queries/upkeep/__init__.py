@@ -13,6 +13,8 @@ from changeloom.plans.merges import HistoryTable, Mergeable, PaymentFactTable, S
 from changeloom.plans.models import DIMENSIONS, HEAD_START, LaterBuild
 from changeloom.plans.rejects import RejectPolicy
 from changeloom.queries.workspace import (
+    Inputs,
+    dataset,
     scratch_build,
     scratch_log,
     scratch_path,
@@ -20,7 +22,6 @@ from changeloom.queries.workspace import (
     stored_log,
 )
 from changeloom.session import run_together
-from changeloom.sources.dataset import Dataset
 from changeloom.sources.folders import Folder
 from changeloom.streaming.hourly import HourlyChangeCounts
 from changeloom.streaming.ingest import Ingestion
@@ -30,50 +31,50 @@ from changeloom.topics import in_topics
 _VERSIONED_LINKS = {ORDERS: CUSTOMERS, ORDER_ITEMS: PRODUCTS, PAYMENTS: CUSTOMERS}
 
 
-def stream_current_state(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_current_state(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Merge the streamed changes into the five current-state tables; return every row of them."""
     states = StateTables(spark, scratch_path(spark, "tables"))
-    _follow_stream(spark, data_dir, states, *ENTITIES)
+    _follow_stream(spark, inputs, states, *ENTITIES)
     return states.overview()
 
 
-def stream_dim_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_dim_customers(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Keep the customer history up to date from the stream, correcting it for late changes."""
     customers = HistoryTable(spark, scratch_path(spark, "tables"), CUSTOMERS)
-    _follow_stream(spark, data_dir, customers, CUSTOMERS)
+    _follow_stream(spark, inputs, customers, CUSTOMERS)
     return customers.read()
 
 
-def stream_hourly_change_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_hourly_change_counts(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Count the streamed changes per topic, commit hour and operation, each record once."""
     counts = HourlyChangeCounts(spark, scratch_path(spark, "tables"))
-    counts.follow(Dataset(spark, data_dir).record_stream(), scratch_path(spark, "progress")).wait()
+    counts.follow(dataset(spark, inputs).record_stream(), scratch_path(spark, "progress")).wait()
     return counts.read()
 
 
-def merge_dim_products(spark: SparkSession, data_dir: str) -> DataFrame:
+def merge_dim_products(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Merge the waiting changes into the product history; tell what happened to each version."""
     products = HistoryTable(spark, scratch_path(spark, "tables"), PRODUCTS)
-    new_rows = _start_beside_intake(spark, data_dir, products, PRODUCTS)
+    new_rows = _start_beside_intake(spark, inputs, products, PRODUCTS)
     before = products.read()
     products.merge(new_rows)
     return merge_actions(before, products.read(), PRODUCTS.surrogate_key)
 
 
-def merge_fct_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+def merge_fct_payments(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Update the payment fact for waiting changes to payments, their orders or their customers."""
     payments = PaymentFactTable(spark, scratch_path(spark, "tables"))
-    payments.merge(_start_beside_intake(spark, data_dir, payments, CUSTOMERS, ORDERS, PAYMENTS))
+    payments.merge(_start_beside_intake(spark, inputs, payments, CUSTOMERS, ORDERS, PAYMENTS))
     return payments.read()
 
 
-def restated_fact_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+def restated_fact_keys(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Existing facts that will point at other versions once the waiting changes are loaded."""
     names = [entity.fact for entity in _VERSIONED_LINKS]
-    build = scratch_build(spark, data_dir, *HEAD_START, ORDERS.fact)
+    build = scratch_build(spark, inputs, *HEAD_START, ORDERS.fact)
 
     def later_facts() -> dict[str, DataFrame]:
-        new_rows, path = store_waiting(spark, data_dir).events(), scratch_path(spark, "warehouse")
+        new_rows, path = store_waiting(spark, inputs).events(), scratch_path(spark, "warehouse")
         return LaterBuild(build, new_rows, path, [*DIMENSIONS, ORDERS.fact]).relations(names)
 
     old, new = run_together(spark, partial(build.relations, names), later_facts)
@@ -86,20 +87,22 @@ def restated_fact_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _follow_stream(spark: SparkSession, data_dir: str, table: Mergeable, *entities: Entity) -> None:
-    records = in_topics(Dataset(spark, data_dir).record_stream(), entities)
-    log, progress = scratch_log(spark, data_dir), scratch_path(spark, "progress")
+def _follow_stream(
+    spark: SparkSession, inputs: Inputs, table: Mergeable, *entities: Entity
+) -> None:
+    records = in_topics(dataset(spark, inputs).record_stream(), entities)
+    log, progress = scratch_log(spark, inputs), scratch_path(spark, "progress")
     upkeep = Upkeep(table, Folder.scratch(spark, "bookmarks"))
     Ingestion(records, log, progress, RejectPolicy()).maintain(upkeep).drain()
 
 
 def _start_beside_intake(
-    spark: SparkSession, data_dir: str, table: Mergeable, *entities: Entity
+    spark: SparkSession, inputs: Inputs, table: Mergeable, *entities: Entity
 ) -> DataFrame:
     """Write `table` from the stored log, and return the log rows that the waiting records add."""
     _, receipt = run_together(
         spark,
-        partial(table.start, stored_log(spark, data_dir)),
-        partial(store_waiting, spark, data_dir, entities),
+        partial(table.start, stored_log(spark, inputs)),
+        partial(store_waiting, spark, inputs, entities),
     )
     return receipt.events()

@@ -2,67 +2,88 @@
 
 from __future__ import annotations
 
-from datetime import datetime, timezone
-
 from pyspark.sql import DataFrame, SparkSession
 
 from changeloom import jobs
 from changeloom.entities import ORDER_ITEMS
+from changeloom.plans.catalog import registered_relations
 from changeloom.plans.models import TABLES
-from changeloom.plans.quality import quality_report
+from changeloom.plans.quality_report import quality_report
 from changeloom.plans.warehouse import REPORTS, TEST_RESULTS, Warehouse
-from changeloom.queries.ingestion import FIRST_SNAPSHOT
-from changeloom.queries.workspace import scratch_build, scratch_log, scratch_path
+from changeloom.queries.ingestion import DELIVERY_CUTOFFS, FIRST_SNAPSHOT
+from changeloom.queries.workspace import (
+    Inputs,
+    dataset,
+    scratch_build,
+    scratch_ingestion,
+    scratch_log,
+    scratch_path,
+    scratch_quarantine,
+)
+from changeloom.session import run_together
 from changeloom.sources.change_log import ChangeLog
-from changeloom.sources.dataset import Dataset
 from changeloom.sources.records import subscribed
 from changeloom.streaming import drills
-from changeloom.streaming.ingest import Ingestion
-
-DELIVERY_CUTOFFS = (
-    datetime(2026, 5, 1, tzinfo=timezone.utc),
-    datetime(2026, 6, 1, tzinfo=timezone.utc),
-)
 
 
-def build_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+def build_warehouse(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Rebuild, test and publish all 21 relations; give the size and test results of each."""
     warehouse = _scratch_warehouse(spark)
-    warehouse.rebuild(scratch_log(spark, data_dir))
-    return warehouse.published().summary()
+    warehouse.rebuild(scratch_log(spark, inputs))
+    release = warehouse.published()
+    return run_together(spark, release.summary, release.open)[0]
+
+
+def publish_catalog(spark: SparkSession, inputs: Inputs) -> DataFrame:
+    """Publish in Spark's catalog, ingest and publish again; tell what new sessions saw of each."""
+    ingestion = scratch_ingestion(spark, inputs)
+    warehouse = Warehouse(spark, scratch_path(spark, "warehouse"), in_catalog=True)
+    warehouse.rebuild(ingestion.log)
+    first = registered_relations(spark).selectExpr("qualified_name", "row_count AS rows_first")
+    jobs.refresh(ingestion, warehouse)
+    second = registered_relations(spark).withColumnRenamed("row_count", "rows_second")
+    both = first.join(second, "qualified_name")
+    return both.select("qualified_name", "column_names", "rows_first", "rows_second")
+
+
+def backfill_from_source(spark: SparkSession, inputs: Inputs) -> DataFrame:
+    """Ingest, then correct every row that still disagrees with the source tables, and rebuild."""
+    ingestion = scratch_ingestion(spark, inputs, scratch_quarantine(spark))
+    ingestion.drain()
+    sources, warehouse = dataset(spark, inputs).sources(), _scratch_warehouse(spark)
+    return jobs.backfill(sources, FIRST_SNAPSHOT.taken_at, ingestion.log, warehouse)
 
 
-def refresh_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+def refresh_warehouse(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Drain the waiting records, rebuild and test; return the published item fact."""
-    records, log = Dataset(spark, data_dir).record_stream(), scratch_log(spark, data_dir)
     warehouse = _scratch_warehouse(spark)
-    jobs.refresh(Ingestion(records, log, scratch_path(spark, "progress")), warehouse)
+    jobs.refresh(scratch_ingestion(spark, inputs), warehouse)
     return warehouse.published().open()[ORDER_ITEMS.fact]
 
 
-def bootstrap_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+def bootstrap_warehouse(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Snapshot the source tables into an empty log and build from it; return the item fact."""
     log, warehouse = ChangeLog(spark, scratch_path(spark, "log")), _scratch_warehouse(spark)
-    jobs.bootstrap(Dataset(spark, data_dir).sources(), FIRST_SNAPSHOT, log, warehouse)
+    jobs.bootstrap(dataset(spark, inputs).sources(), FIRST_SNAPSHOT, log, warehouse)
     return warehouse.published().open()[ORDER_ITEMS.fact]
 
 
-def end_to_end_check(spark: SparkSession, data_dir: str) -> DataFrame:
+def end_to_end_check(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Deliver the waiting records month by month; summarise the published marts after each."""
-    data = Dataset(spark, data_dir)
+    data = dataset(spark, inputs)
     return drills.delivery_drill(
         subscribed(data.records()),
         DELIVERY_CUTOFFS,
         data.expectations(),
-        scratch_log(spark, data_dir),
+        scratch_log(spark, inputs),
         _scratch_warehouse(spark),
     )
 
 
-def warehouse_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def warehouse_quality_report(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Run all 118 declared data tests and store one row for each, passing or not."""
-    build = scratch_build(spark, data_dir, *TABLES)
-    return build.store(REPORTS, TEST_RESULTS, quality_report(spark, build))
+    build = scratch_build(spark, inputs, *TABLES)
+    return build.store(REPORTS, TEST_RESULTS, quality_report(build))
 
 
 def _scratch_warehouse(spark: SparkSession) -> Warehouse:

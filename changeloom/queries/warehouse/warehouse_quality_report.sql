@@ -5,7 +5,8 @@ WITH findings(relation, rule, column_name, weight) AS (
     UNION ALL SELECT relation, 'relationship', column_name, 1 FROM {{check_relationships}}
     UNION ALL SELECT relation, 'unique_start', NULL, 1 FROM {{check_unique_version_start}}
     UNION ALL SELECT relation, 'one_current', NULL, 1 FROM {{check_one_current_version}}
-    UNION ALL SELECT relation, 'current_flag', NULL, 1 FROM {{check_current_flag}}
+    UNION ALL SELECT relation, 'current_flag', NULL, 1 FROM {{dimension_versions}}
+              WHERE is_current = (valid_to IS NOT NULL)
     UNION ALL SELECT relation, 'interval_order', NULL, 1 FROM {{check_interval_order}}
     UNION ALL SELECT relation, 'contiguous', NULL, 1 FROM {{check_contiguous_versions}}
     UNION ALL SELECT series, 'no_gaps', NULL, 1 FROM {{check_date_gaps}}

@@ -1,46 +1,102 @@
-"""Scratch logs and builds over a data folder, shared by the queries."""
+"""What the queries read, and the scratch logs and builds that they share."""
 
 from __future__ import annotations
 
 from collections.abc import Iterable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from changeloom.entities import ENTITIES, Entity
 from changeloom.plans.intake import Receipt, store_batch
 from changeloom.plans.models import DIMENSIONS, Build
+from changeloom.plans.rejects import Quarantine, RejectPolicy
+from changeloom.plans.warehouse import PublishedBuild, Release, Warehouse
 from changeloom.sources.change_log import ChangeLog
 from changeloom.sources.dataset import Dataset
 from changeloom.sources.folders import Folder
+from changeloom.streaming.ingest import Ingestion
 from changeloom.topics import in_topics
 
 
-def scratch_path(spark: SparkSession, purpose: str) -> str:
-    return Folder.scratch(spark, purpose).path
+@dataclass(frozen=True)
+class Locations:
+    """Where a query finds its input. It needs only those places that it reads.
+
+    A stored `log` takes the place of the data folder's `cdc_events`. A published `warehouse` is
+    read as it stands, with its own log, instead of being built.
+    """
+
+    data: str | None = None
+    log: str | None = None
+    archive: str | None = None
+    warehouse: str | None = None
+
 
+# A plain path stands for a data folder alone.
+Inputs = str | Locations
 
-def stored_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Dataset(spark, data_dir).log()
 
+def dataset(spark: SparkSession, inputs: Inputs) -> Dataset:
+    if (path := _located(inputs).data) is None:
+        raise ValueError("this query needs a data folder")
+    return Dataset(spark, path)
 
-def scratch_build(spark: SparkSession, data_dir: str, *to_store: str) -> Build:
-    """The warehouse's relations over the stored log.
+
+def given_release(spark: SparkSession, inputs: Inputs) -> Release | None:
+    path = _located(inputs).warehouse
+    return Warehouse(spark, path).published() if path else None
+
+
+def stored_log(spark: SparkSession, inputs: Inputs) -> DataFrame:
+    if (places := _located(inputs)).log:
+        return ChangeLog(spark, places.log, places.archive).read()
+    return (given_release(spark, inputs) or dataset(spark, inputs)).log()
+
+
+def scratch_path(spark: SparkSession, purpose: str) -> str:
+    return Folder.scratch(spark, purpose).path
+
+
+def scratch_build(spark: SparkSession, inputs: Inputs, *to_store: str) -> Build:
+    """The warehouse's relations: those that are published, or else made from the stored log.
 
     Only the dimensions and the relations named in `to_store` are written when they are used. A
     query names there what it reads more than once.
     """
     path = scratch_path(spark, "warehouse")
-    return Build(stored_log(spark, data_dir), path, to_store=[*DIMENSIONS, *to_store])
+    if release := given_release(spark, inputs):
+        return PublishedBuild(release, path)
+    return Build(stored_log(spark, inputs), path, to_store=[*DIMENSIONS, *to_store])
+
 
+def scratch_log(spark: SparkSession, inputs: Inputs) -> ChangeLog:
+    """A log that starts as the data folder's and can be appended to."""
+    if _located(inputs).log or _located(inputs).warehouse:
+        raise ValueError("this query rehearses a job on a data folder and takes nothing else")
+    return dataset(spark, inputs).continued_log(scratch_path(spark, "log"))
 
-def scratch_log(spark: SparkSession, data_dir: str) -> ChangeLog:
-    """A log that starts as the stored one and can be appended to."""
-    return Dataset(spark, data_dir).continued_log(scratch_path(spark, "log"))
+
+def scratch_quarantine(spark: SparkSession) -> Quarantine:
+    return Quarantine(spark, scratch_path(spark, "quarantine"))
+
+
+def scratch_ingestion(
+    spark: SparkSession, inputs: Inputs, policy: RejectPolicy | None = None
+) -> Ingestion:
+    """The waiting records, ready to flow into a scratch log."""
+    data, log = dataset(spark, inputs), scratch_log(spark, inputs)
+    progress = scratch_path(spark, "progress")
+    return Ingestion(data.record_stream(), log, progress, policy, in_order=data.streams_in_order())
 
 
 def store_waiting(
-    spark: SparkSession, data_dir: str, entities: Iterable[Entity] = ENTITIES
+    spark: SparkSession, inputs: Inputs, entities: Iterable[Entity] = ENTITIES
 ) -> Receipt:
     """Append the entities' valid waiting records, as one batch, to a scratch log."""
-    records = in_topics(Dataset(spark, data_dir).records(), entities)
-    return store_batch(records, scratch_log(spark, data_dir))
+    records = in_topics(dataset(spark, inputs).records(), entities)
+    return store_batch(records, scratch_log(spark, inputs))
+
+
+def _located(inputs: Inputs) -> Locations:
+    return inputs if isinstance(inputs, Locations) else Locations(data=inputs)

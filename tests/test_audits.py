@@ -4,10 +4,12 @@ from decimal import Decimal
 
 import pytest
 
-from changeloom.entities import CUSTOMERS, ORDER_ITEMS, ORDERS, PAYMENTS, PRODUCTS
+from changeloom.entities import CUSTOMERS, ENTITIES, ORDER_ITEMS, ORDERS, PAYMENTS, PRODUCTS
 from changeloom.operators import audits
-from changeloom.plans.audit_reports import business_audits, source_audit_report
+from changeloom.plans.audit_reports import BUSINESS_AUDITS, backward_timestamps, source_audit_report
+from changeloom.plans.constraints import constraint_report
 from changeloom.schemas import source_columns
+from changeloom.sources.dataset import Dataset
 from tests.builders import at, bag, frame
 
 
@@ -72,6 +74,23 @@ def shop(spark, tables):
     return {entity: frame(spark, source_columns(entity), rows) for entity, rows in tables.items()}
 
 
+def business_audits(tables):
+    customers, products, orders, items, payments = (tables[entity] for entity in ENTITIES)
+    return {
+        "audit_items_per_order": audits.audit_items_per_order(items),
+        "audit_order_totals": audits.audit_order_totals(orders, items),
+        "audit_payment_attempts": audits.audit_payment_attempts(orders, payments),
+        "audit_repeated_methods": audits.audit_repeated_methods(payments),
+        "audit_last_payment": audits.audit_last_payment(payments),
+        "audit_paid_amounts": audits.audit_paid_amounts(orders, payments),
+        "audit_timestamps": backward_timestamps(tables),
+        "audit_orders_per_customer": audits.audit_orders_per_customer(customers, orders),
+        "audit_order_before_customer": audits.audit_order_before_customer(orders, customers),
+        "audit_order_before_product": audits.audit_order_before_product(items, orders, products),
+        "audit_payment_before_order": audits.audit_payment_before_order(payments, orders),
+    }
+
+
 def test_a_sound_shop_passes_every_audit(spark):
     report = source_audit_report(shop(spark, SOUND), {"src_orders": 1})
     assert bag(report, "violations", "passed") == {(0, True): 15}
@@ -81,7 +100,7 @@ def test_a_sound_shop_passes_every_audit(spark):
 def test_an_audit_reports_its_fault(spark, audit):
     tables, expected = FAULTS[audit]
     found = business_audits(shop(spark, SOUND | tables))
-    assert set(found) == set(FAULTS)
+    assert set(found) == set(FAULTS) == set(BUSINESS_AUDITS)
     assert bag(found[audit]) == bag(expected)
 
 
@@ -101,3 +120,24 @@ def test_an_empty_table_has_a_row_count(spark):
     tables = {"none": spark.range(0), "two": spark.range(2)}
     counts = audits.audit_row_counts(tables, {"none": 1, "two": 2})
     assert bag(counts) == bag([("none", 0, 1, False), ("two", 2, 2, True)])
+
+
+def test_the_report_counts_what_each_audit_lists(spark, data_root):
+    tables = Dataset(spark, f"{data_root}/sf0.1").sources()
+    listed = {(name, rows.count()) for name, rows in business_audits(tables).items()}
+    assert all(count for _, count in listed)
+    assert listed <= bag(source_audit_report(tables), "audit", "violations").keys()
+
+
+def test_null_and_repeated_ids_and_keys_of_an_export_are_reported(spark):
+    nameless = ITEM | {"id": None, "product_id": None}
+    report = constraint_report(shop(spark, {ORDER_ITEMS: [ITEM, ITEM, ITEM, nameless, nameless]}))
+    failed = report.where("NOT passed")
+    assert bag(failed, "rule", "column_name", "checked_rows", "violations") == bag(
+        [
+            ("not_null", "id", 5, 2),
+            ("not_null", "product_id", 5, 2),
+            ("unique", "id", 5, 1),
+            ("unique", "order_id,product_id", 5, 1),
+        ]
+    )

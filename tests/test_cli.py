@@ -1,13 +1,14 @@
 import os
 import signal
+from dataclasses import replace
 
 import pyarrow.parquet as pq
 import pytest
 
 from changeloom import cli
-from changeloom.entities import ORDERS, PRODUCTS
+from changeloom.entities import ORDERS, PRODUCTS, TEXT
 from changeloom.plans.merges import HistoryTable
-from changeloom.schemas import edit_columns, source_columns
+from changeloom.schemas import dimension_columns, edit_columns, source_columns
 from changeloom.sources.change_log import ChangeLog
 from changeloom.sources.tables import Table
 from changeloom.streaming.hourly import HourlyChangeCounts
@@ -32,7 +33,8 @@ def run(spark, tmp_path):
 def sound_shop(spark, tmp_path):
     (tmp_path / "data").mkdir()
     for entity, rows in SOUND.items():
-        table = arrow_table(source_columns(entity), rows)
+        texts = {name: "some text" for name, kind in entity.columns.items() if kind == TEXT}
+        table = arrow_table(source_columns(entity), [texts | row for row in rows])
         pq.write_table(table, tmp_path / "data" / f"{entity.source}.parquet")
 
 
@@ -72,11 +74,55 @@ def test_refresh_and_check_fail_on_a_failed_test(spark, tmp_path, run):
     assert bag(report, "passed") == {(True,): 117, (False,): 1}
 
 
+def test_what_is_stored_is_checked_as_it_stands(spark, tmp_path, run):
+    def listed(status, name, folders, *arguments):
+        output = tmp_path / f"output-{len(list(tmp_path.iterdir()))}"
+        assert run(name, folders, f"--output={output}", *arguments) == status
+        return spark.read.parquet(str(output))
+
+    deliver(tmp_path / "records", [CREATED, replace(REPRICED, offset=5)])
+    assert run("refresh", "records log progress warehouse") == 0
+    planted = {"product_sk": "x", "product_id": 9, "valid_from": at(1), "is_current": False}
+    (folder,) = tmp_path.glob("warehouse/*/marts/dim_products")
+    pq.write_table(arrow_table(dimension_columns(PRODUCTS), [planted]), folder / "planted.parquet")
+
+    assert bag(listed(1, "list-offenders", "warehouse")) == bag(
+        [
+            ("dim_products", "current_flag", "product_id", 9, None, at(1)),
+            ("dim_products", "one_current", "product_id", 9, None, None),
+        ]
+    )
+    assert listed(0, "list-offenders", "warehouse", "--test=dim_products.unique").count() == 0
+    assert bag(listed(0, "query", "warehouse", "check_current_flag"), "entity_id") == bag([(9,)])
+    assert listed(0, "query", "log", "offset_gaps").count() == 1
+
+
+def test_a_backfill_makes_the_warehouse_agree_with_the_source(spark, tmp_path, run, sound_shop):
+    deliver(tmp_path / "records", delivered(change(PRODUCTS, "c", key, key) for key in (1, 2)))
+    assert run("ingest", "records log progress", "--in-order") == 0
+    assert run("backfill", "data log warehouse output", "--taken-at=2025-02-01T00:00:00Z") == 0
+    outcomes = spark.read.parquet(str(tmp_path / "output"))
+    assert bag(outcomes, "op") == {("c",): 5, ("u",): 1, ("d",): 1}
+    assert bag(outcomes.where("op != 'c'")) == bag(
+        [
+            ("products", 1, "different", "u", False, 21, 5, True),
+            ("products", 2, "missing_in_source", "d", True, 21, 100, True),
+        ]
+    )
+
+
 def test_audit_fails_on_a_violation(run, sound_shop):
     assert run("audit", "data", "--expect=src_payments=2") == 0
     assert run("audit", "data", "--expect=src_payments=3") == 1
 
 
+def test_audit_fails_on_a_repeated_id(tmp_path, run, sound_shop, capsys):
+    export = tmp_path / "data" / "src_products.parquet"
+    pq.write_table(pq.read_table(export).take([0, 0]), export)
+    assert run("audit", "data", "--expect=src_payments=2") == 1
+    assert "source products: 1 violate unique(id)" in capsys.readouterr().out
+
+
 def test_replay_count_and_copy(spark, tmp_path, run):
     deliver(tmp_path / "records", [CREATED, REPRICED])
     assert run("replay", "records log") == 0

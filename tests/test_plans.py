@@ -1,6 +1,7 @@
 """Properties of the physical plans that the library's behaviour at scale rests on."""
 
 import re
+from collections import Counter
 
 import pytest
 
@@ -8,14 +9,19 @@ from changeloom.entities import ORDERS, PRODUCTS
 from changeloom.frames import splittable, spread
 from changeloom.operators.checked_staging import stage_all, unconvertible_values
 from changeloom.operators.decode import invalid_records
+from changeloom.operators.facts import fct_order_items
 from changeloom.operators.history import dimension
 from changeloom.operators.images import before_image_breaks
 from changeloom.operators.staging import entity_events, stage
 from changeloom.operators.state import current_state
 from changeloom.plans.audit_reports import source_audit_report
 from changeloom.plans.models import MODELS, Build
+from changeloom.plans.quality_report import view_tallies
+from changeloom.plans.warehouse import view_sizes
 from changeloom.queries.monitoring import offset_gaps, out_of_order_events, resent_changes
+from changeloom.queries.reports import monthly_payment_success
 from changeloom.sources.dataset import Dataset
+from tests.builders import dicts
 
 
 @pytest.fixture
@@ -70,6 +76,23 @@ def test_work_on_all_topics_reads_the_log_once(data, plan_of):
         assert plan_of(operator(data.log())).count("FileScan") == 1
 
 
+def test_one_scan_without_payloads_tests_all_views_and_one_counts_them(data, plan_of):
+    for plan in (plan_of(view_tallies(data.log())), plan_of(view_sizes(data.log()))):
+        assert plan.count("FileScan") == 1
+        assert "event_payload" not in plan
+
+
+def test_the_audit_report_reads_items_and_payments_once(data, plan_of):
+    plan = plan_of(source_audit_report(data.sources()))
+    assert plan.count("src_order_items.parquet") == plan.count("src_payments.parquet") == 1
+
+
+def test_payment_success_needs_only_payments_and_the_calendar(spark, data, plan_of):
+    plan = plan_of(monthly_payment_success(spark, data.path))
+    assert plan.count("FileScan") == plan.count("Join") == 1
+    assert "shop.public.payments" in plan
+
+
 def test_only_input_that_would_leave_cores_idle_is_spread(spark, plan_of):
     def is_spread(size):
         return "Exchange" in plan_of(spread(spark.range(size // 8)))
@@ -90,3 +113,36 @@ def test_a_hot_key_is_split_when_it_joins_an_aggregate(spark, configure, plan_of
     joined = rows.join(splittable(rows.groupBy("key").count()), "key", "left")
     joined.toArrow()
     assert "skew=true" in plan_of(joined)
+
+
+def test_the_item_fact_splits_a_popular_product_with_a_short_history(spark, configure):
+    configure(
+        {
+            "spark.sql.adaptive.forceOptimizeSkewedJoin": False,
+            "spark.sql.autoBroadcastJoinThreshold": -1,
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": 10_000,
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": 10_000,
+            "spark.sql.adaptive.coalescePartitions.enabled": False,
+        }
+    )
+    numbers = spark.range(100_000, numPartitions=8)
+    items = numbers.selectExpr(
+        "id AS order_item_id",
+        "id AS order_id",
+        "IF(id % 3 = 0, id, 1) AS product_id",
+        "1 AS quantity",
+        "1.0 AS unit_price",
+        "false AS is_deleted",
+    )
+    names = ("order_id", "customer_sk", "customer_id", "order_date_sk")
+    orders = numbers.selectExpr(*(f"id AS {name}" for name in names), "now() AS order_created_at")
+    products = numbers.selectExpr(
+        "id AS product_id",
+        "id AS product_sk",
+        "timestamp_seconds(0) AS valid_from",
+        "timestamp(NULL) AS valid_to",
+    )
+    facts = fct_order_items(items, orders, products).selectExpr("*", "spark_partition_id() AS task")
+    per_task = Counter(row["task"] for row in dicts(facts) if row["product_sk"] == 1)
+    assert per_task.total() == 66_666
+    assert max(per_task.values()) < 20_000

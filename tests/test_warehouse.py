@@ -2,6 +2,7 @@ import pytest
 
 from changeloom import jobs
 from changeloom.entities import CUSTOMERS, ORDER_ITEMS, ORDERS, PAYMENTS, PRODUCTS
+from changeloom.plans.catalog import qualified_name, registered_relations
 from changeloom.plans.intake import store_batch
 from changeloom.plans.models import Build
 from changeloom.plans.warehouse import TEST_RESULTS, UNCONVERTIBLE_VALUES, Verdict, Warehouse
@@ -122,3 +123,28 @@ def test_a_build_that_breaks_off_is_never_seen(spark, log, warehouse):
     unfinished = Build(log.read(), warehouse.new_build_path())
     assert bag(unfinished[ORDERS.fact], "status") == bag([("paid",)])
     assert bag(warehouse.published().table(ORDERS.fact), "status") == bag([("new",)])
+
+
+def test_other_sessions_find_the_newest_whole_build_by_name(spark, tmp_path, log, monkeypatch):
+    def statuses():
+        session, names = spark.newSession(), ("marts.fct_orders", "int.order_events")
+        return [sorted(row.status for row in session.table(name).collect()) for name in names]
+
+    def break_off(*_):
+        raise RuntimeError("lost before publishing")
+
+    warehouse = Warehouse(spark, str(tmp_path / "warehouse"), in_catalog=True)
+    warehouse.rebuild(log)
+    assert bag(registered_relations(spark).where("row_count > 0"), "qualified_name") == bag(
+        [("marts.dim_date",)]
+    )
+    changes = [change(ORDERS, "c", 1), change(ORDERS, "u", 2, status="paid")]
+    store_batch(records_of(spark, changes), log)
+    with monkeypatch.context() as patched, pytest.raises(RuntimeError):
+        patched.setattr(warehouse, "publish", break_off)
+        warehouse.rebuild(log)
+    assert statuses() == [[], []]
+    warehouse.rebuild(log)
+    assert statuses() == [["paid"], ["new", "paid"]]
+    for name, rows in warehouse.published().open().items():
+        assert spark.table(qualified_name(name)).dtypes == rows.dtypes

@@ -44,7 +44,7 @@ def hamming_links(prints: DataFrame, distance: int, task_keys: int = 2048) -> Da
         raise ValueError(f"distance must be from 0 to {BITS - 1}, and task_keys at least 2")
     turns, budgets = _rotations(distance)
     keys = F.array(*(_rotated(F.col("fingerprint"), turn) for turn in turns))
-    rows = prints.select(F.posexplode(keys).alias("trie", "key"), F.lit(0).cast("long").alias("flips"))
+    rows = prints.select(F.posexplode(keys).alias("trie", "key"), F.expr("0L AS flips"))
     # Down to here there is no budget, so each node is paired only with itself.
     depth = int((budgets == 0).sum(axis=1).min())
     small_pairs = []
@@ -79,7 +79,7 @@ def hamming_links(prints: DataFrame, distance: int, task_keys: int = 2048) -> Da
 
 
 def _rotations(distance: int) -> tuple[list[int], np.ndarray]:
-    """For each trie, how far its keys are rotated and how many errors it allows down to each bit."""
+    """For each trie, how far its keys are rotated and the errors it allows down to each bit."""
     blocks = np.arange(BITS) * (distance + 1) // BITS
     turns = np.searchsorted(blocks, np.arange(distance + 1)).tolist()
     shifted = [np.roll(blocks - first, -turn) for first, turn in enumerate(turns)]

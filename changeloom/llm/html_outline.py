@@ -141,7 +141,8 @@ class Outline:
     def _push(self, tag: str, attributes: str) -> None:
         parent = self._open[-1]
         zone, is_furniture = _purpose(tag, attributes)
-        element = _Element(tag, parent.zone, parent.furniture + is_furniture, parent.outer_furniture)
+        furniture = parent.furniture + is_furniture
+        element = _Element(tag, parent.zone, furniture, parent.outer_furniture)
         if zone > parent.zone:
             element.zone, element.outer_furniture = zone, element.furniture
         # An article's headline is part of it, unlike the rest of its header.

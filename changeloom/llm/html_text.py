@@ -30,10 +30,10 @@ def extract_main_text(
 ) -> DataFrame:
     """One row per row of `pages`: `page_id`, `url` and its main `text`, one block per line.
 
-    Character references are decoded and white space within a block becomes one space. The arguments
-    are those of `site_templates`. A null or empty `html` gives an empty text, and a page whose `url`
-    has no host has no template. Repeated rows are repeated, other columns are ignored, and an empty
-    table gives an empty result.
+    Character references are decoded and white space within a block becomes one space. The
+    arguments are those of `site_templates`. A null or empty `html` gives an empty text, and a page
+    whose `url` has no host has no template. Repeated rows are repeated, other columns are ignored,
+    and an empty table gives an empty result.
     """
 
     def extract(htmls: pa.Array, templates: pa.Array) -> pa.Array:
@@ -88,7 +88,8 @@ def site_templates(
 def main_text(page: Outline, template: Collection[int] = ()) -> str:
     """What is left of a page without template and furniture, in the highest zone that has any."""
     blocks, position = [], 0
-    for first, end in sorted((one.first, one.end) for one in page.subtrees if one.digest in template):
+    deleted = sorted((one.first, one.end) for one in page.subtrees if one.digest in template)
+    for first, end in deleted:
         blocks += page.blocks[position:first]
         position = max(position, end)
     blocks += page.blocks[position:]

@@ -75,8 +75,10 @@ def identifier_spans(text: Column) -> Column:
 
     def of_kind(kind: Kind) -> Column:
         matches = find_all(F.when(text.contains(kind.sign), text).otherwise(""), kind.pattern)
-        valid = F.filter(matches, lambda match: kind.valid(match["value"]))
-        return F.transform(valid, lambda one: span(one["start"], one["end"], kind.name, one["value"]))
+        return F.transform(
+            F.filter(matches, lambda match: kind.valid(match["value"])),
+            lambda match: span(match["start"], match["end"], kind.name, match["value"]),
+        )
 
     return F.sort_array(F.concat(*map(of_kind, KINDS)))
 

@@ -13,7 +13,7 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from changeloom.frames import join_nulls_equal, spread, union_all
@@ -41,8 +41,8 @@ def plan_mix(
     a source miss its target by at most half of one document, the last one left undecided, which is
     rounded to the nearest. The result depends on `seed` but not on the order or layout of `docs`.
 
-    A null text has size 0, and a null source is a source of its own. Repeated rows each appear, with
-    equal copies. Other columns are ignored, and an empty table gives an empty result.
+    A null text has size 0, and a null source is a source of its own. Repeated rows each appear,
+    with equal copies. Other columns are ignored, and an empty table gives an empty result.
     """
     decided = _decide(docs, weights, max_copies, seed, fan_in)
     repeated = decided.withColumn("rows", F.explode(F.sequence(F.lit(1).cast("long"), "rows")))
@@ -100,11 +100,13 @@ def pivot(sizes: Sequence[float], chances: Sequence[float], draws: Sequence[floa
     return chances
 
 
-def _measured(docs: DataFrame, *more) -> DataFrame:
+def _measured(docs: DataFrame, *more: Column) -> DataFrame:
     return docs.select("doc_id", "source", word_count(text_or_empty()).alias("size"), *more)
 
 
-def _decide(docs: DataFrame, weights: Weights, max_copies: int, seed: int, fan_in: int) -> DataFrame:
+def _decide(
+    docs: DataFrame, weights: Weights, max_copies: int, seed: int, fan_in: int
+) -> DataFrame:
     """The `copies` of each identity, which stands for a number of `rows`."""
     if fan_in < 2:
         raise ValueError("fan_in must be at least 2")
@@ -124,7 +126,8 @@ def _decide(docs: DataFrame, weights: Weights, max_copies: int, seed: int, fan_i
         levels.append(level.where("chance IN (0, 1)"))
         undecided, widest = level.where("chance NOT IN (0, 1)"), -(-widest // fan_in)
     copies = (F.col("copies") + F.round("chance").cast("long")).alias("copies")
-    return union_all([*levels, undecided]).select(*_IDENTITY, "source_size", "target", copies, "rows")
+    decided = union_all([*levels, undecided])
+    return decided.select(*_IDENTITY, "source_size", "target", copies, "rows")
 
 
 def _weighted(sources: DataFrame, weights: Weights) -> DataFrame:
@@ -151,10 +154,13 @@ def _reduce_level(undecided: DataFrame, seed: int, level: int, fan_in: int) -> D
         others = group.drop_columns(["group", "turn", "draw", "chance"])
         return others.append_column("chance", [np.array(chances)])
 
-    def draw(purpose: str):
+    def draw(purpose: str) -> Column:
         return uniform(F.lit(f"{purpose} {seed} {level}"), *_IDENTITY)
 
-    dealt = undecided.withColumn("groups", F.ceil(F.col("groups") / fan_in)).withColumns(
-        {"group": F.floor(draw("group") * F.col("groups")), "turn": draw("turn"), "draw": draw("duel")}
+    dealt = undecided.withColumn("groups", F.ceil(F.col("groups") / fan_in)).select(
+        "*",
+        F.floor(draw("group") * F.col("groups")).alias("group"),
+        draw("turn").alias("turn"),
+        draw("duel").alias("draw"),
     )
     return dealt.groupBy("source", "group").applyInArrow(settle, undecided.schema.toNullable())

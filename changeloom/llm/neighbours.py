@@ -4,9 +4,9 @@ Every vector gets a key on each curve, and Spark range-partitions the keys to gi
 that order. A query is compared with the blocks of vectors that a window around its own place
 touches. The best of all blocks and curves are merged by their exact scores.
 
-How wide a window must be depends on the data: narrow for clustered vectors, and a large share of the
-table for vectors without structure. So it is measured. A bounded sample of the queries is answered
-by a full scan, and the window is made to reach the wanted share of their true neighbours.
+How wide a window must be depends on the data: narrow for clustered vectors, and much of the table
+for vectors without structure. So it is measured. A bounded sample of the queries is answered by a
+full scan, and the window is made to reach the wanted share of their true neighbours.
 
 Both tables have the columns `vec_id` and `embedding`; others are ignored. Rows without an id and
 vectors that are null, zero or hold a null or non-finite number take no part. Rows that repeat an id
@@ -235,5 +235,5 @@ def _top_scores(
 
 def _best(scores: DataFrame, k: int) -> DataFrame:
     nearest_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    ranked = scores.select("query_id", F.dense_rank().over(nearest_first).alias("rank"), "vec_id", "score")
-    return ranked.where(F.col("rank") <= k).distinct()
+    ranked = scores.withColumn("rank", F.dense_rank().over(nearest_first))
+    return ranked.where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score").distinct()

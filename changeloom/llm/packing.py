@@ -64,7 +64,9 @@ def pack_documents(
     return _cut(global_offsets(numbered, _POSITION), sequence_length)
 
 
-def assemble_sequences(pieces: DataFrame, sequence_length: int = 1024, pad_id: int = 0) -> DataFrame:
+def assemble_sequences(
+    pieces: DataFrame, sequence_length: int = 1024, pad_id: int = 0
+) -> DataFrame:
     """One row per sequence: `sequence_id`, `n_tokens`, `ids` and its documents' `boundaries`.
 
     `ids` is padded to `sequence_length`, unless the number of tokens is a power of two.

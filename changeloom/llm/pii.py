@@ -126,7 +126,8 @@ def _disclosures(docs: DataFrame, exposed: DataFrame, policy: Policy) -> DataFra
     entities = pairs.where("term IS NULL").select("entity", F.col("n_both").alias("n_entity"))
     pairs = pairs.where("term IS NOT NULL")
     vocabulary = _with_broader(_vocabulary(text_or_empty()), policy)
-    uses = spread(docs.select("doc_id", "text")).select("doc_id", F.explode(vocabulary).alias("term"))
+    texts = spread(docs.select("doc_id", "text"))
+    uses = texts.select("doc_id", F.explode(vocabulary).alias("term"))
     terms = (
         LookupTable(pairs.select("term").distinct(), ["term"])
         .join_to(uses, "doc_id", "left_semi")

@@ -11,7 +11,6 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from changeloom.frames import computed_once
 from changeloom.llm import chat, pii
 from changeloom.llm.exact_dedup import exact_duplicates
 from changeloom.llm.html_text import extract_main_text
@@ -48,7 +47,7 @@ def conversation_digests(turns: DataFrame) -> DataFrame:
     read = formatted.withColumns(
         {"turns": chat.read_turns(F.col("formatted")), "loss": F.array_join(masked, "")}
     )
-    lines = F.transform("turns", lambda turn: F.concat_ws("\n", turn["role"], turn["text"], F.lit("")))
+    lines = F.transform("turns", lambda one: F.concat_ws("\n", one["role"], one["text"], F.lit("")))
     return read.select(
         "conv_id",
         F.size("turns").cast("long").alias("n_turns"),
@@ -96,7 +95,8 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nearest of all embeddings to each whose id is a multiple of `QUERY_EVERY`."""
     vectors = read_table(spark, data_dir, "embeddings")
-    return nearest_neighbours(vectors, vectors.where(F.col("vec_id") % QUERY_EVERY == 0), NEIGHBOURS)
+    asked = vectors.where(F.col("vec_id") % QUERY_EVERY == 0)
+    return nearest_neighbours(vectors, asked, NEIGHBOURS)
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:

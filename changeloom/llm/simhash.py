@@ -44,7 +44,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int =
     repeated. A row without `doc_id` still passes links on, and only a component of such rows alone
     has no id. Other columns are ignored, and an empty table gives an empty result.
     """
-    prints = spread(docs).select("doc_id", simhash(F.col("text"), shingle_words).alias("fingerprint"))
+    fingerprint = simhash(F.col("text"), shingle_words).alias("fingerprint")
+    prints = spread(docs).select("doc_id", fingerprint)
     classified = _classify(materialize(prints), max_distance)
     return classified.select("doc_id", "fingerprint", "component_id")
 
@@ -59,7 +60,8 @@ def drop_near_duplicates(
     """
     # Ids need not be unique, so a row is known by its id and its text together.
     identity = [F.col("doc_id"), F.xxhash64(text_or_empty()).alias("text_hash")]
-    prints = spread(docs).select(*identity, simhash(F.col("text"), shingle_words).alias("fingerprint"))
+    fingerprint = simhash(F.col("text"), shingle_words).alias("fingerprint")
+    prints = spread(docs).select(*identity, fingerprint)
     contested = _classify(materialize(prints), max_distance).where("component_size > 1")
     leads = F.col("doc_id").eqNullSafe(F.col("component_id")).alias("leads")
     verdicts = LookupTable(

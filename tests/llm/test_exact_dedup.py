@@ -15,7 +15,7 @@ from tests.llm.corpora import cluttered, documents, numbered, runs_python, words
 def test_the_summary_is_small_and_undercounts_by_a_bounded_share(spark, counters):
     dice = random.Random(5)
     items = sorted(int(dice.paretovariate(0.7)) for _ in range(3000))
-    summary = dict(bag(misra_gries(frame(spark, "n long", zip(items)), F.col("n"), counters)).keys())
+    summary = dict(misra_gries(frame(spark, "n long", zip(items)), F.col("n"), counters).collect())
     assert len(summary) <= counters
     for item, count in Counter(items).items():
         assert count - len(items) / (counters + 1) <= summary.get(item, 0) <= count

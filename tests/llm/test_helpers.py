@@ -39,7 +39,8 @@ def test_offsets_run_across_partitions_and_batches(spark, configure):
 def test_a_lookup_matches_null_keys(spark, either_join):
     table = LookupTable(frame(spark, "key int, name string", [(1, "one"), (None, "none")]), ["key"])
     rows = frame(spark, "id int, key int", [(0, 1), (1, 1), (2, None), (3, 2)])
-    assert bag(table.join_to(rows, "id"), "id", "name") == bag(enumerate(["one", "one", "none", None]))
+    found = bag(table.join_to(rows, "id"), "id", "name")
+    assert found == bag(enumerate(["one", "one", "none", None]))
 
 
 def test_a_large_lookup_spreads_a_hot_key(spark, configure):
@@ -62,5 +63,5 @@ def test_components_of_a_shuffled_chain_and_a_star(spark):
     star = [(500, leaf) for leaf in range(100, 300)]
     links = [*zip(chain, chain[1:]), *star, *star[:5], (700, 700), (None, 701)]
     assert bag(connected_components(frame(spark, "a long, b long", links))) == bag(
-        [*((node, -20) for node in range(-19, 20)), *((node, 100) for node in (*range(101, 300), 500))]
+        [(node, -20) for node in range(-19, 20)] + [(node, 100) for node in (*range(101, 300), 500)]
     )

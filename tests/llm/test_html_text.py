@@ -22,7 +22,7 @@ PAGES = "page_id bigint, url string, html string"
         ('<p title="a>b">in<span>line</span> <button>Buy</button></p></div>after', "inline\nafter"),
         ("<header>h</header><nav>n</nav><p>a<aside>s</aside><form>f</form><footer>f", "a"),
         ('<div class="ad">x</div><div id="cookie-notice">x</div><p class="has-ads">a', "a"),
-        ("<p>teaser<main><p>x<article><header><h1>T</h1><p>by</header><p>a</article></main>", "T\na"),
+        ("<p>teaser<main><p>x<article><header><h1>T</h1><p>by</header><p>a</article>", "T\na"),
         ('<article>a<div class="comments"><article>rude</article></div></article>', "a"),
         ('<p>a</p><section id="comments"><article>rude</article></section>', "a"),
         ("<form><nav>n</nav><main><p>a<footer>f</footer></main></form>", "a"),
@@ -61,7 +61,7 @@ def test_articles_keep_shared_lines_and_copies_but_lose_a_standing_notice(spark)
     rows = [page("a.example", *story, "Follow us") for story in stories]
     rows += [page("b.example", "Copied")] * 10
     found = extract_main_text(frame(spark, PAGES, [(at, *row) for at, row in enumerate(rows)]))
-    assert bag(found, "text") == bag([("\n".join(story),) for story in stories] + [("Copied",)] * 10)
+    assert bag(found, "text") == bag(zip([*map("\n".join, stories), *["Copied"] * 10]))
 
 
 def test_nulls_repeats_long_pages_and_clashing_columns(spark):

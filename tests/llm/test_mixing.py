@@ -63,7 +63,8 @@ def test_the_mix_repeats_whole_rows_with_nulls_repeats_and_clashing_columns(spar
     weights = frame(spark, "source string, weight int", [("x", 4), (None, 1)])
     mixed = mix_documents(docs, weights)
     assert mixed.dtypes == docs.dtypes
-    assert bag(mixed, "doc_id", "size") == {(1, "clutter"): 4, (3, "clutter"): 2, (None, "clutter"): 1}
+    assert bag(mixed, "doc_id") == {(1,): 4, (3,): 2, (None,): 1}
+    assert bag(mixed).keys() <= bag(docs).keys()
 
 
 @pytest.mark.parametrize("texts", [[], [None, ""], ["w " * 500_000]], ids=["none", "empty", "long"])

@@ -29,9 +29,14 @@ def test_the_curve_visits_every_cell_by_single_steps(axes, bits):
 
 
 @pytest.mark.parametrize("shape", ["clustered", "unequal lengths"])
-def test_recall_on_queries_that_the_window_was_not_measured_on(spark, monkeypatch, configure, shape):
+def test_recall_beyond_the_measured_queries(spark, monkeypatch, configure, shape):
     dice, radii, reach = np.random.default_rng(9), [], neighbours._reach
-    monkeypatch.setattr(neighbours, "_reach", lambda *given: radii.append(reach(*given)) or radii[0])
+
+    def noted_reach(*arguments):
+        radii.append(reach(*arguments))
+        return radii[-1]
+
+    monkeypatch.setattr(neighbours, "_reach", noted_reach)
     monkeypatch.setattr(neighbours, "_LANE_QUERIES", 100)
     configure({"spark.sql.execution.arrow.maxRecordsPerBatch": 333})
     matrix = dice.standard_normal((4000, 24))
@@ -64,7 +69,8 @@ def test_odd_vectors_ties_repeats_and_clashing_columns(spark):
 def test_a_vector_that_fills_the_table_finds_its_smallest_ids(spark):
     vectors = frame(spark, VECTORS, [(number, [0.1, 0.2, 0.7]) for number in range(600)])
     queries = vectors.where("vec_id % 50 = 0")
-    assert recall(nearest_neighbours(vectors, queries, 5), exact_neighbours(vectors, queries, 5)) == 1
+    found = nearest_neighbours(vectors, queries, 5)
+    assert recall(found, exact_neighbours(vectors, queries, 5)) == 1
 
 
 def test_the_report_on_the_sample(spark, sample):

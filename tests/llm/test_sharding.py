@@ -26,7 +26,8 @@ def assert_gapless(rows):
 
 
 def test_shards_fill_by_weight_with_gapless_slots(spark):
-    shards = [Shard(0, "a", "x", 1), Shard(1, "a", "x", 2), Shard(2, "a", "y", 3), Shard(9, "b", "x", 4)]
+    places = [(0, "a", "x"), (1, "a", "x"), (2, "a", "y"), (9, "b", "x")]
+    shards = [Shard(*place, weight) for weight, place in enumerate(places, 1)]
     assigned = assign_shards(spark.range(KEYS), shards, "id")
     rows = dicts(assigned)
     sizes = Counter(row["shard"] for row in rows)

@@ -48,7 +48,7 @@ def test_the_trie_join_connects_what_comparing_all_pairs_does(spark, distance, t
 def test_nulls_repeats_long_texts_and_clashing_columns(spark, either_join):
     long = prose(random.Random(14), 70_000)
     rows = [(3, None), (2, " \n"), (None, "A b"), (5, "a\tB"), (5, "a\tB"), (6, "É b"), (7, "é b")]
-    rows += [(9, long), (8, long + " more"), (None, "no id"), (None, "no id"), (3, "id taken twice")]
+    rows += [(9, long), (8, long + " more"), (None, "no id"), (None, "no id"), (3, "id reused")]
     docs = cluttered(documents(spark, rows), "fingerprint root row leads text_hash component_id")
     components = [2, 2, 5, 5, 5, 6, 7, 8, 8, None, None, 3]
     found = bag(near_duplicates(docs)).elements()

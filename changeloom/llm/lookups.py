@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from changeloom.frames import input_bytes, join_nulls_equal
+from changeloom.frames import input_bytes, join_nulls_equal, splittable
 from changeloom.settings import Setting
 from changeloom.sources.folders import materialize
 
@@ -24,14 +24,18 @@ class LookupTable:
         spelled = F.coalesce(F.sum(F.octet_length(F.to_json(F.struct("*")))), F.lit(0))
         self._fits = input_bytes(self.rows) <= limit and self.rows.agg(spelled).first()[0] <= limit
 
-    def join_to(self, rows: DataFrame, spread_by: Column | str, how: str = "left") -> DataFrame:
-        """Join `rows` to the table. `spread_by` should differ between the rows of one key.
+    def join_to(
+        self, rows: DataFrame, spread_by: Column | str | None = None, how: str = "left"
+    ) -> DataFrame:
+        """Join `rows` to the table. If a key may be hot, give a column that differs in its rows.
 
-        A table too large to broadcast is joined on its keys and a salt. Each of its rows is copied
-        only for the salts that occur with its key, so rare keys cost nothing extra.
+        A table too large to broadcast is then joined on its keys and a salt. Each of its rows is
+        copied only for the salts that occur with its key, so rare keys are not multiplied.
         """
         if self._fits:
             return join_nulls_equal(rows, F.broadcast(self.rows), self.keys, how)
+        if spread_by is None:
+            return splittable(join_nulls_equal(rows, self.rows, self.keys, how))
         salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(salts)))
         wanted = salted.select(*self.keys, "_salt").distinct()

@@ -55,7 +55,7 @@ def mix_documents(
     """Each row of `docs`, unchanged, as often as `plan_mix` takes it, in a seeded random order."""
     decided = _decide(docs, weights, max_copies, seed, fan_in)
     taken = LookupTable(decided.where("copies > 0").select(*_IDENTITY, "copies"), _IDENTITY)
-    rows = taken.join_to(_measured(docs, F.struct("*").alias("row")), "doc_id", "inner")
+    rows = taken.join_to(_measured(docs, F.struct("*").alias("row")), how="inner")
     copies = rows.withColumn("copy", F.explode(F.sequence(F.lit(1).cast("long"), "copies")))
     scattered = copies.select("row", F.xxhash64(F.lit(seed), *_IDENTITY, "copy").alias("order"))
     return scattered.repartition("order").sortWithinPartitions("order").select("row.*")

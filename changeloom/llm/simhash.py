@@ -67,7 +67,7 @@ def drop_near_duplicates(
     verdicts = LookupTable(
         contested.select("doc_id", "text_hash", "root", leads).distinct(), ["doc_id", "text_hash"]
     )
-    rows = verdicts.join_to(docs.select(*identity, F.struct("*").alias("row")), "doc_id")
+    rows = verdicts.join_to(docs.select(*identity, F.struct("*").alias("row")))
     leaders = last_per_key(rows.where("leads"), ["root"], ["text_hash"])
     return rows.where("leads IS NULL").union(leaders).select("row.*")
 

@@ -1,5 +1,7 @@
 from __future__ import annotations
 
+import os
+
 import pytest
 
 from changeloom.llm.lookups import BROADCAST_BYTES
@@ -15,3 +17,9 @@ def either_join(request: pytest.FixtureRequest, configure) -> None:
 @pytest.fixture(scope="session")
 def sample(data_root: str) -> str:
     return f"{data_root}/sf0.01"
+
+
+@pytest.fixture(scope="session")
+def tokenizers() -> None:
+    if not os.environ.get("TOKENIZER_DIR"):
+        pytest.skip("TOKENIZER_DIR is not set")

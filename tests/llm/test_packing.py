@@ -14,6 +14,8 @@ from changeloom.llm.tokens import ID_TYPE, BatchTokenizer
 from tests.builders import dicts
 from tests.llm.corpora import cluttered, documents, numbered, stored
 
+pytestmark = pytest.mark.usefixtures("tokenizers")
+
 
 @pytest.fixture(scope="module")
 def plain_ids():

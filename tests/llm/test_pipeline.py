@@ -1,10 +1,14 @@
 import random
 
+import pytest
+
 import corpus_pipeline
 from changeloom.sources.folders import materialize
 from tests.builders import bag
 from tests.llm.corpora import cluttered, documents, prose
 
+pytestmark = pytest.mark.usefixtures("tokenizers")
+
 
 def test_each_stage_takes_effect_on_what_the_one_before_kept(spark):
     dice = random.Random(15)

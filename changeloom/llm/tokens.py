@@ -1,4 +1,9 @@
-"""Token ids for a batch of texts, with each distinct word tokenized only once."""
+"""Token ids for a batch of texts, exactly as the `tokenizers` library gives them.
+
+Where the tokenizer allows it, the work is cut down in two ways. Each distinct word of a batch is
+tokenized only once, and words in Latin script go through `tiktoken`, which applies the same merges
+several times as fast.
+"""
 
 from __future__ import annotations
 
@@ -8,6 +13,8 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import tiktoken
 from tokenizers import Tokenizer
 
 ID_TYPE = np.dtype("<u4")
@@ -19,6 +26,13 @@ _SOLID[[0xC2, 0xE1, 0xE2, 0xE3]] = False
 
 _TEXTS_PER_CALL = 1024
 
+# How byte-level BPE splits a text before merging, and the bytes that its vocabulary spells with the
+# characters from U+0100 on because they do not print.
+_BYTE_LEVEL_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+_UNPRINTABLE_BYTES = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
+# A space and a word of characters that every version of Unicode classes alike.
+_LATIN_WORD = r"^ [!-~\x{A1}-\x{24F}][\x00-\x{24F}]*$"
+
 
 class BatchTokenizer:
     """The tokenizer that the JSON text `definition` describes. It never pads or truncates."""
@@ -29,7 +43,9 @@ class BatchTokenizer:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_padding()
         self._tokenizer.no_truncation()
-        self._by_word = _keeps_words_apart(json.loads(definition))
+        parsed = json.loads(definition)
+        self._by_word = _keeps_words_apart(parsed)
+        self._latin = _LatinWords(parsed) if self._by_word and _merges_by_id(parsed) else None
 
     def encode(self, texts: pa.Array) -> pa.LargeBinaryArray:
         """The ids of each text as `ID_TYPE` bytes, no special tokens added. No text may be null."""
@@ -43,10 +59,19 @@ class BatchTokenizer:
         places = np.searchsorted(cuts, text_starts)
         words = _sliced(pa.large_string(), np.insert(cuts, places, text_starts), content)
         words = words.dictionary_encode()
-        ids = self._encode_each(words.dictionary).take(words.indices)
+        ids = self._encode_words(words.dictionary).take(words.indices)
         first_words = places + np.arange(len(places))
         return _sliced(pa.large_binary(), _starts(ids)[first_words], ids.buffers()[2])
 
+    def _encode_words(self, words: pa.Array) -> pa.LargeBinaryArray:
+        if self._latin is None:
+            return self._encode_each(words)
+        is_latin = self._latin.can_encode(words)
+        latin, others = words.filter(is_latin), words.filter(~is_latin)
+        parts = self._latin.encode(latin), self._encode_each(others)
+        places = np.where(is_latin, is_latin.cumsum(), is_latin.sum() + (~is_latin).cumsum()) - 1
+        return pa.concat_arrays(parts).take(places)
+
     def _encode_each(self, texts: pa.Array) -> pa.LargeBinaryArray:
         counts, ids = [0], [np.empty(0, ID_TYPE)]
         for start in range(0, len(texts), _TEXTS_PER_CALL):
@@ -59,6 +84,49 @@ class BatchTokenizer:
         return _sliced(pa.large_binary(), starts, pa.py_buffer(np.concatenate(ids)))
 
 
+class _LatinWords:
+    """A byte-level BPE model whose ids are the ranks of its merges, for words after a space."""
+
+    def __init__(self, definition: dict):
+        self._added = [token["content"] for token in definition["added_tokens"]]
+        to_bytes = dict(enumerate(_UNPRINTABLE_BYTES, 0x100))
+        ranks = {
+            token.translate(to_bytes).encode("latin-1"): rank
+            for token, rank in definition["model"]["vocab"].items()
+            if token not in self._added
+        }
+        self._encoding = tiktoken.Encoding(
+            "words", pat_str=_BYTE_LEVEL_SPLIT, mergeable_ranks=ranks, special_tokens={}
+        )
+        self._token_bytes = np.zeros(max(ranks.values()) + 1, np.int64)
+        self._token_bytes[list(ranks.values())] = list(map(len, ranks))
+
+    def can_encode(self, words: pa.Array) -> np.ndarray:
+        chosen = pc.match_substring_regex(words, _LATIN_WORD)
+        for content in self._added:
+            chosen = pc.and_not(chosen, pc.match_substring(words, content))
+        return chosen.to_numpy(zero_copy_only=False)
+
+    def encode(self, words: pa.Array) -> pa.LargeBinaryArray:
+        """Encode all `words` as one text, and part the ids again by the bytes that they cover."""
+        starts = _starts(words)
+        joined = str(words.buffers()[2][starts[0] : starts[-1]], "utf-8") if len(words) else ""
+        ids = self._encoding.encode_to_numpy(joined, disallowed_special=()).astype(ID_TYPE)
+        first_ids = np.searchsorted(self._token_bytes[ids].cumsum(), starts - starts[0], "right")
+        return _sliced(pa.large_binary(), first_ids * ID_TYPE.itemsize, pa.py_buffer(ids))
+
+
+def _merges_by_id(definition: dict) -> bool:
+    """Whether the model is plain BPE whose tokens are numbered in the order of their merges."""
+    model = definition["model"]
+    options = ("dropout", "continuing_subword_prefix", "end_of_word_suffix")
+    if model["type"] != "BPE" or any(map(model.get, options)):
+        return False
+    ids = [model["vocab"]["".join(merge).replace(" ", "")] for merge in model["merges"]]
+    own = model["vocab"].keys() - {token["content"] for token in definition["added_tokens"]}
+    return ids == sorted(set(ids)) and len(own) == 256 + len(ids)
+
+
 def _keeps_words_apart(definition: dict) -> bool:
     """Whether cutting a text before the space that precedes a word leaves its ids as they are."""
     splitter = definition.get("pre_tokenizer") or {}

@@ -6,6 +6,7 @@ import os
 from collections.abc import Iterable, Iterator
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
@@ -18,6 +19,8 @@ from changeloom.llm.tokens import ID_TYPE, BatchTokenizer
 
 _ID_BYTES = ID_TYPE.itemsize
 _POSITION = {"doc_offset": "doc_tokens"}
+# Tokenizing takes many times the memory of its text, so only about this much is done at once.
+_TEXT_BYTES_AT_ONCE = 4 << 20
 
 
 def default_tokenizer() -> str:
@@ -49,7 +52,7 @@ def pack_documents(
 
     def tokenize(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = None
-        for batch in batches:
+        for batch in _portions(batches):
             tokenizer = tokenizer or BatchTokenizer(definition.value)
             ids = tokenizer.encode(batch["text"]).cast(pa.binary())
             ids = pc.binary_join_element_wise(ids, separator, b"")
@@ -88,6 +91,13 @@ def assemble_sequences(
     )
 
 
+def _portions(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        portion = pc.binary_length(batch["text"]).to_numpy().cumsum() // _TEXT_BYTES_AT_ONCE
+        _, starts, sizes = np.unique(portion, return_index=True, return_counts=True)
+        yield from map(batch.slice, starts, sizes)
+
+
 def _cut(placed: DataFrame, sequence_length: int) -> DataFrame:
     def divided(count: Column, by: int) -> Column:
         return F.call_function("div", count.cast("long"), F.lit(by))

@@ -52,8 +52,9 @@ class Policy:
 
     # The disclosure from which a term may not stay.
     threshold: float = 0.9
-    # Fewer documents with both the entity and the term are taken to be chance.
-    min_documents: int = 3
+    # Fewer documents with both the entity and the term are taken to be chance. One is enough by
+    # default, because most people appear in a corpus only once.
+    min_documents: int = 1
     # The terms on each side of an entity that co-occur with it.
     window: int = 10
     # The broader term for a lower-case term, or null.

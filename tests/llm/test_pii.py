@@ -62,7 +62,8 @@ def test_identifiers_equal_those_of_the_plain_patterns(spark):
 
 
 def test_disclosure_is_mutual_information_over_information_content(spark):
-    rows = dicts(disclosures(numbered(spark, ABOUT_ZED + OTHERS + ["Quorn"] * 3)))
+    docs = numbered(spark, ABOUT_ZED + OTHERS + ["Quorn"] * 3)
+    rows = dicts(disclosures(docs, Policy(min_documents=3)))
     found = {row["term"]: row["disclosure"] for row in rows}
     assert {row["entity"] for row in rows} == {"email:zq@example.com"}
     assert found["ulm"] == pytest.approx(1)
@@ -80,6 +81,12 @@ def test_revealing_terms_are_generalised_or_removed(spark, either_join):
     assert not runs_python(result)
 
 
+def test_a_name_mentioned_once_goes_but_a_rare_word_far_from_it_stays(spark):
+    text = "Aardvarks" + " at home" * 5 + " ask {} at {}"
+    result = sanitise(numbered(spark, [text.format("Quorn", "zq@example.com"), *OTHERS]))
+    assert bag(result, "sanitised") == bag(zip([text.format("[REMOVED]", "[EMAIL]"), *OTHERS]))
+
+
 @pytest.mark.parametrize(("everywhere", "expected"), [(False, "Quorn"), (True, "[REMOVED]")])
 def test_documents_without_identifiers_change_only_on_request(spark, everywhere, expected):
     docs = numbered(spark, ["Quorn"] + ABOUT_ZED * 5 + OTHERS * 5)
@@ -91,7 +98,8 @@ def test_nulls_repeats_overlaps_and_clashing_columns(spark):
     rows = [(1, None), (2, ""), (None, "é a@b.c"), (None, "é a@b.c"), (2, "x +4111 1111 1117 y")]
     docs = cluttered(documents(spark, rows), "spans identifiers digest term replacements")
     assert bag(sanitise(docs), "doc_id", "size(spans)", "sanitised") == bag(
-        [(1, 0, ""), (2, 0, ""), (2, 2, "x [PHONE] y"), *[(None, 1, "é [EMAIL]")] * 2]
+        [(1, 0, ""), (2, 0, ""), (2, 4, "[REMOVED] [PHONE] [REMOVED]")]
+        + [(None, 2, "[REMOVED] [EMAIL]")] * 2
     )
     assert sanitise(docs.limit(0)).count() == 0
 
@@ -100,7 +108,7 @@ def test_very_long_runs_and_very_many_identifiers(spark):
     texts = ["a" * 300_000 + " @", "1 " * 100_000 + "9" * 300_000 + ".", "a@b" + ".c" * 50_000]
     texts.append(" ".join(f"to u{number}@example.com" for number in range(5000)))
     found = bag(sanitise(numbered(spark, texts)), "doc_id", "sanitised")
-    assert found == bag(enumerate([*texts[:2], "[EMAIL]", " ".join(["to [EMAIL]"] * 5000)]))
+    assert found == bag(enumerate([*texts[:2], "[EMAIL]", " ".join(["[REMOVED] [EMAIL]"] * 5000)]))
 
 
 def test_the_report_on_the_sample(spark, sample):

@@ -18,8 +18,8 @@ from changeloom.frames import computed_once
 from changeloom.llm.texts import BLANKS, text_or_empty
 from changeloom.sources.folders import materialize
 
-# The summaries of all partitions are merged into this many, and those into one.
-_MERGE_GROUPS = 256
+# A first summary covers this many rows per counter, and a later one merges this many summaries.
+_ROWS_PER_COUNTER, _FAN_IN = 8, 256
 
 
 def exact_duplicates(docs: DataFrame, counters: int = 1000) -> DataFrame:
@@ -59,20 +59,24 @@ def misra_gries(rows: DataFrame, item: Column, counters: int) -> DataFrame:
     """At most `counters` values as `item`, among them all with over `1 / (counters + 1)` of rows.
 
     Their `weight` is their count less at most that share. This is the mergeable form of the summary
-    (Agarwal et al., "Mergeable Summaries", 2012): each partition is summarised, and the summaries
-    are added up a tree. Wherever more than `counters` values meet, the next largest weight is taken
-    off all of them.
+    (Agarwal et al., "Mergeable Summaries", 2012): each block of consecutive rows is summarised, and
+    the summaries are added up a tree. Wherever more than `counters` values meet, the next largest
+    weight is taken off all of them.
     """
-    summaries = rows.select(
-        F.spark_partition_id().alias("summary"), item.alias("item"), F.lit(1).alias("weight")
-    )
+    block_rows = _ROWS_PER_COUNTER * (counters + 1)
+    block = F.expr(f"monotonically_increasing_id() DIV {block_rows} AS summary")
+    summaries = rows.select(block, item.alias("item"), F.lit(1).alias("weight"))
+    parents, width = [F.col("summary")], rows.count() // block_rows + 2
+    while width > 1:
+        width = -(-width // _FAN_IN)
+        parents.append(F.pmod(F.xxhash64("summary"), F.lit(width)))
     heaviest_first = (
         Window.partitionBy("summary")
         .orderBy(F.desc("weight"))
         .rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     )
     overflow = F.coalesce(F.nth_value("weight", counters + 1).over(heaviest_first), F.lit(0))
-    for parent in (F.col("summary"), F.col("summary") % _MERGE_GROUPS, F.col("summary") % 1):
+    for parent in parents:
         summaries = (
             summaries.groupBy(parent.alias("summary"), "item")
             .agg(F.sum("weight").alias("weight"))

@@ -41,3 +41,7 @@ class LookupTable:
         wanted = salted.select(*self.keys, "_salt").distinct()
         copies = join_nulls_equal(wanted, self.rows, self.keys, "inner")
         return join_nulls_equal(salted, copies, [*self.keys, "_salt"], how).drop("_salt")
+
+    def thin_out(self, rows: DataFrame) -> DataFrame:
+        """`rows` less those that the table lacks, if that takes no shuffle; or else all of them."""
+        return self.join_to(rows, how="left_semi") if self._fits else rows

@@ -126,14 +126,14 @@ def _disclosures(docs: DataFrame, exposed: DataFrame, policy: Policy) -> DataFra
     )
     entities = pairs.where("term IS NULL").select("entity", F.col("n_both").alias("n_entity"))
     pairs = pairs.where("term IS NOT NULL")
-    vocabulary = _with_broader(_vocabulary(text_or_empty()), policy)
-    texts = spread(docs.select("doc_id", "text"))
-    uses = texts.select("doc_id", F.explode(vocabulary).alias("term"))
+    vocabulary = _with_broader(F.array_distinct(_terms(text_or_empty())), policy)
+    uses = spread(docs.select("text")).select(F.explode(vocabulary).alias("term"))
+    wanted = LookupTable(pairs.select("term").distinct(), ["term"])
     terms = (
-        LookupTable(pairs.select("term").distinct(), ["term"])
-        .join_to(uses, "doc_id", "left_semi")
+        wanted.thin_out(uses)
         .groupBy("term")
         .agg(F.count("*").alias("n_term"))
+        .join(wanted.rows, "term", "left_semi")
     )
     counted = LookupTable(entities, ["entity"]).join_to(pairs, "term")
     counted = LookupTable(terms, ["term"]).join_to(counted, "entity")
@@ -146,32 +146,27 @@ def _disclosures(docs: DataFrame, exposed: DataFrame, policy: Policy) -> DataFra
 def _co_occurrences(policy: Policy) -> Column:
     """A document's distinct pairs of an entity and a term within the window around it."""
 
-    def outside_identifiers(items: Column) -> Column:
-        ends = F.transform(items, lambda one: F.when(one["kind"] != TERM, one["end"]).otherwise(0))
-        return F.array_compact(
-            F.zip_with(
-                items,
-                running(ends, F.greatest),
-                lambda one, reach: F.when((one["kind"] != TERM) | (one["start"] >= reach), one),
-            )
-        )
+    def is_entity(item: Column) -> Column:
+        return item.contains(":")
 
     def pairs(items: Column, item: Column, at: Column) -> Column:
         first = F.greatest(at - policy.window, F.lit(0))
         around = F.slice(items, first + 1, at - first + policy.window + 1)
-        terms = _with_broader(F.filter(around, lambda one: one["kind"] == TERM)["value"], policy)
-        paired = let(
-            entity_of(item),
-            lambda entity: F.transform(
-                F.concat(terms, F.array(F.lit(None).cast("string"))),
-                lambda term: F.struct(entity.alias("entity"), term.alias("term")),
-            ),
+        terms = _with_broader(F.filter(around, lambda one: ~is_entity(one)), policy)
+        paired = F.transform(
+            F.concat(terms, F.array(F.lit(None).cast("string"))),
+            lambda term: F.struct(item.alias("entity"), term.alias("term")),
         )
-        return F.when(item["kind"] != TERM, paired)
+        return F.when(is_entity(item), paired)
 
-    in_order = F.sort_array(F.concat("identifiers", _term_spans(F.col("text"))))
+    text, identifiers = F.col("text"), F.col("identifiers")
+    stretches = F.zip_with(
+        excerpts(text, _gaps(text, identifiers)),
+        identifiers,
+        lambda gap, following: F.concat(_terms(gap), F.array(entity_of(following))),
+    )
     nested = let(
-        let(in_order, outside_identifiers),
+        F.array_compact(F.flatten(stretches)),
         lambda items: F.transform(items, lambda item, at: pairs(items, item, at)),
     )
     # Unlike `array_distinct` on structs, this does not compare every two of them.
@@ -191,7 +186,8 @@ def _with_replacements(exposed: DataFrame, revealing: DataFrame, policy: Policy)
     choices = risky.join_to(terms, "member").select("member", replacement.alias("replacement"))
 
     keyed = exposed.withColumn("digest", F.unhex(F.sha2("text", 256)))
-    uses = keyed.select("digest", F.explode(_vocabulary(F.col("text"))).alias("member"))
+    vocabulary = F.array_distinct(_terms(F.col("text")))
+    uses = keyed.select("digest", F.explode(vocabulary).alias("member"))
     entries = F.collect_set(F.struct("member", "replacement"))
     per_text = (
         LookupTable(choices, ["member"])
@@ -209,9 +205,9 @@ def _term_spans(text: Column) -> Column:
     )
 
 
-def _vocabulary(text: Column) -> Column:
+def _terms(text: Column) -> Column:
     spelled = F.regexp_extract_all(text, F.lit(_TERM_PATTERN), 0)
-    return F.array_distinct(F.transform(spelled, lambda term: F.lower(term)))
+    return F.transform(spelled, lambda term: F.lower(term))
 
 
 def _with_broader(terms: Column, policy: Policy) -> Column:
@@ -222,19 +218,23 @@ def _with_broader(terms: Column, policy: Policy) -> Column:
     return let(terms, extend)
 
 
+def _gaps(text: Column, spans: Column) -> Column:
+    """The span before each of the sorted `spans` and after the last; backward at an overlap."""
+    return F.zip_with(
+        F.array_prepend(running(spans["end"], F.greatest), 0),
+        F.array_append(spans["start"], F.length(text)),
+        lambda start, end: F.struct(start.alias("start"), end.alias("end")),
+    )
+
+
 def _rewritten(text: Column, spans: Column) -> Column:
     """The text with each span replaced. A span that starts within an earlier one only widens it."""
 
-    def join(reaches: Column) -> Column:
-        gaps = F.zip_with(
-            F.array_prepend(reaches, 0),
-            F.array_append(spans["start"], F.length(text)),
-            lambda start, end: F.struct(start.alias("start"), end.alias("end")),
-        )
+    def join(gaps: Column) -> Column:
         labels = F.zip_with(
             gaps, spans, lambda gap, one: F.when(gap["end"] >= gap["start"], one["replacement"])
         )
         pieces = F.zip_with(excerpts(text, gaps), labels, lambda a, b: F.concat_ws("", a, b))
         return F.array_join(pieces, "")
 
-    return let(running(spans["end"], F.greatest), join)
+    return let(_gaps(text, spans), join)

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from changeloom.operators.sequences import SLICE, Sequences
-from changeloom.settings import SLICE_ROWS, SMALL_INPUT_BYTES
+from changeloom.settings import SLICE_ROWS
 from tests.builders import bag, frame
 
 
@@ -19,7 +19,7 @@ def rows(spark):
 
 @pytest.fixture(params=[1, 3, 40])
 def cut(request, configure, rows):
-    configure({SLICE_ROWS.name: request.param, SMALL_INPUT_BYTES.name: 0})
+    configure({SLICE_ROWS.name: request.param})
     sequences = Sequences.fitted(rows, ["key"], ["position"])
     assert sequences.has_cuts
     return sequences
@@ -50,7 +50,7 @@ def test_equal_rows_are_neighbours_of_each_other(rows, cut):
 
 
 def test_a_key_with_a_third_of_the_rows_is_spread_over_small_slices(spark, configure):
-    configure({SLICE_ROWS.name: 1000, SMALL_INPUT_BYTES.name: 0})
+    configure({SLICE_ROWS.name: 1000})
     rows = spark.range(300_000).selectExpr("IF(id % 3 = 0, 1, id) AS key", "id * id AS position")
     sliced = Sequences.fitted(rows, ["key"], ["position"]).sliced(rows)
     assert sliced.groupBy("key", SLICE).count().agg(F.max("count")).first()[0] < 10_000
@@ -58,6 +58,6 @@ def test_a_key_with_a_third_of_the_rows_is_spread_over_small_slices(spark, confi
 
 
 def test_nothing_is_cut_without_a_hot_key(spark, configure):
-    configure({SLICE_ROWS.name: 1000, SMALL_INPUT_BYTES.name: 0})
+    configure({SLICE_ROWS.name: 1000})
     rows = spark.range(300_000).selectExpr("id % 10000 AS key", "id AS position")
     assert not Sequences.fitted(rows, ["key"], ["position"]).has_cuts

@@ -87,7 +87,7 @@ def test_revenue_goes_to_the_category_of_the_time(build):
 
 
 def test_reports_count_a_payment_once_however_often_versions_repeat_it(build):
-    success = reports.monthly_payment_success(*build.each(PAYMENTS.fact, CALENDAR))
+    success = reports.monthly_payment_success(*build.each(PAYMENTS.current, CALENDAR))
     assert bag(success) == bag([(2025, 1, "card", 2, 1, 0, 0.5, 50)])
     states = build.each(CUSTOMERS.current, ORDERS.current, PAYMENTS.current)
     balances = reports.customer_balances(*states).drop("email")

@@ -29,7 +29,9 @@ def exact_duplicates(docs: DataFrame, counters: int = 1000) -> DataFrame:
     even if whole rows repeat. Columns other than `doc_id` and `text` are ignored, and an empty
     table gives an empty result. No text is shuffled.
     """
-    rows = materialize(docs.select(_digest().alias("digest"), _rank().alias("rank")))
+    # A stored number tells apart rows that repeat whole, so that none of them ties with a winner.
+    rank = _rank().withField("number", F.monotonically_increasing_id())
+    rows = materialize(docs.select(_digest().alias("digest"), rank.alias("rank")))
     settled, open_rows = _split(rows, _verified_winners(rows, counters))
     group = Window.partitionBy("digest").orderBy("rank")
     whole = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

@@ -14,6 +14,17 @@ def either_join(request: pytest.FixtureRequest, configure) -> None:
         configure({BROADCAST_BYTES.name: -1})
 
 
+@pytest.fixture
+def eight_tasks(configure) -> None:
+    """Keep small data in eight partitions, as large data would be."""
+    configure(
+        {
+            "spark.sql.adaptive.coalescePartitions.enabled": "false",
+            "spark.sql.files.minPartitionNum": 8,
+        }
+    )
+
+
 @pytest.fixture(scope="session")
 def sample(data_root: str) -> str:
     return f"{data_root}/sf0.01"

@@ -49,6 +49,12 @@ def stored(folder: str, table: str) -> list[dict]:
     return pq.read_table(f"{folder}/{table}.parquet").to_pylist()
 
 
+def fullest_task_share(rows: DataFrame) -> float:
+    """The share of `rows` that the busiest task computes."""
+    tasks = rows.withColumn("_task", F.spark_partition_id()).toArrow()["_task"]
+    return max(tasks.value_counts().field("counts").to_pylist()) / len(tasks)
+
+
 def plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 

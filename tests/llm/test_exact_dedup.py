@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from changeloom.llm.exact_dedup import drop_exact_duplicates, exact_duplicates, misra_gries
 from changeloom.llm.queries import exact_copies, sql_statement
 from tests.builders import bag, frame
-from tests.llm.corpora import cluttered, documents, numbered, runs_python, words
+from tests.llm.corpora import cluttered, documents, fullest_task_share, numbered, runs_python, words
 
 
 @pytest.mark.parametrize("counters", [1, 7])
@@ -56,6 +56,13 @@ def test_nulls_ties_repeats_long_texts_and_clashing_columns(spark, counters):
     assert not runs_python(kept)
 
 
+def test_a_row_that_repeats_whole_is_settled_where_it_is_read(spark, eight_tasks):
+    docs = spark.range(0, 4000, 1, 8).selectExpr("7L AS doc_id", "'again' AS text")
+    groups = exact_duplicates(docs)
+    assert bag(groups.drop("digest")) == {(7, 7, 4000, True): 1, (7, 7, 4000, False): 3999}
+    assert fullest_task_share(groups) < 0.3
+
+
 def test_no_documents(spark):
     docs = numbered(spark, [])
     assert exact_duplicates(docs).count() == drop_exact_duplicates(docs).count() == 0

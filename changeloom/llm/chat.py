@@ -17,7 +17,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, AtomicType, StructType
 
-from changeloom.llm.texts import running
+from changeloom.llm.texts import running, total
+from changeloom.operators.sequences import SLICE, Sequences
 
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>\n"
 
@@ -152,16 +153,54 @@ def format_conversations(
     `loss_spans` cover exactly the texts of `trained_role`, in code points. `unmapped_rows` counts
     the rows that fit no layout and so gave no turn.
 
-    The rows of a key follow the column `order`, if there is one, with null last and ties by role
-    and text. Repeated rows are repeated turns, the rows without a key are one conversation, and an
-    empty table gives an empty result. A conversation is one training example, so it must fit a row.
+    The rows of a key follow the integer or text column `order`, if there is one, with null last and
+    ties by role and text. Repeated rows are repeated turns, the rows without a key are one
+    conversation, and an empty table gives an empty result. Where a conversation may be too long for
+    one row, use `format_segments`.
+    """
+
+    def shifted(segment: Column, end: Column) -> Column:
+        before = end - F.length(segment["formatted"])
+        return F.zip_with(
+            segment["loss_spans"],
+            F.array_repeat(before, F.size(segment["loss_spans"])),
+            lambda span, by: F.struct(*((span[at] + by).alias(at) for at in ("start", "end"))),
+        )
+
+    lengths = F.transform("segments.formatted", lambda text: F.length(text))
+    spans = F.zip_with("segments", running(lengths, lambda a, b: a + b), shifted)
+    return gather_segments(format_segments(rows, key, order, layouts, trained_role), key).select(
+        key,
+        F.array_join("segments.formatted", "").alias("formatted"),
+        F.flatten(spans).alias("loss_spans"),
+        total(F.col("segments.unmapped_rows")).alias("unmapped_rows"),
+    )
+
+
+def format_segments(
+    rows: DataFrame,
+    key: str = "conv_id",
+    order: str = "turn",
+    layouts: Sequence[Layout] = LAYOUTS,
+    trained_role: str = "assistant",
+) -> DataFrame:
+    """Like `format_conversations`, but a conversation of very many rows is spread over many tasks.
+
+    It is cut between turns, and its rows spell it in the order of their `segment`, each with spans
+    that count from its own start. Rows that tie in `order` share a segment. Any other conversation
+    is one row, whose `segment` is null.
     """
     place = F.col(order) if order in rows.columns else F.lit(0)
-    part = F.struct(place.isNull().alias("last"), place.alias("place"), "turns")
+    placed = canonical_turns(rows, layouts).select(
+        key, place.isNull().alias("unplaced"), place.alias("place"), "turns"
+    )
+    talks = Sequences.fitted(placed, [key], ["unplaced", "place"])
+    segment = F.col(SLICE) if talks.has_cuts else F.lit(None).cast("int")
+    part = F.struct("unplaced", "place", "turns")
     in_order = F.sort_array(F.collect_list(F.when(F.col("turns").isNotNull(), part)))
     gathered = (
-        canonical_turns(rows, layouts)
-        .groupBy(key)
+        talks.sliced(placed)
+        .groupBy(key, segment.alias("segment"))
         .agg(in_order.alias("parts"), F.count_if(F.col("turns").isNull()).alias("unmapped_rows"))
     )
 
@@ -180,12 +219,21 @@ def format_conversations(
     spans = F.filter(F.zip_with("turns", ends, loss_span), lambda span: span["start"].isNotNull())
     return gathered.withColumn("turns", F.transform(F.flatten("parts.turns"), render)).select(
         key,
+        "segment",
         F.array_join("turns.block", "").alias("formatted"),
         spans.alias("loss_spans"),
         "unmapped_rows",
     )
 
 
+def gather_segments(segments: DataFrame, key: str = "conv_id") -> DataFrame:
+    """One row per `key` with its `segments` in order. Only those that were cut are shuffled."""
+    part = F.struct("segment", *segments.drop(key, "segment").columns)
+    whole = segments.where("segment IS NULL").select(key, F.array(part).alias("segments"))
+    cut = segments.where("segment IS NOT NULL").groupBy(key)
+    return whole.union(cut.agg(F.sort_array(F.collect_list(part))))
+
+
 def read_turns(formatted: Column) -> Column:
     """The turns of a formatted conversation, exactly as they went in."""
 

@@ -21,7 +21,7 @@ from changeloom.llm.neighbours import nearest_neighbours
 from changeloom.llm.packing import default_tokenizer, pack_documents
 from changeloom.llm.sharding import assign_shards, regular_tree, shard_of
 from changeloom.llm.simhash import near_duplicates
-from changeloom.llm.texts import excerpts, text_or_empty
+from changeloom.llm.texts import excerpts, text_or_empty, total
 
 SOURCE_WEIGHTS, MAX_COPIES = (5, 2, 1), 3
 SHINGLE_WORDS, MAX_DISTANCE = 3, 2
@@ -42,19 +42,26 @@ def sql_statement(query: str) -> str:
 
 def conversation_digests(turns: DataFrame) -> DataFrame:
     """Format conversations, then read their turns and their trained text back from the result."""
-    formatted = chat.format_conversations(turns)
+    segments = chat.format_segments(turns).withColumn("turns", chat.read_turns(F.col("formatted")))
     masked = F.transform(excerpts(F.col("formatted"), F.col("loss_spans")), chat.unescape)
-    read = formatted.withColumns(
-        {"turns": chat.read_turns(F.col("formatted")), "loss": F.array_join(masked, "")}
-    )
     lines = F.transform("turns", lambda one: F.concat_ws("\n", one["role"], one["text"], F.lit("")))
-    return read.select(
+    read = segments.select(
+        "conv_id",
+        "segment",
+        F.size("turns").alias("turns"),
+        F.array_join(lines, "").alias("lines"),
+        F.array_join(masked, "").alias("loss"),
+        F.length("formatted").alias("chars"),
+    )
+    # SHA-256 cannot be computed in parts, so the texts that were read back have to meet in one row.
+    whole = chat.gather_segments(read).withColumn("loss", F.array_join("segments.loss", ""))
+    return whole.select(
         "conv_id",
-        F.size("turns").cast("long").alias("n_turns"),
-        F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
+        total(F.col("segments.turns")).alias("n_turns"),
+        F.sha2(F.array_join("segments.lines", ""), 256).alias("turns_sha256"),
         F.length("loss").cast("long").alias("loss_chars"),
         F.sha2("loss", 256).alias("loss_sha256"),
-        F.length("formatted").cast("long").alias("formatted_chars"),
+        total(F.col("segments.chars")).alias("formatted_chars"),
     )
 
 

@@ -29,6 +29,11 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
+def total(counts: Column) -> Column:
+    """The sum of an array of integers."""
+    return F.aggregate(counts, F.lit(0).cast("long"), lambda a, b: a + b)
+
+
 def running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
     """Each element of an array combined with all before it, as in a running sum or maximum.
 

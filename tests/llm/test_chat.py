@@ -5,10 +5,18 @@ import random
 
 from pyspark.sql import functions as F
 
-from changeloom.llm.chat import Layout, Says, canonical_turns, format_conversations, read_turns
+from changeloom.llm.chat import (
+    Layout,
+    Says,
+    canonical_turns,
+    format_conversations,
+    format_segments,
+    read_turns,
+)
 from changeloom.llm.queries import conversation_digests
+from changeloom.settings import SLICE_ROWS
 from tests.builders import bag, dicts, frame
-from tests.llm.corpora import cluttered, runs_python
+from tests.llm.corpora import cluttered, plan, runs_python
 
 TURNS = "conv_id bigint, turn bigint, role string, text string"
 EXCHANGE = [("user", "Hi"), ("assistant", "Hello")]
@@ -110,3 +118,21 @@ def test_a_very_long_conversation(spark):
         "1 AS conv_id", "id AS turn", "'assistant' AS role", "repeat('é', 100) AS text"
     )
     assert bag(conversation_digests(turns), "n_turns", "loss_chars") == bag([(40_000, 4_000_000)])
+
+
+def test_a_hot_conversation_is_formatted_in_segments_that_spell_it(spark, configure):
+    dice = random.Random(4)
+    places = [(None, at) for at in [*range(600), 7, 7, None]] + [(2, 0), (2, 1), (3, None)]
+    rows = [(*at, dice.choice(["user", "assistant"]), "é<|" * dice.randrange(4)) for at in places]
+    table = cluttered(frame(spark, TURNS, dice.sample(rows, len(rows))), "segment place _slice")
+    whole = dicts(format_conversations(table).orderBy("conv_id"))
+    digests = conversation_digests(table)
+    assert plan(digests).count("Exchange") == 1
+
+    configure({SLICE_ROWS.name: 20})
+    segments = dicts(format_segments(table).where("conv_id IS NULL").orderBy("segment"))
+    assert max(row["formatted"].count("<|im_start|>") for row in segments) < 150
+    assert "".join(row["formatted"] for row in segments) == whole[0]["formatted"]
+    assert dicts(format_conversations(table).orderBy("conv_id")) == whole
+    assert bag(conversation_digests(table)) == bag(digests)
+    assert not runs_python(conversation_digests(table))

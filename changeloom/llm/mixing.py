@@ -27,7 +27,7 @@ from changeloom.sources.folders import materialize
 # `weight` in which a missing source weighs nothing.
 Weights = Sequence[float] | DataFrame
 
-# Rows that agree in these cannot be told apart, and are decided as one.
+# Rows that agree in these are decided together, and then share the copies that they were given.
 _IDENTITY = ["doc_id", "source", "size"]
 
 
@@ -41,12 +41,13 @@ def plan_mix(
     a source miss its target by at most half of one document, the last one left undecided, which is
     rounded to the nearest. The result depends on `seed` but not on the order or layout of `docs`.
 
-    A null text has size 0, and a null source is a source of its own. Repeated rows each appear,
-    with equal copies. Other columns are ignored, and an empty table gives an empty result.
+    A null text has size 0, and a null source is a source of its own. Rows that repeat or have no
+    `doc_id` each appear, and each counts as a document. Other columns are ignored, and an empty
+    table gives an empty result.
     """
     decided = _decide(docs, weights, max_copies, seed, fan_in)
-    repeated = decided.withColumn("rows", F.explode(F.sequence(F.lit(1).cast("long"), "rows")))
-    return repeated.drop("rows")
+    single = decided.where("rows = 1").drop("rows")
+    return _with_repeated(single, _measured(docs), decided).drop("twin")
 
 
 def mix_documents(
@@ -54,10 +55,13 @@ def mix_documents(
 ) -> DataFrame:
     """Each row of `docs`, unchanged, as often as `plan_mix` takes it, in a seeded random order."""
     decided = _decide(docs, weights, max_copies, seed, fan_in)
-    taken = LookupTable(decided.where("copies > 0").select(*_IDENTITY, "copies"), _IDENTITY)
-    rows = taken.join_to(_measured(docs, F.struct("*").alias("row")), how="inner")
-    copies = rows.withColumn("copy", F.explode(F.sequence(F.lit(1).cast("long"), "copies")))
-    scattered = copies.select("row", F.xxhash64(F.lit(seed), *_IDENTITY, "copy").alias("order"))
+    taken = decided.where("rows = 1 AND copies > 0").select(*_IDENTITY, "copies")
+    measured = _measured(docs, F.struct("*").alias("row"))
+    single = LookupTable(taken, _IDENTITY).join_to(measured, how="inner")
+    rows = _with_repeated(single, measured, decided, F.xxhash64(F.lit(seed), "row.text"))
+    copies = rows.where("copies > 0").withColumn("copy", F.expr("explode(sequence(1, copies))"))
+    order = F.xxhash64(F.lit(seed), *_IDENTITY, "twin", "copy")
+    scattered = copies.select("row", order.alias("order"))
     return scattered.repartition("order").sortWithinPartitions("order").select("row.*")
 
 
@@ -104,10 +108,29 @@ def _measured(docs: DataFrame, *more: Column) -> DataFrame:
     return docs.select("doc_id", "source", word_count(text_or_empty()).alias("size"), *more)
 
 
+def _with_repeated(
+    single: DataFrame, measured: DataFrame, decided: DataFrame, *order: Column
+) -> DataFrame:
+    """Add to `single` the `measured` rows that share an identity, each with its part of the copies.
+
+    They are numbered one identity after another, across as many tasks as that takes. An identity's
+    numbers are consecutive, so their remainders by its count of rows, `twin`, tell them apart.
+    """
+    shared = decided.where("rows > 1")
+    if shared.isEmpty():
+        return single.withColumn("twin", F.lit(0).cast("long"))
+    members = LookupTable(shared, _IDENTITY).join_to(measured, how="inner")
+    stored = materialize(members.withColumn("number", F.monotonically_increasing_id()))
+    in_order = stored.withColumn("one", F.lit(1)).orderBy(*_IDENTITY, *order, "number")
+    twins = with_offsets(in_order, {"place": "one"}).withColumn("twin", F.expr("place % rows"))
+    parts = twins.withColumn("copies", F.expr("(copies + twin) DIV rows"))
+    return single.withColumn("twin", F.lit(0)).union(parts.select(*single.columns, "twin"))
+
+
 def _decide(
     docs: DataFrame, weights: Weights, max_copies: int, seed: int, fan_in: int
 ) -> DataFrame:
-    """The `copies` of each identity, which stands for a number of `rows`."""
+    """Each identity's number of `rows`, and the `copies` that they get between them."""
     if fan_in < 2:
         raise ValueError("fan_in must be at least 2")
     items = materialize(_measured(spread(docs)).groupBy(*_IDENTITY).agg(F.count("*").alias("rows")))
@@ -116,9 +139,9 @@ def _decide(
     )
     weighted = _weighted(materialize(sources), weights)
     targets = LookupTable(source_targets(weighted, max_copies).drop("weight"), ["source"])
-    rate = F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0))
+    expected = F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0)) * F.col("rows")
     undecided = targets.join_to(items, "doc_id").withColumns(
-        {"copies": F.floor(rate), "chance": rate - F.floor(rate)}
+        {"copies": F.floor(expected), "chance": expected - F.floor(expected)}
     )
     widest, levels = targets.rows.agg(F.max("groups")).first()[0] or 1, []
     while widest > 1:
@@ -149,8 +172,7 @@ def _reduce_level(undecided: DataFrame, seed: int, level: int, fan_in: int) -> D
     def settle(group: pa.Table) -> pa.Table:
         # Large documents go first, so that the one left undecided is nearly always small.
         group = group.sort_by([("size", "descending"), ("turn", "ascending")])
-        sizes = group["size"].to_numpy() * group["rows"].to_numpy()
-        chances = pivot(sizes.tolist(), group["chance"].to_pylist(), group["draw"].to_pylist())
+        chances = pivot(*(group[name].to_pylist() for name in ("size", "chance", "draw")))
         others = group.drop_columns(["group", "turn", "draw", "chance"])
         return others.append_column("chance", [np.array(chances)])
 

@@ -7,7 +7,7 @@ import pytest
 from changeloom.llm.mixing import mix_documents, pivot, plan_mix
 from changeloom.llm.queries import source_mix
 from tests.builders import bag, dicts, frame
-from tests.llm.corpora import cluttered, documents, stored, words
+from tests.llm.corpora import cluttered, documents, fullest_task_share, stored, words
 
 
 def plain_targets(sizes):
@@ -67,6 +67,19 @@ def test_the_mix_repeats_whole_rows_with_nulls_repeats_and_clashing_columns(spar
     assert bag(mixed).keys() <= bag(docs).keys()
 
 
+def test_sources_of_repeated_and_unnamed_rows_meet_their_targets(spark, either_join, eight_tasks):
+    rows = [(1, "one row again", None, "a")] * 900 + [(2, "alone", None, "c")]
+    rows += [(None, f"unnamed {at}", None, "b") for at in range(200)]
+    docs = cluttered(documents(spark, rows), "twin rows number one place")
+    plan = dicts(plan_mix(docs, (5, 2, 1)))
+    assert_meets_targets(plan, [(source, text) for _, text, _, source in rows])
+    mixed = mix_documents(docs, (5, 2, 1))
+    planned = ((row["source"],) for row in plan for _ in range(row["copies"]))
+    assert bag(mixed, "source") == bag(planned)
+    assert bag(mixed, "text") == bag(mix_documents(documents(spark, rows[::-1]), (5, 2, 1)), "text")
+    assert fullest_task_share(mixed) < 0.3
+
+
 @pytest.mark.parametrize("texts", [[], [None, ""], ["w " * 500_000]], ids=["none", "empty", "long"])
 def test_extreme_corpora(spark, texts):
     plan = plan_mix(documents(spark, enumerate(texts)), (5, 2, 1))

@@ -18,10 +18,17 @@ from pyspark.sql import functions as F
 
 from changeloom.llm.draws import uniform
 from changeloom.llm.texts import let
+from changeloom.operators.sequences import SLICE, Sequences
+from changeloom.settings import SLICE_ROWS
+from changeloom.sources.folders import materialize
 
 _LEVELS = ("region", "rack", "number")
 # The rows of all shards together are numbered in about this many independent ranges.
 _SLOT_RANGES = 1 << 16
+# A range is crowded if it has more rows than a slice, and this many times those of an average one.
+_CROWDED = 4
+_RANGE = ["shard", "range"]
+_CELL = [*_RANGE, SLICE]
 
 
 @dataclass(frozen=True)
@@ -75,7 +82,8 @@ def assign_shards(docs: DataFrame, shards: Sequence[Shard], key: str = "doc_id")
     key, or none, share a shard and get adjacent slots. An empty table gives an empty result.
 
     No task numbers a whole shard. Each numbers ranges of the hash, which start after the counted
-    rows of the ranges before them. Only those counts are broadcast.
+    rows of the ranges before them. Only those counts are broadcast. A range that a hot key crowds
+    is cut into slices.
     """
     ranges = max(1, _SLOT_RANGES // max(1, len(shards)))
     order = uniform(key, F.lit("slot"))
@@ -83,19 +91,17 @@ def assign_shards(docs: DataFrame, shards: Sequence[Shard], key: str = "doc_id")
         F.struct("*").alias("row"),
         shard_of(F.col(key), shards).alias("shard"),
         F.floor(order * ranges).alias("range"),
-        order.alias("order"),
+        F.floor(order * float(1 << 53)).alias("lot"),
+        F.lit(0).alias(SLICE),
     )
-    so_far = F.sum("count").over(Window.partitionBy("shard").orderBy("range"))
-    starts = (
-        placed.groupBy("shard", "range")
-        .count()
-        .select("shard", "range", (so_far - F.col("count")).alias("start"))
-    )
-    place = F.row_number().over(Window.partitionBy("shard", "range").orderBy("order")) - 1
+    placed, counts = _slice_crowded_ranges(placed)
+    so_far = F.sum("count").over(Window.partitionBy("shard").orderBy("range", SLICE))
+    starts = counts.select(*_CELL, (so_far - F.col("count")).alias("start"))
+    place = F.row_number().over(Window.partitionBy(*_CELL).orderBy("lot")) - 1
     kept = [name for name in docs.columns if name.lower() not in ("shard", "slot")]
     return (
         placed.withColumn("place", place)
-        .join(F.broadcast(starts), ["shard", "range"])
+        .join(F.broadcast(starts), _CELL)
         .select(
             *(F.col("row")[name].alias(name) for name in kept),
             "shard",
@@ -110,6 +116,24 @@ def write_shards(assigned: DataFrame, path: str) -> None:
     in_order.write.partitionBy("shard").parquet(path)
 
 
+def _slice_crowded_ranges(placed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows with their slice, and each cell's `count`. Only crowded ranges are stored."""
+    counts = materialize(placed.groupBy(*_CELL).count())
+    rows, fullest = counts.agg(F.sum("count"), F.max("count")).fillna(0).first()
+    limit = max(SLICE_ROWS.get(placed.sparkSession), _CROWDED * rows // _SLOT_RANGES)
+    if fullest <= limit:
+        return placed, counts
+    crowded = F.broadcast(counts.where(F.col("count") > limit))
+    # A stored number tells apart the rows of one key, so that a cut can fall between them.
+    inside = placed.join(crowded, _RANGE, "left_semi")
+    stored = materialize(inside.withColumn("number", F.monotonically_increasing_id()))
+    sliced = Sequences.fitted(stored, _RANGE, ["lot", "number"]).sliced(stored).fillna({SLICE: 0})
+    return (
+        placed.join(crowded, _RANGE, "left_anti").unionByName(sliced.drop("number")),
+        counts.where(F.col("count") <= limit).union(sliced.groupBy(*_CELL).count()),
+    )
+
+
 def _subtrees(shards: Sequence[Shard], levels: Sequence[str], parent: str) -> list[dict] | int:
     if not levels:
         return shards[0].number

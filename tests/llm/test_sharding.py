@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from changeloom.llm.queries import document_shards
 from changeloom.llm.sharding import Shard, assign_shards, regular_tree, shard_of, write_shards
+from changeloom.settings import SLICE_ROWS
 from tests.builders import bag, dicts
-from tests.llm.corpora import cluttered, documents, runs_python, stored
+from tests.llm.corpora import cluttered, documents, fullest_task_share, runs_python, stored
 
 KEYS = 60_000
 
@@ -70,6 +71,17 @@ def test_nulls_repeats_long_texts_and_clashing_columns(spark, tmp_path):
         assign_shards(docs, [])
 
 
+def test_a_hot_key_is_numbered_by_many_tasks(spark, configure, eight_tasks):
+    docs = spark.range(9000).selectExpr("IF(id % 3 = 0, id, NULL) AS doc_id", "0 AS number")
+    unsliced = bag(assign_shards(docs, regular_tree(4)))
+    configure({SLICE_ROWS.name: 50})
+    assigned = assign_shards(docs, regular_tree(4))
+    assert bag(assigned) == unsliced
+    assert_gapless(dicts(assigned))
+    assert fullest_task_share(assigned) < 0.3
+    assert not runs_python(assigned)
+
+
 def test_the_report_on_the_sample(spark, sample):
     rows = dicts(document_shards(spark, sample))
     assert bag((row["doc_id"], row["size"], row["text_crc32"]) for row in rows) == bag(

@@ -4,6 +4,9 @@ A model holds the likelihood of each character n-gram in each language. A docume
 each word from one of its languages. Expectation-maximisation estimates their proportions, and a
 language joins the document's set only if it raises the likelihood by more than a penalty. See Lui,
 Lau and Baldwin, "Automatic Detection and Language Identification of Multilingual Documents" (2014).
+
+One more component stands for all languages that the model has not learned. It finds every n-gram
+equally likely, so it takes the words that no learned language explains better than chance.
 """
 
 from __future__ import annotations
@@ -108,11 +111,15 @@ def language_of(
     """A struct for each whole text: its main `lang`, a `score` and the `mixture` of its languages.
 
     Each language after the first must add `penalty * log(words + 1)` to the log-likelihood. The
-    `mixture` has their shares of the words, largest first, ties by name. `score` is the main share
-    times the probability that its words are in that language and not in one that was left out. A
-    text that is null or has no letter is `UNDETERMINED`, with score 0 and an empty mixture.
+    `mixture` has their shares of the words, largest first, ties by name, with `UNDETERMINED` for
+    words in no learned language. `score` is the share of `lang` times the probability that its
+    words are in that language and not in one that was left out.
+
+    A text wholly in other languages gets the nearest learned one, with score 0. A text that is null
+    or has no letter is `UNDETERMINED`, with score 0 and an empty mixture.
     """
     languages, ngrams, schema = model.languages, model.ngrams, StructType.fromDDL(_RESULT)
+    names = (*languages, UNDETERMINED)
     table, result = spark.sparkContext.broadcast(model.log_likelihoods), to_arrow_type(schema)
 
     def identify(text: str | None, letters: np.ndarray) -> tuple:
@@ -121,9 +128,12 @@ def language_of(
             return UNDETERMINED, 0.0, []
         # Each character is part of this many n-grams, which would overstate the evidence.
         evidence = _word_evidence(table.value, buckets, words) / sum(ngrams.orders)
-        chosen, shares, certainty = infer_mixture(evidence, penalty * np.log(len(words) + 1))
-        mixture = [(languages[index], share) for index, share in zip(chosen, shares.tolist())]
-        return mixture[0][0], min(1.0, mixture[0][1] * certainty), mixture
+        chosen, shares, certainties = infer_mixture(evidence, penalty * np.log(len(words) + 1))
+        mixture = [(names[index], share) for index, share in zip(chosen, shares.tolist())]
+        for index, score in zip(chosen, (shares * certainties).tolist()):
+            if index < len(languages):
+                return languages[index], min(1.0, score), mixture
+        return languages[evidence[:-1].sum(axis=1).argmax()], 0.0, mixture
 
     def identify_all(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         letters = _letter_table()
@@ -141,15 +151,19 @@ def identify_languages(docs: DataFrame, model: LanguageModel, penalty: float = 2
 
 
 def drop_unidentified(docs: DataFrame, model: LanguageModel, min_score: float = 0.3) -> DataFrame:
-    """The rows, unchanged, whose text is in a known language with at least `min_score`."""
+    """The rows, unchanged, whose text is in a learned language with at least `min_score`.
+
+    Texts that are null, have no letter or are mostly in other languages go. Each row is judged
+    alone, so repeated rows stay or go together, and an empty table gives an empty result.
+    """
     score = language_of(docs.sparkSession, model, F.col("text"))["score"]
     return spread(docs).where(score >= max(min_score, sys.float_info.min))
 
 
-def infer_mixture(evidence: np.ndarray, penalty: float) -> tuple[list[int], np.ndarray, float]:
+def infer_mixture(evidence: np.ndarray, penalty: float) -> tuple[list[int], np.ndarray, np.ndarray]:
     """Select languages from log-likelihoods with one row per language and one column per word.
 
-    Returns the chosen rows, largest share first, their shares, and the certainty of the first.
+    Returns the chosen rows, largest share first, their shares, and the certainty of each.
     Languages are tried in the order of their proportions in a mixture of them all.
     """
     evidence = np.maximum(evidence - evidence.max(axis=0), -200, dtype=np.float64)
@@ -165,11 +179,11 @@ def infer_mixture(evidence: np.ndarray, penalty: float) -> tuple[list[int], np.n
                 chosen, shares, fit = [*chosen, candidate], trial_shares, trial_fit
     order = np.lexsort((chosen, -shares))
     chosen, shares = [chosen[at] for at in order], shares[order]
-    own_words = shares[0] * likelihoods[chosen[0]] / (shares @ likelihoods[chosen])
-    support = evidence @ own_words
-    support[chosen[1:]] = -np.inf
-    odds = np.exp(support - support.max())
-    return chosen, shares, float(odds[chosen[0]] / odds.sum())
+    own_words = shares[:, None] * likelihoods[chosen] / (shares @ likelihoods[chosen])
+    support = own_words @ evidence.T
+    own = support[np.arange(len(chosen)), chosen]
+    left_out = np.logaddexp.reduce(np.delete(support, chosen, axis=1), axis=1)
+    return chosen, shares, np.exp(own - np.logaddexp(own, left_out))
 
 
 def _proportions(likelihoods: np.ndarray) -> tuple[np.ndarray, float]:
@@ -186,13 +200,14 @@ def _proportions(likelihoods: np.ndarray) -> tuple[np.ndarray, float]:
 def _word_evidence(
     table: np.ndarray, buckets: Sequence[np.ndarray], words: np.ndarray
 ) -> np.ndarray:
-    """The log-likelihood of each word in each language, for a few languages at a time."""
+    """The log-likelihood of each word in each language, a few at a time, and last by chance."""
     step = max(1, _CELLS_AT_ONCE // len(buckets[0]))
     by_place = (
         sum(table[first : first + step].take(order, axis=1) for order in buckets)
         for first in range(0, len(table), step)
     )
-    return np.vstack([np.add.reduceat(rows, words, axis=1) for rows in by_place])
+    by_chance = np.diff(words, append=len(buckets[0])) * len(buckets) * -np.log(table.shape[1])
+    return np.vstack([*(np.add.reduceat(rows, words, axis=1) for rows in by_place), by_chance])
 
 
 def _letter_table() -> np.ndarray:

@@ -49,6 +49,25 @@ def test_texts_without_letters_or_in_an_unknown_script(spark, model):
     assert unknown["score"] < 0.5
 
 
+def test_words_in_no_learned_language_have_their_own_share(spark, model):
+    dice = random.Random(16)
+
+    def foreign(count, alphabet):
+        return " ".join("".join(dice.choices(alphabet, k=dice.randint(3, 9))) for _ in range(count))
+
+    alphabets = ["абвгдеклмнопрст", "山川日月人水火木", "cjpqvx"]
+    others = [foreign(300, alphabet) for alphabet in alphabets]
+    partly = f"{prose(dice, 120, 'ur')} {foreign(180, 'αβγδεικλμνοπ')}"
+    *wholly, mixed = identified(spark, model, [*others, partly])
+    for found in wholly:
+        assert found["lang"] in model.languages and found["score"] == 0
+        assert found["mixture"] == [{"lang": "und", "share": 1.0}]
+    assert [part["lang"] for part in mixed["mixture"]] == ["und", "ur"]
+    assert (mixed["lang"], mixed["score"]) == ("ur", pytest.approx(0.4, abs=0.03))
+    kept = drop_unidentified(numbered(spark, [*others, partly]), model)
+    assert bag(kept, "text") == bag([(partly,)])
+
+
 def test_the_filter_keeps_rows_as_they_are(spark, model):
     rows = [(None, "kakito nami"), (1, "BRUMGOL"), (1, "BRUMGOL")]
     docs = cluttered(documents(spark, [*rows, (2, None), (3, "42")]), "language score")

@@ -32,6 +32,8 @@ _BYTE_LEVEL_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}
 _UNPRINTABLE_BYTES = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
 # A space and a word of characters that every version of Unicode classes alike.
 _LATIN_WORD = r"^ [!-~\x{A1}-\x{24F}][\x00-\x{24F}]*$"
+# A very long run of blanks overflows the stack of `tiktoken`, so longer words go to `tokenizers`.
+_LATIN_WORD_BYTES = 1024
 
 
 class BatchTokenizer:
@@ -102,7 +104,8 @@ class _LatinWords:
         self._token_bytes[list(ranks.values())] = list(map(len, ranks))
 
     def can_encode(self, words: pa.Array) -> np.ndarray:
-        chosen = pc.match_substring_regex(words, _LATIN_WORD)
+        is_short = pc.less_equal(pc.binary_length(words), _LATIN_WORD_BYTES)
+        chosen = pc.and_(is_short, pc.match_substring_regex(words, _LATIN_WORD))
         for content in self._added:
             chosen = pc.and_not(chosen, pc.match_substring(words, content))
         return chosen.to_numpy(zero_copy_only=False)

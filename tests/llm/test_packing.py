@@ -39,6 +39,13 @@ def test_word_by_word_gives_the_ids_of_the_whole_text(name):
     assert by_word.encode(pa.array(["", ""])).to_pylist() == [b"", b""]
 
 
+@pytest.mark.parametrize("run", ["\n", " ", "a"])
+def test_a_run_of_over_a_million_characters(plain_ids, run):
+    text = f"one two{run * 1_100_000}three"
+    (ids,) = BatchTokenizer(Path(default_tokenizer()).read_text()).encode(pa.array([text]))
+    assert [*unpacked(ids.as_py()), 0] == plain_ids(text)
+
+
 def test_sequences_are_the_documents_end_to_end(spark, plain_ids):
     rows = [(1, None), (2, ""), (None, "a b c"), (4, "same"), (4, "same"), (5, "long " * 100_000)]
     docs = cluttered(documents(spark, rows), "ids start length offset doc_offset _part")

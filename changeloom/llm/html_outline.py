@@ -60,6 +60,8 @@ _MARKUP = re.compile(
     re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
+# Python refuses to read thousands of digits, and eight already put a reference beyond Unicode.
+_LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*+")
 
 
 class Block(NamedTuple):
@@ -120,7 +122,7 @@ class Outline:
     def _text(self, text: str) -> None:
         # Inline furniture, such as a button, is cut out of the line that it stands in.
         if self._open[-1].furniture == self._container.furniture:
-            self._pieces.append(unescape(text))
+            self._pieces.append(_decoded(text))
             if self._only_links and not self._open_tags["a"]:
                 self._only_links = not any(map(str.isalnum, self._pieces[-1]))
 
@@ -187,6 +189,10 @@ class Outline:
         self._pieces, self._only_links = [], True
 
 
+def _decoded(text: str) -> str:
+    return unescape(_LONG_REFERENCE.sub(r"&#\1", text)) if "&" in text else text
+
+
 def _purpose(tag: str, attributes: str) -> tuple[int, bool]:
     """The zone that an element opens, and whether it declares itself furniture."""
     zone, is_furniture = {"article": ARTICLE, "main": MAIN}.get(tag, BODY), tag in _FURNITURE_TAGS

@@ -40,6 +40,11 @@ def test_broken_markup_takes_linear_time(piece):
     assert main_text(Outline("<p>a</p>" + piece * 100_000)).startswith("a")
 
 
+def test_a_reference_of_thousands_of_digits_is_decoded():
+    page = f"<p>&#{'9' * 5000};&#{'0' * 5000}65;&#{'0' * 5000};&#x{'f' * 5000};"
+    assert main_text(Outline(page)) == "\ufffdA\ufffd\ufffd"
+
+
 def test_subtrees_that_recur_on_a_host_are_deleted_there_only(spark, either_join):
     def page(number):
         top = f'<div class="x{number}"><p>Welcome</p><p>Since 1999</p></div>'

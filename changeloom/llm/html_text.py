@@ -19,7 +19,7 @@ from xxhash import xxh64_intdigest
 from changeloom.frames import spread
 from changeloom.llm.html_outline import ARTICLE, BODY, Outline
 from changeloom.llm.lookups import LookupTable
-from changeloom.llm.texts import text_or_empty
+from changeloom.llm.texts import decodable, text_or_empty
 from changeloom.sources.folders import materialize
 
 _HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#]*@)?(\[[^\]]*\]|[^/?#:]*)"
@@ -32,8 +32,8 @@ def extract_main_text(
 
     Character references are decoded and white space within a block becomes one space. The
     arguments are those of `site_templates`. A null or empty `html` gives an empty text, and a page
-    whose `url` has no host has no template. Repeated rows are repeated, other columns are ignored,
-    and an empty table gives an empty result.
+    whose `url` has no host has no template. Bytes that are not UTF-8 read as U+FFFD. Repeated rows
+    are repeated, other columns are ignored, and an empty table gives an empty result.
     """
 
     def extract(htmls: pa.Array, templates: pa.Array) -> pa.Array:
@@ -104,7 +104,8 @@ def main_text(page: Outline, template: Collection[int] = ()) -> str:
 
 def _hosted(pages: DataFrame) -> DataFrame:
     host = F.lower(F.regexp_extract(text_or_empty("url"), _HOST, 1)).alias("host")
-    return spread(pages.select("page_id", "url", host, text_or_empty("html").alias("html")))
+    html = decodable(text_or_empty("html")).alias("html")
+    return spread(pages.select("page_id", "url", host, html))
 
 
 def _subtrees(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

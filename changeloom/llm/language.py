@@ -24,6 +24,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from changeloom.frames import spread
+from changeloom.llm.texts import decodable
 
 UNDETERMINED = "und"
 
@@ -85,7 +86,8 @@ def train_language_model(labelled: DataFrame, ngrams: NGrams = NGrams()) -> Lang
             used = np.flatnonzero(seen)
             yield pa.record_batch({"lang": [lang] * len(used), "bucket": used, "n": seen[used]})
 
-    examples = labelled.select("lang", "text").dropna()
+    columns = (decodable(F.col(name)).alias(name) for name in ("lang", "text"))
+    examples = labelled.dropna(subset=["lang", "text"]).select(*columns)
     if examples.select("lang").distinct().count() * size > _MAX_CELLS:
         raise ValueError("too many languages for a model of this size; lower bucket_bits")
     totals = (
@@ -116,7 +118,8 @@ def language_of(
     words are in that language and not in one that was left out.
 
     A text wholly in other languages gets the nearest learned one, with score 0. A text that is null
-    or has no letter is `UNDETERMINED`, with score 0 and an empty mixture.
+    or has no letter is `UNDETERMINED`, with score 0 and an empty mixture. Bytes that are not UTF-8
+    are no letters.
     """
     languages, ngrams, schema = model.languages, model.ngrams, StructType.fromDDL(_RESULT)
     names = (*languages, UNDETERMINED)
@@ -141,7 +144,7 @@ def language_of(
             yield pa.array([identify(text.as_py(), letters) for text in texts], result)
 
     # Marked so that the optimizer never copies the call into a filter and runs it twice.
-    return F.arrow_udf(identify_all, schema).asNondeterministic()(text)
+    return F.arrow_udf(identify_all, schema).asNondeterministic()(decodable(text))
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, penalty: float = 2.0) -> DataFrame:

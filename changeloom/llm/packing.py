@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from changeloom.frames import spread
 from changeloom.llm.prefix_sums import global_offsets, local_offsets, local_schema
-from changeloom.llm.texts import text_or_empty
+from changeloom.llm.texts import decodable, text_or_empty
 from changeloom.llm.tokens import ID_TYPE, BatchTokenizer
 
 _ID_BYTES = ID_TYPE.itemsize
@@ -42,8 +42,8 @@ def pack_documents(
     - `start`, `length`, `ids`: the piece within the document, as little-endian 32-bit ids.
     - `sequence_id`, `offset`: where the piece lies.
 
-    Other columns are ignored, and an empty table gives an empty result. Each text is tokenized
-    once and nothing is shuffled but one token total per partition.
+    Bytes that are not UTF-8 read as U+FFFD, other columns are ignored, and an empty table gives an
+    empty result. Each text is tokenized once and nothing is shuffled but one total per partition.
     """
     if sequence_length < 1:
         raise ValueError("sequence_length must be positive")
@@ -59,7 +59,7 @@ def pack_documents(
             counts = pc.divide(pc.binary_length(ids), _ID_BYTES).cast(pa.int64())
             yield pa.record_batch({"doc_id": batch["doc_id"], "ids": ids, "doc_tokens": counts})
 
-    texts = spread(docs.select("doc_id", text_or_empty().alias("text")))
+    texts = spread(docs.select("doc_id", decodable(text_or_empty()).alias("text")))
     schema = texts.select("doc_id").schema.add("ids", "binary").add("doc_tokens", "long")
     numbered = texts.mapInArrow(
         lambda batches: local_offsets(tokenize(batches), _POSITION), local_schema(schema, _POSITION)

@@ -20,6 +20,11 @@ def text_or_empty(column: str = "text") -> Column:
     return F.coalesce(F.col(column), F.lit(""))
 
 
+def decodable(text: Column) -> Column:
+    """`text` with U+FFFD for bytes that are not UTF-8, which Spark carries but Python refuses."""
+    return F.make_valid_utf8(text)
+
+
 def word_count(text: Column) -> Column:
     return F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")).cast("long")
 

@@ -14,6 +14,9 @@ from changeloom.sources.folders import materialize
 # A table is broadcast only if its rows, spelled out as JSON, take at most this many bytes.
 BROADCAST_BYTES = Setting("spark.changeloom.llm.broadcastBytes", 16 << 20)
 
+# A Bloom filter has at most 2 ** this many words of 64 bits.
+_FILTER_BITS = 19
+
 
 class LookupTable:
     """Rows with unique `keys`, stored once and measured. Null is a key like any other."""
@@ -45,3 +48,21 @@ class LookupTable:
     def thin_out(self, rows: DataFrame) -> DataFrame:
         """`rows` less those that the table lacks, if that takes no shuffle; or else all of them."""
         return self.join_to(rows, how="left_semi") if self._fits else rows
+
+    def screen(self, rows: DataFrame) -> DataFrame:
+        """Put this before an inner `join_to` that few `rows` survive, so that few are shuffled.
+
+        A Bloom filter of bounded size drops most rows that the table lacks, and none that it has.
+        The keys must have the same types on both sides.
+        """
+        if self._fits:
+            return rows
+        code = F.xxhash64(*self.keys)
+        word = F.shiftrightunsigned(code, 64 - _FILTER_BITS)
+        mask, one = F.lit(0).cast("long"), F.lit(1).cast("long")
+        for shift in (0, 6, 12):
+            place = F.shiftright(code, shift).bitwiseAND(63).cast("int")
+            mask = mask.bitwiseOR(F.call_function("shiftleft", one, place))
+        words = self.rows.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
+        may_match = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(mask) == mask)
+        return rows.join(F.broadcast(words), may_match, "left_semi")

@@ -59,8 +59,11 @@ class Policy:
     window: int = 10
     # The broader term for a lower-case term, or null.
     generalise: Callable[[Column], Column] = coarser_number
-    # Whether to treat revealing terms in documents without any identifier too.
-    everywhere: bool = False
+    # Any rare word may stand beside an entity once. So a text without identifiers gives an entity
+    # away if it holds a revealing term that occurs with the entity in `min_texts` distinct texts,
+    # or `min_terms` different terms that reveal it, such as a first and a last name.
+    min_texts: int = 2
+    min_terms: int = 2
 
 
 def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
@@ -70,18 +73,21 @@ def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     An identifier is replaced by its kind, as in `[EMAIL]`. A revealing term, of kind `TERM`, is
     replaced by its broader term unless that is revealing too, and otherwise by `REMOVED`.
 
+    Every document is searched for revealing terms. One with an identifier loses them all, and one
+    without loses those for which there is the evidence that `policy` asks for.
+
     A null text is empty. Rows that repeat or have no `doc_id` are treated and counted like any
-    other. Other columns are ignored, and an empty table gives an empty result. Documents without
-    an identifier are only read; their text is neither stored nor shuffled.
+    other. Other columns are ignored, and an empty table gives an empty result.
     """
-    marked = _marked(docs)
-    is_exposed = F.lit(policy.everywhere) | (F.size("identifiers") > 0)
-    exposed = spread(materialize(marked.where(is_exposed)))
+    texts = _texts(docs)
+    exposed = spread(materialize(_exposed(texts)))
     revealing = _disclosures(docs, exposed, policy).where(F.col("disclosure") >= policy.threshold)
-    treated = _with_replacements(exposed, revealing.select("term").distinct(), policy)
+    found = LookupTable(_revealed(texts, revealing, policy), ["digest"])
+    applicable = F.when(F.size("identifiers") > 0, F.col("suspected")).otherwise(F.col("confirmed"))
+    treated = _marked(found.join_to(texts, "doc_id")).withColumn("replacements", applicable)
 
     terms = F.transform(
-        _term_spans(F.when(F.col("replacements").isNull(), "").otherwise(F.col("text"))),
+        _term_spans(F.when(F.size("replacements") > 0, F.col("text")).otherwise("")),
         lambda term: term.withField("value", F.col("replacements")[term["value"]]),
     )
     labels = F.transform(
@@ -95,33 +101,40 @@ def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
             one["value"].alias("replacement"),
         ),
     )
-    changed = computed_once(treated, "spans", spans).select(
-        "doc_id", "spans", _rewritten(F.col("text"), F.col("spans")).alias("sanitised")
+    rewritten = F.when(F.size("spans") > 0, _rewritten(F.col("text"), F.col("spans")))
+    return computed_once(treated, "spans", spans).select(
+        "doc_id", "spans", rewritten.otherwise(F.col("text")).alias("sanitised")
     )
-    no_spans = F.array().cast(changed.schema["spans"].dataType)
-    return changed.union(marked.where(~is_exposed).select("doc_id", no_spans, "text"))
 
 
 def disclosures(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     """The `disclosure` of each `entity` by each `term` that often enough stands near it.
 
-    The document counts behind it are `n_both`, `n_entity` and `n_term`. A broader term is counted
-    wherever one of its members occurs.
+    The document counts behind it are `n_both`, `n_entity` and `n_term`; `n_texts` is `n_both` with
+    equal texts counted once. A broader term is counted wherever one of its members occurs.
     """
-    return _disclosures(docs, _marked(docs).where(F.size("identifiers") > 0), policy)
+    return _disclosures(docs, _exposed(_texts(docs)), policy)
 
 
-def _marked(docs: DataFrame) -> DataFrame:
+def _texts(docs: DataFrame) -> DataFrame:
     texts = spread(docs.select("doc_id", text_or_empty().alias("text")))
+    return texts.withColumn("digest", F.unhex(F.sha2("text", 256)))
+
+
+def _marked(texts: DataFrame) -> DataFrame:
     return computed_once(texts, "identifiers", identifier_spans(F.col("text")))
 
 
+def _exposed(texts: DataFrame) -> DataFrame:
+    return _marked(texts).where(F.size("identifiers") > 0)
+
+
 def _disclosures(docs: DataFrame, exposed: DataFrame, policy: Policy) -> DataFrame:
     # Each entity is also paired with the null term, which counts the entity's own documents.
     pairs = materialize(
-        exposed.select(F.inline(_co_occurrences(policy)))
+        exposed.select("digest", F.inline(_co_occurrences(policy)))
         .groupBy("entity", "term")
-        .agg(F.count("*").alias("n_both"))
+        .agg(F.count("*").alias("n_both"), F.count_distinct("digest").alias("n_texts"))
         .where(F.col("n_both") >= policy.min_documents)
     )
     entities = pairs.where("term IS NULL").select("entity", F.col("n_both").alias("n_entity"))
@@ -176,26 +189,42 @@ def _co_occurrences(policy: Policy) -> Column:
     )
 
 
-def _with_replacements(exposed: DataFrame, revealing: DataFrame, policy: Policy) -> DataFrame:
-    """Add `replacements`: a map from each revealing term in the text, or null if it has none."""
-    risky = LookupTable(revealing.select(F.col("term").alias("broader"), "term"), ["broader"])
-    terms = risky.rows.select(
-        F.col("term").alias("member"), policy.generalise(F.col("term")).alias("broader")
+def _replacements(revealing: DataFrame, policy: Policy) -> DataFrame:
+    """Each revealing term as `member`, with its `replacement` and its `links` to entities."""
+    links = F.collect_list(F.struct("entity", "n_texts")).alias("links")
+    linked = materialize(revealing.groupBy("term").agg(links))
+    risky = LookupTable(linked.select(F.col("term").alias("broader"), "term"), ["broader"])
+    terms = linked.select(
+        F.col("term").alias("member"), policy.generalise(F.col("term")).alias("broader"), "links"
     )
-    replacement = F.coalesce(F.when(F.col("term").isNull(), F.col("broader")), F.lit(REMOVED))
-    choices = risky.join_to(terms, "member").select("member", replacement.alias("replacement"))
+    choice = F.coalesce(F.when(F.col("term").isNull(), F.col("broader")), F.lit(REMOVED))
+    return risky.join_to(terms, "member").select("member", choice.alias("replacement"), "links")
 
-    keyed = exposed.withColumn("digest", F.unhex(F.sha2("text", 256)))
+
+def _revealed(texts: DataFrame, revealing: DataFrame, policy: Policy) -> DataFrame:
+    """For the `digest` of each text that has revealing terms, maps from them to replacements.
+
+    `suspected` has them all, and `confirmed` those that need no identifier in the text.
+    """
+    choices = LookupTable(_replacements(revealing, policy), ["member"])
     vocabulary = F.array_distinct(_terms(F.col("text")))
-    uses = keyed.select("digest", F.explode(vocabulary).alias("member"))
-    entries = F.collect_set(F.struct("member", "replacement"))
-    per_text = (
-        LookupTable(choices, ["member"])
-        .join_to(uses, "digest", "inner")
+    uses = texts.select("doc_id", "digest", F.explode(vocabulary).alias("member"))
+    entry = F.struct("member", "replacement").alias("entry")
+    has_evidence = (F.col("n_texts") >= policy.min_texts) | (F.size("entries") >= policy.min_terms)
+    confirmed = F.when(F.col("has_evidence"), F.col("entry"))
+    return (
+        choices.join_to(choices.screen(uses), F.struct("doc_id", "digest"), "inner")
+        .select("digest", entry, F.inline("links"))
+        .groupBy("digest", "entity")
+        .agg(F.collect_set("entry").alias("entries"), F.max("n_texts").alias("n_texts"))
+        .select("digest", has_evidence.alias("has_evidence"), "entries")
+        .select("digest", "has_evidence", F.explode("entries").alias("entry"))
         .groupBy("digest")
-        .agg(F.map_from_entries(entries).alias("replacements"))
+        .agg(
+            F.map_from_entries(F.collect_set("entry")).alias("suspected"),
+            F.map_from_entries(F.collect_set(confirmed)).alias("confirmed"),
+        )
     )
-    return LookupTable(per_text, ["digest"]).join_to(keyed, "doc_id")
 
 
 def _term_spans(text: Column) -> Column:

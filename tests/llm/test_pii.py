@@ -87,11 +87,25 @@ def test_a_name_mentioned_once_goes_but_a_rare_word_far_from_it_stays(spark):
     assert bag(result, "sanitised") == bag(zip([text.format("[REMOVED]", "[EMAIL]"), *OTHERS]))
 
 
-@pytest.mark.parametrize(("everywhere", "expected"), [(False, "Quorn"), (True, "[REMOVED]")])
-def test_documents_without_identifiers_change_only_on_request(spark, everywhere, expected):
-    docs = numbered(spark, ["Quorn"] + ABOUT_ZED * 5 + OTHERS * 5)
-    result = sanitise(docs, Policy(everywhere=everywhere))
-    assert bag(result.where("doc_id = 0"), "sanitised") == bag([(expected,)])
+def test_a_revealing_name_goes_with_or_without_an_identifier_in_its_text(spark, either_join):
+    texts = ["Quorn", "Quorn" + " at home" * 6 + " 10.0.0.1"]
+    result = sanitise(numbered(spark, texts + ABOUT_ZED * 5 + OTHERS * 5))
+    found = dict(bag(result, "doc_id", "sanitised").keys())
+    assert [found[0], found[1]] == ["[REMOVED]", "[REMOVED]" + " at home" * 6 + " [IP]"]
+    assert [found[number] for number in range(17, 117)] == OTHERS * 5
+
+
+@pytest.mark.parametrize(
+    ("policy", "lone"),
+    [(Policy(), "Vexa or Aardvarks"), (Policy(min_terms=1), "[REMOVED] or [REMOVED]")],
+)
+def test_one_text_and_its_copies_confirm_a_full_name_but_no_lone_word(spark, policy, lone):
+    texts = ["meet Vexa Quorn", "Vexa or Aardvarks"]
+    texts += ["ask Vexa Quorn at vq@example.com", "Aardvarks at 10.0.0.1"] * 10
+    result = sanitise(numbered(spark, texts + OTHERS * 5), policy)
+    assert bag(result.where("doc_id < 2"), "doc_id", "sanitised") == bag(
+        [(0, "meet [REMOVED] [REMOVED]"), (1, lone)]
+    )
 
 
 def test_nulls_repeats_overlaps_and_clashing_columns(spark):

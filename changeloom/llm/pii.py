@@ -7,7 +7,8 @@ measure what a term t tells about an entity c (Sánchez and Batet, "C-sanitized"
     disclosure = PMI(c; t) / IC(c) = log(p(c, t) / (p(c) p(t))) / -log(p(c))
 
 It is 0 for an unrelated term and 1 for one that settles the entity. Each p is a share of all
-documents, and a term co-occurs with an entity when it stands within a few terms of it.
+documents. A term is scored for an entity if it ever stands within a few terms of it, or shares
+several distinct texts with it at any distance.
 """
 
 from __future__ import annotations
@@ -55,7 +56,7 @@ class Policy:
     # Fewer documents with both the entity and the term are taken to be chance. One is enough by
     # default, because most people appear in a corpus only once.
     min_documents: int = 1
-    # The terms on each side of an entity that co-occur with it.
+    # The terms on each side of an entity that one text links to it. Others need `min_texts`.
     window: int = 10
     # The broader term for a lower-case term, or null.
     generalise: Callable[[Column], Column] = coarser_number
@@ -108,7 +109,7 @@ def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
 
 
 def disclosures(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
-    """The `disclosure` of each `entity` by each `term` that often enough stands near it.
+    """The `disclosure` of each `entity` by each `term` that often enough occurs with it.
 
     The document counts behind it are `n_both`, `n_entity` and `n_term`; `n_texts` is `n_both` with
     equal texts counted once. A broader term is counted wherever one of its members occurs.
@@ -130,13 +131,7 @@ def _exposed(texts: DataFrame) -> DataFrame:
 
 
 def _disclosures(docs: DataFrame, exposed: DataFrame, policy: Policy) -> DataFrame:
-    # Each entity is also paired with the null term, which counts the entity's own documents.
-    pairs = materialize(
-        exposed.select("digest", F.inline(_co_occurrences(policy)))
-        .groupBy("entity", "term")
-        .agg(F.count("*").alias("n_both"), F.count_distinct("digest").alias("n_texts"))
-        .where(F.col("n_both") >= policy.min_documents)
-    )
+    pairs = materialize(_pairs(exposed, policy).where(F.col("n_both") >= policy.min_documents))
     entities = pairs.where("term IS NULL").select("entity", F.col("n_both").alias("n_entity"))
     pairs = pairs.where("term IS NOT NULL")
     vocabulary = _with_broader(F.array_distinct(_terms(text_or_empty())), policy)
@@ -156,6 +151,38 @@ def _disclosures(docs: DataFrame, exposed: DataFrame, policy: Policy) -> DataFra
     return counted.withColumn("disclosure", F.coalesce(F.try_divide(mutual, content), F.lit(0.0)))
 
 
+def _pairs(exposed: DataFrame, policy: Policy) -> DataFrame:
+    """`n_both` and `n_texts` for each `entity` and `term`. The null term counts the entity."""
+
+    def counted(rows: DataFrame) -> DataFrame:
+        counts = F.count("*").alias("n_both"), F.count_distinct("digest").alias("n_texts")
+        return rows.groupBy("entity", "term").agg(*counts)
+
+    recurs = F.col("n_texts") >= policy.min_texts
+    near = materialize(counted(exposed.select("digest", F.inline(_co_occurrences(policy)))))
+    recurring = LookupTable(near.where(F.isnull("term") & recurs).select("entity"), ["entity"])
+    named = F.array_distinct(F.transform("identifiers", entity_of))
+    mentions = exposed.select("digest", F.explode(named).alias("entity")).distinct()
+    per_text = (
+        recurring.join_to(mentions, "digest", "left_semi")
+        .groupBy("digest")
+        .agg(F.collect_list("entity").alias("entities"))
+    )
+    text = F.col("text")
+    around = F.array_join(excerpts(text, _gaps(text, F.col("identifiers"))), " ")
+    anywhere = counted(
+        LookupTable(per_text, ["digest"])
+        .join_to(exposed, "doc_id", "inner")
+        .select("digest", "entities", F.explode(_with_broader(_terms(around), policy)))
+        .select("digest", F.explode("entities").alias("entity"), F.col("col").alias("term"))
+    )
+    return (
+        near.unionByName(anywhere.where(recurs))
+        .groupBy("entity", "term")
+        .agg(F.max("n_both").alias("n_both"), F.max("n_texts").alias("n_texts"))
+    )
+
+
 def _co_occurrences(policy: Policy) -> Column:
     """A document's distinct pairs of an entity and a term within the window around it."""
 

@@ -108,6 +108,17 @@ def test_one_text_and_its_copies_confirm_a_full_name_but_no_lone_word(spark, pol
     )
 
 
+def test_terms_that_recur_with_an_entity_count_at_any_distance(spark, either_join):
+    gap = " at home" * 6
+    letters = [f"Quorn Vexa{gap} ask", f"Quorn Vexa Aardvarks{gap} see", f"Quorn{gap} Vexa"]
+    docs = numbered(spark, [f"{letter} vq@example.com" for letter in letters] + OTHERS)
+    scored = {row["term"]: row for row in dicts(disclosures(docs))}
+    assert scored.keys() == {"quorn", "vexa", "at", "home", "ask", "see"}
+    assert scored["quorn"]["n_both"] == scored["vexa"]["n_both"] == scored["at"]["n_both"] == 3
+    expected = f"[REMOVED] [REMOVED] Aardvarks{gap} see [EMAIL]"
+    assert bag(sanitise(docs).where("doc_id = 1"), "sanitised") == bag([(expected,)])
+
+
 def test_nulls_repeats_overlaps_and_clashing_columns(spark):
     rows = [(1, None), (2, ""), (None, "é a@b.c"), (None, "é a@b.c"), (2, "x +4111 1111 1117 y")]
     docs = cluttered(documents(spark, rows), "spans identifiers digest term replacements")

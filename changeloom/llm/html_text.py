@@ -10,6 +10,7 @@ anything on a host with few pages. So what the markup itself declares as furnitu
 from __future__ import annotations
 
 from collections.abc import Collection, Iterable, Iterator
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from changeloom.frames import spread
-from changeloom.llm.html_outline import ARTICLE, BODY, Outline
+from changeloom.llm.html_outline import ARTICLE, BODY, Block, Outline
 from changeloom.llm.lookups import LookupTable
 from changeloom.llm.texts import decodable, text_or_empty
 from changeloom.sources.folders import materialize
@@ -26,7 +27,11 @@ _HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#]*@)?(\[[^\]]*\]|[^/?#:]*)"
 
 
 def extract_main_text(
-    pages: DataFrame, min_pages: int = 3, min_share: float = 0.5, article_share: float = 0.9
+    pages: DataFrame,
+    min_pages: int = 3,
+    min_share: float = 0.5,
+    article_share: float = 0.9,
+    many_pages: int = 100,
 ) -> DataFrame:
     """One row per row of `pages`: `page_id`, `url` and its main `text`, one block per line.
 
@@ -43,27 +48,40 @@ def extract_main_text(
         )
         return pa.array(texts, pa.string())
 
-    templates = LookupTable(site_templates(pages, min_pages, min_share, article_share), ["host"])
+    found = materialize(_outlined(pages))
+    recurring = _recurring(found, min_pages, min_share, article_share, many_pages)
+    templates = LookupTable(recurring, ["host", "digest"])
+    candidates = found.select("host", "html_digest", F.explode("readable").alias("digest"))
+    per_page = (
+        templates.join_to(candidates, "html_digest", "left_semi")
+        .groupBy("host", "html_digest")
+        .agg(F.collect_set("digest").alias("template"))
+    )
+    matched = LookupTable(per_page, ["host", "html_digest"]).join_to(_hosted(pages), "page_id")
     text = F.arrow_udf(extract, "string")("html", "template")
-    return templates.join_to(_hosted(pages), "page_id").select("page_id", "url", text.alias("text"))
+    return matched.select("page_id", "url", text.alias("text"))
 
 
 def site_templates(
-    pages: DataFrame, min_pages: int = 3, min_share: float = 0.5, article_share: float = 0.9
+    pages: DataFrame,
+    min_pages: int = 3,
+    min_share: float = 0.5,
+    article_share: float = 0.9,
+    many_pages: int = 100,
 ) -> DataFrame:
-    """For each `host` that has one, its `template`: the digests of its recurring subtrees.
+    """One row for each `host` and `digest` of a subtree that recurs on it.
 
-    A subtree recurs if it is on at least `min_pages` and `min_share` of the host's pages. Articles
-    may well share a line, so within one it takes twice as many pages and `article_share`. Pages
-    with the same text count once, or copies would turn their own article into template. The shares
-    also bound a template: it has at most `1 / min_share` times the subtrees of an average page.
+    A subtree recurs if it is on at least `min_pages` of the host's pages, and on either `min_share`
+    or `many_pages` of them; the latter finds the template of one section of a large site. Articles
+    may well share a line, so within one it takes twice `min_pages` and always `article_share`.
+    Pages with the same text count once, or copies would turn their own article into template.
     """
-    found = (
-        _hosted(pages)
-        .where("host != ''")
-        .select("host", "html")
-        .mapInArrow(_subtrees, "host string, page long, plain array<long>, in_article array<long>")
-    )
+    return _recurring(_outlined(pages), min_pages, min_share, article_share, many_pages)
+
+
+def _recurring(
+    found: DataFrame, min_pages: int, min_share: float, article_share: float, many_pages: int
+) -> DataFrame:
     # The null digest is on every page, so its count is that of the host's pages.
     digests = F.concat("in_article", "plain", F.array(F.lit(None)))
     occurrences = found.select(
@@ -76,12 +94,13 @@ def site_templates(
     )
     sizes = counts.where("digest IS NULL").select("host", F.col("pages").alias("host_pages"))
     share = F.when(F.col("in_article"), article_share).otherwise(min_share)
+    is_common = F.col("pages") / F.col("host_pages") >= share
+    is_numerous = ~F.col("in_article") & (F.col("pages") >= many_pages)
     return (
         LookupTable(sizes, ["host"])
         .join_to(counts, "digest")
-        .where(F.col("digest").isNotNull() & (F.col("pages") / F.col("host_pages") >= share))
-        .groupBy("host")
-        .agg(F.collect_list("digest").alias("template"))
+        .where(F.col("digest").isNotNull() & (is_common | is_numerous))
+        .select("host", "digest")
     )
 
 
@@ -93,30 +112,53 @@ def main_text(page: Outline, template: Collection[int] = ()) -> str:
         blocks += page.blocks[position:first]
         position = max(position, end)
     blocks += page.blocks[position:]
-    blocks = [block for block in blocks if block.zone == ARTICLE or not block.only_links]
-    # Some sites wrap the whole page in a form, or in an element that is named like furniture.
-    kept = [block for block in blocks if not block.in_furniture] or [
-        block for block in blocks if block.zone != BODY and not block.in_zone_furniture
-    ]
+    blocks = list(filter(_is_readable, blocks))
+    kept = [block for block in blocks if not block.in_furniture] or blocks
     zone = max((block.zone for block in kept), default=BODY)
     return "\n".join(block.text for block in kept if block.zone == zone)
 
 
+def _is_readable(block: Block) -> bool:
+    """Whether the markup lets a block be main text. Deleting any other block changes nothing."""
+    if block.only_links and block.zone != ARTICLE:
+        return False
+    # Some sites wrap the whole page in a form, or in an element that is named like furniture.
+    return not block.in_furniture or (block.zone != BODY and not block.in_zone_furniture)
+
+
 def _hosted(pages: DataFrame) -> DataFrame:
     host = F.lower(F.regexp_extract(text_or_empty("url"), _HOST, 1)).alias("host")
     html = decodable(text_or_empty("html")).alias("html")
-    return spread(pages.select("page_id", "url", host, html))
+    hosted = spread(pages.select("page_id", "url", host, html))
+    return hosted.withColumn("html_digest", F.unhex(F.sha2("html", 256)))
+
+
+def _outlined(pages: DataFrame) -> DataFrame:
+    schema = (
+        "host string, html_digest binary, page long, "
+        "plain array<long>, in_article array<long>, readable array<long>"
+    )
+    hosted = _hosted(pages).where("host != ''")
+    return hosted.select("host", "html_digest", "html").mapInArrow(_subtrees, schema)
 
 
 def _subtrees(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each page, a hash of its text and the digests of its subtrees."""
+    """For each page, a hash of its text and the digests of its subtrees.
+
+    `readable` repeats those whose deletion can change the page's text.
+    """
     for batch in batches:
-        identities, plain, in_article = [], [], []
+        identities, plain, in_article, readable = [], [], [], []
         for html in batch["html"]:
             page = Outline(html.as_py())
             identities.append(xxh64_intdigest(main_text(page).encode()) >> 1)
             plain.append({one.digest for one in page.subtrees if one.zone != ARTICLE})
             in_article.append({one.digest for one in page.subtrees if one.zone == ARTICLE})
-        digests = (pa.array(lists, pa.list_(pa.int64())) for lists in (plain, in_article))
-        columns = [batch["host"], pa.array(identities, pa.int64()), *digests]
-        yield pa.record_batch(columns, ["host", "page", "plain", "in_article"])
+            upto = list(accumulate(map(_is_readable, page.blocks), initial=0))
+            readable.append(
+                {one.digest for one in page.subtrees if upto[one.end] > upto[one.first]}
+            )
+        sets = {"plain": plain, "in_article": in_article, "readable": readable}
+        digests = (pa.array(lists, pa.list_(pa.int64())) for lists in sets.values())
+        columns = [batch["host"], batch["html_digest"], pa.array(identities, pa.int64()), *digests]
+        yield pa.record_batch(columns, ["host", "html_digest", "page", *sets])

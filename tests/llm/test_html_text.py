@@ -58,6 +58,23 @@ def test_subtrees_that_recur_on_a_host_are_deleted_there_only(spark, either_join
     )
 
 
+def test_a_section_of_a_large_host_loses_its_template_outside_articles(spark, either_join):
+    sections = [
+        (100, "<div>Sports desk</div><p>Match {}", "Match {}"),
+        (99, "<div>Weather desk</div><p>Day {}", "Weather desk\nDay {}"),
+        (150, "<article><p>Sermon {}<p>Amen", "Sermon {}\nAmen"),
+    ]
+    cases = [
+        (f"http://a.example/{number}", page.format(number), text.format(number))
+        for count, page, text in sections
+        for number in range(count)
+    ]
+    cases += [("http://b.example/", cases[0][1], "Sports desk\nMatch 0")] * 100
+    pages = frame(spark, PAGES, [(at, url, page) for at, (url, page, _) in enumerate(cases)])
+    expected = bag(enumerate(text for _, _, text in cases))
+    assert bag(extract_main_text(pages), "page_id", "text") == expected
+
+
 def test_articles_keep_shared_lines_and_copies_but_lose_a_standing_notice(spark):
     def page(host, *lines):
         return f"http://{host}/", "<article>" + "".join(f"<p>{line}" for line in lines)

@@ -7,15 +7,19 @@ once across crashes, restarts and even a deliberate rewind.
 from __future__ import annotations
 
 import logging
+from collections import deque
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
 
+from changeloom.frames import fingerprint
 from changeloom.plans.intake import Follower, Receipt, look_for_stops, store_batch
 from changeloom.plans.merges import Upkeep
 from changeloom.plans.rejects import Reject, RejectPolicy, StopAtReject
 from changeloom.sources.change_log import ChangeLog
+from changeloom.sources.folders import Draft, Folder
 from changeloom.streaming.runner import StreamJob
 
 logger = logging.getLogger(__name__)
@@ -30,6 +34,7 @@ class Ingestion:
     Files may wait in any order, so all of them are searched for stops before the first is stored.
     That is skipped for a stream `in_order`: one that never goes back in a partition from one batch
     to the next, like a broker or a single file. A stop that arrives too late is logged as such.
+    What the search has parsed waits in scratch space until its batch is stored.
     """
 
     def __init__(
@@ -47,6 +52,7 @@ class Ingestion:
         self.policy = policy or StopAtReject(log.spark, f"{progress}/stops")
         self.followers = list(followers)
         self.in_order = in_order
+        self._searched: deque[tuple[Row, Draft]] = deque()
 
     @property
     def stops(self) -> list[Reject]:
@@ -62,7 +68,7 @@ class Ingestion:
     def start(self, interval: str | None = None) -> StreamJob:
         """Resume from the saved progress, until stopped or, with no `interval`, until drained."""
         if isinstance(self.policy, StopAtReject) and not self.in_order:
-            search = partial(look_for_stops, policy=self.policy)
+            search = partial(self._search, scratch=Folder.scratch(self.log.spark, "searched"))
             StreamJob(self.records, search, f"{self.progress}/search").wait()
         return StreamJob(self.records, self._store, f"{self.progress}/stream", interval)
 
@@ -72,11 +78,29 @@ class Ingestion:
         job.wait()
         return job
 
+    def _search(self, batch: DataFrame, scratch: Folder) -> None:
+        draft = Draft.under(scratch)
+        look_for_stops(batch, self.policy, draft)
+        self._searched.append((_content(batch), draft))
+
     def _store(self, batch: DataFrame) -> None:
-        store_batch(batch, self.log, self.policy, self.followers)
+        if not self._searched:
+            store_batch(batch, self.log, self.policy, self.followers)
+            return
+        content, draft = self._searched.popleft()
+        try:
+            # After a restart or the arrival of a file, the two streams can have different batches.
+            searched = draft if _content(batch) == content else None
+            store_batch(batch, self.log, self.policy, self.followers, searched)
+        finally:
+            draft.discard()
 
 
 def log_outcomes(receipt: Receipt) -> None:
     """A follower that logs what became of each partition's records."""
     for outcome in receipt.outcomes().toLocalIterator():
         logger.info("%s", outcome.asDict())
+
+
+def _content(batch: DataFrame) -> Row:
+    return batch.select(fingerprint(F.xxhash64(*batch.columns))).first()

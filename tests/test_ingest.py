@@ -7,6 +7,8 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from changeloom.entities import ENTITIES, PRODUCTS
+from changeloom.operators.decode import inspect_records
+from changeloom.plans import intake
 from changeloom.plans.intake import store_batch
 from changeloom.plans.merges import StateTable, Upkeep
 from changeloom.plans.rejects import Quarantine, Reject
@@ -88,6 +90,29 @@ def test_neither_batch_size_nor_file_order_changes_what_is_stored(
     assert stored(ingestion) == [(0, 0), (1, 0)]
 
 
+def test_searched_records_are_not_parsed_again_to_be_stored(spark, inbox, restart, monkeypatch):
+    parsed = spark.sparkContext.accumulator(0)
+    counted = F.udf(lambda _: parsed.add(1) is None, "boolean")("record_value")
+    monkeypatch.setattr(intake, "inspect_records", lambda rows: inspect_records(rows[counted]))
+    deliver(inbox, [placed(0, 0), placed(0, 2)])
+    deliver(inbox, [damaged(placed(0, 1)), placed(1, 0)])
+    ingestion = restart()
+    ingestion.drain()
+    assert (stored(ingestion), parsed.value) == ([(0, 0), (1, 0)], 4)
+
+
+def test_a_searched_batch_never_stands_in_for_another(inbox, restart):
+    deliver(inbox, [placed(0, 0)])
+    deliver(inbox, [placed(0, 1)])
+    with pytest.raises(StreamingQueryException):
+        restart(followers=[crash]).drain()
+    deliver(inbox, [placed(0, 2)])
+    deliver(inbox, [placed(0, 3)])
+    resumed = restart()
+    resumed.drain()
+    assert stored(resumed) == [(0, 0), (0, 1), (0, 2), (0, 3)]
+
+
 def test_a_stop_that_arrives_behind_stored_rows_is_reported(inbox, restart, caplog):
     deliver(inbox, [placed(0, 5), placed(1, 0), damaged(placed(1, 1))])
     restart().drain()

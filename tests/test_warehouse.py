@@ -1,7 +1,11 @@
+import shutil
+
 import pytest
 
 from changeloom import jobs
 from changeloom.entities import CUSTOMERS, ORDER_ITEMS, ORDERS, PAYMENTS, PRODUCTS
+from changeloom.operators import checked_staging
+from changeloom.operators.staging import stage
 from changeloom.plans.catalog import qualified_name, registered_relations
 from changeloom.plans.intake import store_batch
 from changeloom.plans.models import Build
@@ -148,3 +152,31 @@ def test_other_sessions_find_the_newest_whole_build_by_name(spark, tmp_path, log
     assert statuses() == [["paid"], ["new", "paid"]]
     for name, rows in warehouse.published().open().items():
         assert spark.table(qualified_name(name)).dtypes == rows.dtypes
+
+
+def test_a_rebuild_for_the_catalog_parses_only_new_records(spark, tmp_path, log, monkeypatch):
+    parsed, stage_all = [], checked_staging.stage_all
+
+    def counting(rows, **options):
+        parsed.append(rows.count())
+        return stage_all(rows, **options)
+
+    monkeypatch.setattr(checked_staging, "stage_all", counting)
+    *early, late = delivered(
+        [
+            change(ORDERS, "c", 1, total_amount="NAN"),
+            change(ORDERS, "u", 3, status="shipped"),
+            change(ORDERS, "u", 2, status="paid"),
+        ]
+    )
+    for changes in (early, [late]):
+        store_batch(records_of(spark, changes), log)
+        warehouse = Warehouse(spark, str(tmp_path / "warehouse"), in_catalog=True)
+        assert warehouse.rebuild(log) == Verdict(failed_tests=1, unconvertible_values=1)
+    assert parsed == [2, 1]
+
+    (expired,) = warehouse.superseded()
+    shutil.rmtree(expired)
+    session = spark.newSession()
+    assert bag(session.table("stg.staged_orders")) == bag(stage(log.read(), ORDERS))
+    assert bag(session.table("marts.fct_orders"), "status") == bag([("shipped",)])
